@@ -1,0 +1,2 @@
+-- uses: kept_facilities
+SELECT * EXCLUDE (acres, status_group) FROM kept_facilities
