@@ -5,6 +5,7 @@ The series are those of Karney, "Transverse Mercator with an accuracy of a few n
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ _STANDARD_PARALLEL = math.radians(30)
 _EQUAL_AREA_SCALE = math.cos(_STANDARD_PARALLEL) / math.sqrt(1 - _E2 * math.sin(_STANDARD_PARALLEL) ** 2)
 _X_PER_DEGREE = math.radians(SEMI_MAJOR_M * _EQUAL_AREA_SCALE)
 _Y_FACTOR = SEMI_MAJOR_M * (1 - _E2) / (2 * _EQUAL_AREA_SCALE)
-_POLE_Y = _Y_FACTOR * (1 / (1 - _E2) + math.atanh(_E) / _E)
+# The northing as a power series in the sine of the latitude: exact to the last digit, and free of logarithms.
+_Y_SERIES = [_Y_FACTOR * (2 * k + 2) / (2 * k + 1) * _E2**k for k in range(8)]
+_POLE_Y = math.fsum(_Y_SERIES)
 _FROM_AUTHALIC = (
     4 / 3 * _N + 4 / 45 * _N**2 - 16 / 35 * _N**3 - 2582 / 14175 * _N**4,
     46 / 45 * _N**2 + 152 / 945 * _N**3 - 11966 / 14175 * _N**4,
@@ -48,7 +51,8 @@ def equal_area_x(lon: str) -> Column:
 def equal_area_y(lat: str) -> Column:
     """EPSG:6933 metres north of the equator."""
     sine = f"sin(radians({lat}))"
-    return F.expr(f"{_Y_FACTOR}D * ({sine} / (1 - {_E2}D * {sine} * {sine}) + atanh({_E}D * {sine}) / {_E}D)")
+    series = reduce(lambda inner, factor: f"({factor}D + {sine} * {sine} * {inner})", reversed(_Y_SERIES), "0")
+    return F.expr(f"{sine} * {series}")
 
 
 def equal_area_lon(x: str) -> Column:

@@ -1,7 +1,9 @@
 """Joining points to the axis-parallel boxes that contain them, as an equi-join."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.sphere import Position
 
 # Cell sizes in degrees. Each box is filed at the finest size at which it covers at most 3 x 3 cells.
@@ -26,10 +28,10 @@ def points_in_boxes(points: DataFrame, at: Position, boxes: DataFrame) -> DataFr
     """
     extent = f"greatest({_limited('east')} - {_limited('west')}, {_limited('north')} - {_limited('south')})"
     fitting = " ".join(f"WHEN _extent <= {2 * size}D THEN {size}D" for size in _CELL_DEGREES)
+    sound = boxes.where("west <= east AND south <= north AND NOT isnan(east) AND NOT isnan(north)")
     filed = (
-        boxes.where("west <= east AND south <= north AND NOT isnan(east) AND NOT isnan(north)")
-        .selectExpr("*", f"explode(array({extent})) AS _extent")
-        .selectExpr("* EXCEPT (_extent)", f"CASE {fitting} END AS _size")
+        with_costly_columns(sound.withColumn("_extent", F.expr(extent)), {"_size": F.expr(f"CASE {fitting} END")})
+        .drop("_extent")
         .selectExpr("*", f"explode(sequence({_index('west')}, {_index('east')})) AS _column")
         .selectExpr("*", f"explode(sequence({_index('south')}, {_index('north')})) AS _row")
     )

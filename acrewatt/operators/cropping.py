@@ -5,15 +5,20 @@ A frame is a row that names a scene, carries its grid (`origin_x`, `origin_y`, `
 to just the tiles under it; resampling that patch is then a few array operations inside the task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.pixels import BANDS, PIXEL, TILE, packed_tile
-from acrewatt.operators.keyed import lookup, spread
-from acrewatt.operators.tiles import TILE_KEY, colour_tiles
+from acrewatt.operators.keyed import BROADCAST_ROWS, lookup, spread, total
+from acrewatt.operators.tiles import TILE_KEY, colour_tiles, tiles_of
+from acrewatt.sources.workspace import checkpoint_measured
+
+# Crops are resampled this many rows or columns at a time, which keeps the work in the processor's cache.
+_STRIP = 60
 
 
 def window_of(buffer: str) -> dict[str, Column]:
@@ -31,36 +36,53 @@ def window_of(buffer: str) -> dict[str, Column]:
     }
 
 
-def with_needed_tiles(frames: DataFrame) -> DataFrame:
-    """Repeat each frame per `tile_row` and `tile_col` under its window and the margin that resampling reads.
+def _tile_range(first: str, extent: str) -> str:
+    """The tile numbers along one axis that lie under a window, or under the margin that resampling reads."""
+    low, high = f"greatest(0, double({first}) - 1)", f"least({extent} - 1, double({first}) + ceil(size_px) + 1)"
+    return f"if({first} IS NOT NULL AND {low} <= {high}, sequence(int({low} / {TILE}), int({high} / {TILE})), array())"
 
-    A frame that misses its scene stays, with a null in one of the two.
-    """
 
-    def tile_range(first: str, extent: str) -> str:
-        low, high = f"greatest(0, double({first}) - 1)", f"least({extent} - 1, double({first}) + ceil(size_px) + 1)"
-        return f"CASE WHEN {first} IS NOT NULL AND {low} <= {high} THEN sequence(int({low} / {TILE}), int({high} / {TILE})) END"
+def _with_tile_ranges(frames: DataFrame) -> DataFrame:
+    ranges = {"tile_rows": _tile_range("first_row", "height"), "tile_cols": _tile_range("first_col", "width")}
+    windows = frames.withColumns(window_of("buffer_m"))
+    ranged = with_costly_columns(windows, {name: F.expr(numbers) for name, numbers in ranges.items()})
+    return ranged.select(*frames.columns, *ranges)
 
-    ranged = frames.withColumns(window_of("buffer_m")).selectExpr(
-        *frames.columns, f"{tile_range('first_row', 'height')} AS rows", f"{tile_range('first_col', 'width')} AS columns"
-    )
-    by_row = ranged.selectExpr("* EXCEPT (rows)", "explode_outer(rows) AS tile_row")
-    return by_row.selectExpr("* EXCEPT (columns)", "explode_outer(columns) AS tile_col")
+
+def _by_tile(ranged: DataFrame) -> DataFrame:
+    by_row = ranged.selectExpr("* EXCEPT (tile_rows)", "explode(tile_rows) AS tile_row")
+    return by_row.selectExpr("* EXCEPT (tile_cols)", "explode(tile_cols) AS tile_col")
+
+
+def with_needed_tiles(frames: DataFrame) -> DataFrame:
+    """Repeat each frame for every `tile_row` and `tile_col` of its scene that cropping it would read."""
+    return _by_tile(_with_tile_ranges(frames))
 
 
 def with_patches(frames: DataFrame, tiles: DataFrame, together: Sequence[str]) -> DataFrame:
     """Add to each of the distinct frames its `patch`, from which `Patch` cuts crops up to `buffer_m`.
 
     A patch's size follows from the half-width and the pixel size alone. Frames that agree in the
-    columns `together` end up in one partition, so that they can be compared without another shuffle.
+    columns `together` end up in one partition, so that they can be compared before the next shuffle.
+
+    Pixels are the bulk of the data, so unwanted tiles are dropped at the scan: one by one if the needed
+    ones are few enough to broadcast, and otherwise at least scene by scene.
     """
-    packed = colour_tiles(tiles).select(*TILE_KEY, packed_tile().alias("pixels"))
-    covered = lookup(with_needed_tiles(frames), packed.hint("merge"), TILE_KEY)
+    ranged, counts = checkpoint_measured(
+        _with_tile_ranges(frames), frames=F.count("*"), needs=total("bigint(size(tile_rows)) * size(tile_cols)")
+    )
+    needs = _by_tile(ranged)
+    if counts["needs"] <= BROADCAST_ROWS:
+        wanted, needs = tiles.join(F.broadcast(needs.select(*TILE_KEY)), list(TILE_KEY), "semi"), F.broadcast(needs)
+    else:
+        wanted, needs = tiles_of(tiles, ranged, counts["frames"]), needs.hint("merge")
+    covered = lookup(colour_tiles(wanted).select(*TILE_KEY, packed_tile().alias("pixels")), needs, TILE_KEY, "inner")
+    with_bare_frames = covered.unionByName(ranged.select(*frames.columns), allowMissingColumns=True)
     patch = """struct(
-        (northing - origin_y) / -pixel_m AS centre_row, (easting - origin_x) / pixel_m AS centre_col,
+        (origin_y - northing) / pixel_m AS centre_row, (easting - origin_x) / pixel_m AS centre_col,
         pixel_m, height, width,
         collect_list(struct(tile_row, tile_col, pixels)) FILTER (WHERE pixels IS NOT NULL) AS tiles) AS patch"""
-    return spread(covered, *together).groupBy(*frames.columns).agg(F.expr(patch))
+    return spread(with_bare_frames, *together).groupBy(*frames.columns).agg(F.expr(patch))
 
 
 class Patch:
@@ -83,20 +105,24 @@ class Patch:
 
     def crop(self, buffer_m: float, size: int) -> np.ndarray:
         """The square reaching `buffer_m` each way as `size` x `size` pixels: bilinear, rounded half up."""
-        offsets = ((np.arange(size) + 0.5) * 2 / size - 1) * buffer_m / self.pixel_m - 0.5
-        across = _interpolate(self.values.swapaxes(1, 2), self.centre[1] + offsets)
-        down = _interpolate(np.ascontiguousarray(across.swapaxes(1, 2)), self.centre[0] + offsets)
-        down += 0.5
-        return down.astype(PIXEL)
-
-
-def _interpolate(planes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Blend the two rows on either side of each position. Rows outside the planes count as 0."""
-    before = np.floor(positions)
-    rows = np.stack([before, before + 1])
-    inside = (rows >= 0) & (rows < planes.shape[1])
-    weights = np.where(inside, np.stack([before + 1 - positions, positions - before]), 0)
-    rows = np.where(inside, rows, 0).astype(np.intp)
-    blended = planes.take(rows[0], axis=1) * weights[0, :, None]
-    blended += planes.take(rows[1], axis=1) * weights[1, :, None]
-    return blended
+        rows, columns = self._sample_positions(buffer_m, size)
+        across = np.concatenate([self.values[:, :, used] @ weights.T for used, weights in self._blend(columns, 2)], 2)
+        strips = [(weights @ across[:, used] + 0.5).astype(PIXEL) for used, weights in self._blend(rows, 1)]
+        return np.concatenate(strips, axis=1)
+
+    def pixels_off_patch(self, buffer_m: float, size: int) -> int:
+        """How many pixels of that crop lie beyond all tiles, and so are sure to hold no data."""
+        positions = self._sample_positions(buffer_m, size)
+        on_patch = (positions > -1) & (positions < np.array(self.values.shape[1:])[:, None])
+        return size * size - int(on_patch.sum(axis=1).prod())
+
+    def _sample_positions(self, buffer_m: float, size: int) -> np.ndarray:
+        """The crop's pixel centres along both axes, with the patch's own pixel centres at whole numbers."""
+        return np.add.outer(self.centre, ((np.arange(size) + 0.5) * 2 / size - 1) * buffer_m / self.pixel_m - 0.5)
+
+    def _blend(self, positions: np.ndarray, axis: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Linear interpolation along an axis as a banded matrix, one dense strip at a time."""
+        for start in range(0, len(positions), _STRIP):
+            strip = positions[start : start + _STRIP]
+            first, end = (int(min(max(edge, 0), self.values.shape[axis])) for edge in (strip[0], strip[-1] + 2))
+            yield slice(first, end), np.maximum(0, 1 - np.abs(strip[:, None] - np.arange(first, end)))

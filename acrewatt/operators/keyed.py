@@ -56,9 +56,10 @@ def once_per_value(
     `row_id`: a rare value costs nothing extra, and one that fills the table is computed `SALTS` times
     and joined back in as many pieces.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {SALTS})"))
-    salted_keys = [*keys, "_salt"]
-    return lookup(salted, compute(salted.select(*salted_keys).distinct()), salted_keys).drop("_salt")
+    salted = rows.withColumn("_piece", F.expr(f"xxhash64({', '.join(keys)}, pmod(hash({row_id}), {SALTS}))"))
+    salted_keys = ["_piece", *keys]
+    values = spread(salted.select(*salted_keys).distinct(), "_piece")
+    return lookup(salted, compute(values), salted_keys).drop("_piece")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.sphere import Position, distance_mi, unit_vector
 from acrewatt.operators import cells
-from acrewatt.operators.keyed import broadcast_if_small, spread, total
+from acrewatt.operators.keyed import broadcast_if_small, total
 from acrewatt.sources.workspace import checkpoint_counted, checkpoint_measured
 
 # Narrowing stops once the remaining pairs cost less than narrowing them again would ...
@@ -61,8 +61,7 @@ def nearest_candidates(
             break
 
     return (
-        spread(probes, *probes.columns)
-        .withColumn("pcell", cells.cell_of("p", side))
+        probes.withColumn("pcell", cells.cell_of("p", side))
         .join(broadcast_if_small(pairs, left["cube_pairs"]), "pcell")
         .join(broadcast_if_small(points.withColumn("qcell", cells.cell_of("q", side)), point_count), "qcell")
         .where(f"{cells.GAP} <= enough_within")

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.operators.keyed import lookup
-from acrewatt.sources.workspace import checkpoint
+from acrewatt.sources.workspace import checkpoint, checkpoint_counted
+
+# One task sorts this many narrow rows in a fraction of a second.
+ROWS_PER_TASK = 200_000
 
 # Whole numbers are binned on a log scale: bins are 0.1% wide, and all bigints fit in 45,000 of them.
 _BINS_PER_E = 1024
@@ -16,26 +19,33 @@ _BINS_PER_E = 1024
 _POSITION_BITS = 33
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_positions(
+    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Where each distinct value stands in the sorted order of its group.
 
-    `value` holds whole numbers from 0 up. The result has the keys, the value, and the numbers of the
-    group's rows that are `equal` to it, `below` it, and `in_group`. Running totals are taken over the
-    bins of a group and over the distinct values of a bin, so no window grows with the number of rows.
+    `value` holds whole numbers from 0 up. The result has the keys, the value, any further aggregates
+    over its rows, and the numbers of the group's rows that are `equal` to it, `below` it, and `in_group`.
+
+    Only counts per distinct value are sorted. If there are more of those than `rows_per_task`, running
+    totals are taken first within narrow bins and then over the bins, so that no window grows with the data.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    counts = counts.withColumn("_bin", F.expr(f"coalesce(floor(log1p({value}) * {_BINS_PER_E}), 0)"))
-    group = Window.partitionBy(*keys)
-    bins = counts.groupBy(*keys, "_bin").agg(F.sum("equal").alias("_rows"))
-    bins = bins.select(
-        *keys,
-        "_bin",
-        (F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows")).alias("_before"),
-        F.sum("_rows").over(group).alias("in_group"),
+    counts, distinct = checkpoint_counted(rows.groupBy(*keys, value).agg(*aggregates, F.count("*").alias("equal")))
+    if distinct <= rows_per_task:
+        return _with_running_totals(counts, keys, value)
+    binned = counts.withColumn("_bin", F.expr(f"floor(log1p({value}) * {_BINS_PER_E})"))
+    bins = _with_running_totals(binned.groupBy(*keys, "_bin").agg(F.sum("equal").alias("equal")), keys, "_bin")
+    bins = bins.selectExpr(*keys, "_bin", "below AS _below_bin", "in_group")
+    within_bins = _with_running_totals(binned, [*keys, "_bin"], value).drop("in_group")
+    placed = lookup(within_bins, bins, [*keys, "_bin"], "inner")
+    return placed.selectExpr(*counts.columns, "_below_bin + below AS below", "in_group")
+
+
+def _with_running_totals(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    group = f"PARTITION BY {', '.join(keys)}"
+    return counts.selectExpr(
+        "*", f"sum(equal) OVER ({group} ORDER BY {value}) - equal AS below", f"sum(equal) OVER ({group}) AS in_group"
     )
-    up_to = F.sum("equal").over(Window.partitionBy(*keys, "_bin").orderBy(value))
-    placed = lookup(counts.withColumn("_up_to", up_to), bins, [*keys, "_bin"], "inner")
-    return placed.selectExpr(*keys, value, "equal", "_before + _up_to - equal AS below", "in_group")
 
 
 def median_of(value: str) -> Column:
@@ -44,13 +54,17 @@ def median_of(value: str) -> Column:
     return F.expr(f"avg({value}) FILTER (WHERE {is_middle})")
 
 
-def with_row_numbers(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Put a column `name` first that counts from 1 in the given total order.
+def with_row_numbers(rows: DataFrame, name: str, *order: Column | str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The rows in the given total order, with a first column `name` that counts them from 1.
 
-    The rows are range-sorted and checkpointed; only the size of each partition is collected.
+    More than `rows_per_task` rows are range-sorted in parallel; only the size of each range is collected.
     """
-    ordered = checkpoint(checkpoint(rows).orderBy(*order))
-    sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
+    rows, count = checkpoint_counted(rows)
+    if count <= rows_per_task:
+        ordered, sizes = rows.coalesce(1).sortWithinPartitions(*order), {}
+    else:
+        ordered = checkpoint(rows.repartitionByRange(count // rows_per_task + 1, *order).sortWithinPartitions(*order))
+        sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{first}L' for first in starts)})[spark_partition_id()]"
     return ordered.selectExpr(f"{start} + (monotonically_increasing_id() & {2**_POSITION_BITS - 1}) AS {name}", "*")

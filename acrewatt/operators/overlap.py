@@ -28,7 +28,7 @@ def weight_in_circles(
     equal-area plane around the centre, where the circle is a true circle, so nothing is sampled.
     """
     rings = _weighted_rings(spread(outlines, key), key, weight)
-    placed = spread(centres, *centres.columns).withColumns(unit_vector(at, "p"))
+    placed = centres.withColumns(unit_vector(at, "p"))
     placed = placed.withColumns(direction("p", _WRAPPED)).selectExpr(
         "*", f"-sin(radians({at.lon})) AS east_x", f"cos(radians({at.lon})) AS east_y"
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.projections import equal_area_lat, equal_area_lon, equal_area_x, equal_area_y
 from acrewatt.functions.sphere import Position
 from acrewatt.operators.boxes import points_in_boxes
@@ -75,7 +76,7 @@ def measure_outlines(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr(f"sum(sign * moment_y) / {usable_area} AS y"),
     )
     centroid = {"centroid_lon": equal_area_lon("x"), "centroid_lat": equal_area_lat("y")}
-    return by_outline.withColumns(centroid).drop("x", "y")
+    return with_costly_columns(by_outline, centroid).drop("x", "y")
 
 
 def _polygon_contains(polygon: str, at: Position) -> str:
@@ -106,11 +107,8 @@ def points_in_outlines(points: DataFrame, at: Position, outlines: DataFrame) ->
     on both sides of the 180th meridian does not claim the world between them.
     """
     polygons = outlines.selectExpr("* EXCEPT (polygons)", "explode(polygons) AS polygon")
-    boxed = polygons.selectExpr(
-        "*",
-        """inline(array(struct(
-            array_min(flatten(polygon).lon) AS west, array_max(flatten(polygon).lon) AS east,
-            array_min(flatten(polygon).lat) AS south, array_max(flatten(polygon).lat) AS north)))""",
-    )
+    lon, lat = F.expr("flatten(polygon).lon"), F.expr("flatten(polygon).lat")
+    box = {"west": F.array_min(lon), "east": F.array_max(lon), "south": F.array_min(lat), "north": F.array_max(lat)}
+    boxed = with_costly_columns(polygons, box)
     inside = points_in_boxes(points, at, boxed).where(_polygon_contains("polygon", at))
-    return inside.drop("polygon", "west", "east", "south", "north")
+    return inside.drop("polygon", *box)

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.sphere import Position, chord, distance_mi, unit_vector
 from acrewatt.operators import cells
-from acrewatt.operators.keyed import broadcast_if_small, lookup, spread, total, union_all
+from acrewatt.operators.keyed import broadcast_if_small, lookup, union_all
 from acrewatt.sources.workspace import checkpoint, checkpoint_counted
 
 # Testing this many points against a probe costs about as much as splitting their cube.
@@ -29,8 +30,9 @@ def pairs_within(
     """Every (probe, point) at most `miles` apart, once, with the columns of both and `distance_mi`."""
     reach = chord(miles)
     side = cells.side_for(reach)
-    placed = points.withColumns(unit_vector(point_at, "q")).withColumn("cell", cells.cell_of("q", side))
-    pairs = _searching(probes, probe_at, side).join(placed, "cell").where(f"{cells.GAP} <= {reach}D")
+    placed, count = checkpoint_counted(points.withColumns(unit_vector(point_at, "q")))
+    pairs = _meeting(_searching(probes, probe_at, side), _in_cells(placed, side), count)
+    pairs = pairs.where(f"{cells.GAP} <= {reach}D")
     return pairs.select(*probes.columns, *points.columns, distance_mi(probe_at, point_at).alias("distance_mi"))
 
 
@@ -45,58 +47,54 @@ def sums_within(
     """The named sums for each of the distinct `probes` that has a point within the largest radius.
 
     One join at the largest radius serves all radii, and pairs are added up in the task that finds
-    them. No probe meets more than `crowded_points` single points per cube: fuller cubes are split,
-    and a part that no circle cuts counts as one point with the part's total weight.
-
-    `points` is read more than once, so pass a stored or checkpointed table.
+    them. No probe meets more than eight times `crowded_points` single points per level of the grid:
+    fuller cubes are split, and a part that no circle cuts counts as one point with its total weight.
     """
     reaches = sorted({chord(within.miles) for within in sums.values()})
     weights = sorted({within.weight for within in sums.values()})
     side = cells.side_for(reaches[-1])
     placed = points.dropna(subset=list(point_at)).withColumns(unit_vector(point_at, "q"))
-    placed = placed.select("qx", "qy", "qz", *weights)
-    searching = _searching(probes, probe_at, side)
-
-    filling = placed.groupBy(cells.cell_of("q", side)).count()
-    point_count, fullest = filling.agg(total("count"), F.max("count")).first()
-    if point_count and fullest > crowded_points:
-        met = _split_crowds(searching, placed, side, weights, reaches, crowded_points)
-    else:
-        met = [searching.join(broadcast_if_small(_in_cells(placed, side), point_count), "cell")]
-
+    placed, count = checkpoint_counted(placed.select("qx", "qy", "qz", *weights))
+    met = _meet_by_level(_searching(probes, probe_at, side), placed, count, side, reaches, crowded_points)
     pairs = union_all(part.selectExpr(*probes.columns, *weights, f"{cells.GAP} AS gap") for part in met)
-    figures = (F.expr(f"sum(if(gap <= {chord(miles)}D, {weight}, 0)) AS {name}") for name, (weight, miles) in sums.items())
+    figures = [
+        F.expr(f"sum(if(gap <= {chord(miles)}D, {weight}, 0)) AS {name}") for name, (weight, miles) in sums.items()
+    ]
     return pairs.where(f"gap <= {reaches[-1]}D").groupBy(*probes.columns).agg(*figures)
 
 
 def _searching(probes: DataFrame, at: Position, side: float) -> DataFrame:
-    return cells.with_cells_in_reach(spread(probes, *probes.columns).withColumns(unit_vector(at, "p")), side)
+    return cells.with_cells_in_reach(with_costly_columns(probes, unit_vector(at, "p")), side)
 
 
 def _in_cells(points: DataFrame, side: float) -> DataFrame:
     return points.withColumn("cell", cells.cell_of("q", side))
 
 
-def _split_crowds(
-    searching: DataFrame, points: DataFrame, side: float, weights: list[str], reaches: list[float], limit: int
+def _meeting(searching: DataFrame, placed: DataFrame, point_count: int) -> DataFrame:
+    return searching.join(broadcast_if_small(placed, point_count), "cell")
+
+
+def _meet_by_level(
+    searching: DataFrame, points: DataFrame, count: int, side: float, reaches: list[float], limit: int
 ) -> Iterator[DataFrame]:
     """Yield, level by level, probes joined to single points and to whole cubes that may stand in for theirs."""
-    merged = points.groupBy("qx", "qy", "qz").agg(*(F.sum(weight).alias(weight) for weight in weights))
-    points, point_count = checkpoint_counted(merged)
+    weights = points.columns[3:]
     is_cut = " OR ".join(f"abs({cells.GAP} - {reach}D) <= qradius + {cells.SLACK}D" for reach in reaches)
-    while side / _SPLIT >= cells.FINEST_SIDE:
+    while count > 8 * limit and side / _SPLIT >= cells.FINEST_SIDE:
         placed = _in_cells(points, side)
         crowded, crowded_count = checkpoint_counted(placed.groupBy("cell").count().where(f"count > {limit}"))
         if not crowded_count:
             break
         crowded = broadcast_if_small(crowded, crowded_count)
-        yield searching.join(broadcast_if_small(lookup(placed, crowded, ["cell"], "anti"), point_count), "cell")
+        yield _meeting(searching, lookup(placed, crowded, ["cell"], "anti"), count)
 
-        points, point_count = checkpoint_counted(lookup(placed, crowded, ["cell"], "semi").drop("cell"))
+        crowds = lookup(placed, crowded, ["cell"], "semi").groupBy("qx", "qy", "qz")
+        points, count = checkpoint_counted(crowds.agg(*(F.sum(weight).alias(weight) for weight in weights)))
         parts = checkpoint(cells.summarise(points, "q", side / _SPLIT, side, *weights))
-        met = searching.join(broadcast_if_small(parts, point_count), F.expr("cell = qparent"))
+        met = _meeting(searching, parts.withColumnRenamed("qparent", "cell"), count)
         yield met.where(f"NOT ({is_cut})")
 
         searching = met.where(is_cut).withColumn("cell", F.col("qcell")).select(*searching.columns)
         side /= _SPLIT
-    yield searching.join(broadcast_if_small(_in_cells(points, side), point_count), "cell")
+    yield _meeting(searching, _in_cells(points, side), count)

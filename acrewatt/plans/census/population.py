@@ -11,7 +11,6 @@ from acrewatt.operators.keyed import total
 from acrewatt.operators.polygons import measure_outlines
 from acrewatt.sources.census import read_block_counts, read_outlines
 from acrewatt.sources.tables import read_table, store
-from acrewatt.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +20,6 @@ BLOCK_POINT = Position("intptlat", "intptlon")
 # A block's code starts with its group's: state (2 digits), county (3), tract (6) and group (1).
 GROUP_CODE = "left(block_geoid, 12) AS geoid"
 
-_ATTRIBUTES = ("geoid", "statefp", "aland", "awater")
-
 
 def count_residents(blocks: DataFrame, *more_keys: str) -> DataFrame:
     """The `blocks` and `population` of every group code that has a block."""
@@ -43,7 +40,8 @@ def with_polygons(groups: DataFrame) -> DataFrame:
 
 def locate_groups(groups: DataFrame) -> DataFrame:
     """Every block group with its equal-area centroid in place of its outline; null if it has no usable outline."""
-    return measure_outlines(with_polygons(groups), _ATTRIBUTES).select(*_ATTRIBUTES, "centroid_lon", "centroid_lat")
+    attributes = _attributes(groups)
+    return measure_outlines(with_polygons(groups), attributes).select(*attributes, "centroid_lon", "centroid_lat")
 
 
 def populate_groups(blocks: DataFrame, groups: DataFrame, counts: Observation | None = None) -> DataFrame:
@@ -56,7 +54,12 @@ def populate_groups(blocks: DataFrame, groups: DataFrame, counts: Observation |
             F.expr("count_if(blocks IS NULL) AS groups_without_blocks"),
             total("population").alias("population"),
         )
-    return joined.selectExpr(*_ATTRIBUTES, "coalesce(population, 0) AS population", "centroid_lon", "centroid_lat")
+    population = "coalesce(population, 0) AS population"
+    return joined.selectExpr(*_attributes(groups), population, "centroid_lon", "centroid_lat")
+
+
+def _attributes(groups: DataFrame) -> list[str]:
+    return [name for name in groups.columns if name != "geometry"]
 
 
 def neighbours_among(populated_groups: DataFrame) -> DataFrame:
@@ -66,9 +69,9 @@ def neighbours_among(populated_groups: DataFrame) -> DataFrame:
 
 
 def load_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbours of a data folder's census, checkpointed for repeated searching."""
+    """The neighbours of a data folder's census."""
     blocks, groups = read_table(spark, data_dir, "census_blocks"), read_table(spark, data_dir, "block_groups")
-    return checkpoint(neighbours_among(populate_groups(blocks, groups)))
+    return neighbours_among(populate_groups(blocks, groups.drop("aland", "awater")))
 
 
 def flat_path(output: str) -> str:

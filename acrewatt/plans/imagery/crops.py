@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from acrewatt.functions.pixels import BANDS, LEAST_STD, band_deviations, nodata_pixels, per_image, quality_verdicts
 from acrewatt.operators.cropping import Patch, with_patches
 from acrewatt.operators.keyed import lookup
-from acrewatt.operators.tiles import tiles_of
 from acrewatt.plans.imagery.search import SCENES_TO_TRY
 from acrewatt.plans.imagery.sites import imagery_sites
 from acrewatt.plans.imagery.windows import candidate_frames
 from acrewatt.plans.scenes.rasters import scenes_with_all_bands
 from acrewatt.sources.tables import read_table, store
-from acrewatt.sources.workspace import checkpoint_counted, output_folder
+from acrewatt.sources.workspace import output_folder
 
 # Pixels along the side of a crop when all sites are processed.
 CROP_SIZE = 60
@@ -29,16 +28,10 @@ def with_readability(frames: DataFrame, tiles: DataFrame) -> DataFrame:
     )
 
 
-def gather_patches(frames: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Add to each frame the `patch` of pixels under it, keeping the frames of a site and period together."""
-    frames, count = checkpoint_counted(frames)
-    return with_patches(frames, tiles_of(tiles, frames, count), SITE_PERIOD)
-
-
 def _load_readable_patches(spark: SparkSession, data_dir: str, scenes_per_site: int = SCENES_TO_TRY) -> DataFrame:
     tiles = read_table(spark, data_dir, "scene_tiles")
     frames = candidate_frames(imagery_sites(spark, data_dir), read_table(spark, data_dir, "scenes"), scenes_per_site)
-    return gather_patches(with_readability(frames, tiles).where("readable"), tiles)
+    return with_patches(with_readability(frames, tiles).where("readable"), tiles, SITE_PERIOD)
 
 
 def _bands_of_crop(patch: dict, buffer_m: float) -> list[tuple]:

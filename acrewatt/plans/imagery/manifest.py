@@ -63,7 +63,7 @@ def run_imagery(
     frames = candidate_frames(sites, read_as(spark, scenes, "scenes"))
     chosen = checkpoint(choose_crops(frames, read_as(spark, tiles, "scene_tiles"), size))
     write_pictures(chosen, output, size)
-    write_json_array(assemble_manifest(sites, chosen), f"{output}/{MANIFEST_FILE}", order_by="site_rank")
+    write_json_array(assemble_manifest(sites, chosen).orderBy("site_rank"), f"{output}/{MANIFEST_FILE}")
     return read_manifest(spark, output)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.pixels import per_image, stretch
 from acrewatt.operators.cropping import Patch, window_of
+from acrewatt.operators.keyed import spread
 from acrewatt.plans.imagery.crops import CROP_SIZE, SITE_PERIOD
 from acrewatt.plans.imagery.selection import HAS_CROP, load_chosen_crops
 from acrewatt.sources.image_formats import geotiff_bytes, png_bytes
@@ -39,7 +40,8 @@ def write_pictures(chosen: DataFrame, folder: str, size: int) -> None:
     encoded = per_image(
         partial(_encode, size=size), "tif binary, png binary", "patch", "used_buffer_m", "crs", "left_x", "top_y"
     )
-    pictures = chosen.where(HAS_CROP).withColumns(window_of("used_buffer_m")).withColumn("encoded", encoded)
+    crops = spread(chosen.where(HAS_CROP), *SITE_PERIOD)
+    pictures = crops.withColumns(window_of("used_buffer_m")).withColumn("encoded", encoded)
     files = F.stack(F.lit(2), file_name("tif"), "encoded.tif", file_name("png"), "encoded.png")
     write_files(pictures.select(files.alias("name", "content")), folder)
 

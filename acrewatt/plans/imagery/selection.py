@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acrewatt.functions.pixels import MOST_NODATA, band_deviations, nodata_pixels, per_image, quality_verdicts
-from acrewatt.operators.cropping import Patch
+from acrewatt.operators.cropping import Patch, with_patches
 from acrewatt.operators.keyed import first_rows
-from acrewatt.plans.imagery.crops import CROP_SIZE, SITE_PERIOD, gather_patches, with_readability
+from acrewatt.plans.imagery.crops import CROP_SIZE, SITE_PERIOD, with_readability
 from acrewatt.plans.imagery.sites import imagery_sites
 from acrewatt.plans.imagery.windows import attempted_buffers, candidate_frames
 from acrewatt.plans.scenes.terms import PERIODS
@@ -21,14 +21,20 @@ UNREADABLE = "error: unreadable scene"
 HAS_CROP = "startswith(status, 'ok')"
 
 
-def _shrink_until_covered(patch: dict, buffers: list[float], size: int) -> tuple:
-    """The first attempt with little enough missing data, or else the last, and how it measures."""
+def _final_attempt(patch: dict, buffers: list[float], size: int) -> tuple | None:
+    """The first attempt with little enough missing data, or else the last, and how it measures.
+
+    An attempt that overhangs the tiles by too much is bound to fail and is not resampled at all.
+    """
     ground = Patch(patch)
     for attempt_no, buffer_m in enumerate(buffers, 1):
-        image = ground.crop(buffer_m, size)
-        missing = nodata_pixels(image)
-        if missing / size**2 < MOST_NODATA or attempt_no == len(buffers):
-            return attempt_no, buffer_m, missing, *band_deviations(image)
+        is_last = attempt_no == len(buffers)
+        if is_last or ground.pixels_off_patch(buffer_m, size) / size**2 < MOST_NODATA:
+            image = ground.crop(buffer_m, size)
+            missing = nodata_pixels(image)
+            if is_last or missing / size**2 < MOST_NODATA:
+                return attempt_no, buffer_m, missing, *band_deviations(image)
+    return None
 
 
 def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE) -> DataFrame:
@@ -44,13 +50,13 @@ def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE) ->
     reachable = reachable.where("last_rank IS NULL OR scene_rank <= last_rank").drop("last_rank")
 
     final_attempt = per_image(
-        partial(_shrink_until_covered, size=size),
+        partial(_final_attempt, size=size),
         "attempt_no int, used_buffer_m double, missing int, red_std double, green_std double, blue_std double",
         "patch",
         F.when(F.col("readable"), attempted_buffers()).otherwise(F.array()),
     )
     measured = (
-        gather_patches(reachable, tiles)
+        with_patches(reachable, tiles, SITE_PERIOD)
         .withColumn("final", final_attempt)
         .selectExpr("* EXCEPT (final)", "final.*", f"final.missing / {size**2} AS nodata_fraction")
         .withColumns(quality_verdicts())

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.projections import utm_crs, with_utm
 from acrewatt.functions.sphere import Position
 from acrewatt.operators.keyed import first_rows
@@ -36,8 +37,9 @@ def crop_buffer_m(acres: str) -> Column:
 
 def visible_sites(facilities: DataFrame, statuses: tuple[str, ...] = BUILT_STATUSES) -> DataFrame:
     """The large, well-located facilities with one of the statuses. Of repeated entries the first one stays."""
-    sized = facilities.withColumn("property_size_acres_num", acreage()).where(has_status(statuses))
-    eligible = sized.where(f"location_confidence = 'High' AND property_size_acres_num >= {LEAST_ACRES}")
+    trusted = facilities.where(has_status(statuses)).where("location_confidence = 'High'")
+    sized = with_costly_columns(trusted, {"property_size_acres_num": acreage()})
+    eligible = sized.where(f"property_size_acres_num >= {LEAST_ACRES}")
     return first_rows(eligible, FACILITY_KEY, "source_row")
 
 
@@ -61,7 +63,7 @@ def frame_sites(sites: DataFrame, *keep: str) -> DataFrame:
 
 
 def largest_sites(facilities: DataFrame, top_n: int = TOP_SITES) -> DataFrame:
-    """The `top_n` visible sites by acreage, with `site_rank` from 1. Earlier rows win ties."""
+    """The `top_n` visible sites in order of acreage, with `site_rank` from 1. Earlier rows win ties."""
     details = "source_row, facility_name, state, city, status, property_size_acres_num, mw, date_updated, lat, long"
     sites = visible_sites(facilities).selectExpr("-property_size_acres_num AS order", f"struct({details}) AS site")
     best = sites.orderBy("order", "site.source_row").limit(top_n)
@@ -71,7 +73,7 @@ def largest_sites(facilities: DataFrame, top_n: int = TOP_SITES) -> DataFrame:
 
 def write_candidates(facilities: DataFrame, output: str, top_n: int = TOP_SITES) -> DataFrame:
     """Write the largest sites to one CSV file in rank order, and return them as read back."""
-    write_csv(largest_sites(facilities, top_n), output, order_by="site_rank")
+    write_csv(largest_sites(facilities, top_n), output)
     return read_candidates(facilities.sparkSession, output)
 
 

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.text import number, number_range, quoted_name, title_case
-from acrewatt.plans.inventory.terms import EMERGING_STATUSES, has_status
+from acrewatt.plans.inventory.terms import EMERGING_STATUSES, LOCATION, has_status
 from acrewatt.sources.inventory import read_inventory
 from acrewatt.sources.tables import read_table, store
 
@@ -23,14 +24,13 @@ def parse(raw: DataFrame) -> DataFrame:
     Unknown capacity stays null rather than 0, so capacity totals are a floor.
     """
     texts = [name for name, kind in raw.dtypes if kind == "string"]
-    filled = raw.withColumns({name: F.expr(f"nullif({quoted_name(name)}, '')") for name in texts})
+    filled = raw.withColumns({name: F.expr("if({0} = '', NULL, {0})".format(quoted_name(name))) for name in texts})
+    located = with_costly_columns(filled, {name: number(F.expr(name)) for name in LOCATION})
     mw_min, mw_max = number_range("mw")
-    return filled.withColumns(
+    return located.withColumns(
         {
             "location_confidence": title_case("location_confidence"),
             "community_pushback": title_case("community_pushback"),
-            "lat": number(filled["lat"]),
-            "long": number(filled["long"]),
             "mw_min": mw_min,
             "mw_max": mw_max,
             "is_emerging": has_status(EMERGING_STATUSES),

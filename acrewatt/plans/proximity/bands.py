@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatt.operators.keyed import once_per_value, total
+from acrewatt.operators.keyed import once_per_value, spread, total
 from acrewatt.operators.ordering import median_of, value_positions
 from acrewatt.operators.radius import Within, pairs_within, sums_within
 from acrewatt.plans.census.population import CENTROID, load_neighbours, neighbours_among, populate_groups
@@ -105,7 +105,7 @@ def band_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_neighbor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which block groups lie within ten miles of which facility, how far, and in which radius first."""
-    facilities = load_facilities(spark, data_dir).select("source_row", *LOCATION)
+    facilities = spread(load_facilities(spark, data_dir).select("source_row", *LOCATION), "source_row")
     pairs = pairs_within(facilities, LOCATION, load_neighbours(spark, data_dir), CENTROID, max(RADII_MI))
     inner_bands = " ".join(f"WHEN distance_mi <= {miles} THEN {miles}" for miles in RADII_MI[:-1])
     band = f"CASE {inner_bands} ELSE {RADII_MI[-1]} END AS band_mi"

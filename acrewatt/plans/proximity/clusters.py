@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.sphere import Position
-from acrewatt.operators.keyed import broadcast_if_small, lookup, total
+from acrewatt.operators.keyed import broadcast_if_small, lookup, spread, total
 from acrewatt.operators.linkage import with_clusters
 from acrewatt.operators.radius import Within, pairs_within, sums_within
 from acrewatt.plans.census.population import CENTROID, load_neighbours
@@ -34,7 +34,7 @@ def find_campuses(facilities: DataFrame, neighbours: DataFrame, step_mi: float =
         total("mw").alias("reported_mw"),
     )
     homes = neighbours.groupBy(*CENTROID).agg(F.expr("sum(population) AS people"))
-    pairs = pairs_within(sites.select("cluster", *LOCATION), LOCATION, homes, CENTROID, CAMPUS_NEIGHBOURS_MI)
+    pairs = pairs_within(spread(sites, "first_row"), LOCATION, homes, CENTROID, CAMPUS_NEIGHBOURS_MI)
     reached = pairs.select("cluster", *CENTROID, "people").distinct().groupBy("cluster")
     return campuses.join(reached.agg(F.expr("sum(people) AS people")), "cluster", "left").selectExpr(
         "* EXCEPT (cluster, people)", f"coalesce(people, 0) AS population_within_{CAMPUS_NEIGHBOURS_MI}mi"
@@ -52,7 +52,7 @@ def find_hotspots(
     sites = facilities.groupBy(*LOCATION).agg(F.expr("min(source_row) AS first_row"), F.expr("count(*) AS entries"))
     sites, count = checkpoint_counted(sites)
     density = {"nearby": Within("entries", step_mi)}
-    sites = checkpoint(sums_within(sites.drop("entries"), LOCATION, sites, LOCATION, density))
+    sites = checkpoint(sums_within(spread(sites.drop("entries"), "first_row"), LOCATION, sites, LOCATION, density))
 
     cores = checkpoint(with_clusters(sites.where(f"nearby >= {core_size}"), LOCATION, step_mi))
     names = cores.groupBy("cluster").agg(F.expr("min(first_row) AS hotspot_row"))

@@ -9,7 +9,7 @@ from acrewatt.plans.census.population import load_neighbours
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import STALLED_STATUSES, has_status
 from acrewatt.plans.proximity.bands import RADII_MI, by_radius, load_scored_facilities, with_nearby_population
-from acrewatt.sources.workspace import checkpoint, checkpoint_counted
+from acrewatt.sources.workspace import checkpoint_counted
 
 POPULATION_FLOORS = (0, 1_000, 10_000, 100_000)
 
@@ -25,14 +25,14 @@ def exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     people = "population_within_3mi"
     emerging = load_facilities(spark, data_dir).where("is_emerging")
     scored = with_nearby_population(emerging, load_neighbours(spark, data_dir), [3])
-    scored = checkpoint(scored.select("source_row", "facility_name", "state", people))
+    scored, count = checkpoint_counted(scored.select("source_row", "facility_name", "state", people))
 
     scopes = scored.selectExpr("explode(array(true, false)) AS is_national", "state", people)
     scopes = scopes.withColumn("state", F.expr("if(is_national, NULL, state)"))
     positions = value_positions(scopes, ["is_national", "state"], people).selectExpr(
         "*", "in_group - below - equal + 1 AS rank", "(below + equal) / in_group AS share_at_or_below"
     )
-    positions = broadcast_if_small(*checkpoint_counted(positions))
+    positions = broadcast_if_small(positions, count)
     national = positions.where("is_national").selectExpr(people, "rank AS national_rank", "share_at_or_below")
     in_state = positions.where("NOT is_national").selectExpr("state", people, "rank AS state_rank")
     ranked = lookup(lookup(scored, national, [people]), in_state, ["state", people])

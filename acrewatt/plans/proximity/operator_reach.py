@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatt.operators.keyed import lookup
+from acrewatt.operators.keyed import lookup, spread
 from acrewatt.operators.radius import pairs_within
 from acrewatt.plans.census.population import CENTROID, load_neighbours
 from acrewatt.plans.inventory.cleaning import load_facilities
@@ -23,7 +23,7 @@ def sketch_reach(facilities: DataFrame, neighbours: DataFrame, miles: float = ma
     sites = owned.groupBy("operator_key", "state", *LOCATION).count()
     groups = neighbours.selectExpr("xxhash64(geoid) AS group_id", *CENTROID)
     sketches = (
-        pairs_within(sites, LOCATION, groups, CENTROID, miles)
+        pairs_within(spread(sites, *LOCATION), LOCATION, groups, CENTROID, miles)
         .groupBy("operator_key", "state")
         .agg(F.theta_sketch_agg("group_id", SKETCH_BITS).alias("sketch"))
     )

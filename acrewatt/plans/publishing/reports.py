@@ -23,28 +23,32 @@ _CONFIDENCE_COUNTS = "location_confidence_counts"
 
 
 def summarise_states(scored: DataFrame) -> DataFrame:
-    """One row per state text, ranked by its number of facilities. `scored` is read twice."""
-    listed = scored.where("state IS NOT NULL")
-    counts = listed.groupBy("state").agg(
-        F.expr("count(*) AS total_facilities"),
+    """One row per state text, in order of its number of facilities."""
+    positions = value_positions(
+        scored.where("state IS NOT NULL"),
+        ["state"],
+        "population_within_3mi",
         F.expr("count_if(is_emerging) AS emerging"),
         F.expr("count_if(status = 'Operating') AS operating"),
         F.expr("count_if(status = 'Cancelled') AS cancelled"),
-        to_tenths(total("mw_min")).alias("reported_mw"),
-        F.expr("count_if(community_pushback = 'Yes') AS pushback_count"),
+        F.expr("count_if(community_pushback = 'Yes') AS contested"),
+        F.expr("sum(mw_min) AS mw"),
     )
-    positions = value_positions(listed, ["state"], "population_within_3mi")
-    medians = positions.groupBy("state").agg(F.floor(median_of("population_within_3mi")).alias("median_pop_3mi"))
-    states = counts.join(medians, "state").selectExpr("* EXCEPT (pushback_count)", "pushback_count")
-    return with_row_numbers(states, "state_rank", F.desc("total_facilities"), "state").withColumn(
-        "state_rank", F.expr("int(state_rank)")
+    states = positions.groupBy("state").agg(
+        F.expr("sum(equal) AS total_facilities"),
+        *(F.sum(name).alias(name) for name in ("emerging", "operating", "cancelled")),
+        to_tenths(total("mw")).alias("reported_mw"),
+        F.floor(median_of("population_within_3mi")).alias("median_pop_3mi"),
+        F.expr("sum(contested) AS pushback_count"),
     )
+    ranked = with_row_numbers(states, "state_rank", F.desc("total_facilities"), "state")
+    return ranked.withColumn("state_rank", F.expr("int(state_rank)"))
 
 
 def write_state_summary(scored: DataFrame, folder: str) -> DataFrame:
     """Write the state ranking into a folder as one JSON array, and return its rows."""
     states = summarise_states(scored)
-    write_json_array(states, f"{folder}/{STATE_SUMMARY_FILE}", order_by="state_rank")
+    write_json_array(states, f"{folder}/{STATE_SUMMARY_FILE}")
     return states
 
 
@@ -125,10 +129,8 @@ def _finding(medians: dict[str, int]) -> str:
 
 def state_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """States ranked by facilities, with status mix, capacity, typical population and pushback; also written as JSON."""
-    scored = load_scored_facilities(spark, data_dir, [3]).select(
-        "state", "status", "is_emerging", "mw_min", "community_pushback", "population_within_3mi"
-    )
-    return write_state_summary(checkpoint(scored), output_folder(spark, output, "state-summary"))
+    scored = load_scored_facilities(spark, data_dir, [3])
+    return write_state_summary(scored, output_folder(spark, output, "state-summary"))
 
 
 def limitations_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -40,9 +40,9 @@ def write_document(lines: DataFrame, path: str, head: str, separator: str, tail:
         files.move(spark, f"{staging}/whole", path)
 
 
-def write_json_array(rows: DataFrame, path: str, order_by: str) -> None:
-    """Write the rows as one JSON array of objects."""
-    lines = refusing_non_finite(rows).orderBy(order_by).select(json_text(F.struct("*")))
+def write_json_array(rows: DataFrame, path: str) -> None:
+    """Write the rows, in their order, as one JSON array of objects."""
+    lines = refusing_non_finite(rows).select(json_text(F.struct("*")))
     write_document(lines, path, "[\n", ",", "]\n")
 
 
@@ -58,13 +58,13 @@ def read_json_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return objects.select(F.inline(F.array(parsed)))
 
 
-def write_csv(rows: DataFrame, path: str, order_by: str) -> None:
-    """Write the rows as one CSV file with a header. Text is always quoted and null is an empty cell."""
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write the rows, in their order, as one CSV file with a header. Text is always quoted and null is an empty cell."""
     cells = [
         f"""'"' || replace({name}, '"', '""') || '"'""" if kind == "string" else f"string({name})"
         for name, kind in rows.dtypes
     ]
-    lines = rows.orderBy(order_by).selectExpr(f"array_join(array({', '.join(cells)}), ',', '') AS line")
+    lines = rows.selectExpr(f"array_join(array({', '.join(cells)}), ',', '') AS line")
     write_document(lines, path, ",".join(rows.columns) + "\n", "", "")
 
 

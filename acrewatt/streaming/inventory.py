@@ -12,7 +12,7 @@ from acrewatt.plans.proximity.bands import with_nearby_population
 from acrewatt.session import side_by_side
 from acrewatt.sources.tables import SCHEMAS
 from acrewatt.sources.versions import VersionedTable
-from acrewatt.sources.workspace import checkpoint_measured
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 from acrewatt.streaming.jobs import StreamJob
 
 ALERT_POPULATION = 10_000
@@ -86,7 +86,7 @@ class ProposalAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, neighbours: DataFrame, residents: int = ALERT_POPULATION):
         super().__init__(spark, folder)
-        self.neighbours = neighbours
+        self.neighbours = checkpoint(neighbours)
         self.residents = residents
         self.alerts = self.table(
             "alerts",

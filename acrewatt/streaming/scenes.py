@@ -9,6 +9,7 @@ from acrewatt.operators.keyed import lookup
 from acrewatt.operators.tiles import TILE_IN_SCENE, TILES_IN_SCENE, TRUE_COLOUR
 from acrewatt.plans.imagery.search import best_scenes, rank_scenes
 from acrewatt.plans.scenes.terms import FEW_CLOUDS
+from acrewatt.sources.workspace import checkpoint
 from acrewatt.streaming.jobs import StreamJob
 
 LATE_AFTER_DAYS = 7
@@ -19,7 +20,7 @@ class BestScenes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame):
         super().__init__(spark, folder)
-        self.sites = sites
+        self.sites = checkpoint(sites)
         self.best = self.table(
             "best", "source_row bigint, period string, scene_id string, acquired_at timestamp, cloud_cover double"
         )
