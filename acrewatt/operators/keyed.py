@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Up to this many narrow rows (tens of megabytes) may be sent to every executor.
 BROADCAST_ROWS = 500_000
+NARROW_ROW_BYTES = 64
 
 SALTS = 128
 
@@ -18,8 +19,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if its counted size allows; larger ones are shuffled."""
-    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+    """Mark a table of narrow rows for broadcast if its counted size allows, and else for a sort-merge join.
+
+    Either way Spark will not broadcast the other side, whose size it underestimates if it was exploded.
+    """
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table.hint("merge")
 
 
 def task_count(rows: DataFrame) -> int:
@@ -48,18 +52,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def once_per_value(
-    rows: DataFrame, keys: Sequence[str], row_id: str, compute: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, keys: Sequence[str], row_id: str, *computations: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Compute figures for the distinct values of `keys` only, and attach them to all rows (left join).
 
-    `compute` must return the columns that it is given along with its figures. Values are salted by
-    `row_id`: a rare value costs nothing extra, and one that fills the table is computed `SALTS` times
-    and joined back in as many pieces.
+    Each computation must return the columns that it is given along with its figures. Values are salted
+    by `row_id`: a rare value costs nothing extra, and one that fills the table is computed `SALTS` times
+    and joined back in as many pieces. `rows` is read twice.
     """
     salted = rows.withColumn("_piece", F.expr(f"xxhash64({', '.join(keys)}, pmod(hash({row_id}), {SALTS}))"))
     salted_keys = ["_piece", *keys]
     values = spread(salted.select(*salted_keys).distinct(), "_piece")
-    return lookup(salted, compute(values), salted_keys).drop("_piece")
+    for compute in computations:
+        salted = lookup(salted, compute(values), salted_keys)
+    return salted.drop("_piece")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

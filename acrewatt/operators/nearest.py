@@ -49,7 +49,7 @@ def nearest_candidates(
         side /= _SPLIT
         probe_cubes = broadcast_if_small(cells.summarise(probes, "p", side, side * _SPLIT), probe_count)
         point_cubes = broadcast_if_small(cells.summarise(points, "q", side, side * _SPLIT, weight), point_count)
-        children = cells.child_pairs(pairs.select("pcell", "qcell"), probe_cubes, point_cubes)
+        children = cells.child_pairs(spread(pairs.select("pcell", "qcell"), "pcell", "qcell"), probe_cubes, point_cubes)
         pairs, left = checkpoint_measured(
             _still_possible(children, weight, wanted),
             cube_pairs=F.count("*"),

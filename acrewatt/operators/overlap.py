@@ -34,7 +34,7 @@ def weight_in_circles(
     )
     circles = ", ".join(f"struct({miles} AS radius_mi, {chord(miles)}D AS reach)" for miles in radii_mi)
     near = (
-        points_in_boxes(placed, _WRAPPED, _grown_boxes(rings, max(radii_mi)))
+        points_in_boxes(placed, _WRAPPED, _grown_boxes(rings, max(radii_mi)), "64 * size(pieces)")
         .selectExpr("*", f"inline(array({circles}))")
         .where(f"{GAP} - qradius <= reach")
         .selectExpr("* EXCEPT (pieces)", f"inline_outer(if({GAP} + qradius <= reach, NULL, pieces))")

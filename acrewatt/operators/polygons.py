@@ -106,9 +106,9 @@ def points_in_outlines(points: DataFrame, at: Position, outlines: DataFrame) ->
     Edges are straight in degrees. Each polygon is filed under its own box, so an outline with islands
     on both sides of the 180th meridian does not claim the world between them.
     """
-    polygons = outlines.selectExpr("* EXCEPT (polygons)", "explode(polygons) AS polygon")
+    polygons = outlines.selectExpr("* EXCEPT (polygons)", "explode_outer(polygons) AS polygon")
     lon, lat = F.expr("flatten(polygon).lon"), F.expr("flatten(polygon).lat")
     box = {"west": F.array_min(lon), "east": F.array_max(lon), "south": F.array_min(lat), "north": F.array_max(lat)}
     boxed = with_costly_columns(polygons, box)
-    inside = points_in_boxes(points, at, boxed).where(_polygon_contains("polygon", at))
+    inside = points_in_boxes(points, at, boxed, "16 * size(flatten(polygon))").where(_polygon_contains("polygon", at))
     return inside.drop("polygon", *box)

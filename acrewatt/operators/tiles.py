@@ -47,23 +47,20 @@ def colour_tiles(tiles: DataFrame) -> DataFrame:
 
 
 def pixels_of(tiles: DataFrame, keys: Sequence[str], lists: Sequence[str]) -> DataFrame:
-    """One row per element of the parallel `lists`, with `pixel_row` and `pixel_col`. Short lists give nulls."""
-    zipped = F.arrays_zip(*(F.expr(f"coalesce({name}, array()) AS {name}") for name in lists))
-    elements = tiles.select(*keys, "tile_row", "tile_col", F.posexplode(zipped).alias("element", "pixel"))
-    return elements.where(f"element < {TILE * TILE}").selectExpr(
+    """One row per place in each tile, with `pixel_row`, `pixel_col` and the element of each list; 0 if missing."""
+    places = tiles.selectExpr("*", f"explode(sequence(0, {TILE * TILE - 1})) AS element")
+    return places.selectExpr(
         *keys,
         f"int({TILE} * tile_row + element div {TILE}) AS pixel_row",
         f"int({TILE} * tile_col + element % {TILE}) AS pixel_col",
-        "pixel.*",
+        *(f"coalesce(get({name}, element), 0) AS {name}" for name in lists),
     )
 
 
 def scene_pixels(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored pixels of colour tiles that carry their scene's size, without padding. Missing bands are 0."""
     pixels = pixels_of(tiles.where(TILE_IN_SCENE), [*keys, "height", "width"], list(BANDS))
-    return pixels.where("pixel_row < height AND pixel_col < width").selectExpr(
-        *keys, "pixel_row", "pixel_col", *(f"coalesce({band}, 0) AS {band}" for band in BANDS)
-    )
+    return pixels.where("pixel_row < height AND pixel_col < width").drop("height", "width")
 
 
 def overview_rows(scenes: DataFrame, tiles: DataFrame, factors: Sequence[int]) -> DataFrame:

@@ -4,7 +4,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatt.functions.pixels import BANDS, LEAST_STD, band_deviations, nodata_pixels, per_image, quality_verdicts
+from acrewatt.functions.pixels import (
+    BANDS,
+    LEAST_STD,
+    PIXEL,
+    band_deviations,
+    nodata_pixels,
+    per_image,
+    quality_verdicts,
+)
 from acrewatt.operators.cropping import Patch, with_patches
 from acrewatt.operators.keyed import lookup
 from acrewatt.plans.imagery.search import SCENES_TO_TRY
@@ -67,7 +75,7 @@ def crop_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overlay(layers: list[dict]) -> tuple:
-    mosaic = np.zeros((len(BANDS), CROP_SIZE**2), np.int32)
+    mosaic = np.zeros((len(BANDS), CROP_SIZE**2), PIXEL)
     source_rank = np.zeros(CROP_SIZE**2, np.int8)
     for layer in sorted(layers, key=lambda layer: layer["scene_rank"]):
         if source_rank.all():
@@ -79,17 +87,18 @@ def _overlay(layers: list[dict]) -> tuple:
             source_rank[fills] = layer["scene_rank"]
     filled = np.count_nonzero(source_rank)
     means = (mosaic.sum(axis=1) / filled).tolist() if filled else [None] * len(BANDS)
-    return np.count_nonzero(np.bincount(source_rank)[1:]), source_rank.size - filled, *means, *mosaic, source_rank
+    scenes_used = np.count_nonzero(np.bincount(source_rank)[1:])
+    return scenes_used, source_rank.size - filled, *means, mosaic.tobytes(), source_rank.tobytes()
 
 
 def cross_scene_mosaic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill each site's full frame from its candidate scenes, best first, leaving out those with a dead band.
 
-    The mosaics stay in `output`: lists `red`, `green` and `blue`, each pixel's `source_rank` (0 in a
-    gap), and `scenes`, which maps a rank to its scene. Their summary is returned.
+    The mosaics stay in `output`: the binary `image`, one byte per pixel in `source_ranks` (0 in a gap),
+    and `scenes`, which maps a rank to its scene. Their summary is returned.
     """
     summary = "scenes_used int, gap_pixels int, red_mean double, green_mean double, blue_mean double"
-    pixels = "red array<int>, green array<int>, blue array<int>, source_rank array<tinyint>"
+    pixels = "image binary, source_ranks binary"
     stacks = (
         _load_readable_patches(spark, data_dir)
         .groupBy(*SITE_PERIOD)
@@ -98,4 +107,4 @@ def cross_scene_mosaic(spark: SparkSession, data_dir: str, output: str | None =
     mosaics = stacks.withColumn("mosaic", per_image(_overlay, f"{summary}, {pixels}", "layers")).selectExpr(
         *SITE_PERIOD, "mosaic.*", "map_from_arrays(layers.scene_rank, layers.scene_id) AS scenes"
     )
-    return store(mosaics, output_folder(spark, output, "mosaics")).drop(*BANDS, "source_rank", "scenes")
+    return store(mosaics, output_folder(spark, output, "mosaics")).drop("image", "source_ranks", "scenes")

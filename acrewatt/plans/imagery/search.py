@@ -78,7 +78,7 @@ def clear_scene_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def find_gaps(places: DataFrame) -> DataFrame:
-        sightings = points_in_boxes(places, LOCATION, footprints).selectExpr(
+        sightings = points_in_boxes(places, LOCATION, footprints, "4 * size(days)").selectExpr(
             *places.columns, "scenes", "posexplode(days) AS (position, day)"
         )
         seen = sightings.groupBy(*places.columns).agg(

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.sphere import Position, chord, distance_mi, unit_vector
 from acrewatt.operators import cells
-from acrewatt.operators.keyed import lookup, spread
+from acrewatt.operators.keyed import broadcast_if_small, lookup, spread
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import LOCATION
-from acrewatt.sources.workspace import checkpoint
+from acrewatt.sources.workspace import checkpoint_counted
 
 SAME_SITE_MI = 0.5
 
+# Comparing a name with this many others is cheaper than shuffling all its shortenings.
+FEW_NAMES = 32
+
 
 def comparable_name() -> Column:
     """The facility's name without ASCII case, spacing or punctuation. Other characters stay as they are."""
@@ -30,17 +33,18 @@ def find_duplicates(facilities: DataFrame, miles: float = SAME_SITE_MI) -> DataF
     """
     side = cells.side_for(chord(miles))
     named = facilities.select("source_row", "state", *LOCATION, comparable_name().alias("name")).where("name <> ''")
-    entries = checkpoint(spread(named, "source_row").withColumns(unit_vector(LOCATION, "p")))
+    entries, count = checkpoint_counted(spread(named, "source_row").withColumns(unit_vector(LOCATION, "p")))
     searching = cells.with_cells_in_reach(entries, side).drop("px", "py", "pz")
     others = entries.select(
         cells.cell_of("p", side).alias("cell"),
         *(entries[column].alias(f"other_{column}") for column in named.columns),
     )
 
-    respellings = _respellings(searching.select("cell", "name"), others.select("cell", "other_name"))
-    respelled = lookup(searching, respellings, ["cell", "name"], "inner")
+    respellings = _respellings(searching.select("cell", "name"), others.select("cell", "other_name"), count)
+    respelled = lookup(searching, broadcast_if_small(*checkpoint_counted(respellings)), ["cell", "name"], "inner")
     wanted = searching.selectExpr("*", "name AS other_name").unionByName(respelled)
-    pairs = wanted.join(others, ["cell", "other_name"]).where("name <> other_name OR source_row < other_source_row")
+    pairs = wanted.join(broadcast_if_small(others, count), ["cell", "other_name"])
+    pairs = pairs.where("name <> other_name OR source_row < other_source_row")
     return pairs.select(
         F.expr("least(source_row, other_source_row) AS first_row"),
         F.expr("greatest(source_row, other_source_row) AS second_row"),
@@ -50,28 +54,24 @@ def find_duplicates(facilities: DataFrame, miles: float = SAME_SITE_MI) -> DataF
     ).where(f"distance_mi <= {miles}D")
 
 
-def _respellings(names: DataFrame, other_names: DataFrame) -> DataFrame:
+def _respellings(names: DataFrame, other_names: DataFrame, entry_count: int) -> DataFrame:
     """The distinct (`cell`, `name`, `other_name`) in which the name is one edit from a greater other name.
 
     Two such names become equal when each drops at most one character, so they meet in an equi-join.
     """
-    other_names = other_names.distinct()
-    greatest = other_names.groupBy("cell").agg(F.max("other_name").alias("greatest"))
-    names = lookup(names, greatest, ["cell"], "inner").where("name < greatest").drop("greatest").distinct()
-    meeting = _shortenings(names, "name").join(_shortenings(other_names, "other_name").hint("merge"), "shortening")
-    close = meeting.where("name_cell = other_name_cell AND name < other_name AND levenshtein(name, other_name, 1) = 1")
-    return close.selectExpr("name_cell AS cell", "name", "other_name").distinct()
-
-
-def _shortenings(names: DataFrame, name: str) -> DataFrame:
-    """Each name once whole and once without each of its characters, hashed together with its cell."""
-    return (
-        spread(names, "cell", name)
-        .selectExpr("cell", name, f"explode(sequence(0, length({name}))) AS kept")
-        .selectExpr(
-            f"cell AS {name}_cell", name, f"xxhash64(cell, left({name}, kept) || substr({name}, kept + 2)) AS shortening"
-        )
-    )
+    occupied = other_names.groupBy("cell").agg(F.expr(f"count(*) > {FEW_NAMES} AS is_crowded"))
+    occupied = broadcast_if_small(occupied, entry_count)
+    ones, others = (_blocked(side.join(occupied, "cell").distinct()) for side in (names, other_names))
+    meeting = ones.join(others.hint("merge"), ["cell", "block"]).drop("block")
+    return meeting.where("name < other_name AND levenshtein(name, other_name, 1) = 1").distinct()
+
+
+def _blocked(names: DataFrame) -> DataFrame:
+    """In a crowded cell, each name once whole and once without each of its characters, as a hashed `block`."""
+    name = names.columns[1]
+    positions = f"explode_outer(if(is_crowded, sequence(0, length({name})), NULL)) AS kept"
+    shortening = f"left({name}, kept) || substr({name}, kept + 2)"
+    return names.selectExpr("*", positions).selectExpr("cell", name, f"xxhash64({shortening}) AS block")
 
 
 def duplicate_facility_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,16 +34,18 @@ def nearby_figures(radii_mi: Sequence[int] = RADII_MI) -> dict[str, Within]:
     }
 
 
+def count_nearby(places: DataFrame, neighbours: DataFrame, radii_mi: Sequence[int] = RADII_MI) -> DataFrame:
+    """The `nearby_figures` of those of the distinct places that have anybody in reach."""
+    points = neighbours.selectExpr(*CENTROID, "population", "1 AS groups")
+    return sums_within(places, LOCATION, points, CENTROID, nearby_figures(radii_mi))
+
+
 def with_nearby_population(
     facilities: DataFrame, neighbours: DataFrame, radii_mi: Sequence[int] = RADII_MI, row_id: str = "source_row"
 ) -> DataFrame:
     """Add the `nearby_figures` to every facility; they are 0 where nobody is in reach."""
-    figures = nearby_figures(radii_mi)
-    points = neighbours.selectExpr(*CENTROID, "population", "1 AS groups")
-    scored = once_per_value(
-        facilities, LOCATION, row_id, lambda places: sums_within(places, LOCATION, points, CENTROID, figures)
-    )
-    return scored.fillna(0, list(figures))
+    scored = once_per_value(facilities, LOCATION, row_id, lambda places: count_nearby(places, neighbours, radii_mi))
+    return scored.fillna(0, list(nearby_figures(radii_mi)))
 
 
 def load_scored_facilities(spark: SparkSession, data_dir: str, radii_mi: Sequence[int] = RADII_MI) -> DataFrame:

@@ -20,16 +20,14 @@ def with_surrounding_facilities(neighbours: DataFrame, facilities: DataFrame, su
     The weights to choose from are `active` (both kinds), `operating`, `emerging` and `mw`.
     """
     active = facilities.where("is_emerging OR status = 'Operating'").groupBy(*LOCATION)
-    sites = checkpoint(
-        active.agg(
-            F.expr("count(*) AS active"),
-            F.expr("count_if(NOT is_emerging) AS operating"),
-            F.expr("count_if(is_emerging) AS emerging"),
-            total("mw_min").alias("mw"),
-        )
+    sites = active.agg(
+        F.expr("count(*) AS active"),
+        F.expr("count_if(NOT is_emerging) AS operating"),
+        F.expr("count_if(is_emerging) AS emerging"),
+        total("mw_min").alias("mw"),
     )
     surrounded = once_per_value(
-        neighbours, CENTROID, "geoid", lambda places: sums_within(places, CENTROID, sites, LOCATION, sums)
+        checkpoint(neighbours), CENTROID, "geoid", lambda places: sums_within(places, CENTROID, sites, LOCATION, sums)
     )
     return surrounded.fillna(0, list(sums))
 

@@ -1,7 +1,8 @@
 """Nearby population without treating a block group as one point: by area, or from single blocks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,16 @@ from acrewatt.operators import cells
 from acrewatt.operators.keyed import once_per_value
 from acrewatt.operators.overlap import weight_in_circles
 from acrewatt.operators.radius import Within, sums_within
-from acrewatt.plans.census.population import BLOCK_POINT, count_residents, inhabited_blocks, with_polygons
+from acrewatt.plans.census.population import (
+    BLOCK_POINT,
+    count_residents,
+    inhabited_blocks,
+    load_neighbours,
+    with_polygons,
+)
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import LOCATION
-from acrewatt.plans.proximity.bands import by_radius, load_scored_facilities
+from acrewatt.plans.proximity.bands import by_radius, count_nearby
 from acrewatt.sources.tables import read_table
 from acrewatt.sources.workspace import checkpoint
 
@@ -25,14 +32,10 @@ WIDE_RADII_MI = (5, 10)
 EDGE_BLUR = 0.05
 
 
-def with_block_population(facilities: DataFrame, blocks: DataFrame, radii_mi: Sequence[int]) -> DataFrame:
-    """Add `blocks_<radius>`: the residents of the census blocks whose point lies within each radius."""
+def count_by_blocks(places: DataFrame, blocks: DataFrame, radii_mi: Sequence[int]) -> DataFrame:
+    """Per distinct place, `blocks_<radius>`: the residents of the census blocks whose point lies within the radius."""
     sums = {f"blocks_{miles}": Within("p0010001", miles) for miles in radii_mi}
-    points = inhabited_blocks(blocks)
-    scored = once_per_value(
-        facilities, LOCATION, "source_row", lambda places: sums_within(places, LOCATION, points, BLOCK_POINT, sums)
-    )
-    return scored.fillna(0, list(sums))
+    return sums_within(places, LOCATION, inhabited_blocks(blocks), BLOCK_POINT, sums)
 
 
 def merge_blocks(blocks: DataFrame, most_shift_mi: float) -> DataFrame:
@@ -43,33 +46,37 @@ def merge_blocks(blocks: DataFrame, most_shift_mi: float) -> DataFrame:
     return cubes.withColumns(direction("q", BLOCK_POINT)).select(*BLOCK_POINT, "p0010001")
 
 
-def with_areal_population(
-    facilities: DataFrame, blocks: DataFrame, groups: DataFrame, radii_mi: Sequence[int]
-) -> DataFrame:
-    """Add `areal_<radius>`: each group's residents times the share of its area within the radius, summed."""
+def estimate_by_area(places: DataFrame, blocks: DataFrame, groups: DataFrame, radii_mi: Sequence[int]) -> DataFrame:
+    """Per distinct place, `areal_<radius>`: each group's residents times its share of area in the radius, summed."""
     inhabited = groups.select("geoid", "geometry").join(count_residents(blocks).where("population > 0"), "geoid")
     outlines = inhabited.groupBy("geometry").agg(F.expr("min(geoid) AS geoid"), F.expr("sum(population) AS people"))
-    names = {miles: f"areal_{miles}" for miles in radii_mi}
+    circles = weight_in_circles(places, LOCATION, with_polygons(outlines), "geoid", "people", radii_mi)
+    figures = (F.expr(f"sum(if(radius_mi = {miles}, people, 0)) AS areal_{miles}") for miles in radii_mi)
+    return circles.groupBy(*places.columns).agg(*figures)
 
-    def estimate(places: DataFrame) -> DataFrame:
-        circles = weight_in_circles(places, LOCATION, with_polygons(outlines), "geoid", "people", radii_mi)
-        figures = (F.expr(f"sum(if(radius_mi = {miles}, people, 0)) AS {name}") for miles, name in names.items())
-        return circles.groupBy(*places.columns).agg(*figures)
 
-    return once_per_value(facilities, LOCATION, "source_row", estimate).fillna(0, list(names.values()))
+def _beside_centroid_count(
+    spark: SparkSession, data_dir: str, finer: Callable[[DataFrame], DataFrame], **estimate: str
+) -> DataFrame:
+    """Per facility and close radius: a finer estimate, and the count by centroids."""
+    by_centroids = partial(count_nearby, neighbours=load_neighbours(spark, data_dir), radii_mi=CLOSE_RADII_MI)
+    both = once_per_value(load_facilities(spark, data_dir), LOCATION, "source_row", finer, by_centroids)
+    centroids = "coalesce(population_within_{0}mi, 0)"
+    return by_radius(both, ["source_row"], CLOSE_RADII_MI, **estimate, centroid_population=centroids)
 
 
 def block_level_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """At 1 and 3 miles: the residents counted from single blocks, and how much the centroid method overcounts."""
-    scored = load_scored_facilities(spark, data_dir, CLOSE_RADII_MI)
-    return by_radius(
-        with_block_population(scored, read_table(spark, data_dir, "census_blocks"), CLOSE_RADII_MI),
-        ["source_row"],
-        CLOSE_RADII_MI,
-        block_population="blocks_{0}",
-        centroid_population="population_within_{0}mi",
-        overcount="population_within_{0}mi - blocks_{0}",
-    )
+    by_blocks = partial(count_by_blocks, blocks=read_table(spark, data_dir, "census_blocks"), radii_mi=CLOSE_RADII_MI)
+    compared = _beside_centroid_count(spark, data_dir, by_blocks, block_population="coalesce(blocks_{0}, 0)")
+    return compared.selectExpr("*", "centroid_population - block_population AS overcount")
+
+
+def areal_weighted_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At 1 and 3 miles: the residents by each group's share of area in the circle, beside the centroid count."""
+    blocks, groups = read_table(spark, data_dir, "census_blocks"), read_table(spark, data_dir, "block_groups")
+    by_area = partial(estimate_by_area, blocks=blocks, groups=groups, radii_mi=CLOSE_RADII_MI)
+    return _beside_centroid_count(spark, data_dir, by_area, areal_population="coalesce(areal_{0}, 0)")
 
 
 def approx_block_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +84,7 @@ def approx_block_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Merging blocks bounds the work per facility, however finely a city is divided.
     """
-    merged = checkpoint(merge_blocks(read_table(spark, data_dir, "census_blocks"), EDGE_BLUR * min(WIDE_RADII_MI)))
-    scored = with_block_population(load_facilities(spark, data_dir), merged, WIDE_RADII_MI)
-    return by_radius(scored, ["source_row"], WIDE_RADII_MI, approx_population="blocks_{0}")
-
-
-def areal_weighted_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At 1 and 3 miles: the residents by each group's share of area in the circle, beside the centroid count."""
-    blocks, groups = read_table(spark, data_dir, "census_blocks"), read_table(spark, data_dir, "block_groups")
-    scored = load_scored_facilities(spark, data_dir, CLOSE_RADII_MI)
-    return by_radius(
-        with_areal_population(scored, blocks, groups, CLOSE_RADII_MI),
-        ["source_row"],
-        CLOSE_RADII_MI,
-        areal_population="areal_{0}",
-        centroid_population="population_within_{0}mi",
-    )
+    merged = merge_blocks(read_table(spark, data_dir, "census_blocks"), EDGE_BLUR * min(WIDE_RADII_MI))
+    by_blocks = partial(count_by_blocks, blocks=merged, radii_mi=WIDE_RADII_MI)
+    scored = once_per_value(load_facilities(spark, data_dir), LOCATION, "source_row", by_blocks)
+    return by_radius(scored, ["source_row"], WIDE_RADII_MI, approx_population="coalesce(blocks_{0}, 0)")

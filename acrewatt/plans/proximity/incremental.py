@@ -1,16 +1,17 @@
 """Scoring a new export by searching only around the locations that have not been scored before."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from acrewatt.operators.keyed import lookup
+from acrewatt.operators.keyed import lookup, spread
 from acrewatt.plans.census.population import CENTROID, load_neighbours
 from acrewatt.plans.history.exports import export_times, lines_of
 from acrewatt.plans.inventory.cleaning import clean, load_facilities
 from acrewatt.plans.inventory.terms import LOCATION
-from acrewatt.plans.proximity.bands import nearby_figures, with_nearby_population
+from acrewatt.plans.proximity.bands import count_nearby, nearby_figures
 from acrewatt.sources.tables import read_table
 from acrewatt.sources.versions import VersionedTable
-from acrewatt.sources.workspace import output_folder
+from acrewatt.sources.workspace import checkpoint, output_folder
 
 
 class ScoredLocations:
@@ -21,9 +22,9 @@ class ScoredLocations:
     """
 
     def __init__(self, folder: str, neighbours: DataFrame):
-        self.neighbours = neighbours
+        self.neighbours = checkpoint(neighbours)
         content = f"sum(cast(xxhash64(population, {', '.join(CENTROID)}) AS decimal(28)))"
-        (census,) = neighbours.selectExpr(f"md5(concat_ws(' ', count(*), {content}))").first()
+        (census,) = self.neighbours.selectExpr(f"md5(concat_ws(' ', count(*), {content}))").first()
         schema = ", ".join(["lat double", "long double", *(f"{name} bigint" for name in nearby_figures())])
         self.table = VersionedTable(neighbours.sparkSession, f"{folder}/census-{census}", schema)
 
@@ -31,7 +32,9 @@ class ScoredLocations:
         """Score and store the facilities' locations that are not known yet. Returns the new version's number."""
         version = self.table.next_version()
         unknown = facilities.select(*LOCATION).distinct().join(self.table.everything(), list(LOCATION), "anti")
-        self.table.commit(version, with_nearby_population(unknown, self.neighbours, row_id="lat"))
+        places = spread(unknown.withColumn("place", F.xxhash64(*LOCATION)), "place")
+        scored = places.join(count_nearby(places, self.neighbours), places.columns, "left")
+        self.table.commit(version, scored.drop("place").fillna(0))
         return version
 
     def score(self, facilities: DataFrame) -> DataFrame:

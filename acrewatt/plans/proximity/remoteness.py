@@ -8,6 +8,7 @@ from acrewatt.operators.nearest import nearest_candidates
 from acrewatt.plans.census.population import CENTROID, load_neighbours
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import LOCATION
+from acrewatt.sources.workspace import checkpoint
 
 TOWN_POPULATION = 10_000
 
@@ -21,7 +22,7 @@ def with_nearest_facility(neighbours: DataFrame, facilities: DataFrame) -> DataF
         nearest = first_rows(candidates, places.columns, "distance_mi", "source_row")
         return nearest.select(*places.columns, "source_row", "distance_mi")
 
-    return once_per_value(neighbours, CENTROID, "geoid", find_nearest)
+    return once_per_value(checkpoint(neighbours), CENTROID, "geoid", find_nearest)
 
 
 def with_reach_radius(facilities: DataFrame, neighbours: DataFrame, residents: int = TOWN_POPULATION) -> DataFrame:

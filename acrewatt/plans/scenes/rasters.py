@@ -17,14 +17,11 @@ from acrewatt.operators.tiles import (
     tiles_of,
 )
 from acrewatt.sources.tables import read_table, store
-from acrewatt.sources.workspace import checkpoint_counted, output_folder
+from acrewatt.sources.workspace import checkpoint, checkpoint_counted, output_folder
 
 OVERVIEW_FACTORS = (2, 4, 8)
 SATURATED = 65535
 
-# A stretch limit is off by at most one rank in this many.
-STRETCH_ACCURACY = 2_000
-
 
 def scenes_with_all_bands(tiles: DataFrame) -> DataFrame:
     """The `scene_id` of every scene that has at least one tile in each true-colour band. No pixels are read."""
@@ -103,12 +100,43 @@ def raster_overviews(spark: SparkSession, data_dir: str, output: str | None = No
     return store(overview_rows(scenes, tiles, OVERVIEW_FACTORS), output_folder(spark, output, "overviews"), "factor")
 
 
+def stretch_limits(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Per `grid_code`: how many positive values its readable scenes hold, and their percentiles `p2` and `p98`.
+
+    A 16-bit percentile is found one byte at a time, from two histograms of at most 256 counts. That is
+    exact, and several times cheaper than feeding every value to a quantile sketch.
+    """
+    scenes, count = checkpoint_counted(readable_scenes(scenes, tiles, "grid_code"))
+    placed = with_colour_tiles(scenes, count, tiles)
+
+    def positive_values(rows: DataFrame, *keys: str) -> DataFrame:
+        return scene_pixels(rows, keys).unpivot(list(keys), list(BANDS), "band", "value").where("value > 0")
+
+    coarse = positive_values(placed, "grid_code").groupBy("grid_code", F.expr("shiftright(value, 8) AS high")).count()
+    holding = (
+        coarse.selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY grid_code) AS positive_values",
+            "sum(count) OVER (PARTITION BY grid_code ORDER BY high) - count AS below",
+        )
+        .selectExpr("*", f"explode(array{STRETCH_PERCENTILES}) AS percent")
+        .selectExpr("*", "(percent * positive_values + 99) div 100 - below AS position")
+    )
+    holding = checkpoint(holding.where("position BETWEEN 1 AND count").drop("count"))
+    ends = holding.groupBy("grid_code").agg(F.expr("min(high) AS dark"), F.expr("max(high) AS bright"))
+    fine = (
+        positive_values(lookup(placed, broadcast_if_small(ends, count), ["grid_code"]), "grid_code", "dark", "bright")
+        .selectExpr("*", "shiftright(value, 8) AS high")
+        .where("high IN (dark, bright)")
+        .groupBy("grid_code", "high", "value")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY grid_code, high ORDER BY value) AS up_to")
+    )
+    limits = (F.expr(f"min(if(percent = {percent}, value, NULL)) AS p{percent}") for percent in STRETCH_PERCENTILES)
+    reaching = fine.join(holding, ["grid_code", "high"]).where("up_to >= position")
+    return reaching.groupBy("grid_code", "positive_values").agg(*limits)
+
+
 def approx_stretch_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One display stretch per footprint, from a bounded summary of the positive values of all its scenes."""
-    tiles = read_table(spark, data_dir, "scene_tiles")
-    scenes, count = checkpoint_counted(readable_scenes(read_table(spark, data_dir, "scenes"), tiles, "grid_code"))
-    pixels = scene_pixels(with_colour_tiles(scenes, count, tiles), ["grid_code"])
-    values = pixels.selectExpr("grid_code", "explode(array(red, green, blue)) AS value").where("value > 0")
-    limits = F.percentile_approx("value", [percent / 100 for percent in STRETCH_PERCENTILES], STRETCH_ACCURACY)
-    pooled = values.groupBy("grid_code").agg(F.expr("count(*) AS positive_values"), limits.alias("limits"))
-    return pooled.selectExpr("grid_code", "positive_values", "limits[0] AS p2", "limits[1] AS p98")
+    """One display stretch per footprint over all its scenes, so that their pictures can be compared fairly."""
+    return stretch_limits(read_table(spark, data_dir, "scenes"), read_table(spark, data_dir, "scene_tiles"))
