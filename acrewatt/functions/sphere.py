@@ -22,13 +22,16 @@ def chord(miles: float) -> float:
 
 
 def distance_mi(start: Position, end: Position) -> Column:
-    """The great-circle (haversine) distance in miles; null if a coordinate is null."""
-    haversine = f"""(
-        pow(sin(radians({end.lat} - {start.lat}) / 2), 2)
-        + cos(radians({start.lat})) * cos(radians({end.lat})) * pow(sin(radians({end.lon} - {start.lon}) / 2), 2)
-    )"""
+    """The great-circle distance in miles; null if a coordinate is null.
+
+    This is the haversine written as a sum of two squares. The textbook form loses half its digits to
+    cancellation when a latitude is out of range, as it is where an editor swapped the coordinates.
+    """
+    half_turn = f"radians({end.lon} - {start.lon}) / 2"
+    haversine = f"""pow(sin(radians({end.lat} - {start.lat}) / 2) * cos({half_turn}), 2)
+        + pow(cos(radians({end.lat} + {start.lat}) / 2) * sin({half_turn}), 2)"""
     known = " AND ".join(f"{column} IS NOT NULL" for column in (*start, *end))
-    return F.expr(f"if({known}, {2 * EARTH_RADIUS_MI}D * asin(sqrt(least(1, greatest(0, {haversine})))), NULL)")
+    return F.expr(f"if({known}, {2 * EARTH_RADIUS_MI}D * asin(sqrt(least(1, {haversine}))), NULL)")
 
 
 def unit_vector(at: Position, prefix: str) -> dict[str, Column]:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from acrewatt.functions.sphere import Position, chord, unit_vector
 from acrewatt.operators import cells
 from acrewatt.operators.components import connected_components, relabel
-from acrewatt.operators.keyed import broadcast_if_small, union_all
+from acrewatt.operators.keyed import broadcast_if_small, spread, union_all
 from acrewatt.sources.workspace import checkpoint_counted, checkpoint_measured
 
 # Two cubes whose rows form more pairs than this are split before any pair is tested.
-TESTABLE_PAIRS = 65_536
+TESTABLE_PAIRS = 16_384
 _SPLIT = 4
 
 
@@ -42,16 +42,18 @@ def _cube_links(right: DataFrame, count: int, side: float, reach: float, testabl
         broadcast_if_small(cells.summarise(right, "q", side, side), count), F.col("cell") == cells.cell_of("q", coarse)
     )
     pairs = cells.with_distance_bounds(pairs.where("pcell < qcell").selectExpr("*", "pcell AS a", "qcell AS b"))
+    is_refined = False
     while True:
         splittable = side / _SPLIT >= cells.FINEST_SIDE
         verdict = f"""CASE WHEN farthest <= {reach}D THEN 'linked'
             WHEN {splittable} AND double(prows) * qrows > {testable_pairs} THEN 'split' ELSE 'test' END AS verdict"""
-        judged = pairs.where(f"nearest <= {reach}D").selectExpr("a", "b", "pcell", "qcell", verdict)
-        judged, figures = checkpoint_measured(judged, to_split=F.expr("count_if(verdict = 'split')"))
-        linked = judged.where("verdict = 'linked'").select("a", "b")
+        rated = pairs.where(f"nearest <= {reach}D").selectExpr("a", "b", "pcell", "qcell", verdict)
+        rated, figures = checkpoint_measured(rated, to_split=F.expr("count_if(verdict = 'split')"))
+        linked = rated.where("verdict = 'linked'").select("a", "b")
         yield linked
+        undecided = rated.join(linked, ["a", "b"], "anti") if is_refined else rated
         yield (
-            judged.where("verdict = 'test'")
+            spread(undecided.where("verdict = 'test'"), "pcell", "qcell")
             .join(broadcast_if_small(left.withColumn("pcell", cells.cell_of("p", side)), count), "pcell")
             .join(broadcast_if_small(right.withColumn("qcell", cells.cell_of("q", side)), count), "qcell")
             .where(f"{cells.GAP} <= {reach}D")
@@ -59,10 +61,9 @@ def _cube_links(right: DataFrame, count: int, side: float, reach: float, testabl
         )
         if not figures["to_split"]:
             return
-        undecided = judged.where("verdict = 'split'").drop("verdict").join(linked, ["a", "b"], "anti")
-        side /= _SPLIT
+        side, is_refined = side / _SPLIT, True
         pairs = cells.child_pairs(
-            undecided,
+            spread(undecided.where("verdict = 'split'").drop("verdict"), "pcell", "qcell"),
             broadcast_if_small(cells.summarise(left, "p", side, side * _SPLIT), count),
             broadcast_if_small(cells.summarise(right, "q", side, side * _SPLIT), count),
         )

@@ -32,16 +32,14 @@ def triangles_of(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     That vertex is (`x0`, `y0`). The edge's ends (`x1`, `y1`) and (`x2`, `y2`) are relative to it, because
     products of absolute metres would lose most digits of a city block's area.
     """
-    rings = rings_of(outlines, keys).withColumns(
-        {"x0": equal_area_x("get(ring, 0).lon"), "y0": equal_area_y("get(ring, 0).lat")}
-    )
-    x0, y0 = rings["x0"], rings["y0"]
+    rings = rings_of(outlines, keys).selectExpr("*", "get(ring, 0).lon AS lon0", "get(ring, 0).lat AS lat0")
+    rings = rings.withColumns({"x0": equal_area_x("lon0"), "y0": equal_area_y("lat0")})
     corners = edges_of(rings).withColumns(
         {
-            "x1": equal_area_x("here.lon") - x0,
-            "y1": equal_area_y("here.lat") - y0,
-            "x2": equal_area_x("next.lon") - x0,
-            "y2": equal_area_y("next.lat") - y0,
+            "x1": equal_area_x("(here.lon - lon0)"),
+            "y1": equal_area_y("here.lat") - rings["y0"],
+            "x2": equal_area_x("(next.lon - lon0)"),
+            "y2": equal_area_y("next.lat") - rings["y0"],
         }
     )
     return corners.selectExpr("*", "(x1 * y2 - x2 * y1) / 2 AS area")

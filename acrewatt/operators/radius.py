@@ -1,6 +1,7 @@
 """Exact joins and sums over everything within a great-circle radius."""
 
 from collections.abc import Iterator, Mapping
+from itertools import chain, repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from acrewatt.operators import cells
 from acrewatt.operators.keyed import broadcast_if_small, lookup, union_all
 from acrewatt.sources.workspace import checkpoint, checkpoint_counted
 
-# Testing this many points against a probe costs about as much as splitting their cube.
-CROWDED_POINTS = 4096
+# A cube with more points than this is worth the extra steps of splitting it.
+CROWDED_POINTS = 2048
 _SPLIT = 4
 
 
@@ -47,8 +48,8 @@ def sums_within(
     """The named sums for each of the distinct `probes` that has a point within the largest radius.
 
     One join at the largest radius serves all radii, and pairs are added up in the task that finds
-    them. No probe meets more than eight times `crowded_points` single points per level of the grid:
-    fuller cubes are split, and a part that no circle cuts counts as one point with its total weight.
+    them. Cubes with more than `crowded_points` are split, and a part that no circle cuts counts as one
+    point with its total weight. In a dense area a probe then meets only the points near its circles.
     """
     reaches = sorted({chord(within.miles) for within in sums.values()})
     weights = sorted({within.weight for within in sums.values()})
@@ -76,12 +77,14 @@ def _meeting(searching: DataFrame, placed: DataFrame, point_count: int) -> DataF
 
 
 def _meet_by_level(
-    searching: DataFrame, points: DataFrame, count: int, side: float, reaches: list[float], limit: int
+    searching: DataFrame, points: DataFrame, count: int, side: float, reaches: list[float], crowded_points: int
 ) -> Iterator[DataFrame]:
     """Yield, level by level, probes joined to single points and to whole cubes that may stand in for theirs."""
     weights = points.columns[3:]
     is_cut = " OR ".join(f"abs({cells.GAP} - {reach}D) <= qradius + {cells.SLACK}D" for reach in reaches)
-    while count > 8 * limit and side / _SPLIT >= cells.FINEST_SIDE:
+    limits = chain([crowded_points], repeat(max(1, crowded_points // _SPLIT**2)))
+    # A probe meets eight cubes, so a table no larger than eight full ones need not even be checked.
+    while count > 8 * (limit := next(limits)) and side / _SPLIT >= cells.FINEST_SIDE:
         placed = _in_cells(points, side)
         crowded, crowded_count = checkpoint_counted(placed.groupBy("cell").count().where(f"count > {limit}"))
         if not crowded_count:

@@ -3,7 +3,8 @@ WITH texts AS (
     SELECT geoid, try(st_astext(st_geomfromwkb(geometry))) AS wkt FROM block_groups
 ), polygons AS (
     SELECT geoid, unnest(parts) AS polygon, generate_subscripts(parts, 1) - 1 AS polygon_no
-    FROM (SELECT geoid, string_split(wkt, ')), ((') AS parts FROM texts WHERE regexp_matches(wkt, '^(MULTI)?POLYGON \(\('))
+    FROM (SELECT geoid, string_split(wkt, ')), ((') AS parts FROM texts
+        WHERE regexp_matches(wkt, '^(MULTI)?POLYGON \(\('))
 ), rings AS (
     SELECT geoid, polygon_no, unnest(parts) AS ring, generate_subscripts(parts, 1) - 1 AS ring_no
     FROM (SELECT *, string_split(polygon, '), (') AS parts FROM polygons)

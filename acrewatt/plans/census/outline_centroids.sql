@@ -1,7 +1,8 @@
 -- uses: outline_edges
 -- The latitude is found by bisection, which shares nothing with the series that the library uses.
 WITH crossed AS (
-    SELECT *, (x_m - x0) * (next_y - y0) - (next_x - x0) * (y_m - y0) AS twice FROM outline_edges
+    SELECT *, a * k0 * radians((lon - lon0) * (next_y - y0) - (next_lon - lon0) * (y_m - y0)) AS twice
+    FROM outline_edges, wgs84
 ), rings AS (
     SELECT geoid, abs(sum(twice)) / 2 * if(ring_no = 0, 1, -1) AS area,
         sum(twice * (x_m + next_x - 2 * x0)) / nullif(3 * sum(twice), 0) + x0 AS x,

@@ -79,7 +79,9 @@ def flat_path(output: str) -> str:
     return output.rstrip("/").removesuffix(".parquet") + "_flat.parquet"
 
 
-def run_population(spark: SparkSession, blocks: str, outlines: str, output: str, pattern: str = "*.parquet") -> DataFrame:
+def run_population(
+    spark: SparkSession, blocks: str, outlines: str, output: str, pattern: str = "*.parquet"
+) -> DataFrame:
     """Build the block-group table from a folder of block files and an outline file.
 
     It is written twice: to `output` with geometry, and without to `flat_path(output)`, which is returned.

@@ -1,6 +1,7 @@
 -- uses: export_entries
 WITH compared AS (
-    SELECT coalesce(b.exported_at, a.next_at) AS exported_at, coalesce(b.facility_name, a.facility_name) AS facility_name,
+    SELECT coalesce(b.exported_at, a.next_at) AS exported_at, coalesce(b.facility_name,
+        a.facility_name) AS facility_name,
         coalesce(b.state, a.state) AS state,
         CASE WHEN a.export_row IS NULL THEN 'added' WHEN b.export_row IS NULL THEN 'removed' ELSE 'changed' END
             AS change_kind,

@@ -49,8 +49,9 @@ class StatusHistory:
         arriving = export_entries.selectExpr(key, "export_row AS new_row", "status AS new_status")
         goes_on = "(spell_no IS NOT NULL AND valid_to IS NULL AND new_row IS NOT NULL AND status <=> new_status)"
         opens = f"(new_row IS NOT NULL AND NOT {goes_on})"
+        valid_to = f"if({goes_on}, NULL, coalesce(valid_to, {instant(time)}))"
         old_and_new = f"""stack(2,
-            export_row, spell_no, status, valid_from, if({goes_on}, NULL, coalesce(valid_to, {instant(time)})), NOT {opens},
+            export_row, spell_no, status, valid_from, {valid_to}, NOT {opens},
             if({opens}, new_row, NULL), coalesce(spell_no, 0) + 1, new_status, {instant(time)}, NULL, true
         ) AS (export_row, spell_no, status, valid_from, valid_to, is_last)"""
         changed = last.join(arriving, "facility", "full").selectExpr("facility.*", old_and_new)

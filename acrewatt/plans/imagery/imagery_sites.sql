@@ -1,5 +1,6 @@
 -- uses: kept_facilities
-SELECT source_row, facility_name, state, replace(replace(concat(state, '_', facility_name), ' ', '_'), '/', '-') AS slug,
+SELECT source_row, facility_name, state,
+    replace(replace(concat(state, '_', facility_name), ' ', '_'), '/', '-') AS slug,
     lat, long AS lon, acres, least(8000, greatest(800, 0.9 * sqrt(acres * 4046.86))) AS buffer_m,
     CASE WHEN lat BETWEEN -80 AND 84 AND abs(long) <= 180
         THEN printf('EPSG:%d%02d', if(lat >= 0, 326, 327), floor((long + 180) / 6)::INT + 1) END AS utm_crs,

@@ -31,7 +31,7 @@ _SIGNS = [f"{zone}_{sign}" for zone in _ZONES for sign in ("brightened", "gain",
 
 
 def _signs_of_building(before_patch: dict, after_patch: dict, buffer_m: float) -> tuple | None:
-    """Per zone: the share of newly bright pixels, the mean gain and the brightness now. None if the centre is unseen."""
+    """Per zone: the share of newly bright pixels, the mean gain and the brightness now; None if unseen."""
     before, after, valid = aligned_crops(before_patch, after_patch, buffer_m)
     now = after.sum(axis=0) / BRIGHTENING
     gain = now - before.sum(axis=0) / BRIGHTENING
@@ -46,7 +46,7 @@ def _signs_of_building(before_patch: dict, after_patch: dict, buffer_m: float) -
 
 
 def construction_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """For every large site with both pictures: the probability that it was built, and whether its status is doubtful."""
+    """For every large site with both pictures: how likely it was built, and whether its status is doubtful."""
     sites = frame_sites(visible_sites(load_facilities(spark, data_dir), KNOWN_STATUSES), "status")
     tiles = read_table(spark, data_dir, "scene_tiles")
     frames = with_readability(candidate_frames(sites, read_table(spark, data_dir, "scenes")), tiles)

@@ -8,7 +8,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from acrewatt.operators.keyed import once_per_value, spread, total
 from acrewatt.operators.ordering import median_of, value_positions

@@ -9,7 +9,8 @@ WITH RECURSIVE density AS (
 ), cores AS (
     SELECT core, min(origin) AS origin FROM spreading GROUP BY core
 )
-SELECT source_row, nearby, CASE WHEN nearby >= 10 THEN 'core' WHEN count(core) > 0 THEN 'border' ELSE 'noise' END AS kind,
+SELECT source_row, nearby, CASE WHEN nearby >= 10 THEN 'core' WHEN count(core) > 0 THEN 'border'
+    ELSE 'noise' END AS kind,
     min(origin) AS hotspot_row
 FROM density JOIN facilities_within_a_mile ON one = source_row LEFT JOIN cores ON core = other
 GROUP BY source_row, nearby

@@ -23,7 +23,6 @@ from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import LOCATION
 from acrewatt.plans.proximity.bands import by_radius, count_nearby
 from acrewatt.sources.tables import read_table
-from acrewatt.sources.workspace import checkpoint
 
 CLOSE_RADII_MI = (1, 3)
 WIDE_RADII_MI = (5, 10)

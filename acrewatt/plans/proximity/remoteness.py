@@ -12,6 +12,9 @@ from acrewatt.sources.workspace import checkpoint
 
 TOWN_POPULATION = 10_000
 
+# Distances that agree to this many decimals of a mile differ by rounding only, and count as a tie.
+_TIE_DECIMALS = 9
+
 
 def with_nearest_facility(neighbours: DataFrame, facilities: DataFrame) -> DataFrame:
     """Add the `source_row` of the nearest facility, the least of equally near ones, and its `distance_mi`."""
@@ -19,7 +22,8 @@ def with_nearest_facility(neighbours: DataFrame, facilities: DataFrame) -> DataF
 
     def find_nearest(places: DataFrame) -> DataFrame:
         candidates = nearest_candidates(places, CENTROID, sites, LOCATION, weight="sites", wanted=1)
-        nearest = first_rows(candidates, places.columns, "distance_mi", "source_row")
+        closeness = F.expr(f"rint(distance_mi * 1e{_TIE_DECIMALS})")
+        nearest = first_rows(candidates, places.columns, closeness, "source_row")
         return nearest.select(*places.columns, "source_row", "distance_mi")
 
     return once_per_value(checkpoint(neighbours), CENTROID, "geoid", find_nearest)

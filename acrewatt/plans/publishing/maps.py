@@ -53,9 +53,8 @@ def cluster_markers(facilities: DataFrame) -> DataFrame:
         .withColumns({axis: F.expr(f"shiftright({axis}, {CLOSEST_ZOOM} - zoom)") for axis in ("tile_x", "tile_y")})
         .groupBy("zoom", *keys)
         .agg(*sums)
-        .selectExpr(
-            "zoom", *keys, "facilities", "lat / facilities AS lat", "long / facilities AS lon", "source_row AS first_row"
-        )
+        .withColumns({"lat": F.expr("lat / facilities"), "lon": F.expr("long / facilities")})
+        .selectExpr("zoom", *keys, "facilities", "lat", "lon", "source_row AS first_row")
     )
 
 

@@ -79,7 +79,7 @@ def merge_delivery(folder: str, scenes: DataFrame) -> DataFrame:
 def scene_version_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Backfill the table of live versions in `output` from the whole catalog, one span of publication time at a time."""
+    """Backfill the table of live versions in `output`, one span of publication time at a time."""
     scenes = read_table(spark, data_dir, "scenes")
     folder = output_folder(spark, output, "live-scenes")
     span = time_slice(scenes, "published_at", deliveries)

@@ -13,6 +13,7 @@ WITH RECURSIVE changed AS (
 ), labelled AS (
     SELECT grid_code, place, min(origin) AS origin FROM spreading GROUP BY ALL
 )
-SELECT grid_code, (origin // 1000000)::INT AS first_row, (origin % 1000000)::INT AS first_col, max(pixel_row) AS last_row,
+SELECT grid_code, (origin // 1000000)::INT AS first_row, (origin % 1000000)::INT AS first_col,
+    max(pixel_row) AS last_row,
     min(pixel_col) AS min_col, max(pixel_col) AS max_col, count(*) AS pixels, avg(gain) AS mean_gain
 FROM changed JOIN labelled USING (grid_code, place) GROUP BY grid_code, origin

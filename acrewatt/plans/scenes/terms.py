@@ -18,4 +18,5 @@ GRID_COLUMNS = ("crs", "origin_x", "origin_y", "pixel_m", "width", "height")
 def clear_in_periods(scenes: DataFrame) -> DataFrame:
     """The clear scenes that were taken in one of the periods, with its name in `period`."""
     before, after = (on_utc_days("acquired_at", *days) for days in PERIODS.values())
-    return scenes.where(IS_CLEAR).where(before | after).withColumn("period", F.when(before, "before").otherwise("after"))
+    clear = scenes.where(IS_CLEAR).where(before | after)
+    return clear.withColumn("period", F.when(before, "before").otherwise("after"))

@@ -59,7 +59,7 @@ def read_json_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows, in their order, as one CSV file with a header. Text is always quoted and null is an empty cell."""
+    """Write the rows, in their order, as one CSV file with a header. Text is quoted and null is an empty cell."""
     cells = [
         f"""'"' || replace({name}, '"', '""') || '"'""" if kind == "string" else f"string({name})"
         for name, kind in rows.dtypes

@@ -15,8 +15,15 @@ def read_inventory(spark: SparkSession, path: str) -> DataFrame:
     `source_row` column gets one that rises from line to line within each file.
     """
     is_parquet = path.rstrip("/").endswith(".parquet")
-    raw = spark.read.parquet(path) if is_parquet else spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.parquet(path) if is_parquet else _read_cells(spark, path)
     require_columns(raw, INVENTORY_COLUMNS, path)
     if "source_row" in raw.columns:
         return raw.withColumn("source_row", F.expr("bigint(source_row)"))
     return raw.select(F.monotonically_increasing_id().alias("source_row"), "*")
+
+
+def _read_cells(spark: SparkSession, path: str) -> DataFrame:
+    # Left to detect Windows line ends by itself, Spark would also rewrite those inside quoted cells.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else None
+    return spark.read.options(**CSV_OPTIONS).csv(path, lineSep=line_end)

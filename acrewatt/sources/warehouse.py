@@ -52,8 +52,8 @@ class Warehouse:
         rows, keys = checkpoint_measured(rows, count=F.count("*"), low=F.min(key), high=F.max(key))
         staging = f"{table}_load_{uuid.uuid4().hex[:12]}"
         tokened = rows.selectExpr("*", "xxhash64(reflect('java.util.UUID', 'randomUUID')) AS load_token")
-        self._append(rows.limit(0), table)
-        self._append(tokened.limit(0), staging)
+        for name, content in ((table, rows), (staging, tokened)):
+            self._append(self.spark.createDataFrame([], content.schema.toNullable()).limit(0), name)
         try:
             self._append(tokened, staging)
             self._swap_in(staging, table, rows.columns, key, keys["count"])

@@ -21,6 +21,8 @@ ALERT_POPULATION = 10_000
 class CleanExports(StreamJob):
     """Appends every line exactly once: to the `clean` table, or with its raw values to `quarantine`."""
 
+    inputs = ("facility_exports",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = self.table("quarantine", f"{SCHEMAS['facility_exports']}, reason string")
@@ -58,6 +60,8 @@ class StateCounts(StreamJob):
     A late line of an older export never displaces a newer entry.
     """
 
+    inputs = ("facility_exports",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.entries = self.table(
@@ -84,6 +88,8 @@ class StateCounts(StreamJob):
 class ProposalAlerts(StreamJob):
     """Raises one alert when a planned or growing facility first appears with many residents within 3 miles."""
 
+    inputs = ("facility_exports",)
+
     def __init__(self, spark: SparkSession, folder: str, neighbours: DataFrame, residents: int = ALERT_POPULATION):
         super().__init__(spark, folder)
         self.neighbours = checkpoint(neighbours)

@@ -10,14 +10,13 @@ from acrewatt.sources.tables import SCHEMAS
 from acrewatt.sources.versions import VersionedTable
 
 
-def arriving(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land anywhere below `inbox`, as a stream with the fixed schema of a known table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+class StreamJob(ABC):
+    """A job that keeps its tables and its progress in one folder, and resumes from there when started again.
 
+    Its input lands as Parquet files in an inbox, anywhere below a subfolder for each table in `inputs`.
+    """
 
-class StreamJob(ABC):
-    """A job that keeps its tables and its progress in one folder, and resumes from there when started again."""
+    inputs: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -35,12 +34,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the stream at an interval such as `1 minute`, or, by default, only what has arrived so far."""
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose batches `apply` receives, made from the streams of the inputs."""
+        (stream,) = streams
+        return stream
+
+    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Process the inbox at an interval such as `1 minute`, or, by default, only what has arrived so far."""
+        reader = self.spark.readStream.option("recursiveFileLookup", "true")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        stream = self.combine(*(reader.schema(SCHEMAS[name]).parquet(f"{inbox}/{name}") for name in self.inputs))
         writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, inbox: str) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(inbox).awaitTermination()
         return self.result()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from acrewatt.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between, utc_date
 from acrewatt.operators.folding import RunningAggregate
 from acrewatt.operators.keyed import lookup
-from acrewatt.operators.tiles import TILE_IN_SCENE, TILES_IN_SCENE, TRUE_COLOUR
+from acrewatt.operators.tiles import TILE_IN_SCENE, TILE_KEY, TILES_IN_SCENE, TRUE_COLOUR
 from acrewatt.plans.imagery.search import best_scenes, rank_scenes
 from acrewatt.plans.scenes.terms import FEW_CLOUDS
 from acrewatt.sources.workspace import checkpoint
@@ -18,6 +18,8 @@ LATE_AFTER_DAYS = 7
 class BestScenes(StreamJob):
     """Keeps the least cloudy scene of every framed site and period, however long after the fact it is published."""
 
+    inputs = ("scenes",)
+
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame):
         super().__init__(spark, folder)
         self.sites = checkpoint(sites)
@@ -37,6 +39,7 @@ class BestScenes(StreamJob):
 class MonthlyScenes(StreamJob):
     """Counts each product's scenes per month of acquisition, revising past months when late scenes come."""
 
+    inputs = ("scenes",)
     _SUMS = ("scenes", "clear_scenes", "late_scenes", "rated_scenes", "cloud_total")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -69,21 +72,14 @@ class MonthlyScenes(StreamJob):
         )
 
 
-def scene_arrivals(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Catalog entries and true-colour tiles as one stream for `SceneReadiness`. No pixels are read."""
-    entries = scenes.selectExpr("scene_id", "published_at AS arrived_at", "grid_code", "width", "height")
-    fetched = tiles.where(TRUE_COLOUR).selectExpr(
-        "scene_id", "fetched_at AS arrived_at", "band", "tile_row", "tile_col"
-    )
-    return entries.unionByName(fetched, allowMissingColumns=True)
-
-
 class SceneReadiness(StreamJob):
     """Announces a scene once its catalog entry and all its true-colour tiles have arrived, in whichever order.
 
     Arrivals wait in a table, one row each, and leave it with the batch after their scene's announcement.
     """
 
+    inputs = ("scenes", "scene_tiles")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.waiting = self.table(
@@ -95,6 +91,13 @@ class SceneReadiness(StreamJob):
             "ready", "scene_id string, grid_code string, tiles bigint, ready_at timestamp, wait_seconds bigint"
         )
 
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """Catalog entries and true-colour tiles as one stream of arrivals. No pixels are read."""
+        scenes, tiles = streams
+        entries = scenes.selectExpr("scene_id", "published_at AS arrived_at", "grid_code", "width", "height")
+        fetched = tiles.where(TRUE_COLOUR).selectExpr(*TILE_KEY, "band", "fetched_at AS arrived_at")
+        return entries.unionByName(fetched, allowMissingColumns=True)
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         arrivals = batch.unionByName(self.waiting.latest()).distinct()
         self.waiting.commit(batch_no, lookup(arrivals, self.ready.everything(before=batch_no), ["scene_id"], "anti"))

@@ -2,12 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from acrewatt import plain_sql
 from acrewatt.sources.tables import SCHEMAS, table_path
@@ -34,6 +35,24 @@ def stated(name: str, data_dir: str, then: str = "SELECT * FROM result") -> pa.T
     return run_sql(f"WITH result AS ({plain_sql.statement(name)}) {then}", data_dir)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text, in its final form if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some settings for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def records(rows: Rows) -> list[dict]:
     """The rows as dicts."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
