@@ -50,9 +50,19 @@ def equal_area_x(lon: str) -> Column:
 
 def equal_area_y(lat: str) -> Column:
     """EPSG:6933 metres north of the equator."""
+    return F.expr(f"{_Y_SERIES[0]}D * sin(radians({lat})) + {_higher_y_terms(lat)}")
+
+
+def equal_area_rise(from_lat: str, to_lat: str) -> Column:
+    """The difference of two northings, without the digits that subtracting millions of metres would lose."""
+    sine_difference = f"2 * cos(radians({to_lat} + {from_lat}) / 2) * sin(radians({to_lat} - {from_lat}) / 2)"
+    return F.expr(f"{_Y_SERIES[0]}D * {sine_difference} + ({_higher_y_terms(to_lat)} - {_higher_y_terms(from_lat)})")
+
+
+def _higher_y_terms(lat: str) -> str:
     sine = f"sin(radians({lat}))"
-    series = reduce(lambda inner, factor: f"({factor}D + {sine} * {sine} * {inner})", reversed(_Y_SERIES), "0")
-    return F.expr(f"{sine} * {series}")
+    series = reduce(lambda inner, factor: f"{sine} * {sine} * ({factor}D + {inner})", reversed(_Y_SERIES[1:]), "0")
+    return f"{series} * {sine}"
 
 
 def equal_area_lon(x: str) -> Column:

@@ -100,7 +100,8 @@ class Patch:
         top, left = corner * TILE
         planes = mosaic.transpose(2, 0, 3, 1, 4).reshape(len(BANDS), rows * TILE, columns * TILE)
         self.values = planes[:, : patch["height"] - top, : patch["width"] - left]
-        self.centre = (patch["centre_row"] - top, patch["centre_col"] - left) if tiles else (0.0, 0.0)
+        centre = np.array([patch["centre_row"], patch["centre_col"]], float) - (top, left)
+        self.centre = np.nan_to_num(centre, nan=-np.inf)
         self.pixel_m = patch["pixel_m"]
 
     def crop(self, buffer_m: float, size: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.functions.costly import with_costly_columns
-from acrewatt.functions.projections import equal_area_lat, equal_area_lon, equal_area_x, equal_area_y
+from acrewatt.functions.projections import equal_area_lat, equal_area_lon, equal_area_rise, equal_area_x, equal_area_y
 from acrewatt.functions.sphere import Position
 from acrewatt.operators.boxes import points_in_boxes
 
@@ -37,9 +37,9 @@ def triangles_of(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     corners = edges_of(rings).withColumns(
         {
             "x1": equal_area_x("(here.lon - lon0)"),
-            "y1": equal_area_y("here.lat") - rings["y0"],
+            "y1": equal_area_rise("lat0", "here.lat"),
             "x2": equal_area_x("(next.lon - lon0)"),
-            "y2": equal_area_y("next.lat") - rings["y0"],
+            "y2": equal_area_rise("lat0", "next.lat"),
         }
     )
     return corners.selectExpr("*", "(x1 * y2 - x2 * y1) / 2 AS area")

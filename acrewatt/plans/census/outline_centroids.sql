@@ -1,8 +1,14 @@
 -- uses: outline_edges
 -- The latitude is found by bisection, which shares nothing with the series that the library uses.
-WITH crossed AS (
-    SELECT *, a * k0 * radians((lon - lon0) * (next_y - y0) - (next_lon - lon0) * (y_m - y0)) AS twice
+WITH risen AS (
+    SELECT *, sin(radians(lat0)) AS s, [
+        a / (2 * k0) * (1 - e * e) * (atanh(e * d / (1 - e * e * s * (s + d))) / e
+            + d * (1 + e * e * s * (s + d)) / (1 - (e * s) ^ 2) / (1 - (e * (s + d)) ^ 2))
+        FOR d IN [2 * cos(radians(l + lat0) / 2) * sin(radians(l - lat0) / 2) FOR l IN [lat, next_lat]]
+    ] AS rises
     FROM outline_edges, wgs84
+), crossed AS (
+    SELECT *, a * k0 * radians((lon - lon0) * rises[2] - (next_lon - lon0) * rises[1]) AS twice FROM risen
 ), rings AS (
     SELECT geoid, abs(sum(twice)) / 2 * if(ring_no = 0, 1, -1) AS area,
         sum(twice * (x_m + next_x - 2 * x0)) / nullif(3 * sum(twice), 0) + x0 AS x,

@@ -88,8 +88,9 @@ def run_population(
     """
     groups = read_outlines(spark, outlines)
     counts = Observation()
-    flat = store(populate_groups(read_block_counts(spark, blocks, pattern), groups, counts), flat_path(output))
-    store(flat.join(groups.select("geoid", "geometry"), "geoid"), output)
+    populated = populate_groups(read_block_counts(spark, blocks, pattern), groups, counts)
+    flat = store(populated, flat_path(output), replace=True)
+    store(flat.join(groups.select("geoid", "geometry"), "geoid"), output, replace=True)
     log.info("Block groups from %s: %s", outlines, counts.get)
     return flat
 

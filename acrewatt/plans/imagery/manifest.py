@@ -110,7 +110,7 @@ class ManifestRun:
             for instalment in range(instalments):
                 is_due = f"pmod(xxhash64(source_row), {instalments}) = {instalment}"
                 self.process(pending.where(is_due), frames.where(is_due), tiles)
-        write_json_lines(self.results().join(sites, "source_row", "semi"), f"{self.folder}/manifest")
+        write_json_lines(self.results().join(sites, "source_row", "semi"), f"{self.folder}/manifest", replace=True)
         return read_json_rows(sites.sparkSession, f"{self.folder}/manifest", MANIFEST_SCHEMA)
 
 

@@ -60,9 +60,9 @@ def _cleaning_counts() -> list[Column]:
 
 
 def run_cleaning(spark: SparkSession, inventory: str, output: str) -> DataFrame:
-    """Clean an inventory export into the Parquet folder `output`, and log what was dropped or unreadable."""
+    """Replace the Parquet folder `output` by a cleaned inventory export, and log what was dropped or unreadable."""
     counts = Observation()
-    stored = store(clean(read_inventory(spark, inventory), counts), output)
+    stored = store(clean(read_inventory(spark, inventory), counts), output, replace=True)
     log.info("Cleaned %s: %s", inventory, counts.get)
     return stored
 

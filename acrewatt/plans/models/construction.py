@@ -25,23 +25,27 @@ from acrewatt.sources.workspace import output_folder
 # A status is doubted when the pictures give it less than this probability.
 DOUBT = 0.2
 
+# Roofs and concrete are brighter than fields in every band, and darker than cloud.
+ROOF_SHADES = (3000, 6000)
+
 # Nested squares around the site, as half-widths in pixels of the crop.
 _ZONES = {"centre": CROP_SIZE // 15, "plot": CROP_SIZE // 4, "frame": CROP_SIZE // 2}
-_SIGNS = [f"{zone}_{sign}" for zone in _ZONES for sign in ("brightened", "gain", "brightness")]
+_SIGNS = [f"{zone}_{sign}" for zone in _ZONES for sign in ("roofed", "newly_roofed", "gain")]
 
 
 def _signs_of_building(before_patch: dict, after_patch: dict, buffer_m: float) -> tuple | None:
-    """Per zone: the share of newly bright pixels, the mean gain and the brightness now; None if unseen."""
+    """Per zone: the shares of roofed and of newly roofed pixels, and the mean gain; None if a zone is unseen."""
     before, after, valid = aligned_crops(before_patch, after_patch, buffer_m)
-    now = after.sum(axis=0) / BRIGHTENING
-    gain = now - before.sum(axis=0) / BRIGHTENING
+    roofed = (after.min(axis=0) >= ROOF_SHADES[0]) & (after.max(axis=0) <= ROOF_SHADES[1])
+    gain = (after - before).sum(axis=0) / BRIGHTENING
+    layers = (roofed, roofed & (gain >= 1), np.tanh(gain))
     signs = []
     for half in _ZONES.values():
         zone = (slice(CROP_SIZE // 2 - half, CROP_SIZE // 2 + half),) * 2
         seen = valid[zone]
         if not seen.any():
             return None
-        signs += [np.mean(gain[zone][seen] >= 1), np.tanh(gain[zone][seen]).mean(), np.log(now[zone][seen]).mean()]
+        signs += [layer[zone][seen].mean() for layer in layers]
     return tuple(signs)
 
 

@@ -22,16 +22,15 @@ def _size() -> dict[str, Column]:
     return {**magnitude("acres", acreage()), **magnitude("mw", F.col("mw_min"))}
 
 
-def _owner_and_place() -> dict[str, Column]:
-    return {"owner": category("operator_name"), "place": category("state")}
-
-
 def capacity_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate every facility's megawatts from its acreage, status, operator and state.
 
     The estimate stands in `predicted_mw`, beside the disclosed `mw_min`, which is left as it is.
     """
-    inputs = Inputs({**magnitude("acres", acreage()), **indicators("status", KNOWN_STATUSES)}, _owner_and_place())
+    inputs = Inputs(
+        numbers={**magnitude("acres", acreage()), **indicators("status", KNOWN_STATUSES)},
+        categories={"owner": category("operator_name"), "place": category("state")},
+    )
     estimates = regress(
         load_facilities(spark, data_dir),
         "source_row",
@@ -48,12 +47,14 @@ def pushback_model(spark: SparkSession, data_dir: str, output: str | None = None
 
     The columns that record opposition, such as petitions and notes, are never shown to the model.
     """
-    surroundings = {f"log_people_{miles}": F.log1p(f"population_within_{miles}mi") for miles in _SURROUNDINGS_MI}
+    surroundings = {
+        f"log_thousands_{miles}mi": F.expr(f"log1p(population_within_{miles}mi / 1000)") for miles in _SURROUNDINGS_MI
+    }
     return classify(
         load_scored_facilities(spark, data_dir, _SURROUNDINGS_MI),
         "source_row",
         F.expr("CASE community_pushback WHEN 'Yes' THEN true WHEN 'Unknown' THEN false END"),
-        Inputs({**_size(), **surroundings, **indicators("status", KNOWN_STATUSES)}, _owner_and_place()),
+        Inputs({**_size(), **surroundings, **indicators("status", KNOWN_STATUSES)}),
         keep=["source_row"],
         model_dir=output_folder(spark, output, "pushback-model"),
     )
@@ -79,7 +80,7 @@ def cancellation_risk(spark: SparkSession, data_dir: str, output: str | None = N
         lookup(proposals, outcomes, FACILITY_KEY),
         "export_row",
         F.col("has_stalled"),
-        Inputs({**_size(), **opposition}, _owner_and_place()),
+        Inputs({**_size(), **opposition}),
         keep=["export_row", *FACILITY_KEY],
         model_dir=output_folder(spark, output, "cancellation-model"),
     )

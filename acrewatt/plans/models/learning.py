@@ -62,7 +62,7 @@ def classify(rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep:
     The area under the ROC curve of the test rows is logged.
     """
     examples, counts = _examples(rows, row_id, label.cast("double"), inputs, keep)
-    learner = GeneralizedLinearRegression(family="binomial", regParam=_penalty(counts) * 4, maxIter=10, tol=1e-3)
+    learner = GeneralizedLinearRegression(family="binomial", regParam=_penalty(counts), maxIter=10, tol=1e-3)
     scored = _fit_and_score(examples, counts, inputs, learner, model_dir, uninformed=0.5)
     if 0 < (counts["test_mean"] or 0) < 1:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")

@@ -80,7 +80,8 @@ def median_by_radius(scored: DataFrame) -> DataFrame:
 def run_proximity(spark: SparkSession, facilities: str, population: str, output: str) -> DataFrame:
     """Score the stored clean facilities against the stored flat block-group table, and write them to `output`."""
     clean, groups = spark.read.parquet(facilities), spark.read.parquet(population)
-    scored = store(with_nearby_population(clean.dropna(subset=list(LOCATION)), neighbours_among(groups)), output)
+    located = clean.dropna(subset=list(LOCATION))
+    scored = store(with_nearby_population(located, neighbours_among(groups)), output, replace=True)
     for band in sorted(median_by_radius(scored).collect()):
         log.info("%d facilities have a median of %s residents within %d mi", band.facilities, band[-1], band.radius_mi)
     return scored

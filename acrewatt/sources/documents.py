@@ -46,9 +46,10 @@ def write_json_array(rows: DataFrame, path: str) -> None:
     write_document(lines, path, "[\n", ",", "]\n")
 
 
-def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Overwrite a folder with the rows as JSON objects, one per line, in as many files as there are partitions."""
-    refusing_non_finite(rows).write.mode("overwrite").options(**JSON_OPTIONS).json(folder)
+def write_json_lines(rows: DataFrame, folder: str, replace: bool = False) -> None:
+    """Write the rows as JSON objects, one per line. An existing folder is an error unless asked to `replace` it."""
+    writer = refusing_non_finite(rows).write.mode("overwrite" if replace else "errorifexists")
+    writer.options(**JSON_OPTIONS).json(folder)
 
 
 def read_json_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -52,9 +52,9 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Overwrite `path` with the rows and return them as read back from there."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def store(rows: DataFrame, path: str, *partition_by: str, replace: bool = False) -> DataFrame:
+    """Write the rows and return them as read back. An existing `path` is an error unless asked to `replace` it."""
+    rows.write.mode("overwrite" if replace else "errorifexists").partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

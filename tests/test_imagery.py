@@ -75,15 +75,15 @@ def test_a_large_geotiff_is_laid_out_for_range_requests():
 
 
 def test_stored_previews_are_red_green_blue_bytes(spark, odd_data, expected_crops, tmp_path):
-    crop_previews(spark, odd_data, str(tmp_path))
-    stored = keyed(spark.read.parquet(str(tmp_path)), "source_row", "period")
+    crop_previews(spark, odd_data, f"{tmp_path}/out")
+    stored = keyed(spark.read.parquet(f"{tmp_path}/out"), "source_row", "period")
     for key, pixels in expected_crops.items():
         assert stored[key]["rgb"] == stretched(pixels).transpose(1, 2, 0).astype(np.uint8).tobytes()
 
 
 def test_a_mosaic_names_the_scene_behind_every_pixel(spark, odd_data, tmp_path):
-    cross_scene_mosaic(spark, odd_data, str(tmp_path))
-    mosaic = keyed(spark.read.parquet(str(tmp_path)), "source_row", "period")[SITE_ROWS + 13, "before"]
+    cross_scene_mosaic(spark, odd_data, f"{tmp_path}/out")
+    mosaic = keyed(spark.read.parquet(f"{tmp_path}/out"), "source_row", "period")[SITE_ROWS + 13, "before"]
     ranks = np.frombuffer(mosaic["source_ranks"], np.int8).reshape(60, 60)
     scenes = dict(mosaic["scenes"])
     assert [scenes.get(ranks[30, column]) for column in (5, 26, 35)] == ["small-hole", None, "half-gone"]

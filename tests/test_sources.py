@@ -43,8 +43,15 @@ def test_a_number_that_json_cannot_hold_fails_and_leaves_the_old_document(spark,
     ],
 )
 def test_each_level_or_layer_can_be_read_alone(spark, odd_data, tmp_path, query, partitions):
-    query(spark, odd_data, str(tmp_path))
-    assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == partitions
+    query(spark, odd_data, str(tmp_path / "out"))
+    assert {path.name for path in (tmp_path / "out").iterdir() if path.is_dir()} == partitions
+
+
+def test_a_query_does_not_wipe_a_folder_that_it_is_pointed_at(spark, odd_data, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        map_layers(spark, odd_data, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_catalog_items_are_filed_by_month_or_quarantined_with_a_reason(spark, tmp_path):
