@@ -1,7 +1,7 @@
 """The three map projections that the jobs need: equal-area (EPSG:6933), UTM and Web Mercator tiles.
 
 The series are those of Karney, "Transverse Mercator with an accuracy of a few nanometers" (2011) and
-"On auxiliary latitudes" (2023), to fourth order: well under a hundredth of a millimetre on the ground.
+"On auxiliary latitudes" (2023). Both are carried far enough to be within a micrometre on the ground.
 """
 
 import math
@@ -36,10 +36,12 @@ _FROM_AUTHALIC = (
 
 _UTM_RADIUS_M = 0.9996 * SEMI_MAJOR_M / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
 _KRUEGER = (
-    _N / 2 - 2 / 3 * _N**2 + 5 / 16 * _N**3 + 41 / 180 * _N**4,
-    13 / 48 * _N**2 - 3 / 5 * _N**3 + 557 / 1440 * _N**4,
-    61 / 240 * _N**3 - 103 / 140 * _N**4,
-    49561 / 161280 * _N**4,
+    _N / 2 - 2 / 3 * _N**2 + 5 / 16 * _N**3 + 41 / 180 * _N**4 - 127 / 288 * _N**5 + 7891 / 37800 * _N**6,
+    13 / 48 * _N**2 - 3 / 5 * _N**3 + 557 / 1440 * _N**4 + 281 / 630 * _N**5 - 1983433 / 1935360 * _N**6,
+    61 / 240 * _N**3 - 103 / 140 * _N**4 + 15061 / 26880 * _N**5 + 167603 / 181440 * _N**6,
+    49561 / 161280 * _N**4 - 179 / 168 * _N**5 + 6601661 / 7257600 * _N**6,
+    34729 / 80640 * _N**5 - 3418889 / 1995840 * _N**6,
+    212378941 / 319334400 * _N**6,
 )
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from acrewatt.operators.keyed import first_rows
 from acrewatt.plans.inventory.cleaning import clean
 from acrewatt.plans.inventory.terms import FACILITY_KEY
+from acrewatt.sources.files import staging_folder
 from acrewatt.sources.tables import store
-from acrewatt.sources.workspace import output_folder
+from acrewatt.sources.workspace import shared_folder
 
 
 def export_times(lines: DataFrame) -> list[int]:
@@ -33,11 +34,14 @@ def lines_of(lines: DataFrame, time: int) -> DataFrame:
 
 
 def one_by_one(lines: DataFrame, times: Sequence[int]) -> Iterator[tuple[int, DataFrame]]:
-    """Yield each export with its lines. They are first filed by export, so that each is read only once more."""
-    filed = lines.withColumn("export", F.unix_micros("exported_at"))
-    filed = store(filed, output_folder(lines.sparkSession, None, "exports"), "export")
-    for time in times:
-        yield time, filed.where(f"export = {time}L").drop("export")
+    """Yield each export with its lines, which can be read until the iteration ends.
+
+    The lines are first filed by export, so that the work does not grow with the square of their number.
+    """
+    with staging_folder(lines.sparkSession, shared_folder(lines.sparkSession)) as staging:
+        filed = store(lines.withColumn("export", F.unix_micros("exported_at")), f"{staging}/lines", "export")
+        for time in times:
+            yield time, filed.where(f"export = {time}L").drop("export")
 
 
 def entries(lines: DataFrame) -> DataFrame:
