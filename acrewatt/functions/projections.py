@@ -1,10 +1,11 @@
 """The three map projections that the jobs need: equal-area (EPSG:6933), UTM and Web Mercator tiles.
 
 The series are those of Karney, "Transverse Mercator with an accuracy of a few nanometers" (2011) and
-"On auxiliary latitudes" (2023). Both are carried far enough to be within a micrometre on the ground.
+"On auxiliary latitudes" (2023). Both are carried far enough to be within a hundredth of a millimetre on the ground.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,23 @@ _KRUEGER = (
     34729 / 80640 * _N**5 - 3418889 / 1995840 * _N**6,
     212378941 / 319334400 * _N**6,
 )
+_KRUEGER_INVERSE = (
+    _N / 2 - 2 / 3 * _N**2 + 37 / 96 * _N**3 - 1 / 360 * _N**4,
+    1 / 48 * _N**2 + 1 / 15 * _N**3 - 437 / 1440 * _N**4,
+    17 / 480 * _N**3 - 37 / 840 * _N**4,
+    4397 / 161280 * _N**4,
+)
+_FROM_CONFORMAL = (
+    2 * _N - 2 / 3 * _N**2 - 2 * _N**3 + 116 / 45 * _N**4,
+    7 / 3 * _N**2 - 8 / 5 * _N**3 - 227 / 45 * _N**4,
+    56 / 15 * _N**3 - 136 / 35 * _N**4,
+    4279 / 630 * _N**4,
+)
+
+
+def _series(factors: Sequence[float], term: str) -> str:
+    """A sum of factors times a term, in which `{0}` stands for 2, 4, 6 and so on."""
+    return "(" + " + ".join(f"{factor}D * {term.format(2 * k)}" for k, factor in enumerate(factors, 1)) + ")"
 
 
 def equal_area_x(lon: str) -> Column:
@@ -75,8 +93,7 @@ def equal_area_lon(x: str) -> Column:
 def equal_area_lat(y: str) -> Column:
     """The latitude of an EPSG:6933 northing."""
     authalic = f"asin({y} / greatest({_POLE_Y}D, abs({y})))"
-    terms = " + ".join(f"{factor}D * sin({2 * k} * {authalic})" for k, factor in enumerate(_FROM_AUTHALIC, 1))
-    return F.expr(f"degrees({authalic} + {terms})")
+    return F.expr(f"degrees({authalic} + {_series(_FROM_AUTHALIC, f'sin({{0}} * {authalic})')})")
 
 
 def utm_crs(at: Position) -> Column:
@@ -91,6 +108,14 @@ def is_utm_crs(crs: str) -> Column:
     return F.expr(rf"coalesce({crs} RLIKE r'\AEPSG:32[67](0[1-9]|[1-5][0-9]|60)\z', false)")
 
 
+def _central_meridian(crs: str) -> str:
+    return f"(6 * try_cast(substr({crs}, 9) AS int) - 183)"
+
+
+def _false_northing(crs: str) -> str:
+    return f"if(startswith({crs}, 'EPSG:327'), 10000000, 0)"
+
+
 def with_utm(rows: DataFrame, at: Position, crs: str) -> DataFrame:
     """Add `easting` and `northing`: the position in the UTM zone that the column `crs` names.
 
@@ -98,13 +123,12 @@ def with_utm(rows: DataFrame, at: Position, crs: str) -> DataFrame:
     expression it would repeat the inner terms dozens of times.
     """
     phi = f"radians({at.lat})"
-    orders = list(enumerate(_KRUEGER, 1))
-    east = " + ".join(f"{factor}D * cos({2 * k} * _xi) * sinh({2 * k} * _eta)" for k, factor in orders)
-    north = " + ".join(f"{factor}D * sin({2 * k} * _xi) * cosh({2 * k} * _eta)" for k, factor in orders)
+    east = _series(_KRUEGER, "cos({0} * _xi) * sinh({0} * _eta)")
+    north = _series(_KRUEGER, "sin({0} * _xi) * cosh({0} * _eta)")
     return (
         rows.selectExpr(
             "*",
-            f"radians({at.lon} - (6 * try_cast(substr({crs}, 9) AS int) - 183)) AS _lambda",
+            f"radians({at.lon} - {_central_meridian(crs)}) AS _lambda",
             f"sinh(asinh(tan({phi})) - {_E}D * atanh({_E}D * sin({phi}))) AS _tau",
         )
         .selectExpr(
@@ -115,7 +139,27 @@ def with_utm(rows: DataFrame, at: Position, crs: str) -> DataFrame:
         .selectExpr(
             "* EXCEPT (_lambda, _tau, _xi, _eta)",
             f"500000 + {_UTM_RADIUS_M}D * (_eta + {east}) AS easting",
-            f"if(startswith({crs}, 'EPSG:327'), 10000000, 0) + {_UTM_RADIUS_M}D * (_xi + {north}) AS northing",
+            f"{_false_northing(crs)} + {_UTM_RADIUS_M}D * (_xi + {north}) AS northing",
+        )
+    )
+
+
+def with_degrees(rows: DataFrame, crs: str, into: Position) -> DataFrame:
+    """The inverse of `with_utm`: add the position of `easting` and `northing`, with longitudes from -180 to 180."""
+    east = _series(_KRUEGER_INVERSE, "cos({0} * _north) * sinh({0} * _east)")
+    north = _series(_KRUEGER_INVERSE, "sin({0} * _north) * cosh({0} * _east)")
+    return (
+        rows.selectExpr(
+            "*",
+            f"(easting - 500000) / {_UTM_RADIUS_M}D AS _east",
+            f"(northing - {_false_northing(crs)}) / {_UTM_RADIUS_M}D AS _north",
+        )
+        .selectExpr("*", f"_north - {north} AS _xi", f"_east - {east} AS _eta")
+        .selectExpr("*", "asin(sin(_xi) / cosh(_eta)) AS _chi", "degrees(atan2(sinh(_eta), cos(_xi))) AS _turn")
+        .selectExpr(
+            *rows.columns,
+            f"degrees(_chi + {_series(_FROM_CONFORMAL, 'sin({0} * _chi)')}) AS {into.lat}",
+            f"pmod({_central_meridian(crs)} + _turn + 180, 360) - 180 AS {into.lon}",
         )
     )
 

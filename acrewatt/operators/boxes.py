@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.functions.sphere import Position
-from acrewatt.operators.keyed import NARROW_ROW_BYTES, broadcast_if_small, total
+from acrewatt.operators.keyed import broadcast_if_small
 from acrewatt.sources.workspace import checkpoint_measured
 
 # Cell sizes in degrees. Each box is filed at the finest size at which it covers at most 3 x 3 cells.
@@ -21,29 +21,26 @@ def _index(degrees: str) -> str:
     return f"int(floor({_limited(degrees)} / _size))"
 
 
-def points_in_boxes(points: DataFrame, at: Position, boxes: DataFrame, bulk: str = "0") -> DataFrame:
+def points_in_boxes(points: DataFrame, at: Position, boxes: DataFrame) -> DataFrame:
     """Every (point, box) in which the box holds the point, edges included, once, with the columns of both.
 
     Boxes have the columns `west`, `south`, `east` and `north` in plain degrees, without wrapping. They
     may be of any size, from a city block to the globe: a large box goes to a coarse grid rather than to
     many cells, and every point looks into one cell of each grid in use. Boxes with a null or NaN hold nothing.
-
-    `bulk` is SQL for the bytes of any lists that a box carries, which count against broadcasting the boxes.
     """
     extent = f"greatest({_limited('east')} - {_limited('west')}, {_limited('north')} - {_limited('south')})"
     fitting = " ".join(f"WHEN _extent <= {2 * size}D THEN {size}D" for size in _CELL_DEGREES)
     sound = boxes.where("west <= east AND south <= north AND NOT isnan(east) AND NOT isnan(north)")
-    sized, figures = checkpoint_measured(
+    sized, measured = checkpoint_measured(
         sound.selectExpr("*", f"{extent} AS _extent").selectExpr("* EXCEPT (_extent)", f"CASE {fitting} END AS _size"),
         sizes=F.collect_set("_size"),
-        narrow_rows=total(f"{_MOST_CELLS} * (1 + ({bulk}) div {NARROW_ROW_BYTES})"),
     )
     by_column = sized.selectExpr("*", f"explode(sequence({_index('west')}, {_index('east')})) AS _column")
     filed = by_column.selectExpr("*", f"explode(sequence({_index('south')}, {_index('north')})) AS _row")
-    sizes = ", ".join(f"{size}D" for size in sorted(figures["sizes"] or [_LIMIT]))
+    sizes = ", ".join(f"{size}D" for size in sorted(measured.sizes or [_LIMIT]))
     looking = points.selectExpr("*", f"explode(array({sizes})) AS _size").selectExpr(
         "*", f"{_index(at.lon)} AS _column", f"{_index(at.lat)} AS _row"
     )
     cell = ["_size", "_column", "_row"]
     inside = f"west <= {at.lon} AND {at.lon} <= east AND south <= {at.lat} AND {at.lat} <= north"
-    return looking.join(broadcast_if_small(filed, figures["narrow_rows"]), cell).where(inside).drop(*cell)
+    return looking.join(broadcast_if_small(filed, _MOST_CELLS * measured.bytes), cell).where(inside).drop(*cell)

@@ -16,6 +16,9 @@ FINEST_SIDE = 1e-6
 # Larger than any rounding error in a distance between unit vectors: a hundredth of a millimetre.
 SLACK = 2e-12
 
+# The size of one row of `summarise` with a weight.
+SUMMARY_BYTES = 72
+
 # The straight-line distance between a probe and a point, as SQL.
 GAP = "sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy) + (pz - qz) * (pz - qz))"
 

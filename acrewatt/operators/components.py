@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.operators.keyed import lookup
-from acrewatt.sources.workspace import checkpoint, checkpoint_counted
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 
 # A graph is contracted until no more than this many edges are left, which one task finishes in a second.
 FINISHING_EDGES = 500_000
@@ -34,11 +34,11 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     chain by a constant factor (Boegeholz, Brand and Todor, "In-database connected component analysis",
     2020). The choice is a partial aggregate, so no task ever gathers the edges of a hub.
     """
-    edges, edge_count = checkpoint_counted(_undirected(edges))
+    edges, size = checkpoint_measured(_undirected(edges))
     merges = []
-    while edge_count > finishing_edges:
+    while size.rows > finishing_edges:
         merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
-        edges, edge_count = checkpoint_counted(_undirected(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])))
+        edges, size = checkpoint_measured(_undirected(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])))
 
     schema = edges.toDF("node", "component").schema
     labels = edges.coalesce(1).mapInArrow(_finish, schema)

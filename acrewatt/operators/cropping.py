@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.pixels import BANDS, PIXEL, TILE, packed_tile
-from acrewatt.operators.keyed import BROADCAST_ROWS, lookup, spread, total
+from acrewatt.operators.keyed import broadcast_if_small, is_small, lookup, spread, total
 from acrewatt.operators.tiles import TILE_KEY, colour_tiles, tiles_of
 from acrewatt.sources.workspace import checkpoint_measured
 
@@ -68,15 +68,18 @@ def with_patches(frames: DataFrame, tiles: DataFrame, together: Sequence[str]) -
     Pixels are the bulk of the data, so unwanted tiles are dropped at the scan: one by one if the needed
     ones are few enough to broadcast, and otherwise at least scene by scene.
     """
-    ranged, counts = checkpoint_measured(
-        _with_tile_ranges(frames), frames=F.count("*"), needs=total("bigint(size(tile_rows)) * size(tile_cols)")
+    ranged, size = checkpoint_measured(
+        _with_tile_ranges(frames), tiles=total("bigint(size(tile_rows)) * size(tile_cols)")
     )
-    needs = _by_tile(ranged)
-    if counts["needs"] <= BROADCAST_ROWS:
-        wanted, needs = tiles.join(F.broadcast(needs.select(*TILE_KEY)), list(TILE_KEY), "semi"), F.broadcast(needs)
+    needs, needs_bytes = _by_tile(ranged), size.tiles * size.bytes // max(size.rows, 1)
+    positions = needs.select(*TILE_KEY)
+    if is_small(needs_bytes):
+        wanted = colour_tiles(tiles.join(F.broadcast(positions), list(TILE_KEY), "semi"))
     else:
-        wanted, needs = tiles_of(tiles, ranged, counts["frames"]), needs.hint("merge")
-    covered = lookup(colour_tiles(wanted).select(*TILE_KEY, packed_tile().alias("pixels")), needs, TILE_KEY, "inner")
+        of_scenes = colour_tiles(tiles_of(tiles, ranged, size))
+        wanted = of_scenes.join(positions.distinct().hint("merge"), list(TILE_KEY), "semi")
+    packed = wanted.select(*TILE_KEY, packed_tile().alias("pixels"))
+    covered = lookup(packed, broadcast_if_small(needs, needs_bytes), TILE_KEY, "inner")
     with_bare_frames = covered.unionByName(ranged.select(*frames.columns), allowMissingColumns=True)
     patch = """struct(
         (origin_y - northing) / pixel_m AS centre_row, (easting - origin_x) / pixel_m AS centre_col,

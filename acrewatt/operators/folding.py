@@ -2,12 +2,21 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from acrewatt.sources.versions import VersionedTable
 
 
+def time_slice(rows: DataFrame, instant: str, slices: int) -> Column:
+    """A column that cuts a backlog into deliveries: `slices` equally long spans of time, numbered from 0."""
+    first, last = rows.selectExpr(f"unix_micros(min({instant}))", f"unix_micros(max({instant}))").first()
+    if first is None:
+        return F.lit(0)
+    return F.expr(f"int((unix_micros({instant}) - {first}) div {(last - first) // slices + 1})")
+
+
 class RunningAggregate:
     """A stored aggregate to which every row contributes exactly once, however often it is delivered.
 

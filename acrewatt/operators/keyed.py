@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many narrow rows (tens of megabytes) may be sent to every executor.
-BROADCAST_ROWS = 500_000
-NARROW_ROW_BYTES = 64
+from acrewatt.sources.workspace import checkpoint_measured
 
+# The most that is sent to every executor.
+BROADCAST_BYTES = 24 * 2**20
+
+# Into how many pieces a hot value is split.
 SALTS = 128
 
 
@@ -18,12 +20,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if its counted size allows, and else for a sort-merge join.
+def is_small(most_bytes: int) -> bool:
+    """Whether a table that is known to take at most so many bytes may be broadcast."""
+    return most_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, most_bytes: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if its measured size allows, and else for a sort-merge join.
 
-    Either way Spark will not broadcast the other side, whose size it underestimates if it was exploded.
+    Unless a bound on its size is known already, the table is checkpointed to measure it. Either way
+    Spark will not broadcast the other side, whose size it underestimates if that was exploded.
     """
-    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table.hint("merge")
+    if most_bytes is None:
+        table, size = checkpoint_measured(table)
+        most_bytes = size.bytes
+    return F.broadcast(table) if is_small(most_bytes) else table.hint("merge")
 
 
 def task_count(rows: DataFrame) -> int:
@@ -32,7 +43,7 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores by key, ahead of a step whose work is much larger than its input.
 
     Spark sizes partitions by bytes and would leave such a step to a few tasks.

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from acrewatt.functions.sphere import Position, chord, unit_vector
 from acrewatt.operators import cells
 from acrewatt.operators.components import connected_components, relabel
 from acrewatt.operators.keyed import broadcast_if_small, spread, union_all
-from acrewatt.sources.workspace import checkpoint_counted, checkpoint_measured
+from acrewatt.sources.workspace import checkpoint_measured
 
 # Two cubes whose rows form more pairs than this are split before any pair is tested.
 TESTABLE_PAIRS = 16_384
@@ -27,43 +28,45 @@ def with_clusters(points: DataFrame, at: Position, miles: float, testable_pairs:
     side = (reach - cells.SLACK) / math.sqrt(3)
     if side < cells.FINEST_SIDE:
         raise ValueError(f"A link distance of {miles} miles is finer than the grid can resolve.")
-    members, count = checkpoint_counted(points.withColumns(unit_vector(at, "q")))
-    vectors = members.select("qx", "qy", "qz")
-    labels = connected_components(union_all(_cube_links(vectors, count, side, reach, testable_pairs)))
+    members, size = checkpoint_measured(points.withColumns(unit_vector(at, "q")))
+    most_bytes = size.rows * cells.SUMMARY_BYTES
+    links = _cube_links(members.select("qx", "qy", "qz"), most_bytes, side, reach, testable_pairs)
     in_cubes = members.select(*points.columns, cells.cell_of("q", side).alias("cluster"))
-    return relabel(in_cubes, "cluster", broadcast_if_small(labels, count))
+    return relabel(in_cubes, "cluster", broadcast_if_small(connected_components(union_all(links)), most_bytes))
 
 
-def _cube_links(right: DataFrame, count: int, side: float, reach: float, testable_pairs: int) -> Iterator[DataFrame]:
-    """Yield edges (`a`, `b`) between the cubes of size `side` that hold linked rows."""
-    left = right.toDF("px", "py", "pz")
+def _cube_links(
+    vectors: DataFrame, most_bytes: int, side: float, reach: float, testable_pairs: int
+) -> Iterator[DataFrame]:
+    """Yield edges (`a`, `b`) between the cubes of size `side` that hold linked rows.
+
+    Two cubes are linked outright if even their farthest rows are in reach. Otherwise their rows are
+    tested pair by pair, or, if there are too many, both cubes are split and their parts rated in turn.
+    """
+    rows = {"p": vectors.toDF("px", "py", "pz"), "q": vectors}
+
+    def cubes(prefix: str, side: float) -> DataFrame:
+        return cells.summarise(rows[prefix], prefix, side, side * _SPLIT)
+
+    def members(prefix: str, side: float) -> DataFrame:
+        return broadcast_if_small(rows[prefix].withColumn(f"{prefix}cell", cells.cell_of(prefix, side)), most_bytes)
+
     coarse = cells.side_for(2 * reach)
-    pairs = cells.with_cells_in_reach(cells.summarise(left, "p", side, side), coarse).join(
-        broadcast_if_small(cells.summarise(right, "q", side, side), count), F.col("cell") == cells.cell_of("q", coarse)
-    )
-    pairs = cells.with_distance_bounds(pairs.where("pcell < qcell").selectExpr("*", "pcell AS a", "qcell AS b"))
-    is_refined = False
-    while True:
-        splittable = side / _SPLIT >= cells.FINEST_SIDE
+    filed = broadcast_if_small(cubes("q", side).withColumn("cell", cells.cell_of("q", coarse)), most_bytes)
+    pairs = cells.with_cells_in_reach(cubes("p", side), coarse).join(filed, "cell").where("pcell < qcell")
+    pairs = cells.with_distance_bounds(pairs.selectExpr("*", "pcell AS a", "qcell AS b"))
+    for level in count():
+        can_split = side / _SPLIT >= cells.FINEST_SIDE
         verdict = f"""CASE WHEN farthest <= {reach}D THEN 'linked'
-            WHEN {splittable} AND double(prows) * qrows > {testable_pairs} THEN 'split' ELSE 'test' END AS verdict"""
+            WHEN {can_split} AND double(prows) * qrows > {testable_pairs} THEN 'split' ELSE 'test' END AS verdict"""
         rated = pairs.where(f"nearest <= {reach}D").selectExpr("a", "b", "pcell", "qcell", verdict)
-        rated, figures = checkpoint_measured(rated, to_split=F.expr("count_if(verdict = 'split')"))
+        rated, tally = checkpoint_measured(rated, to_split=F.expr("count_if(verdict = 'split')"))
         linked = rated.where("verdict = 'linked'").select("a", "b")
-        yield linked
-        undecided = rated.join(linked, ["a", "b"], "anti") if is_refined else rated
-        yield (
-            spread(undecided.where("verdict = 'test'"), "pcell", "qcell")
-            .join(broadcast_if_small(left.withColumn("pcell", cells.cell_of("p", side)), count), "pcell")
-            .join(broadcast_if_small(right.withColumn("qcell", cells.cell_of("q", side)), count), "qcell")
-            .where(f"{cells.GAP} <= {reach}D")
-            .select("a", "b")
-        )
-        if not figures["to_split"]:
+        undecided = spread(rated.join(linked, ["a", "b"], "anti") if level else rated, "pcell", "qcell")
+        tested = undecided.where("verdict = 'test'").join(members("p", side), "pcell").join(members("q", side), "qcell")
+        yield linked.union(tested.where(f"{cells.GAP} <= {reach}D").select("a", "b"))
+        if not tally.to_split:
             return
-        side, is_refined = side / _SPLIT, True
-        pairs = cells.child_pairs(
-            spread(undecided.where("verdict = 'split'").drop("verdict"), "pcell", "qcell"),
-            broadcast_if_small(cells.summarise(left, "p", side, side * _SPLIT), count),
-            broadcast_if_small(cells.summarise(right, "q", side, side * _SPLIT), count),
-        )
+        side /= _SPLIT
+        parts = (broadcast_if_small(cubes(prefix, side), most_bytes) for prefix in "pq")
+        pairs = cells.child_pairs(undecided.where("verdict = 'split'").drop("verdict"), *parts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acrewatt.functions.sphere import Position, distance_mi, unit_vector
 from acrewatt.operators import cells
 from acrewatt.operators.keyed import broadcast_if_small, spread, total
-from acrewatt.sources.workspace import checkpoint_counted, checkpoint_measured
+from acrewatt.sources.workspace import checkpoint_measured
 
 # Narrowing stops once the remaining pairs cost less than narrowing them again would ...
 CHEAP_PAIRS = 4_000_000
@@ -38,8 +38,8 @@ def nearest_candidates(
     of an ocean ends up with the facing edge of one town, not with a continent.
     """
     columns = [*probes.columns, *points.columns]
-    probes, probe_count = checkpoint_counted(probes.withColumns(unit_vector(probe_at, "p")))
-    points, point_count = checkpoint_counted(points.withColumns(unit_vector(point_at, "q")))
+    probes, probe_size = checkpoint_measured(probes.withColumns(unit_vector(probe_at, "p")))
+    points, point_size = checkpoint_measured(points.withColumns(unit_vector(point_at, "q")))
 
     side = 2.0
     octants = F.lit([cells.pack(*corner) for corner in product((-1, 0), repeat=3)])
@@ -47,28 +47,34 @@ def nearest_candidates(
     pairs = start.withColumn("qcell", F.explode(octants))
     while True:
         side /= _SPLIT
-        probe_cubes = broadcast_if_small(cells.summarise(probes, "p", side, side * _SPLIT), probe_count)
-        point_cubes = broadcast_if_small(cells.summarise(points, "q", side, side * _SPLIT, weight), point_count)
-        children = cells.child_pairs(spread(pairs.select("pcell", "qcell"), "pcell", "qcell"), probe_cubes, point_cubes)
+        children = cells.child_pairs(
+            spread(pairs.select("pcell", "qcell"), "pcell", "qcell"),
+            _cubes(probes, probe_size.rows, "p", side),
+            _cubes(points, point_size.rows, "q", side, weight),
+        )
         pairs, left = checkpoint_measured(
             _still_possible(children, weight, wanted),
-            cube_pairs=F.count("*"),
             row_pairs=total("double(prows) * qrows"),
-            most=F.expr("coalesce(max(candidates), 0)"),
+            most_candidates=F.expr("coalesce(max(candidates), 0)"),
         )
-        affordable = left["row_pairs"] <= max(cheap_pairs, pairs_per_probe * probe_count)
-        if (affordable and left["most"] <= MOST_CANDIDATES) or side / _SPLIT < cells.FINEST_SIDE:
+        affordable = left.row_pairs <= max(cheap_pairs, pairs_per_probe * probe_size.rows)
+        if (affordable and left.most_candidates <= MOST_CANDIDATES) or side / _SPLIT < cells.FINEST_SIDE:
             break
 
     return (
         probes.withColumn("pcell", cells.cell_of("p", side))
-        .join(broadcast_if_small(pairs, left["cube_pairs"]), "pcell")
-        .join(broadcast_if_small(points.withColumn("qcell", cells.cell_of("q", side)), point_count), "qcell")
+        .join(broadcast_if_small(pairs, left.bytes), "pcell")
+        .join(broadcast_if_small(points.withColumn("qcell", cells.cell_of("q", side)), point_size.bytes), "qcell")
         .where(f"{cells.GAP} <= enough_within")
         .select(*columns, distance_mi(probe_at, point_at).alias("distance_mi"))
     )
 
 
+def _cubes(rows: DataFrame, row_count: int, prefix: str, side: float, *weights: str) -> DataFrame:
+    summaries = cells.summarise(rows, prefix, side, side * _SPLIT, *weights)
+    return broadcast_if_small(summaries, row_count * cells.SUMMARY_BYTES)
+
+
 def _still_possible(pairs: DataFrame, weight: str, wanted: float) -> DataFrame:
     """Drop the point cubes that lie beyond the distance within which enough weight is certain."""
     per_probe_cube = Window.partitionBy("pcell")

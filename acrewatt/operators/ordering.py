@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.operators.keyed import lookup
-from acrewatt.sources.workspace import checkpoint, checkpoint_counted
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 
 # One task sorts this many narrow rows in a fraction of a second.
 ROWS_PER_TASK = 200_000
@@ -30,8 +30,8 @@ def value_positions(
     Only counts per distinct value are sorted. If there are more of those than `rows_per_task`, running
     totals are taken first within narrow bins and then over the bins, so that no window grows with the data.
     """
-    counts, distinct = checkpoint_counted(rows.groupBy(*keys, value).agg(*aggregates, F.count("*").alias("equal")))
-    if distinct <= rows_per_task:
+    counts, size = checkpoint_measured(rows.groupBy(*keys, value).agg(*aggregates, F.count("*").alias("equal")))
+    if size.rows <= rows_per_task:
         return _with_running_totals(counts, keys, value)
     binned = counts.withColumn("_bin", F.expr(f"floor(log1p({value}) * {_BINS_PER_E})"))
     bins = _with_running_totals(binned.groupBy(*keys, "_bin").agg(F.sum("equal").alias("equal")), keys, "_bin")
@@ -59,20 +59,13 @@ def with_row_numbers(rows: DataFrame, name: str, *order: Column | str, rows_per_
 
     More than `rows_per_task` rows are range-sorted in parallel; only the size of each range is collected.
     """
-    rows, count = checkpoint_counted(rows)
-    if count <= rows_per_task:
+    rows, size = checkpoint_measured(rows)
+    if size.rows <= rows_per_task:
         ordered, sizes = rows.coalesce(1).sortWithinPartitions(*order), {}
     else:
-        ordered = checkpoint(rows.repartitionByRange(count // rows_per_task + 1, *order).sortWithinPartitions(*order))
+        ranges = rows.repartitionByRange(size.rows // rows_per_task + 1, *order)
+        ordered = checkpoint(ranges.sortWithinPartitions(*order))
         sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{first}L' for first in starts)})[spark_partition_id()]"
     return ordered.selectExpr(f"{start} + (monotonically_increasing_id() & {2**_POSITION_BITS - 1}) AS {name}", "*")
-
-
-def time_slice(rows: DataFrame, instant: str, slices: int) -> Column:
-    """A column that numbers `slices` consecutive, equally long spans of a timestamp column from 0."""
-    first, last = rows.selectExpr(f"unix_micros(min({instant}))", f"unix_micros(max({instant}))").first()
-    if first is None:
-        return F.lit(0)
-    return F.expr(f"int((unix_micros({instant}) - {first}) div {(last - first) // slices + 1})")

@@ -1,7 +1,6 @@
 """Exact joins and sums over everything within a great-circle radius."""
 
 from collections.abc import Iterator, Mapping
-from itertools import chain, repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.sphere import Position, chord, distance_mi, unit_vector
 from acrewatt.operators import cells
-from acrewatt.operators.keyed import broadcast_if_small, lookup, union_all
-from acrewatt.sources.workspace import checkpoint, checkpoint_counted
+from acrewatt.operators.keyed import broadcast_if_small, union_all
+from acrewatt.sources.workspace import checkpoint_measured
 
 # A cube with more points than this is worth the extra steps of splitting it.
 CROWDED_POINTS = 2048
@@ -31,9 +30,8 @@ def pairs_within(
     """Every (probe, point) at most `miles` apart, once, with the columns of both and `distance_mi`."""
     reach = chord(miles)
     side = cells.side_for(reach)
-    placed, count = checkpoint_counted(points.withColumns(unit_vector(point_at, "q")))
-    pairs = _meeting(_searching(probes, probe_at, side), _in_cells(placed, side), count)
-    pairs = pairs.where(f"{cells.GAP} <= {reach}D")
+    placed = broadcast_if_small(_in_cells(points.withColumns(unit_vector(point_at, "q")), side))
+    pairs = _searching(probes, probe_at, side).join(placed, "cell").where(f"{cells.GAP} <= {reach}D")
     return pairs.select(*probes.columns, *points.columns, distance_mi(probe_at, point_at).alias("distance_mi"))
 
 
@@ -55,8 +53,7 @@ def sums_within(
     weights = sorted({within.weight for within in sums.values()})
     side = cells.side_for(reaches[-1])
     placed = points.dropna(subset=list(point_at)).withColumns(unit_vector(point_at, "q"))
-    placed, count = checkpoint_counted(placed.select("qx", "qy", "qz", *weights))
-    met = _meet_by_level(_searching(probes, probe_at, side), placed, count, side, reaches, crowded_points)
+    met = _meet_by_level(_searching(probes, probe_at, side), placed, weights, side, reaches, crowded_points)
     pairs = union_all(part.selectExpr(*probes.columns, *weights, f"{cells.GAP} AS gap") for part in met)
     figures = [
         F.expr(f"sum(if(gap <= {chord(miles)}D, {weight}, 0)) AS {name}") for name, (weight, miles) in sums.items()
@@ -72,32 +69,28 @@ def _in_cells(points: DataFrame, side: float) -> DataFrame:
     return points.withColumn("cell", cells.cell_of("q", side))
 
 
-def _meeting(searching: DataFrame, placed: DataFrame, point_count: int) -> DataFrame:
-    return searching.join(broadcast_if_small(placed, point_count), "cell")
-
-
 def _meet_by_level(
-    searching: DataFrame, points: DataFrame, count: int, side: float, reaches: list[float], crowded_points: int
+    searching: DataFrame, points: DataFrame, weights: list[str], side: float, reaches: list[float], crowded_points: int
 ) -> Iterator[DataFrame]:
     """Yield, level by level, probes joined to single points and to whole cubes that may stand in for theirs."""
-    weights = points.columns[3:]
+    points, size = checkpoint_measured(points.select("qx", "qy", "qz", *weights))
     is_cut = " OR ".join(f"abs({cells.GAP} - {reach}D) <= qradius + {cells.SLACK}D" for reach in reaches)
-    limits = chain([crowded_points], repeat(max(1, crowded_points // _SPLIT**2)))
+    limit = crowded_points
     # A probe meets eight cubes, so a table no larger than eight full ones need not even be checked.
-    while count > 8 * (limit := next(limits)) and side / _SPLIT >= cells.FINEST_SIDE:
+    while size.rows > 8 * limit and side / _SPLIT >= cells.FINEST_SIDE:
         placed = _in_cells(points, side)
-        crowded, crowded_count = checkpoint_counted(placed.groupBy("cell").count().where(f"count > {limit}"))
-        if not crowded_count:
+        crowded, crowding = checkpoint_measured(placed.groupBy("cell").count().where(f"count > {limit}"))
+        if not crowding.rows:
             break
-        crowded = broadcast_if_small(crowded, crowded_count)
-        yield _meeting(searching, lookup(placed, crowded, ["cell"], "anti"), count)
+        crowded = broadcast_if_small(crowded, crowding.bytes)
+        yield searching.join(broadcast_if_small(placed.join(crowded, "cell", "anti"), size.bytes), "cell")
 
-        crowds = lookup(placed, crowded, ["cell"], "semi").groupBy("qx", "qy", "qz")
-        points, count = checkpoint_counted(crowds.agg(*(F.sum(weight).alias(weight) for weight in weights)))
-        parts = checkpoint(cells.summarise(points, "q", side / _SPLIT, side, *weights))
-        met = _meeting(searching, parts.withColumnRenamed("qparent", "cell"), count)
+        crowds = placed.join(crowded, "cell", "semi").groupBy("qx", "qy", "qz")
+        points, size = checkpoint_measured(crowds.agg(*(F.sum(weight).alias(weight) for weight in weights)))
+        parts = cells.summarise(points, "q", side / _SPLIT, side, *weights).withColumnRenamed("qparent", "cell")
+        met = searching.join(broadcast_if_small(parts), "cell")
         yield met.where(f"NOT ({is_cut})")
 
         searching = met.where(is_cut).withColumn("cell", F.col("qcell")).select(*searching.columns)
-        side /= _SPLIT
-    yield _meeting(searching, _in_cells(points, side), count)
+        side, limit = side / _SPLIT, max(1, crowded_points // _SPLIT**2)
+    yield searching.join(broadcast_if_small(_in_cells(points, side), size.bytes), "cell")

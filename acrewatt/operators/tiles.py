@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.functions.pixels import BANDS, PIXEL, TILE, as_tiles, packed_tile, per_image
-from acrewatt.operators.keyed import BROADCAST_ROWS
+from acrewatt.operators.keyed import is_small
+from acrewatt.sources.workspace import Measures
 
 TILE_KEY = ("scene_id", "tile_row", "tile_col")
 TRUE_COLOUR = f"band IN {tuple(BANDS.values())}"
 
+# Up to this many scene ids are written into a filter.
+LISTED_SCENES = 200
+
 # The extent of a scene's tile grid, as SQL over its `height` and `width`.
 TILE_ROWS = f"((height - 1) div {TILE} + 1)"
 TILE_COLS = f"((width - 1) div {TILE} + 1)"
@@ -30,14 +34,24 @@ def band_count() -> Column:
     return F.expr(f"bit_count(bit_or(CASE band {bits} ELSE 0 END))")
 
 
-def tiles_of(tiles: DataFrame, scenes: DataFrame, scene_count: int) -> DataFrame:
-    """Drop the tiles of all other scenes before any shuffle, if the counted `scenes` are few enough to broadcast.
+def tiles_of(tiles: DataFrame, scenes: DataFrame, size: Measures) -> DataFrame:
+    """Drop the tiles of all other scenes as early as the `size` of `scenes` allows.
 
-    With more scenes the tiles pass unchanged, and the caller's join leaves the others out.
+    A short list of ids goes into the scan, which then skips whole files. A longer one is broadcast.
+    Beyond that the tiles pass unchanged, and the caller's join leaves the others out.
     """
-    if scene_count > BROADCAST_ROWS:
+    if not is_small(size.bytes):
         return tiles
-    return tiles.join(F.broadcast(scenes.select("scene_id")), "scene_id", "semi")
+    if size.rows > LISTED_SCENES:
+        return tiles.join(F.broadcast(scenes.select("scene_id")), "scene_id", "semi")
+    ids = sorted({row.scene_id for row in scenes.select("scene_id").collect()})
+    return tiles.where(F.col("scene_id").isin(ids))
+
+
+def tile_grid(scenes: DataFrame) -> DataFrame:
+    """Repeat each scene for every `tile_row` and `tile_col` within its width and height."""
+    by_row = scenes.selectExpr("*", f"explode(sequence(0, int({TILE_ROWS}) - 1)) AS tile_row")
+    return by_row.selectExpr("*", f"explode(sequence(0, int({TILE_COLS}) - 1)) AS tile_col")
 
 
 def colour_tiles(tiles: DataFrame) -> DataFrame:
@@ -46,6 +60,18 @@ def colour_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.where(TRUE_COLOUR).groupBy(*TILE_KEY).agg(*lists)
 
 
+def with_colour_tiles(scenes: DataFrame, size: Measures, tiles: DataFrame) -> DataFrame:
+    """The colour tiles that lie within the given scenes, each with its scene's columns.
+
+    Pixels are shuffled once. Scenes too many to broadcast are joined position by position, which reuses
+    that shuffle and spreads even the largest scene evenly.
+    """
+    coloured = colour_tiles(tiles_of(tiles, scenes, size))
+    if is_small(size.bytes):
+        return coloured.join(F.broadcast(scenes), "scene_id").where(TILE_IN_SCENE)
+    return coloured.join(tile_grid(scenes).hint("merge"), list(TILE_KEY))
+
+
 def pixels_of(tiles: DataFrame, keys: Sequence[str], lists: Sequence[str]) -> DataFrame:
     """One row per place in each tile, with `pixel_row`, `pixel_col` and the element of each list; 0 if missing."""
     places = tiles.selectExpr("*", f"explode(sequence(0, {TILE * TILE - 1})) AS element")
@@ -59,7 +85,7 @@ def pixels_of(tiles: DataFrame, keys: Sequence[str], lists: Sequence[str]) -> Da
 
 def scene_pixels(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored pixels of colour tiles that carry their scene's size, without padding. Missing bands are 0."""
-    pixels = pixels_of(tiles.where(TILE_IN_SCENE), [*keys, "height", "width"], list(BANDS))
+    pixels = pixels_of(tiles, [*keys, "height", "width"], list(BANDS))
     return pixels.where("pixel_row < height AND pixel_col < width").drop("height", "width")
 
 
@@ -87,11 +113,7 @@ def overview_rows(scenes: DataFrame, tiles: DataFrame, factors: Sequence[int]) -
         segments += [f"({factor}, {side}, {row}, {start + row * side})" for row in range(side)]
         start += side * side
 
-    grid = (
-        scenes.selectExpr("scene_id", "height", "width", f"explode(array{tuple(BANDS.values())}) AS band")
-        .selectExpr("*", f"explode(sequence(0, int({TILE_ROWS}) - 1)) AS tile_row")
-        .selectExpr("*", f"explode(sequence(0, int({TILE_COLS}) - 1)) AS tile_col")
-    )
+    grid = tile_grid(scenes).selectExpr("*", f"explode(array{tuple(BANDS.values())}) AS band")
     stored = tiles.where(TRUE_COLOUR).select(*TILE_KEY, "band", "dn").distinct()
     reduced = F.arrow_udf(reduce_tiles, "array<int>")("dn", F.expr(_REAL_ROWS), F.expr(_REAL_COLS))
     return (
@@ -128,7 +150,7 @@ def median_of_stacks(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     with full lists of `observations` and of the `red`, `green` and `blue` medians.
     """
     layer = F.struct(packed_tile().alias("pixels"), F.expr(f"{_REAL_ROWS} AS rows"), F.expr(f"{_REAL_COLS} AS columns"))
-    layers = tiles.where(TILE_IN_SCENE).select(*keys, "tile_row", "tile_col", layer.alias("layer"))
+    layers = tiles.select(*keys, "tile_row", "tile_col", layer.alias("layer"))
     stacks = layers.groupBy(*keys, "tile_row", "tile_col").agg(F.collect_list("layer").alias("stack"))
     returns = "observations array<int>, red array<double>, green array<double>, blue array<double>"
     medians = stacks.withColumn("stack", per_image(_stack_median, returns, "stack"))

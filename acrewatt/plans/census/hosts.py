@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatt.operators.keyed import lookup, once_per_value, total
+from acrewatt.operators.keyed import broadcast_if_small, once_per_value, total
 from acrewatt.operators.polygons import points_in_outlines
 from acrewatt.plans.census.population import count_residents, with_polygons
 from acrewatt.plans.inventory.cleaning import load_facilities
@@ -25,7 +25,7 @@ def facility_host_block_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's block group and that group's state, and whether the listed state agrees."""
     hosted = with_host_group(load_facilities(spark, data_dir), read_table(spark, data_dir, "block_groups"))
     states = read_table(spark, data_dir, "state_codes").selectExpr("statefp", "state AS host_state")
-    return lookup(hosted, states, ["statefp"]).selectExpr(
+    return hosted.join(broadcast_if_small(states), "statefp", "left").selectExpr(
         "source_row", "state", "geoid", "host_state", "upper(trim(state)) = host_state AS state_agrees"
     )
 

@@ -52,8 +52,8 @@ def census_reconciliation(
         )
     )
     states, figures = checkpoint_measured(states, difference=F.max("difference"))
-    if figures["difference"]:
-        mismatch = f"The census blocks differ from the expected {expected_total:,} by {figures['difference']:+,}."
+    if figures.difference:
+        mismatch = f"The census blocks differ from the expected {expected_total:,} by {figures.difference:+,}."
         if strict:
             raise ValueError(mismatch)
         log.warning(mismatch)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.pixels import (
     BANDS,
-    LEAST_STD,
     PIXEL,
+    as_image,
     band_deviations,
     nodata_pixels,
     per_image,
     quality_verdicts,
 )
 from acrewatt.operators.cropping import Patch, with_patches
-from acrewatt.operators.keyed import lookup
+from acrewatt.operators.keyed import lookup, spread
 from acrewatt.plans.imagery.search import SCENES_TO_TRY
 from acrewatt.plans.imagery.sites import imagery_sites
 from acrewatt.plans.imagery.windows import candidate_frames
@@ -60,34 +60,35 @@ def crop_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return crops.select(*SITE_PERIOD, "band", "scene_id", "dn", "mean_dn", "north_mean", "west_mean")
 
 
-def _measure_crop(patch: dict, buffer_m: float) -> tuple:
+def _cut_and_measure(patch: dict, buffer_m: float) -> tuple:
     image = Patch(patch).crop(buffer_m, CROP_SIZE)
-    return nodata_pixels(image) / CROP_SIZE**2, *band_deviations(image)
+    return image.tobytes(), nodata_pixels(image) / CROP_SIZE**2, *band_deviations(image)
+
+
+def scored_crops(patches: DataFrame) -> DataFrame:
+    """Each frame's crop at its full half-width as a binary `image`, with its measures and verdicts."""
+    returns = "image binary, nodata_fraction double, red_std double, green_std double, blue_std double"
+    cut = patches.withColumn("crop", per_image(_cut_and_measure, returns, "patch", "buffer_m"))
+    return cut.select(*SITE_PERIOD, "scene_rank", "scene_id", "crop.*").withColumns(quality_verdicts())
 
 
 def crop_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every readable candidate crop for missing data and dead bands, which cloud cover does not reveal."""
-    returns = "nodata_fraction double, red_std double, green_std double, blue_std double"
-    scored = _load_readable_patches(spark, data_dir).withColumn(
-        "score", per_image(_measure_crop, returns, "patch", "buffer_m")
-    )
-    return scored.select(*SITE_PERIOD, "scene_rank", "scene_id", "score.*").withColumns(quality_verdicts())
+    return scored_crops(_load_readable_patches(spark, data_dir)).drop("image")
 
 
 def _overlay(layers: list[dict]) -> tuple:
-    mosaic = np.zeros((len(BANDS), CROP_SIZE**2), PIXEL)
-    source_rank = np.zeros(CROP_SIZE**2, np.int8)
-    for layer in sorted(layers, key=lambda layer: layer["scene_rank"]):
-        if source_rank.all():
-            break
-        image = Patch(layer["patch"]).crop(layer["buffer_m"], CROP_SIZE).reshape(mosaic.shape)
-        if min(band_deviations(image)) >= LEAST_STD:
-            fills = (source_rank == 0) & image.all(axis=0)
-            np.copyto(mosaic, image, where=fills)
-            source_rank[fills] = layer["scene_rank"]
+    """Paint the layers over each other in the order given, each only where it has all three bands."""
+    mosaic = np.zeros((len(BANDS), CROP_SIZE, CROP_SIZE), PIXEL)
+    source_rank = np.zeros((CROP_SIZE, CROP_SIZE), np.int8)
+    for layer in layers:
+        image = as_image(layer["image"])
+        covers = image.all(axis=0)
+        np.copyto(mosaic, image, where=covers)
+        source_rank[covers] = layer["scene_rank"]
     filled = np.count_nonzero(source_rank)
-    means = (mosaic.sum(axis=1) / filled).tolist() if filled else [None] * len(BANDS)
-    scenes_used = np.count_nonzero(np.bincount(source_rank)[1:])
+    means = (mosaic.sum(axis=(1, 2)) / filled).tolist() if filled else [None] * len(BANDS)
+    scenes_used = np.count_nonzero(np.bincount(source_rank.ravel())[1:])
     return scenes_used, source_rank.size - filled, *means, mosaic.tobytes(), source_rank.tobytes()
 
 
@@ -100,11 +101,13 @@ def cross_scene_mosaic(spark: SparkSession, data_dir: str, output: str | None =
     summary = "scenes_used int, gap_pixels int, red_mean double, green_mean double, blue_mean double"
     pixels = "image binary, source_ranks binary"
     stacks = (
-        _load_readable_patches(spark, data_dir)
+        spread(scored_crops(_load_readable_patches(spark, data_dir)), *SITE_PERIOD)
         .groupBy(*SITE_PERIOD)
-        .agg(F.expr("collect_list(struct(scene_rank, scene_id, buffer_m, patch)) AS layers"))
-    )
-    mosaics = stacks.withColumn("mosaic", per_image(_overlay, f"{summary}, {pixels}", "layers")).selectExpr(
-        *SITE_PERIOD, "mosaic.*", "map_from_arrays(layers.scene_rank, layers.scene_id) AS scenes"
+        .agg(
+            F.expr("sort_array(collect_list(if(flat, NULL, struct(scene_rank, image))), false) AS worst_first"),
+            F.expr("map_from_entries(collect_list(struct(scene_rank, scene_id))) AS scenes"),
+        )
     )
+    painted = stacks.withColumn("mosaic", per_image(_overlay, f"{summary}, {pixels}", "worst_first"))
+    mosaics = painted.select(*SITE_PERIOD, "mosaic.*", "scenes")
     return store(mosaics, output_folder(spark, output, "mosaics")).drop("image", "source_ranks", "scenes")

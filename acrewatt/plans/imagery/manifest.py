@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.times import utc_text
-from acrewatt.operators.keyed import first_rows
+from acrewatt.operators.keyed import first_rows, lookup
+from acrewatt.operators.tiles import tiles_of
 from acrewatt.plans.imagery.pictures import file_name, write_pictures
 from acrewatt.plans.imagery.selection import HAS_CROP, NO_SCENE, choose_crops, load_chosen_crops
 from acrewatt.plans.imagery.sites import TOP_SITES, frame_sites, imagery_sites, read_candidates, write_candidates
@@ -14,7 +15,7 @@ from acrewatt.plans.scenes.terms import PERIODS
 from acrewatt.sources.documents import read_json_rows, write_json_array, write_json_lines
 from acrewatt.sources.tables import read_as, read_table, table_path
 from acrewatt.sources.versions import VersionedTable
-from acrewatt.sources.workspace import checkpoint, checkpoint_counted, output_folder
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured, output_folder
 
 # Pixels along the side of a picture for the web site.
 PICTURE_SIZE = 600
@@ -23,6 +24,7 @@ MANIFEST_FILE = "manifest.json"
 MANIFEST_SCHEMA = """source_row bigint, facility_name string, state string, slug string, lat double, lon double,
     buffer_m double, before_status string, before_item_id string, before_date timestamp, before_cloud_cover double,
     after_status string, after_item_id string, after_date timestamp, after_cloud_cover double"""
+_SITE_COLUMNS = ("source_row", "facility_name", "state", "slug", "lat", "lon", "buffer_m")
 PREVIEW_COLUMNS = tuple(f"{period}_preview" for period in PERIODS)
 
 IS_PAIR = "startswith(before_status, 'ok') AND startswith(after_status, 'ok')"
@@ -45,7 +47,7 @@ def assemble_manifest(sites: DataFrame, chosen: DataFrame) -> DataFrame:
     for period in PERIODS:
         columns.append(f"coalesce({period}.status, '{NO_SCENE}') AS {period}_status")
         columns.extend(f"{period}.crop.{name} AS {period}_{name}" for name in crop)
-    named = sites.drop("acres", "utm_crs", "minx", "miny", "maxx", "maxy")
+    named = sites.select(*(name for name in sites.columns if name in ("site_rank", *_SITE_COLUMNS)))
     return named.join(outcomes, "source_row", "left").selectExpr(*named.columns, *columns)
 
 
@@ -60,8 +62,9 @@ def run_imagery(
 ) -> DataFrame:
     """Write a before and an after picture of each site in a candidate file to `output`, and then their manifest."""
     sites = frame_sites(read_candidates(spark, candidates), "site_rank")
-    frames = candidate_frames(sites, read_as(spark, scenes, "scenes"))
-    chosen = checkpoint(choose_crops(frames, read_as(spark, tiles, "scene_tiles"), size))
+    frames, measured = checkpoint_measured(candidate_frames(sites, read_as(spark, scenes, "scenes")))
+    candidate_tiles = tiles_of(read_as(spark, tiles, "scene_tiles"), frames, measured)
+    chosen = checkpoint(choose_crops(frames, candidate_tiles, size))
     write_pictures(chosen, output, size)
     write_json_array(assemble_manifest(sites, chosen).orderBy("site_rank"), f"{output}/{MANIFEST_FILE}")
     return read_manifest(spark, output)
@@ -93,8 +96,8 @@ class ManifestRun:
         return first_rows(self.progress.everything(), ["source_row"], F.desc("instalment")).drop("instalment")
 
     def unfinished(self, sites: DataFrame) -> DataFrame:
-        """The sites that have no stored row without an error."""
-        return sites.join(self.progress.everything().where(f"NOT ({_HAS_ERROR})"), "source_row", "anti")
+        """The sites that have no stored row without an error, or that were renamed, moved or resized since."""
+        return lookup(sites, self.results().where(f"NOT ({_HAS_ERROR})"), _SITE_COLUMNS, "anti")
 
     def process(self, sites: DataFrame, frames: DataFrame, tiles: DataFrame) -> None:
         """Choose the crops of some sites from their candidate frames, and store their rows as one instalment."""
@@ -104,8 +107,8 @@ class ManifestRun:
 
     def complete(self, sites: DataFrame, scenes: DataFrame, tiles: DataFrame, instalments: int) -> DataFrame:
         """Process all unfinished sites, write the manifest as JSON lines, and return it as read back."""
-        pending, count = checkpoint_counted(self.unfinished(sites))
-        if count:
+        pending, size = checkpoint_measured(self.unfinished(sites))
+        if size.rows:
             frames = checkpoint(candidate_frames(pending, scenes))
             for instalment in range(instalments):
                 is_due = f"pmod(xxhash64(source_row), {instalments}) = {instalment}"
@@ -128,5 +131,5 @@ def imagery_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = assemble_manifest(imagery_sites(spark, data_dir), load_chosen_crops(spark, data_dir))
     years = (utc_text(f"{period}_date", "yyyy").alias(f"{period}_year") for period in PERIODS)
     pairs = manifest.where(IS_PAIR).select("source_row", "facility_name", "state", "slug", *years)
-    pairs, count = checkpoint_counted(pairs)
-    return pairs.selectExpr("*", f"{count}L AS pairs_total")
+    pairs, size = checkpoint_measured(pairs)
+    return pairs.selectExpr("*", f"{size.rows}L AS pairs_total")

@@ -1,7 +1,5 @@
 """Turning chosen crops into pictures: 8-bit previews, and image files for GIS tools and the web."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,21 +27,18 @@ def file_name(extension: str) -> Column:
     return F.concat(F.right(file_stem(), F.lit(_LONGEST_STEM)), F.lit(f".{extension}"))
 
 
-def _encode(patch: dict, buffer_m: float, crs: str, left_x: float, top_y: float, size: int) -> tuple[bytes, bytes]:
-    image = Patch(patch).crop(buffer_m, size)
-    _, _, picture = stretch(image)
-    return geotiff_bytes(image, int(crs.removeprefix("EPSG:")), left_x, top_y, 2 * buffer_m / size), png_bytes(picture)
-
-
 def write_pictures(chosen: DataFrame, folder: str, size: int) -> None:
     """Write every chosen crop as a 16-bit GeoTIFF and as a stretched PNG preview, from the executors."""
-    encoded = per_image(
-        partial(_encode, size=size), "tif binary, png binary", "patch", "used_buffer_m", "crs", "left_x", "top_y"
-    )
-    crops = spread(chosen.where(HAS_CROP), *SITE_PERIOD)
-    pictures = crops.withColumns(window_of("used_buffer_m")).withColumn("encoded", encoded)
-    files = F.stack(F.lit(2), file_name("tif"), "encoded.tif", file_name("png"), "encoded.png")
-    write_files(pictures.select(files.alias("name", "content")), folder)
+
+    def encode(patch: dict, used_buffer_m: float, crs: str, left_x: float, top_y: float, tif: str, png: str) -> dict:
+        image = Patch(patch).crop(used_buffer_m, size)
+        _, _, preview = stretch(image)
+        epsg, pixel_m = int(crs.removeprefix("EPSG:")), 2 * used_buffer_m / size
+        return {tif: geotiff_bytes(image, epsg, left_x, top_y, pixel_m), png: png_bytes(preview)}
+
+    names = {extension: file_name(extension) for extension in ("tif", "png")}
+    crops = spread(chosen.where(HAS_CROP), *SITE_PERIOD).withColumns({**window_of("used_buffer_m"), **names})
+    write_files(crops.select("patch", "used_buffer_m", "crs", "left_x", "top_y", *names), folder, encode)
 
 
 def crop_image_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

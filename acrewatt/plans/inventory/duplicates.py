@@ -10,12 +10,13 @@ from acrewatt.operators import cells
 from acrewatt.operators.keyed import broadcast_if_small, lookup, spread
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import LOCATION
-from acrewatt.sources.workspace import checkpoint_counted
+from acrewatt.sources.workspace import checkpoint_measured
 
 SAME_SITE_MI = 0.5
 
 # Comparing a name with this many others is cheaper than shuffling all its shortenings.
 FEW_NAMES = 32
+_LONG_NAME = 128
 
 
 def comparable_name() -> Column:
@@ -33,17 +34,17 @@ def find_duplicates(facilities: DataFrame, miles: float = SAME_SITE_MI) -> DataF
     """
     side = cells.side_for(chord(miles))
     named = facilities.select("source_row", "state", *LOCATION, comparable_name().alias("name")).where("name <> ''")
-    entries, count = checkpoint_counted(spread(named, "source_row").withColumns(unit_vector(LOCATION, "p")))
+    entries, size = checkpoint_measured(spread(named, "source_row").withColumns(unit_vector(LOCATION, "p")))
     searching = cells.with_cells_in_reach(entries, side).drop("px", "py", "pz")
     others = entries.select(
         cells.cell_of("p", side).alias("cell"),
         *(entries[column].alias(f"other_{column}") for column in named.columns),
     )
 
-    respellings = _respellings(searching.select("cell", "name"), others.select("cell", "other_name"), count)
-    respelled = lookup(searching, broadcast_if_small(*checkpoint_counted(respellings)), ["cell", "name"], "inner")
+    respellings = _respellings(searching.select("cell", "name"), others.select("cell", "other_name"), size.bytes)
+    respelled = lookup(searching, broadcast_if_small(respellings), ["cell", "name"], "inner")
     wanted = searching.selectExpr("*", "name AS other_name").unionByName(respelled)
-    pairs = wanted.join(broadcast_if_small(others, count), ["cell", "other_name"])
+    pairs = wanted.join(broadcast_if_small(others, size.bytes), ["cell", "other_name"])
     pairs = pairs.where("name <> other_name OR source_row < other_source_row")
     return pairs.select(
         F.expr("least(source_row, other_source_row) AS first_row"),
@@ -54,24 +55,33 @@ def find_duplicates(facilities: DataFrame, miles: float = SAME_SITE_MI) -> DataF
     ).where(f"distance_mi <= {miles}D")
 
 
-def _respellings(names: DataFrame, other_names: DataFrame, entry_count: int) -> DataFrame:
+def _respellings(names: DataFrame, other_names: DataFrame, most_bytes: int) -> DataFrame:
     """The distinct (`cell`, `name`, `other_name`) in which the name is one edit from a greater other name.
 
     Two such names become equal when each drops at most one character, so they meet in an equi-join.
     """
     occupied = other_names.groupBy("cell").agg(F.expr(f"count(*) > {FEW_NAMES} AS is_crowded"))
-    occupied = broadcast_if_small(occupied, entry_count)
+    occupied = broadcast_if_small(occupied, most_bytes)
     ones, others = (_blocked(side.join(occupied, "cell").distinct()) for side in (names, other_names))
     meeting = ones.join(others.hint("merge"), ["cell", "block"]).drop("block")
     return meeting.where("name < other_name AND levenshtein(name, other_name, 1) = 1").distinct()
 
 
 def _blocked(names: DataFrame) -> DataFrame:
-    """In a crowded cell, each name once whole and once without each of its characters, as a hashed `block`."""
+    """Repeat each name per hashed `block` in which it looks for partners; a quiet cell is a single block.
+
+    All shortenings of a very long name would be too much text to shuffle. One edit cannot reach both
+    of its ends, so two such names are instead sure to meet in the block of one end or the other.
+    """
     name = names.columns[1]
-    positions = f"explode_outer(if(is_crowded, sequence(0, length({name})), NULL)) AS kept"
-    shortening = f"left({name}, kept) || substr({name}, kept + 2)"
-    return names.selectExpr("*", positions).selectExpr("cell", name, f"xxhash64({shortening}) AS block")
+    shortenings = f"transform(sequence(0, length({name})), kept -> left({name}, kept) || substr({name}, kept + 2))"
+    ends = f"array(left({name}, {_LONG_NAME // 2}), right({name}, {_LONG_NAME // 2}))"
+    blocks = f"""if(is_crowded,
+        if(length({name}) <= {_LONG_NAME}, {shortenings}, array())
+            || if(length({name}) >= {_LONG_NAME}, {ends}, array()),
+        array(''))"""
+    blocked = names.selectExpr("cell", name, f"explode({blocks}) AS block")
+    return blocked.withColumn("block", F.xxhash64("block"))
 
 
 def duplicate_facility_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

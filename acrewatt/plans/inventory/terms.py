@@ -17,6 +17,9 @@ BUILT_STATUSES = ("Operating", "Approved/Permitted/Under construction", "Expandi
 STALLED_STATUSES = ("Cancelled", "Suspended")
 KNOWN_STATUSES = ("Operating", *EMERGING_STATUSES, *STALLED_STATUSES)
 
+# Editors seldom record that there is no opposition, so contested facilities are compared with the unknown ones.
+HAS_COMPARABLE_PUSHBACK = "community_pushback IN ('Yes', 'Unknown')"
+
 
 def has_status(statuses: tuple[str, ...]) -> Column:
     """Whether `status` is exactly one of the given texts; null for a null status."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.text import is_blank
-from acrewatt.operators.keyed import lookup
+from acrewatt.operators.keyed import broadcast_if_small
 from acrewatt.plans.inventory.cleaning import HAS_PLACEHOLDER, IS_LOCATED, parse
 from acrewatt.plans.inventory.terms import KNOWN_STATUSES, acreage, has_status
 from acrewatt.sources.tables import read_table, store
@@ -14,7 +14,7 @@ from acrewatt.sources.workspace import output_folder
 def diagnose(raw: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Every raw line, unchanged, with the list of its `problems` and whether it is `dropped` by cleaning."""
     parsed = parse(raw.withColumn("_raw", F.struct("*")))
-    checked = lookup(parsed, state_codes.selectExpr("state", "true AS _is_state"), ["state"])
+    checked = parsed.join(broadcast_if_small(state_codes.selectExpr("state", "true AS _is_state")), "state", "left")
     tests = {
         "placeholder_coordinate": F.expr(HAS_PLACEHOLDER),
         "missing_coordinate": F.expr("lat IS NULL OR long IS NULL"),

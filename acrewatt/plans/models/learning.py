@@ -15,7 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acrewatt.sources.workspace import checkpoint_measured
+from acrewatt.sources.workspace import Measures, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +64,12 @@ def classify(rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep:
     examples, counts = _examples(rows, row_id, label.cast("double"), inputs, keep)
     learner = GeneralizedLinearRegression(family="binomial", regParam=_penalty(counts), maxIter=10, tol=1e-3)
     scored = _fit_and_score(examples, counts, inputs, learner, model_dir, uninformed=0.5)
-    if 0 < (counts["test_mean"] or 0) < 1:
+    if 0 < (counts.test_mean or 0) < 1:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")
         area = evaluator.evaluate(scored.where("split = 'test'"))
-        log.info("%s: area under the ROC curve %.3f on %d test rows", model_dir, area, counts["test"])
+        log.info("%s: area under the ROC curve %.3f on %d test rows", model_dir, area, counts.test)
     else:
-        log.warning("%s: the %d test rows do not include both labels", model_dir, counts["test"])
+        log.warning("%s: the %d test rows do not include both labels", model_dir, counts.test)
     return scored.selectExpr(*keep, "split", "label = 1 AS label", "prediction AS probability")
 
 
@@ -81,15 +81,17 @@ def regress(rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep: l
     examples, counts = _examples(rows, row_id, label, inputs, keep)
     learner = LinearRegression(solver="normal", regParam=_penalty(counts), standardization=False)
     scored = _fit_and_score(examples, counts, inputs, learner, model_dir, uninformed=0.0)
-    least, mean, most = (counts[name] or 0.0 for name in ("train_least", "train_mean", "train_most"))
+    least, mean, most = (figure or 0.0 for figure in (counts.train_least, counts.train_mean, counts.train_most))
     scored = scored.withColumn("prediction", F.expr(f"least({most}D, greatest({least}D, prediction))"))
     errors = (F.expr(f"sqrt(avg(pow(label - {guess}, 2)))") for guess in ("prediction", f"{mean}D"))
     error, baseline = scored.where("split = 'test'").agg(*errors).first()
-    log.info("%s: test error %s against a baseline of %s on %d rows", model_dir, error, baseline, counts["test"])
+    log.info("%s: test error %s against a baseline of %s on %d rows", model_dir, error, baseline, counts.test)
     return scored.select(*keep, "split", "prediction")
 
 
-def _examples(rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep: list[str]) -> tuple[DataFrame, dict]:
+def _examples(
+    rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep: list[str]
+) -> tuple[DataFrame, Measures]:
     named = (value.alias(name) for name, value in {"label": label, **inputs.numbers, **inputs.categories}.items())
     split = f"CASE WHEN label IS NULL THEN 'unlabeled' WHEN {row_id} % {HOLD_OUT} = 0 THEN 'test' ELSE 'train' END"
     return checkpoint_measured(
@@ -103,15 +105,15 @@ def _examples(rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep:
     )
 
 
-def _penalty(counts: dict) -> float:
-    return PRIOR_ROWS / max(counts["train"], 1)
+def _penalty(counts: Measures) -> float:
+    return PRIOR_ROWS / max(counts.train, 1)
 
 
 def _fit_and_score(
-    examples: DataFrame, counts: dict, inputs: Inputs, learner: Estimator, model_dir: str, uninformed: float
+    examples: DataFrame, counts: Measures, inputs: Inputs, learner: Estimator, model_dir: str, uninformed: float
 ) -> DataFrame:
     """Fit on the train rows alone, save the model, and add the `prediction` of the reloaded one to all rows."""
-    if not counts["train"]:
+    if not counts.train:
         log.warning("%s: there is nothing to learn from, so no model is saved", model_dir)
         return examples.withColumn("prediction", F.lit(uninformed))
     steps, columns = [], list(inputs.numbers)

@@ -10,7 +10,7 @@ from acrewatt.operators.radius import Within, pairs_within, sums_within
 from acrewatt.plans.census.population import CENTROID, load_neighbours
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import LOCATION
-from acrewatt.sources.workspace import checkpoint, checkpoint_counted
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 
 CAMPUS_STEP_MI = 0.25
 CAMPUS_NEIGHBOURS_MI = 3
@@ -50,22 +50,22 @@ def find_hotspots(
     hotspot in reach. Only facilities with few others around them are ever paired one by one.
     """
     sites = facilities.groupBy(*LOCATION).agg(F.expr("min(source_row) AS first_row"), F.expr("count(*) AS entries"))
-    sites, count = checkpoint_counted(sites)
+    sites, size = checkpoint_measured(sites)
     density = {"nearby": Within("entries", step_mi)}
     sites = checkpoint(sums_within(spread(sites.drop("entries"), "first_row"), LOCATION, sites, LOCATION, density))
 
     cores = checkpoint(with_clusters(sites.where(f"nearby >= {core_size}"), LOCATION, step_mi))
     names = cores.groupBy("cluster").agg(F.expr("min(first_row) AS hotspot_row"))
-    cores = lookup(cores, broadcast_if_small(names, count), ["cluster"]).select(*LOCATION, "hotspot_row")
+    cores = lookup(cores, broadcast_if_small(names, size.bytes), ["cluster"]).select(*LOCATION, "hotspot_row")
 
     core_at = Position("core_lat", "core_lon")
     sparse = sites.where(f"nearby BETWEEN 2 AND {core_size - 1}").select(*LOCATION)
     beside_cores = pairs_within(sparse, LOCATION, cores.toDF(*core_at, "hotspot_row"), core_at, step_mi)
     borders = beside_cores.groupBy(*LOCATION).agg(F.expr("min(hotspot_row) AS hotspot_row"))
 
-    sites = sites.join(broadcast_if_small(cores.unionByName(borders), count), list(LOCATION), "left")
+    sites = sites.join(broadcast_if_small(cores.unionByName(borders), size.bytes), list(LOCATION), "left")
     kind = f"CASE WHEN nearby >= {core_size} THEN 'core' WHEN hotspot_row IS NULL THEN 'noise' ELSE 'border' END"
-    placed = lookup(facilities, broadcast_if_small(sites, count), LOCATION)
+    placed = lookup(facilities, broadcast_if_small(sites, size.bytes), LOCATION)
     return placed.selectExpr("source_row", "nearby", f"{kind} AS kind", "hotspot_row")
 
 

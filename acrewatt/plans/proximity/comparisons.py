@@ -7,9 +7,9 @@ from acrewatt.operators.keyed import broadcast_if_small, lookup
 from acrewatt.operators.ordering import value_positions
 from acrewatt.plans.census.population import load_neighbours
 from acrewatt.plans.inventory.cleaning import load_facilities
-from acrewatt.plans.inventory.terms import STALLED_STATUSES, has_status
+from acrewatt.plans.inventory.terms import HAS_COMPARABLE_PUSHBACK, STALLED_STATUSES, has_status
 from acrewatt.plans.proximity.bands import RADII_MI, by_radius, load_scored_facilities, with_nearby_population
-from acrewatt.sources.workspace import checkpoint_counted
+from acrewatt.sources.workspace import checkpoint_measured
 
 POPULATION_FLOORS = (0, 1_000, 10_000, 100_000)
 
@@ -25,14 +25,14 @@ def exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     people = "population_within_3mi"
     emerging = load_facilities(spark, data_dir).where("is_emerging")
     scored = with_nearby_population(emerging, load_neighbours(spark, data_dir), [3])
-    scored, count = checkpoint_counted(scored.select("source_row", "facility_name", "state", people))
+    scored, size = checkpoint_measured(scored.select("source_row", "facility_name", "state", people))
 
     scopes = scored.selectExpr("explode(array(true, false)) AS is_national", "state", people)
     scopes = scopes.withColumn("state", F.expr("if(is_national, NULL, state)"))
     positions = value_positions(scopes, ["is_national", "state"], people).selectExpr(
         "*", "in_group - below - equal + 1 AS rank", "(below + equal) / in_group AS share_at_or_below"
     )
-    positions = broadcast_if_small(positions, count)
+    positions = broadcast_if_small(positions, size.bytes)
     national = positions.where("is_national").selectExpr(people, "rank AS national_rank", "share_at_or_below")
     in_state = positions.where("NOT is_national").selectExpr("state", people, "rank AS state_rank")
     ranked = lookup(lookup(scored, national, [people]), in_state, ["state", people])
@@ -58,7 +58,7 @@ def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def pushback_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """By order of magnitude of the population within 3 miles: how often facilities are contested, and stall."""
-    compared = load_facilities(spark, data_dir).where("community_pushback IN ('Yes', 'Unknown')")
+    compared = load_facilities(spark, data_dir).where(HAS_COMPARABLE_PUSHBACK)
     floors = " ".join(f"WHEN population_within_3mi >= {floor} THEN {floor}L" for floor in reversed(POPULATION_FLOORS))
     return (
         with_nearby_population(compared, load_neighbours(spark, data_dir), [3])
@@ -76,3 +76,33 @@ def pushback_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("avg(stalled) FILTER (WHERE NOT is_contested) AS stalled_rate_unknown"),
         )
     )
+
+
+def pushback_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per radius, whether contested facilities really have fewer neighbours than those of unknown reception.
+
+    This is the Mann-Whitney test. `share_more_populous` is the share of (contested, unknown) pairs in
+    which the contested one has more residents nearby, ties counting half. A `z_score` below about -2
+    is unlikely to be chance. Both come from rank sums, so no pair is ever formed.
+    """
+    compared = load_facilities(spark, data_dir).where(HAS_COMPARABLE_PUSHBACK)
+    scored = with_nearby_population(compared, load_neighbours(spark, data_dir))
+    populations = by_radius(scored, ["community_pushback"], RADII_MI, population="population_within_{0}mi")
+    positions = value_positions(
+        populations, ["radius_mi"], "population", F.expr("count_if(community_pushback = 'Yes') AS opposed")
+    )
+    sums = positions.groupBy("radius_mi").agg(
+        F.expr("sum(opposed) AS contested"),
+        F.expr("sum(equal - opposed) AS uncontested"),
+        F.expr("double(sum(equal)) AS n"),
+        F.expr("sum(opposed * (below + equal / 2)) - pow(sum(opposed), 2) / 2 AS wins"),
+        F.expr("sum(pow(equal, 3)) AS ties"),
+    )
+    variance = "try_divide(pairs * (pow(n, 3) - ties), 12 * n * (n - 1))"
+    return sums.selectExpr("*", "double(contested) * uncontested AS pairs").selectExpr(
+        "radius_mi",
+        "contested",
+        "uncontested AS of_unknown_reception",
+        "try_divide(wins, pairs) AS share_more_populous",
+        f"try_divide(wins - pairs / 2, sqrt({variance})) AS z_score",
+    )

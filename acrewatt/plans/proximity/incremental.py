@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatt.operators.keyed import lookup, spread
+from acrewatt.operators.keyed import broadcast_if_small, lookup, spread
 from acrewatt.plans.census.population import CENTROID, load_neighbours
 from acrewatt.plans.history.exports import export_times, lines_of
 from acrewatt.plans.inventory.cleaning import clean, load_facilities
@@ -42,7 +42,7 @@ class ScoredLocations:
         version = self.add(facilities)
         earlier = self.table.everything(before=version).selectExpr("*", "true AS reused")
         added = self.table.read([version]).selectExpr("*", "false AS reused")
-        return lookup(facilities, earlier.unionByName(added), LOCATION)
+        return lookup(facilities, broadcast_if_small(earlier.unionByName(added)), LOCATION)
 
 
 def incremental_proximity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def sketch_reach(facilities: DataFrame, neighbours: DataFrame, miles: float = ma
     sites = owned.groupBy("operator_key", "state", *LOCATION).count()
     groups = neighbours.selectExpr("xxhash64(geoid) AS group_id", *CENTROID)
     sketches = (
-        pairs_within(spread(sites, *LOCATION), LOCATION, groups, CENTROID, miles)
+        pairs_within(spread(sites, F.xxhash64(*sites.columns)), LOCATION, groups, CENTROID, miles)
         .groupBy("operator_key", "state")
         .agg(F.theta_sketch_agg("group_id", SKETCH_BITS).alias("sketch"))
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acrewatt.operators.keyed import first_rows, lookup, once_per_value
+from acrewatt.functions.sphere import Position
+from acrewatt.operators.keyed import broadcast_if_small, first_rows, once_per_value
 from acrewatt.operators.nearest import nearest_candidates
 from acrewatt.plans.census.population import CENTROID, load_neighbours
 from acrewatt.plans.inventory.cleaning import load_facilities
@@ -16,17 +17,18 @@ TOWN_POPULATION = 10_000
 _TIE_DECIMALS = 9
 
 
-def with_nearest_facility(neighbours: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Add the `source_row` of the nearest facility, the least of equally near ones, and its `distance_mi`."""
+def with_nearest_facility(rows: DataFrame, at: Position, row_id: str, facilities: DataFrame) -> DataFrame:
+    """Add the nearest facility's `source_row`, the least of equally near ones, its `distance_mi`, name and status."""
     sites = facilities.groupBy(*LOCATION).agg(F.expr("min(source_row) AS source_row"), F.expr("1 AS sites"))
 
     def find_nearest(places: DataFrame) -> DataFrame:
-        candidates = nearest_candidates(places, CENTROID, sites, LOCATION, weight="sites", wanted=1)
+        candidates = nearest_candidates(places, at, sites, LOCATION, weight="sites", wanted=1)
         closeness = F.expr(f"rint(distance_mi * 1e{_TIE_DECIMALS})")
         nearest = first_rows(candidates, places.columns, closeness, "source_row")
         return nearest.select(*places.columns, "source_row", "distance_mi")
 
-    return once_per_value(checkpoint(neighbours), CENTROID, "geoid", find_nearest)
+    details = broadcast_if_small(facilities.select("source_row", "facility_name", "status"))
+    return once_per_value(checkpoint(rows), at, row_id, find_nearest).join(details, "source_row", "left")
 
 
 def with_reach_radius(facilities: DataFrame, neighbours: DataFrame, residents: int = TOWN_POPULATION) -> DataFrame:
@@ -55,9 +57,8 @@ def with_reach_radius(facilities: DataFrame, neighbours: DataFrame, residents: i
 def nearest_operating_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inhabited block group, the closest operating facility, however far away it is."""
     operating = load_facilities(spark, data_dir).where("status = 'Operating'")
-    nearest = with_nearest_facility(load_neighbours(spark, data_dir), operating)
-    named = lookup(nearest, operating.select("source_row", "facility_name"), ["source_row"])
-    return named.select("geoid", "population", "source_row", "facility_name", "distance_mi")
+    nearest = with_nearest_facility(load_neighbours(spark, data_dir), CENTROID, "geoid", operating)
+    return nearest.select("geoid", "population", "source_row", "facility_name", "distance_mi")
 
 
 def population_reach_radius(spark: SparkSession, data_dir: str) -> DataFrame:

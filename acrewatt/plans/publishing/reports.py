@@ -10,6 +10,7 @@ from acrewatt.operators.keyed import total, union_all
 from acrewatt.operators.ordering import median_of, value_positions, with_row_numbers
 from acrewatt.plans.census.population import load_neighbours
 from acrewatt.plans.inventory.cleaning import load_facilities
+from acrewatt.plans.inventory.terms import HAS_COMPARABLE_PUSHBACK
 from acrewatt.plans.proximity.bands import by_radius, load_scored_facilities, with_nearby_population
 from acrewatt.sources.documents import write_document, write_json_array
 from acrewatt.sources.tables import read_table
@@ -60,7 +61,7 @@ def measure_limitations(facilities: DataFrame, scored: DataFrame, blocks: DataFr
     )
     confidence = facilities.where("location_confidence IS NOT NULL").groupBy("location_confidence").count()
     compared = by_radius(
-        scored.where("community_pushback IN ('Yes', 'Unknown')"),
+        scored.where(HAS_COMPARABLE_PUSHBACK),
         ["community_pushback AS label"],
         _COMPARED_RADII_MI,
         metric="'median_pop_{0}mi_by_pushback'",

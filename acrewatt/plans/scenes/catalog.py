@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.times import utc_text
-from acrewatt.operators.folding import RunningAggregate
+from acrewatt.operators.folding import RunningAggregate, time_slice
 from acrewatt.operators.keyed import task_count
-from acrewatt.operators.ordering import time_slice
 from acrewatt.session import side_by_side
 from acrewatt.sources.scene_items import read_scene_items
 from acrewatt.sources.tables import read_table, store

@@ -11,13 +11,12 @@ from acrewatt.operators.tiles import (
     TILES_IN_SCENE,
     TRUE_COLOUR,
     band_count,
-    colour_tiles,
     overview_rows,
     scene_pixels,
-    tiles_of,
+    with_colour_tiles,
 )
 from acrewatt.sources.tables import read_table, store
-from acrewatt.sources.workspace import checkpoint, checkpoint_counted, output_folder
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured, output_folder
 
 OVERVIEW_FACTORS = (2, 4, 8)
 SATURATED = 65535
@@ -34,12 +33,6 @@ def readable_scenes(scenes: DataFrame, tiles: DataFrame, *columns: str) -> DataF
     return located.distinct().join(scenes_with_all_bands(tiles), "scene_id", "semi")
 
 
-def with_colour_tiles(scenes: DataFrame, scene_count: int, tiles: DataFrame) -> DataFrame:
-    """The colour tiles of the counted scenes, each with its scene's columns."""
-    wanted = colour_tiles(tiles_of(tiles, scenes, scene_count))
-    return lookup(wanted, broadcast_if_small(scenes, scene_count), ["scene_id"], "inner")
-
-
 def scene_raster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scene in the catalog or among the tiles: what has been fetched, what is cut short, and if it is readable."""
     scenes, tiles = read_table(spark, data_dir, "scenes"), read_table(spark, data_dir, "scene_tiles")
@@ -68,9 +61,9 @@ def scene_raster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every readable scene for missing data, dead bands and saturation. Pixels without a tile count as 0."""
     tiles = read_table(spark, data_dir, "scene_tiles")
-    scenes, count = checkpoint_counted(readable_scenes(read_table(spark, data_dir, "scenes"), tiles))
+    scenes, size = checkpoint_measured(readable_scenes(read_table(spark, data_dir, "scenes"), tiles))
     stored = (
-        scene_pixels(with_colour_tiles(scenes, count, tiles), ["scene_id"])
+        scene_pixels(with_colour_tiles(scenes, size, tiles), ["scene_id"])
         .where("greatest(red, green, blue) > 0")
         .groupBy("scene_id")
         .agg(
@@ -106,13 +99,13 @@ def stretch_limits(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     A 16-bit percentile is found one byte at a time, from two histograms of at most 256 counts. That is
     exact, and several times cheaper than feeding every value to a quantile sketch.
     """
-    scenes, count = checkpoint_counted(readable_scenes(scenes, tiles, "grid_code"))
-    placed = with_colour_tiles(scenes, count, tiles)
+    scenes, size = checkpoint_measured(readable_scenes(scenes, tiles, "grid_code"))
 
-    def positive_values(rows: DataFrame, *keys: str) -> DataFrame:
-        return scene_pixels(rows, keys).unpivot(list(keys), list(BANDS), "band", "value").where("value > 0")
+    def positive_values(of_scenes: DataFrame, *keys: str) -> DataFrame:
+        pixels = scene_pixels(with_colour_tiles(of_scenes, size, tiles), keys)
+        return pixels.unpivot(list(keys), list(BANDS), "band", "value").where("value > 0")
 
-    coarse = positive_values(placed, "grid_code").groupBy("grid_code", F.expr("shiftright(value, 8) AS high")).count()
+    coarse = positive_values(scenes, "grid_code").groupBy("grid_code", F.expr("shiftright(value, 8) AS high")).count()
     holding = (
         coarse.selectExpr(
             "*",
@@ -124,8 +117,9 @@ def stretch_limits(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     )
     holding = checkpoint(holding.where("position BETWEEN 1 AND count").drop("count"))
     ends = holding.groupBy("grid_code").agg(F.expr("min(high) AS dark"), F.expr("max(high) AS bright"))
+    ends = broadcast_if_small(ends, size.bytes)
     fine = (
-        positive_values(lookup(placed, broadcast_if_small(ends, count), ["grid_code"]), "grid_code", "dark", "bright")
+        positive_values(lookup(scenes, ends, ["grid_code"]), "grid_code", "dark", "bright")
         .selectExpr("*", "shiftright(value, 8) AS high")
         .where("high IN (dark, bright)")
         .groupBy("grid_code", "high", "value")

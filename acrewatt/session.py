@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Grouped lists and sketches are small here; by default Spark starts sorting after 128 groups.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Unlike the default INT96, these timestamps carry the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The jobs share many stages, whose compiled code would not fit the default cache of 100 classes.

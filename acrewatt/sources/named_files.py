@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -12,52 +12,47 @@ from pyspark.sql import DataFrame
 from acrewatt.sources import files
 
 
-def write_files(rows: DataFrame, folder: str) -> None:
-    """Write each row's binary `content` to a file in `folder` under its `name`."""
-    _put(rows.select("name", "content"), folder, lambda: lambda row: row["content"])
+def write_files(rows: DataFrame, folder: str, render: Callable[..., Mapping[str, bytes]]) -> None:
+    """Write into `folder` the files that `render` returns, by name, when called with each row's columns.
 
+    Each file is written under a random name in a staging folder, and moved into place once it is whole.
+    A task that is run again replaces its files with the same content, and whatever a lost task left
+    half-written disappears with the staging folder.
+    """
+    folder_uri = files.full_uri(rows.sparkSession, folder)
+    with files.staging_folder(rows.sparkSession, folder) as staging:
+        staging_name = posixpath.basename(staging)
 
-def copy_files(names: DataFrame, source: str, folder: str) -> None:
-    """Copy the file of each `name` from the folder `source` to `folder`."""
-    source_uri = files.full_uri(names.sparkSession, source)
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, directory = _open(folder_uri)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    for name, content in render(**row).items():
+                        draft = f"{directory}/{staging_name}/{uuid.uuid4().hex}"
+                        with system.open_output_stream(draft) as stream:
+                            stream.write(content)
+                        system.move(draft, f"{directory}/{_plain(name)}")
+                yield pa.record_batch({"rows": [batch.num_rows]})
 
-    def reader() -> Callable[[dict], bytes]:
-        system, directory = _open(source_uri)
+        rows.mapInArrow(write, "rows bigint").write.format("noop").mode("append").save()
 
-        def read(row: dict) -> bytes:
-            with system.open_input_stream(f"{directory}/{row['name']}", compression=None) as stream:
-                return stream.read()
 
-        return read
+def copy_files(names: DataFrame, source: str, folder: str) -> None:
+    """Copy the file of each `name` from the folder `source` to `folder`."""
+    system, directory = _open(files.full_uri(names.sparkSession, source))
 
-    _put(names.select("name"), folder, reader)
+    def read(name: str) -> dict[str, bytes]:
+        with system.open_input_stream(f"{directory}/{_plain(name)}", compression=None) as stream:
+            return {name: stream.read()}
+
+    write_files(names.select("name"), folder, read)
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _put(rows: DataFrame, folder: str, content_reader: Callable[[], Callable[[dict], bytes]]) -> None:
-    """Write each file under a random name in a staging folder, and move it into place once it is whole.
-
-    A task that is run again replaces its files with the same content, and whatever a lost task left
-    half-written disappears with the staging folder.
-    """
-    folder_uri = files.full_uri(rows.sparkSession, folder)
-    with files.staging_folder(rows.sparkSession, folder) as staging:
-        staging_name = posixpath.basename(staging)
-
-        def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, directory = _open(folder_uri)
-            content_of = content_reader()
-            for batch in batches:
-                for row in batch.to_pylist():
-                    if "/" in row["name"]:
-                        raise ValueError(f"{row['name']} is not a plain file name.")
-                    draft = f"{directory}/{staging_name}/{uuid.uuid4().hex}"
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(content_of(row))
-                    system.move(draft, f"{directory}/{row['name']}")
-                yield batch.select(["name"])
-
-        rows.mapInArrow(put, "name string").write.format("noop").mode("append").save()
+def _plain(name: str) -> str:
+    if posixpath.basename(name) != name:
+        raise ValueError(f"{name} is not a plain file name.")
+    return name

@@ -49,18 +49,18 @@ class Warehouse:
         run again after its insert went through stages its rows twice, so every staged row carries a random
         token by which one copy per `key`, a unique whole number, is chosen.
         """
-        rows, keys = checkpoint_measured(rows, count=F.count("*"), low=F.min(key), high=F.max(key))
+        rows, keys = checkpoint_measured(rows, low=F.min(key), high=F.max(key))
         staging = f"{table}_load_{uuid.uuid4().hex[:12]}"
         tokened = rows.selectExpr("*", "xxhash64(reflect('java.util.UUID', 'randomUUID')) AS load_token")
         for name, content in ((table, rows), (staging, tokened)):
             self._append(self.spark.createDataFrame([], content.schema.toNullable()).limit(0), name)
         try:
             self._append(tokened, staging)
-            self._swap_in(staging, table, rows.columns, key, keys["count"])
+            self._swap_in(staging, table, rows.columns, key, keys.rows)
         finally:
             with self._transaction() as statement:
                 statement.executeUpdate(f"DROP TABLE {staging}")
-        ranges = {"partitionColumn": key, "lowerBound": keys["low"] or 0, "upperBound": keys["high"] or 0}
+        ranges = {"partitionColumn": key, "lowerBound": keys.low or 0, "upperBound": keys.high or 0}
         return self.spark.read.format("jdbc").options(**self.options, **ranges, dbtable=table).load()
 
     def _append(self, rows: DataFrame, table: str) -> None:

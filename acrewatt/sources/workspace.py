@@ -3,13 +3,25 @@
 import tempfile
 import threading
 import uuid
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from acrewatt.functions.text import quoted_name
+
+_WORD = 8
 _choosing_folder = threading.Lock()
 
 
+class Measures(SimpleNamespace):
+    """What was measured while a table was checkpointed: its size, and any further figures by name."""
+
+    rows: int
+    bytes: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, ready for checkpoints.
 
@@ -36,14 +48,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and take the given aggregates over them in the same pass."""
+def checkpoint_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Measures]:
+    """Checkpoint the rows, and in the same pass measure their `rows`, their `bytes` and any further aggregates."""
+    fixed, varying = _bytes_of("", rows.schema)
+    size = F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *varying])}), 0)")
+    figures = {"rows": F.count("*"), "bytes": size, **figures}
     observation = Observation()
     kept = checkpoint(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-    return kept, observation.get
+    return kept, Measures(**observation.get)
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint the rows and count them in the same pass."""
-    kept, figures = checkpoint_measured(rows, count=F.count("*"))
-    return kept, figures["count"]
+def _bytes_of(value: str, kind: DataType) -> tuple[int, list[str]]:
+    """About how much memory a value takes: a fixed number of bytes, and SQL terms for the parts that vary."""
+    if isinstance(kind, StructType):
+        parts = [_bytes_of(".".join(filter(None, (value, quoted_name(field.name)))), field.dataType) for field in kind]
+        return _WORD + sum(fixed for fixed, _ in parts), [term for _, terms in parts for term in terms]
+    if isinstance(kind, ArrayType):
+        fixed, terms = _bytes_of("item", kind.elementType)
+        varying = [f"aggregate({value}, 0L, (so_far, item) -> so_far + {' + '.join(terms)})"] if terms else []
+        return _WORD, [f"coalesce({term}, 0)" for term in (f"{fixed}L * array_size({value})", *varying)]
+    return _WORD, [f"coalesce(octet_length({value}), 0)"] if isinstance(kind, StringType | BinaryType) else []

@@ -41,7 +41,7 @@ class CleanExports(StreamJob):
 
         def append(table: VersionedTable, rows: DataFrame) -> None:
             # The range reaches the Parquet scan, so files of other exports are not read.
-            stored = table.everything(before=batch_no).where(F.col("export_row").between(span["first"], span["last"]))
+            stored = table.everything(before=batch_no).where(F.col("export_row").between(span.first, span.last))
             table.commit(batch_no, rows.join(stored, "export_row", "anti").select(*stored.columns))
 
         side_by_side(

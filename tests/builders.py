@@ -149,7 +149,7 @@ def terrain(seed: int) -> np.ndarray:
 
 
 def tile(scene_id: str, band: str, row: int, column: int, dn: list, fetched: str = "2026-10-16") -> dict:
-    return {"scene_id": scene_id, "band": band, "tile_row": row, "tile_col": column, "fetched_at": at(fetched), "dn": dn}
+    return dict(zip(FIELDS["scene_tiles"], (scene_id, band, row, column, at(fetched), dn), strict=True))
 
 
 def tiles_of(scene_id: str, image: np.ndarray, fetched: str = "2026-10-16") -> list[dict]:

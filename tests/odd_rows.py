@@ -66,6 +66,7 @@ def _facilities() -> list[dict]:
     dates = ["2024-02-29", "2026-02-29", "03/09/2026", "13/09/2026", "2026-3-9", " 2026-03-09", "0000-01-01", "soon"]
     words = ["HIGH", " medium ", "\thigh", " ", "very  LOW", "medium-HIGH", "élevé", "yes", " Unknown", "no"]
     names = ["Oak Hub", "OAK-HUB!", "Oak Hubs", "Oak Hib", "Oka Hub", "Öak Hub", "öak Hub", "Oak Hu🏭", "!!", "a", None]
+    names += [start + "q" * length + end for length in (126, 127, 128) for start in ("", "a") for end in ("", "z")]
     step = 0.24 / MILES_PER_DEGREE
     cells = [
         *({"lat": lat, "long": long, "status": "Operating"} for lat, long in coordinates),

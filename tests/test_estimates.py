@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from acrewatt.plans.census.population import CENTROID
 from acrewatt.plans.proximity.comparisons import approx_population_quantiles
 from acrewatt.plans.proximity.finer_estimates import approx_block_proximity, areal_weighted_proximity
 from acrewatt.plans.proximity.operator_reach import SKETCH_BITS, approx_operator_reach, merge_reach, sketch_reach
@@ -70,7 +71,7 @@ def test_operator_reach_is_exact_while_sketches_are_not_full(spark, mixed_data):
 
 
 def test_full_sketches_stay_small_and_close_and_ignore_repeated_facilities(spark):
-    neighbours = spark.range(90_000).selectExpr("string(id) AS geoid", "10D AS centroid_lat", "id / 9e5 AS centroid_lon")
+    neighbours = spark.range(90_000).selectExpr("string(id)", "10D", "id / 9e5").toDF("geoid", *CENTROID)
     sites = spark.range(2).selectExpr("'Acme' AS operator_name", "string(id) AS state", "10D AS lat", "id / 5 AS long")
     sketches = sketch_reach(sites, neighbours)
     assert all(len(row["sketch"]) <= 16 * 2**SKETCH_BITS for row in records(sketches))
@@ -133,7 +134,8 @@ def test_areal_population_with_holes_islands_and_awkward_places(spark, tmp_path)
         multi_polygon(polygon(rectangle(179.95, -40, 180, -39.95)), polygon(rectangle(-180, -40, -179.98, -39.95))),
         polygon(rectangle(0, 89.95, 120, 89.99)),
     ]
-    places = [(60.075, 10.15), (60.15, 10.15), (60, 10), (119.9, -169.9), (-39.97, 179.99), (-40, -179.97), (90, 5), (1, 1)]
+    places = [(60.075, 10.15), (60.15, 10.15), (60, 10), (119.9, -169.9)]
+    places += [(-39.97, 179.99), (-40, -179.97), (90, 5), (1, 1)]
     geoids = [f"01{number:010}" for number in range(len(outlines))]
     data = write_tables(
         tmp_path,

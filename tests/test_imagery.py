@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from acrewatt.functions.pixels import as_image
-from acrewatt.operators import cropping, tiles
 from acrewatt.plans.imagery.crops import cross_scene_mosaic
+from acrewatt.plans.imagery.leads import construction_leads
 from acrewatt.plans.imagery.manifest import ManifestRun, all_sites_manifest
 from acrewatt.plans.imagery.pictures import crop_image_export, crop_previews
 from acrewatt.plans.imagery.selection import crop_selection
@@ -16,7 +16,7 @@ from acrewatt.plans.scenes.composites import composite_pixels, composite_tiles
 from acrewatt.sources.image_formats import geotiff_bytes
 from acrewatt.sources.tables import read_table
 from tests import odd_rows
-from tests.brute_force import decode_png, decode_tiff, searched_crops, stretched
+from tests.brute_force import decode_png, decode_tiff, distances_mi, searched_crops, stretched
 from tests.builders import terrain, tiles_of, write_tables
 from tests.odd_rows import SEARCH_OUTCOMES, SITE_ROWS
 from tests.support import assert_same_rows, keyed, records, stated
@@ -43,8 +43,7 @@ def test_the_candidate_file_is_plain_csv_in_rank_order(spark, odd_data, tmp_path
 
 
 def test_every_way_for_a_search_to_end_when_nothing_can_be_broadcast(spark, odd_data, monkeypatch):
-    for module in (cropping, tiles):
-        monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr("acrewatt.operators.keyed.BROADCAST_BYTES", 0)
     chosen = keyed(crop_selection(spark, odd_data), "source_row", "period")
     rows = {zone: chosen[SITE_ROWS + zone, "before"] for zone in SEARCH_OUTCOMES}
     assert {zone: (row["status"], row["scene_id"], row["attempt_no"]) for zone, row in rows.items()} == SEARCH_OUTCOMES
@@ -116,3 +115,16 @@ def test_deep_stacks_give_the_same_composite_pixel_by_pixel(spark, mixed_data):
     scenes, fetched = read_table(spark, mixed_data, "scenes"), read_table(spark, mixed_data, "scene_tiles")
     composite = composite_pixels(composite_tiles(scenes, fetched, stack_depth=1))
     assert_same_rows(composite, stated("cloud_free_composite", mixed_data))
+
+
+def test_leads_place_each_patch_and_find_its_nearest_facility(spark, mixed_data):
+    leads = keyed(construction_leads(spark, mixed_data), "grid_code", "first_row", "first_col")
+    assert leads.keys() == keyed(stated("change_patches", mixed_data), "grid_code", "first_row", "first_col").keys()
+    places = np.array([(row["lat"], row["long"]) for row in records(stated("clean_facilities", mixed_data))])
+    for lead in leads.values():
+        assert lead["distance_mi"] == pytest.approx(distances_mi(np.array([(lead["lat"], lead["lon"])]), places).min())
+
+    # The L-shaped roof spans rows 14 to 33 and columns 12 to 35: its middle is 150 m east and 100 m north.
+    roof = leads["ZONE10", 14, 12]
+    assert (roof["lat"], roof["lon"]) == pytest.approx((100 / 110_530, -123 + 150 / 111_275), abs=1e-7)
+    assert roof["acres"] == pytest.approx(192 * 100**2 / 4046.86) and not roof["unexplained"]

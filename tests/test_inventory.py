@@ -73,7 +73,8 @@ def test_the_quarantine_holds_exactly_the_dropped_lines_as_they_were_typed(spark
     held = keyed(spark.read.parquet(str(tmp_path / "quarantine")), "source_row")
     kept = keyed(stated("clean_facilities", odd_data), "source_row")
     assert all(row.pop("problems") for row in held.values())
-    assert held == {row["source_row"]: row for row in read_rows(odd_data, "facilities") if row["source_row"] not in kept}
+    typed = read_rows(odd_data, "facilities")
+    assert held == {row["source_row"]: row for row in typed if row["source_row"] not in kept}
 
 
 def test_publishing_again_refreshes_schema_and_rows_but_a_failure_leaves_the_table(spark, tmp_path):

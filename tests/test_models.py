@@ -5,7 +5,7 @@ import pytest
 
 from acrewatt.plans.models.construction import construction_detection
 from acrewatt.plans.models.facilities import cancellation_risk, capacity_imputation, pushback_model
-from acrewatt.plans.models.land_cover import land_cover_clusters, read_classes
+from acrewatt.plans.models.land_cover import land_cover_change, land_cover_clusters, read_classes
 from tests.brute_force import area_under_roc
 from tests.builders import facility, read_rows, scene, site, terrain, tiles_of, write_tables
 from tests.support import keyed, records, sample_data, stated
@@ -13,7 +13,7 @@ from tests.support import keyed, records, sample_data, stated
 
 def with_changed_test_rows(folder, data_dir, change):
     """A copy of the inventory and census in which `change` has been applied to every held-out facility."""
-    rows = [{**row, **change(row)} if row["source_row"] % 5 == 0 else row for row in read_rows(data_dir, "facilities")]
+    rows = [{**row, **change} if row["source_row"] % 5 == 0 else row for row in read_rows(data_dir, "facilities")]
     census = {name: read_rows(data_dir, name) for name in ("census_blocks", "block_groups")}
     return write_tables(folder, facilities=rows, **census)
 
@@ -32,7 +32,7 @@ def test_capacity_estimates_beat_the_mean_without_seeing_test_capacities(spark,
     )
     assert np.linalg.norm(test[0] - test[1]) <= 0.85 * np.linalg.norm(test[0] - train[0].mean())
 
-    changed = keyed(capacity_imputation(spark, with_changed_test_rows(tmp_path, data, lambda _: {"mw": "9"})), "source_row")
+    changed = keyed(capacity_imputation(spark, with_changed_test_rows(tmp_path, data, {"mw": "9"})), "source_row")
     assert column(changed, "predicted_mw") == pytest.approx(column(rows, "predicted_mw"), rel=1e-9)
 
 
@@ -42,7 +42,7 @@ def test_pushback_is_ranked_well_without_seeing_test_labels(spark, tmp_path):
     assert area_under_roc(list(rows.values())) >= 0.65
 
     opposed = {"community_pushback": "Yes", "resistance_status": "Forming", "notes": "opposed"}
-    changed = keyed(pushback_model(spark, with_changed_test_rows(tmp_path, data, lambda _: opposed)), "source_row")
+    changed = keyed(pushback_model(spark, with_changed_test_rows(tmp_path, data, opposed)), "source_row")
     assert column(changed, "probability") == pytest.approx(column(rows, "probability"), rel=1e-9)
 
 
@@ -83,6 +83,18 @@ def test_land_cover_classes_are_nearest_centres_that_explain_the_colours(spark,
     assert distances.min(axis=1).sum() <= 0.4 * ((colours - colours.mean(axis=0)) ** 2).sum()
 
 
+def test_land_cover_change_counts_pixels_seen_in_both_periods(spark, tmp_path):
+    before, after = np.full((2, 3, 50, 45), 1000)
+    after[:, :10, :20], before[:, 0, :] = 4000, 0
+    data = write_tables(
+        tmp_path,
+        scenes=[scene("before", 10), scene("after", 10, "2026-01-01")],
+        scene_tiles=tiles_of("before", before) + tiles_of("after", after),
+    )
+    moves = keyed(land_cover_change(spark, data), "before_class", "after_class")
+    assert column(moves, "pixels") == {(0, 1): 9 * 20, (0, 0): 49 * 45 - 9 * 20}
+
+
 def test_statuses_that_the_pictures_contradict_are_flagged(spark, tmp_path):
     mislisted = {7, 20}
     sites, scenes, tiles = [], [], []

@@ -6,15 +6,40 @@ import pytest
 
 from acrewatt import plain_sql
 from acrewatt.cli import find_queries
-from tests.support import assert_same_rows, executed_plan, stated
+from tests.support import assert_same_rows, executed_plan, session_settings, stated
 
 QUERIES = find_queries()
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans behind all checkpoints, which a query's final plan no longer shows."""
+    plans, frame_class = [], type(spark.range(1))
+    checkpoint = frame_class.checkpoint
+
+    def record_and_checkpoint(rows):
+        kept = checkpoint(rows)
+        plans.append(executed_plan(rows))
+        return kept
+
+    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
+    return plans
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in plain_sql.statement_files()])
-def test_query_matches_its_statement_without_joining_all_pairs(spark, mixed_data, name):
+def test_query_matches_its_statement_without_joining_all_pairs(spark, mixed_data, checkpointed_plans, name):
     rows = QUERIES[name](spark, mixed_data)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", executed_plan(rows))
+    for plan in (*checkpointed_plans, executed_plan(rows)):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     expected = stated(name, mixed_data)
     assert expected.num_rows
     assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("name", ["scene_quality", "duplicate_facility_pairs", "facility_hotspots"])
+def test_query_matches_its_statement_when_nothing_can_be_broadcast(spark, mixed_data, monkeypatch, name):
+    monkeypatch.setattr("acrewatt.operators.keyed.BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = QUERIES[name](spark, mixed_data)
+        assert "Broadcast" not in executed_plan(rows)
+        assert_same_rows(rows, stated(name, mixed_data))

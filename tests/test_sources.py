@@ -6,13 +6,17 @@ from types import SimpleNamespace
 
 import pytest
 
+from acrewatt.operators.keyed import broadcast_if_small
+from acrewatt.operators.tiles import tiles_of
 from acrewatt.plans.publishing.maps import map_cluster_tiles, map_layers
 from acrewatt.plans.scenes.catalog import run_catalog_ingest
 from acrewatt.plans.scenes.rasters import raster_overviews
 from acrewatt.sources.documents import read_json_rows, write_json_array, write_json_lines
-from acrewatt.sources.workspace import checkpoint, shared_folder
+from acrewatt.sources.named_files import write_files
+from acrewatt.sources.tables import read_table
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured, shared_folder
 from tests.builders import at
-from tests.support import assert_same_rows, keyed
+from tests.support import assert_same_rows, executed_plan, keyed
 
 
 @pytest.mark.parametrize("wanted", [range(0), range(250, 251), range(130, 700)])
@@ -72,6 +76,27 @@ def test_catalog_items_are_filed_by_month_or_quarantined_with_a_reason(spark, tm
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 3
 
 
+def test_a_failing_task_leaves_no_half_written_file(spark, tmp_path):
+    def render(id):
+        return {f"{id}.txt" if id < 3 else "../escape.txt": b"whole"}
+
+    with pytest.raises(Exception, match="not a plain file name"):
+        write_files(spark.range(4, numPartitions=1), str(tmp_path / "out"), render)
+    assert {path.name: path.read_bytes() for path in tmp_path.rglob("*.*")} == {f"{n}.txt": b"whole" for n in range(3)}
+
+
+def test_a_short_list_of_scenes_reaches_the_tile_scan(spark, odd_data):
+    wanted = checkpoint_measured(spark.sql("VALUES 'first', 'roofed' AS scenes(scene_id)"))
+    plan = executed_plan(tiles_of(read_table(spark, odd_data, "scene_tiles"), *wanted))
+    assert "PushedFilters: [In(scene_id, [first,roofed])]" in plan
+
+
+def test_long_texts_and_nested_lists_count_against_a_broadcast(spark):
+    for bulk in ("repeat('x', 30000)", "array(array_repeat(struct(id, id), 2000), NULL)", "'small'"):
+        joined = spark.range(10).join(broadcast_if_small(spark.range(1000).selectExpr("id", f"{bulk} AS bulk")), "id")
+        assert ("Broadcast" in executed_plan(joined)) == (bulk == "'small'")
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))

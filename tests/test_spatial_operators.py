@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from acrewatt.functions.projections import equal_area_lat, equal_area_x, equal_area_y, utm_crs, with_utm
+from acrewatt.functions.projections import equal_area_lat, equal_area_x, equal_area_y, utm_crs, with_degrees, with_utm
 from acrewatt.functions.sphere import Position
 from acrewatt.operators import keyed as keyed_operators
 from acrewatt.operators.boxes import points_in_boxes
@@ -38,7 +38,7 @@ def as_points(spark, positions):
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, monkeypatch):
     if request.param == "shuffled":
-        monkeypatch.setattr(keyed_operators, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(keyed_operators, "BROADCAST_BYTES", 0)
 
 
 @pytest.mark.parametrize("miles", [0.001, 3, 20_000])
@@ -103,7 +103,7 @@ def test_points_in_boxes_of_every_size(spark, either_join):
     sizes = 10 ** random.uniform(-4, 3.5, (300, 2))
     low, high = np.concatenate([corners, corners - sizes]), np.concatenate([corners + sizes, corners])
     high[0], high[1], low[2] = np.nan, np.inf, high[2] + 1
-    boxes = pa.table({"box": range(600), "south": low[:, 0], "west": low[:, 1], "north": high[:, 0], "east": high[:, 1]})
+    boxes = pa.table([np.arange(600), *low.T, *high.T], ["box", "south", "west", "north", "east"])
     found = points_in_boxes(as_probes(spark, points), PROBE, spark.createDataFrame(boxes))
     inside = ((low <= points[:, None]) & (points[:, None] <= high)).all(axis=2)
     assert set(keyed(found, "probe", "box")) == set(map(tuple, np.argwhere(inside)))
@@ -123,3 +123,11 @@ def test_utm_gives_known_positions(spark):
     assert [row["crs"] for row in rows] == ["EPSG:32631", "EPSG:32631", "EPSG:32701"]
     assert [row["easting"] for row in rows] == pytest.approx([166021.443, 500000, 500000], abs=1e-3)
     assert [row["northing"] for row in rows] == pytest.approx([0, 4982950.400, 5017049.600], abs=1e-3)
+
+
+def test_utm_inverts_in_the_own_zone_and_in_the_one_next_door(spark):
+    places = as_probes(spark, np.random.default_rng(11).uniform((-80, -180), (84, 180), (2000, 2)))
+    shifted = places.selectExpr("*", "pmod(lon + 180 + probe % 2 * 3, 360) - 180 AS zone_lon")
+    projected = with_utm(shifted.withColumn("crs", utm_crs(Position("lat", "zone_lon"))), PROBE, "crs")
+    for row in records(with_degrees(projected, "crs", POINT)):
+        assert (row["point_lat"], row["point_lon"]) == pytest.approx((row["lat"], row["lon"]), abs=1e-10)

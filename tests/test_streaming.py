@@ -67,8 +67,9 @@ def test_a_better_scene_takes_over_and_a_worse_one_does_not(spark, tmp_path, del
     sites = imagery_sites(spark, write_tables(tmp_path / "data", facilities=[site(1, 10)]))
     job = BestScenes(spark, str(tmp_path / "job"), sites)
     deliver(job, [scene("hazy", 10, cloud=9.0), scene("recent", 10, "2026-01-01")])
-    best = deliver(job, [scene("crisp", 10, cloud=2.0), scene("dull", 10, "2026-02-01", 3.0), scene("far", 11, cloud=0.0)])
-    assert {key: row["scene_id"] for key, row in keyed(best, "period").items()} == {"before": "crisp", "after": "recent"}
+    later = [scene("crisp", 10, cloud=2.0), scene("dull", 10, "2026-02-01", 3.0), scene("far", 11, cloud=0.0)]
+    best = keyed(deliver(job, later), "period")
+    assert {period: row["scene_id"] for period, row in best.items()} == {"before": "crisp", "after": "recent"}
 
 
 def test_a_late_scene_revises_its_month(spark, tmp_path, deliver):
@@ -85,7 +86,8 @@ def test_a_scene_is_announced_once_when_its_last_part_arrives(spark, tmp_path, d
     strays = [tile("slow", "B08", 3, 2, []), tile("slow", "B02", 4, 0, []), slow[0]]
     assert deliver(job, [scene("slow", 10)], early + slow[:-1] + strays).isEmpty()
     ready = keyed(deliver(job, [scene("early", 10)], slow[-1:]), "scene_id")
-    assert {key: (row["tiles"], row["wait_seconds"]) for key, row in ready.items()} == {"early": (36, 0), "slow": (36, 90)}
+    waits = {key: (row["tiles"], row["wait_seconds"]) for key, row in ready.items()}
+    assert waits == {"early": (36, 0), "slow": (36, 90)}
     assert keyed(deliver(job, [scene("early", 10)], early), "scene_id") == ready
     assert job.waiting.latest().isEmpty()
 
