@@ -57,7 +57,7 @@ def display_number(value: Column | str) -> Column:
 
 
 def to_tenths(total: Column) -> Column:
-    """A sum or share rounded to one decimal, halves to even.
+    """A sum rounded to one decimal, halves to even.
 
     Rounding to six decimals first removes the noise that the order of summation leaves, which would
     otherwise decide the halves.

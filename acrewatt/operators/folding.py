@@ -1,12 +1,13 @@
-"""An aggregate that is kept up to date from deliveries which may repeat each other's rows."""
+"""Taking in deliveries that may repeat each other's rows, so that every row counts once."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from acrewatt.sources.versions import VersionedTable
+from acrewatt.sources.workspace import checkpoint_measured
 
 
 def time_slice(rows: DataFrame, instant: str, slices: int) -> Column:
@@ -17,6 +18,20 @@ def time_slice(rows: DataFrame, instant: str, slices: int) -> Column:
     return F.expr(f"int((unix_micros({instant}) - {first}) div {(last - first) // slices + 1})")
 
 
+def unseen_rows(delivery: DataFrame, stored: DataFrame, row_id: str, rising: str) -> DataFrame:
+    """The distinct rows of a delivery whose id is not stored yet. Rows with one id must be copies of each other.
+
+    `rising` is a number or timestamp that tends to rise from one delivery to the next. Only stored rows in
+    the delivery's range of it can be copies, so the cost follows the delivery and not the whole history.
+    """
+    is_instant = isinstance(delivery.schema[rising].dataType, TimestampType)
+    value = F.unix_micros(rising) if is_instant else F.col(rising)
+    rows, span = checkpoint_measured(delivery.distinct(), first=F.min(value), last=F.max(value))
+    ends = [F.lit(end).cast("bigint") for end in (span.first, span.last)]
+    overlapping = stored.where(F.col(rising).between(*(map(F.timestamp_micros, ends) if is_instant else ends)))
+    return rows.join(overlapping, row_id, "anti")
+
+
 class RunningAggregate:
     """A stored aggregate to which every row contributes exactly once, however often it is delivered.
 
@@ -31,9 +46,11 @@ class RunningAggregate:
         folder: str,
         schema: StructType,
         row_id: str,
+        rising: str,
         combine: Callable[[DataFrame], DataFrame],
     ):
         self.row_id = row_id
+        self.rising = rising
         self.combine = combine
         self.ledger = VersionedTable(spark, f"{folder}/ledger", schema)
         self.snapshots = VersionedTable(spark, f"{folder}/table", combine(self.ledger.read([])).schema)
@@ -43,8 +60,8 @@ class RunningAggregate:
         return self.snapshots.latest()
 
     def add(self, delivery: DataFrame) -> None:
-        """Fold in the rows whose id has not been seen. Rows with one id must be copies of each other."""
-        unseen = delivery.distinct().join(self.ledger.everything(), self.row_id, "anti")
+        """Fold in the `unseen_rows` of a delivery."""
+        unseen = unseen_rows(delivery, self.ledger.everything(), self.row_id, self.rising)
         newest = self.ledger.next_version()
         self.ledger.commit(newest, unseen)
         current = self.rows()

@@ -113,11 +113,11 @@ def overview_rows(scenes: DataFrame, tiles: DataFrame, factors: Sequence[int]) -
         segments += [f"({factor}, {side}, {row}, {start + row * side})" for row in range(side)]
         start += side * side
 
-    grid = tile_grid(scenes).selectExpr("*", f"explode(array{tuple(BANDS.values())}) AS band")
-    stored = tiles.where(TRUE_COLOUR).select(*TILE_KEY, "band", "dn").distinct()
+    grid = tile_grid(scenes).join(colour_tiles(tiles).hint("merge"), list(TILE_KEY), "left")
     reduced = F.arrow_udf(reduce_tiles, "array<int>")("dn", F.expr(_REAL_ROWS), F.expr(_REAL_COLS))
     return (
-        grid.join(stored.hint("merge"), [*TILE_KEY, "band"], "left")
+        grid.withColumnsRenamed(BANDS)
+        .unpivot([*TILE_KEY, "height", "width"], list(BANDS.values()), "band", "dn")
         .withColumn("reduced", reduced)
         .groupBy("scene_id", "band", "tile_row", "height", "width")
         .agg(F.expr("sort_array(collect_list(struct(tile_col, reduced))).reduced AS strip"))

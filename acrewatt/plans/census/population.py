@@ -29,8 +29,8 @@ def count_residents(blocks: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def inhabited_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks that have residents and a point to put them at."""
-    return blocks.where("p0010001 > 0").dropna(subset=list(BLOCK_POINT))
+    """The blocks that have a count other than 0, and a point to put it at."""
+    return blocks.where("p0010001 <> 0").dropna(subset=list(BLOCK_POINT))
 
 
 def with_polygons(groups: DataFrame) -> DataFrame:
@@ -98,8 +98,9 @@ def run_population(
 def population_weighted_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each group's people live on average, and how many miles the geometric centroid is off."""
     center = Position("center_lat", "center_lon")
-    blocks = inhabited_blocks(read_table(spark, data_dir, "census_blocks")).withColumns(unit_vector(BLOCK_POINT, "q"))
-    pulls = blocks.groupBy(F.expr(GROUP_CODE)).agg(
+    blocks = inhabited_blocks(read_table(spark, data_dir, "census_blocks"))
+    placed = blocks.where("p0010001 > 0").withColumns(unit_vector(BLOCK_POINT, "q"))
+    pulls = placed.groupBy(F.expr(GROUP_CODE)).agg(
         F.expr("sum(p0010001) AS placed"), *(F.expr(f"sum(p0010001 * q{axis}) AS q{axis}") for axis in "xyz")
     )
     groups = locate_groups(read_table(spark, data_dir, "block_groups"))

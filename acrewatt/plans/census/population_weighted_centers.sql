@@ -1,4 +1,4 @@
--- uses: block_group_population
+-- uses: populated_groups
 WITH pulls AS (
     SELECT block_geoid[:12] AS geoid, sum(p0010001) AS placed,
         sum(p0010001 * cos(radians(intptlat)) * cos(radians(intptlon))) AS x,
@@ -10,4 +10,4 @@ SELECT geoid, coalesce(placed, 0)::BIGINT AS placed_population,
     degrees(atan2(z, sqrt(x * x + y * y))) AS center_lat, degrees(atan2(y, x)) AS center_lon,
     2 * 3958.8 * asin(sqrt(sin(radians(centroid_lat - center_lat) / 2) ^ 2 + cos(radians(center_lat))
         * cos(radians(centroid_lat)) * sin(radians(centroid_lon - center_lon) / 2) ^ 2)) AS offset_mi
-FROM block_group_population LEFT JOIN pulls USING (geoid)
+FROM populated_groups LEFT JOIN pulls USING (geoid)

@@ -1,2 +1,2 @@
--- uses: block_group_population
-SELECT * FROM block_group_population WHERE population > 0 AND centroid_lat IS NOT NULL
+-- uses: populated_groups
+SELECT * FROM populated_groups WHERE population > 0 AND centroid_lat IS NOT NULL

@@ -57,7 +57,7 @@ def measure_limitations(facilities: DataFrame, scored: DataFrame, blocks: DataFr
     """The report's figures as rows of `metric`, `label` and `figure`. Without `blocks` there is no census total."""
     overall = facilities.agg(
         F.expr("double(count(*)) AS total_records"),
-        to_tenths(F.expr("try_divide(100 * count(mw_min), count(*))")).alias("mw_reported_pct"),
+        F.expr("bround(try_divide(100 * count(mw_min), count(*)), 1) AS mw_reported_pct"),
     )
     confidence = facilities.where("location_confidence IS NOT NULL").groupBy("location_confidence").count()
     compared = by_radius(

@@ -70,7 +70,9 @@ def merge_delivery(folder: str, scenes: DataFrame) -> DataFrame:
     Deliveries may overlap, repeat or come in any order.
     """
     acquisitions = as_acquisitions(scenes)
-    live = RunningAggregate(scenes.sparkSession, folder, acquisitions.schema, "scene_id", keep_live_versions)
+    live = RunningAggregate(
+        scenes.sparkSession, folder, acquisitions.schema, "scene_id", "published_at", keep_live_versions
+    )
     live.add(acquisitions)
     return live.rows()
 

@@ -55,7 +55,7 @@ def write_json_lines(rows: DataFrame, folder: str, replace: bool = False) -> Non
 def read_json_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back the objects of a JSON array, feature collection or folder of lines that this module wrote."""
     objects = spark.read.text(path).where("endswith(value, '}') AND NOT startswith(value, ']')")
-    parsed = F.from_json(F.ltrim("value", F.lit(",")), schema, {**JSON_OPTIONS, "mode": "FAILFAST"})
+    parsed = F.from_json(F.expr("trim(LEADING ',' FROM value)"), schema, {**JSON_OPTIONS, "mode": "FAILFAST"})
     return objects.select(F.inline(F.array(parsed)))
 
 

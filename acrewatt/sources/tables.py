@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 INVENTORY_COLUMNS = (
     "facility_name",
@@ -52,6 +53,11 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def store(rows: DataFrame, path: str, *partition_by: str, replace: bool = False) -> DataFrame:
     """Write the rows and return them as read back. An existing `path` is an error unless asked to `replace` it."""
     rows.write.mode("overwrite" if replace else "errorifexists").partitionBy(*partition_by).parquet(path)

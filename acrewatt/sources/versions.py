@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from acrewatt.sources import files
+from acrewatt.sources.tables import no_rows
 
 
 class VersionedTable:
@@ -40,8 +41,7 @@ class VersionedTable:
     def read(self, versions: Iterable[int]) -> DataFrame:
         """The rows of the given versions together."""
         paths = [f"{self.folder}/data/{version}" for version in versions]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def latest(self) -> DataFrame:
         """The rows of the highest version; none before the first commit."""

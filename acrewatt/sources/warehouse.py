@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acrewatt.sources.tables import no_rows
 from acrewatt.sources.workspace import checkpoint_measured
 
 SETTING_PREFIX = "spark.acrewatt.warehouse."
@@ -53,7 +54,7 @@ class Warehouse:
         staging = f"{table}_load_{uuid.uuid4().hex[:12]}"
         tokened = rows.selectExpr("*", "xxhash64(reflect('java.util.UUID', 'randomUUID')) AS load_token")
         for name, content in ((table, rows), (staging, tokened)):
-            self._append(self.spark.createDataFrame([], content.schema.toNullable()).limit(0), name)
+            self._append(no_rows(self.spark, content.schema.toNullable()), name)
         try:
             self._append(tokened, staging)
             self._swap_in(staging, table, rows.columns, key, keys.rows)

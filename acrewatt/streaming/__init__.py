@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as input files land.
 
 Lines and scenes may be years late and must still count, so no job drops rows by watermark. What a job
-has to remember lives in its stored tables, which are versioned by batch number: a batch that Spark
-replays after a crash finds its version committed and changes nothing.
+has to remember lives in its stored tables, in such a form that a batch which Spark replays after a
+crash changes no result.
 """

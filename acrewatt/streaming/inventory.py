@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.text import to_tenths
 from acrewatt.functions.times import MICROS_PER_DAY, micros_between
+from acrewatt.operators.folding import unseen_rows
 from acrewatt.operators.keyed import first_rows, lookup, total
 from acrewatt.plans.inventory.cleaning import HAS_PLACEHOLDER, IS_LOCATED, clean, parse
 from acrewatt.plans.inventory.terms import FACILITY_KEY, status_group
 from acrewatt.plans.proximity.bands import with_nearby_population
 from acrewatt.session import side_by_side
 from acrewatt.sources.tables import SCHEMAS
-from acrewatt.sources.versions import VersionedTable
-from acrewatt.sources.workspace import checkpoint, checkpoint_measured
+from acrewatt.sources.workspace import checkpoint
 from acrewatt.streaming.jobs import StreamJob
 
 ALERT_POPULATION = 10_000
@@ -34,20 +34,17 @@ class CleanExports(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        lines, span = checkpoint_measured(batch.distinct(), first=F.min("export_row"), last=F.max("export_row"))
-        parsed = parse(lines.withColumn("raw", F.struct("*")))
+        kept, held = (table.everything(before=batch_no) for table in (self.clean, self.quarantine))
+        stored = kept.select("export_row").union(held.select("export_row"))
+        parsed = parse(unseen_rows(batch, stored, "export_row", rising="export_row").withColumn("raw", F.struct("*")))
         is_late = micros_between("exported_at", "received_at") > MICROS_PER_DAY
+        to_keep = parsed.where(IS_LOCATED).withColumn("is_late", is_late).select(*kept.columns)
         reason = f"if({HAS_PLACEHOLDER}, 'placeholder_coordinate', 'missing_coordinate') AS reason"
-
-        def append(table: VersionedTable, rows: DataFrame) -> None:
-            # The range reaches the Parquet scan, so files of other exports are not read.
-            stored = table.everything(before=batch_no).where(F.col("export_row").between(span.first, span.last))
-            table.commit(batch_no, rows.join(stored, "export_row", "anti").select(*stored.columns))
-
+        to_hold = parsed.where(f"NOT {IS_LOCATED}").selectExpr("raw.*", reason)
         side_by_side(
             batch.sparkSession,
-            lambda: append(self.clean, parsed.where(IS_LOCATED).withColumn("is_late", is_late)),
-            lambda: append(self.quarantine, parsed.where(f"NOT {IS_LOCATED}").selectExpr("raw.*", reason)),
+            lambda: self.clean.commit(batch_no, to_keep),
+            lambda: self.quarantine.commit(batch_no, to_hold),
         )
 
     def result(self) -> DataFrame:

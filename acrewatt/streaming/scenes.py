@@ -44,9 +44,9 @@ class MonthlyScenes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = """scene_id string, product string, month_start date, scenes bigint, clear_scenes bigint,
-            late_scenes bigint, rated_scenes bigint, cloud_total double"""
-        self.months = RunningAggregate(spark, folder, schema, "scene_id", self._add_up)
+        schema = """scene_id string, published_at timestamp, product string, month_start date, scenes bigint,
+            clear_scenes bigint, late_scenes bigint, rated_scenes bigint, cloud_total double"""
+        self.months = RunningAggregate(spark, folder, schema, "scene_id", "published_at", self._add_up)
 
     @classmethod
     def _add_up(cls, rows: DataFrame) -> DataFrame:
@@ -56,6 +56,7 @@ class MonthlyScenes(StreamJob):
         is_late = micros_between("acquired_at", "published_at") > LATE_AFTER_DAYS * MICROS_PER_DAY
         contributions = batch.where("acquired_at IS NOT NULL").select(
             "scene_id",
+            "published_at",
             "product",
             F.trunc(utc_date("acquired_at"), "month").alias("month_start"),
             F.expr("1L AS scenes"),

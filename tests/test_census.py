@@ -26,12 +26,12 @@ def test_all_matching_block_files_make_one_table_with_and_without_geometry(spark
         run_population(spark, str(tmp_path / "blocks"), outlines, output, pattern="part.*.parquet")
 
     flat = spark.read.parquet(str(tmp_path / "groups_flat.parquet"))
-    assert_same_rows(flat, stated("block_group_population", mixed_data))
+    assert_same_rows(flat, stated("populated_groups", mixed_data))
     with_geometry = "SELECT result.*, geometry FROM result JOIN block_groups USING (geoid)"
-    assert_same_rows(spark.read.parquet(output), stated("block_group_population", mixed_data, with_geometry))
+    assert_same_rows(spark.read.parquet(output), stated("populated_groups", mixed_data, with_geometry))
     assert f"'groups': {flat.count()}" in caplog.text
 
-    expected = keyed(stated("block_group_population", mixed_data), "geoid")
+    expected = keyed(stated("populated_groups", mixed_data), "geoid")
     for row in records(flat):
         for name in ("centroid_lon", "centroid_lat"):
             assert row[name] == pytest.approx(expected[row["geoid"]][name], abs=1e-10)

@@ -25,7 +25,7 @@ def test_block_screening_blurs_the_edge_by_at_most_five_percent(spark, mixed_dat
     bounds = """SELECT source_row, r, sum(if(distance_mi <= 0.95 * r, p0010001, 0)) AS least,
         sum(if(distance_mi <= 1.05 * r, p0010001, 0)) AS most FROM result, (VALUES (5), (10)) t(r) GROUP BY ALL"""
     bounds = keyed(stated("blocks_near_facilities", mixed_data, bounds), "source_row", "r")
-    assert len(found) == 2 * stated("clean_facilities", mixed_data).num_rows
+    assert len(found) == 2 * stated("clean_inventory", mixed_data).num_rows
     for key, row in found.items():
         allowed = bounds.get(key, {"least": 0, "most": 0})
         assert allowed["least"] <= row["approx_population"] <= allowed["most"]
@@ -63,7 +63,7 @@ def test_operator_reach_is_exact_while_sketches_are_not_full(spark, mixed_data):
     owners = "SELECT lower(trim(operator_name, ' ')) AS name, list(source_row) AS sites FROM result GROUP BY 1"
     expected = {
         owner["name"]: (len(owner["sites"]), len(set().union(*(groups_of.get(row, ()) for row in owner["sites"]))))
-        for owner in records(stated("clean_facilities", mixed_data, owners))
+        for owner in records(stated("clean_inventory", mixed_data, owners))
         if owner["name"]
     }
     found = keyed(approx_operator_reach(spark, mixed_data), "operator_key")

@@ -120,7 +120,7 @@ def test_deep_stacks_give_the_same_composite_pixel_by_pixel(spark, mixed_data):
 def test_leads_place_each_patch_and_find_its_nearest_facility(spark, mixed_data):
     leads = keyed(construction_leads(spark, mixed_data), "grid_code", "first_row", "first_col")
     assert leads.keys() == keyed(stated("change_patches", mixed_data), "grid_code", "first_row", "first_col").keys()
-    places = np.array([(row["lat"], row["long"]) for row in records(stated("clean_facilities", mixed_data))])
+    places = np.array([(row["lat"], row["long"]) for row in records(stated("clean_inventory", mixed_data))])
     for lead in leads.values():
         assert lead["distance_mi"] == pytest.approx(distances_mi(np.array([(lead["lat"], lead["lon"])]), places).min())
 

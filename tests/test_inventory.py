@@ -28,7 +28,7 @@ def test_a_csv_export_is_cleaned_without_changing_any_text(spark, mixed_data, tm
     export = export_csv(tmp_path / "export.csv", read_rows(mixed_data, "facilities"), line_end=line_end)
     with caplog.at_level(logging.INFO, "acrewatt"):
         cleaned = run_cleaning(spark, export, str(tmp_path / "clean"))
-    assert_same_rows(cleaned, stated("clean_facilities", mixed_data))
+    assert_same_rows(cleaned, stated("clean_inventory", mixed_data))
     (counts,) = records(stated("cleaning_stats", mixed_data))
     assert all(f"'{name}': {count}" in caplog.text for name, count in counts.items())
 
@@ -71,7 +71,7 @@ def test_only_the_columns_in_use_are_read(spark, odd_data):
 def test_the_quarantine_holds_exactly_the_dropped_lines_as_they_were_typed(spark, odd_data, tmp_path):
     facility_validation(spark, odd_data, quarantine=str(tmp_path / "quarantine"))
     held = keyed(spark.read.parquet(str(tmp_path / "quarantine")), "source_row")
-    kept = keyed(stated("clean_facilities", odd_data), "source_row")
+    kept = keyed(stated("clean_inventory", odd_data), "source_row")
     assert all(row.pop("problems") for row in held.values())
     typed = read_rows(odd_data, "facilities")
     assert held == {row["source_row"]: row for row in typed if row["source_row"] not in kept}

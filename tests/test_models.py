@@ -25,7 +25,7 @@ def column(rows, name):
 def test_capacity_estimates_beat_the_mean_without_seeing_test_capacities(spark, tmp_path):
     data = sample_data("sf0.01")
     rows = keyed(capacity_imputation(spark, data), "source_row")
-    assert column(rows, "mw_min") == column(keyed(stated("clean_facilities", data), "source_row"), "mw_min")
+    assert column(rows, "mw_min") == column(keyed(stated("clean_inventory", data), "source_row"), "mw_min")
     train, test = (
         np.log([(row["mw_min"], row["predicted_mw"]) for row in rows.values() if row["split"] == split]).T
         for split in ("train", "test")

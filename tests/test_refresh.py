@@ -29,11 +29,11 @@ def strict_json(path):
 def test_control_totals(refreshed, mixed_data):
     folder, stages = refreshed
     totals = {
-        1: ("clean_facilities", "count(mw_min)"),
-        2: ("block_group_population", "sum(population)"),
+        1: ("clean_inventory", "count(mw_min)"),
+        2: ("populated_groups", "sum(population)"),
         3: ("facility_proximity", "sum(population_within_3mi)"),
         4: ("imagery_candidates", "sum(floor(property_size_acres_num))"),
-        6: ("clean_facilities", "count(DISTINCT state)"),
+        6: ("clean_inventory", "count(DISTINCT state)"),
     }
     for number, (name, total) in totals.items():
         (expected,) = records(stated(name, mixed_data, f"SELECT count(*), {total} FROM result"))
@@ -107,7 +107,7 @@ def test_exporting_alone_publishes_the_same_counts(spark, refreshed, mixed_data)
     assert [counts] == records(count_published(spark, str(refreshed[0] / "site")))
     headline = """SELECT count(*) AS facilities, count(DISTINCT state) AS states,
         count(*) FILTER (is_emerging) AS emerging, count(*) FILTER (status = 'Operating') AS operating FROM result"""
-    assert records(stated("clean_facilities", mixed_data, headline))[0].items() <= counts.items()
+    assert records(stated("clean_inventory", mixed_data, headline))[0].items() <= counts.items()
     assert counts["before_previews"] + counts["after_previews"] == refreshed[1][5]["control_total"]
 
 
