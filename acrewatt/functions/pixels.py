@@ -32,15 +32,16 @@ _IMAGES_PER_BATCH = 32
 
 
 def per_image(function: Callable, returns: str, *arguments: Column | str) -> Column:
-    """A column that applies a numpy function to each row's arguments. Structs arrive as dicts."""
+    """A column that applies a numpy function to each row's arguments. Structs arrive as dicts, lists as arrays."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _IMAGES_PER_BATCH):
-                rows = batch.slice(start, _IMAGES_PER_BATCH).to_pylist()
-                yield pa.array([function(*row.values()) for row in rows], arrow_type)
+                columns = batch.slice(start, _IMAGES_PER_BATCH).flatten()
+                values = (column.to_numpy(zero_copy_only=False) for column in columns)
+                yield pa.array(list(map(function, *values)), arrow_type)
 
     return F.arrow_udf(apply, spark_type)(F.struct(*arguments))
 
@@ -80,7 +81,9 @@ def nodata_pixels(image: np.ndarray) -> int:
 
 def band_deviations(image: np.ndarray) -> list[float]:
     """Each band's population standard deviation, zeros included."""
-    return image.reshape(len(BANDS), -1).std(axis=1).tolist()
+    planes = image.reshape(len(BANDS), -1).astype(float)
+    planes -= planes.sum(axis=1, keepdims=True) / planes.shape[1]
+    return [math.sqrt(plane @ plane / plane.size) for plane in planes]
 
 
 def stretch(image: np.ndarray) -> tuple[float, float, np.ndarray]:

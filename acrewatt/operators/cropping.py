@@ -92,7 +92,7 @@ class Patch:
     """The scene pixels around one frame's centre. Whatever no tile supplies is 0."""
 
     def __init__(self, patch: dict):
-        tiles = patch["tiles"]
+        tiles = list(patch["tiles"])
         places = np.array([(tile["tile_row"], tile["tile_col"]) for tile in tiles] or [(0, 0)])
         corner = places.min(axis=0)
         rows, columns = places.max(axis=0) - corner + 1

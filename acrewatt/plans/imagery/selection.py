@@ -1,11 +1,18 @@
 """Choosing one crop per site and period: the first that is acceptable, shrinking the frame where that helps."""
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from acrewatt.functions.pixels import MOST_NODATA, band_deviations, nodata_pixels, per_image, quality_verdicts
+from acrewatt.functions.pixels import (
+    LEAST_STD,
+    MOST_NODATA,
+    band_deviations,
+    nodata_pixels,
+    per_image,
+    quality_verdicts,
+)
 from acrewatt.operators.cropping import Patch, with_patches
 from acrewatt.operators.keyed import first_rows
 from acrewatt.plans.imagery.crops import CROP_SIZE, SITE_PERIOD, with_readability
@@ -21,7 +28,7 @@ UNREADABLE = "error: unreadable scene"
 HAS_CROP = "startswith(status, 'ok')"
 
 
-def _final_attempt(patch: dict, buffers: list[float], size: int) -> tuple | None:
+def _final_attempt(patch: dict, buffers: Sequence[float], size: int) -> tuple | None:
     """The first attempt with little enough missing data, or else the last, and how it measures.
 
     An attempt that overhangs the tiles by too much is bound to fail and is not resampled at all.
@@ -37,10 +44,33 @@ def _final_attempt(patch: dict, buffers: list[float], size: int) -> tuple | None
     return None
 
 
+def _final_attempts(size: int) -> Column:
+    """Each readable frame's `_final_attempt`, or null where the frame is known not to matter.
+
+    A frame that follows an acceptable, better-ranked one of the same search can never be chosen. With
+    frames in rank order, not resampling those saves most of the work.
+    """
+    last_accepted = {}
+
+    def measure(source_row: int, period: str, rank: int, patch: dict, buffers: Sequence[float]) -> tuple | None:
+        if last_accepted.get((source_row, period), rank) < rank:
+            return None
+        if final := _final_attempt(patch, buffers, size):
+            _, _, missing, *deviations = final
+            if missing / size**2 < MOST_NODATA and min(deviations) >= LEAST_STD:
+                last_accepted.clear()
+                last_accepted[source_row, period] = rank
+        return final
+
+    returns = "attempt_no int, used_buffer_m double, missing int, red_std double, green_std double, blue_std double"
+    buffers = F.when(F.col("readable"), attempted_buffers()).otherwise(F.array())
+    return per_image(measure, returns, *SITE_PERIOD, "scene_rank", "patch", buffers)
+
+
 def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE) -> DataFrame:
     """The deciding frame of every site and period that has candidates, with its `status` and `patch`.
 
-    Trying scenes one after another would take a pass over the tiles for each. Instead all are measured
+    Trying scenes one after another would take a pass over the tiles for each. Instead all are fetched
     at once, and the outcome is read off afterwards: the best-ranked scene that is acceptable or
     unreadable ends the search, and if none does, the last one is kept. Scenes ranked behind an
     unreadable one can never be reached, so their pixels are not fetched.
@@ -49,15 +79,10 @@ def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE) ->
     reachable = with_readability(frames, tiles).withColumn("last_rank", first_unreadable)
     reachable = reachable.where("last_rank IS NULL OR scene_rank <= last_rank").drop("last_rank")
 
-    final_attempt = per_image(
-        partial(_final_attempt, size=size),
-        "attempt_no int, used_buffer_m double, missing int, red_std double, green_std double, blue_std double",
-        "patch",
-        F.when(F.col("readable"), attempted_buffers()).otherwise(F.array()),
-    )
     measured = (
         with_patches(reachable, tiles, SITE_PERIOD)
-        .withColumn("final", final_attempt)
+        .sortWithinPartitions(*SITE_PERIOD, "scene_rank")
+        .withColumn("final", _final_attempts(size))
         .selectExpr("* EXCEPT (final)", "final.*", f"final.missing / {size**2} AS nodata_fraction")
         .withColumns(quality_verdicts())
         .selectExpr("*", "NOT readable OR acceptable AS ends_search")

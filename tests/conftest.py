@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
