@@ -64,6 +64,12 @@ def as_tiles(lists: pa.Array) -> np.ndarray:
     return tiles.reshape(-1, TILE, TILE)
 
 
+def without_padding(tiles: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The tiles with 0 beyond each one's number of real rows and columns."""
+    index = np.arange(TILE)
+    return tiles * ((index < rows[:, None])[:, :, None] & (index < columns[:, None])[:, None, :])
+
+
 def packed_tile() -> Column:
     """The pixel lists `red`, `green` and `blue` as one binary image, which is half their size."""
 

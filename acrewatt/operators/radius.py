@@ -13,7 +13,7 @@ from acrewatt.operators.keyed import broadcast_if_small, union_all
 from acrewatt.sources.workspace import checkpoint_measured
 
 # A cube with more points than this is worth the extra steps of splitting it.
-CROWDED_POINTS = 2048
+CROWDED_POINTS = 8192
 _SPLIT = 4
 
 

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acrewatt.functions.pixels import BANDS, PIXEL, TILE, as_tiles, packed_tile, per_image
+from acrewatt.functions.pixels import BANDS, TILE
 from acrewatt.operators.keyed import is_small
 from acrewatt.sources.workspace import Measures
 
@@ -24,8 +22,8 @@ TILE_IN_SCENE = f"tile_row >= 0 AND tile_row < {TILE_ROWS} AND tile_col >= 0 AND
 TILES_IN_SCENE = f"{len(BANDS)} * {TILE_ROWS} * {TILE_COLS}"
 
 # How many of a tile's rows and columns are pixels of the scene; the rest is padding.
-_REAL_ROWS = f"int(least({TILE}, height - {TILE} * tile_row))"
-_REAL_COLS = f"int(least({TILE}, width - {TILE} * tile_col))"
+REAL_ROWS = f"int(least({TILE}, height - {TILE} * tile_row))"
+REAL_COLS = f"int(least({TILE}, width - {TILE} * tile_col))"
 
 
 def band_count() -> Column:
@@ -87,106 +85,3 @@ def scene_pixels(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored pixels of colour tiles that carry their scene's size, without padding. Missing bands are 0."""
     pixels = pixels_of(tiles, [*keys, "height", "width"], list(BANDS))
     return pixels.where("pixel_row < height AND pixel_col < width").drop("height", "width")
-
-
-def overview_rows(scenes: DataFrame, tiles: DataFrame, factors: Sequence[int]) -> DataFrame:
-    """Reduce each band of each scene by every factor: one row per overview row, with its values in `dn`.
-
-    An overview pixel is the mean of the non-zero pixels under it, rounded half up. Factors divide the
-    tile size, so every tile is reduced alone and only one row of reduced tiles is ever gathered.
-    """
-    if any(TILE % factor for factor in factors):
-        raise ValueError(f"Overview factors must divide {TILE}.")
-
-    def reduce_tiles(lists: pa.Array, rows: pa.Array, columns: pa.Array) -> pa.Array:
-        values = _without_padding(as_tiles(lists), rows.to_numpy(), columns.to_numpy())
-        levels = []
-        for factor in factors:
-            sums, counts = (_block_sums(plane, factor) for plane in (values, values > 0))
-            levels.append(((2 * sums + counts) // np.maximum(2 * counts, 1)).reshape(len(values), -1))
-        reduced = np.concatenate(levels, axis=1)
-        return pa.ListArray.from_arrays(np.arange(len(reduced) + 1, dtype=np.int32) * reduced.shape[1], reduced.ravel())
-
-    segments, start = [], 1
-    for factor in factors:
-        side = TILE // factor
-        segments += [f"({factor}, {side}, {row}, {start + row * side})" for row in range(side)]
-        start += side * side
-
-    grid = tile_grid(scenes).join(colour_tiles(tiles).hint("merge"), list(TILE_KEY), "left")
-    reduced = F.arrow_udf(reduce_tiles, "array<int>")("dn", F.expr(_REAL_ROWS), F.expr(_REAL_COLS))
-    return (
-        grid.withColumnsRenamed(BANDS)
-        .unpivot([*TILE_KEY, "height", "width"], list(BANDS.values()), "band", "dn")
-        .withColumn("reduced", reduced)
-        .groupBy("scene_id", "band", "tile_row", "height", "width")
-        .agg(F.expr("sort_array(collect_list(struct(tile_col, reduced))).reduced AS strip"))
-        .selectExpr("*", f"inline(array({', '.join(segments)})) AS (factor, side, row_in_tile, start)")
-        .where("(tile_row * side + row_in_tile) * factor < height")
-        .selectExpr(
-            "scene_id",
-            "band",
-            "factor",
-            "tile_row * side + row_in_tile AS pixel_row",
-            "slice(flatten(transform(strip, tile -> slice(tile, start, side))), 1, int(ceil(width / factor))) AS dn",
-        )
-    )
-
-
-def _block_sums(tiles: np.ndarray, factor: int) -> np.ndarray:
-    rows = sum(tiles[:, offset::factor].astype(np.int32) for offset in range(factor))
-    return sum(rows[:, :, offset::factor] for offset in range(factor))
-
-
-def _without_padding(tiles: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    index = np.arange(TILE)
-    return tiles * ((index < rows[:, None])[:, :, None] & (index < columns[:, None])[:, None, :])
-
-
-def median_of_stacks(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The per-pixel median of colour tiles that share keys and position, for stacks of bounded depth.
-
-    A tile observes a pixel if all three bands are above 0 there. The result has one row per position,
-    with full lists of `observations` and of the `red`, `green` and `blue` medians.
-    """
-    layer = F.struct(packed_tile().alias("pixels"), F.expr(f"{_REAL_ROWS} AS rows"), F.expr(f"{_REAL_COLS} AS columns"))
-    layers = tiles.select(*keys, "tile_row", "tile_col", layer.alias("layer"))
-    stacks = layers.groupBy(*keys, "tile_row", "tile_col").agg(F.collect_list("layer").alias("stack"))
-    returns = "observations array<int>, red array<double>, green array<double>, blue array<double>"
-    medians = stacks.withColumn("stack", per_image(_stack_median, returns, "stack"))
-    return medians.selectExpr("* EXCEPT (stack)", "stack.*")
-
-
-def _stack_median(stack: list[dict]) -> tuple[np.ndarray, ...]:
-    values = np.frombuffer(b"".join(layer["pixels"] for layer in stack), PIXEL).reshape(-1, len(BANDS), TILE, TILE)
-    rows, columns = np.array([(layer["rows"], layer["columns"]) for layer in stack]).T
-    observed = _without_padding(values.all(axis=1), rows, columns)
-    falling = np.sort((values * observed[:, None]).reshape(len(stack), len(BANDS), -1), axis=0)[::-1]
-    count = observed.sum(axis=0, dtype=np.int32).ravel()
-    middle = np.stack([(count - 1) // 2, count // 2])[:, None]
-    return count, *np.take_along_axis(falling, middle, axis=0).mean(axis=0)
-
-
-def median_of_pixels(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same result as `median_of_stacks` for stacks of any depth, at several times the cost.
-
-    Each pixel is a group of its own whose state is a count per 16-bit value, merged from task to task.
-    """
-    observed = scene_pixels(tiles, keys).where("red > 0 AND green > 0 AND blue > 0")
-    medians = ", ".join(f"median({band}) AS {band}" for band in BANDS)
-    element = f"pixel_row % {TILE} * {TILE} + pixel_col % {TILE}"
-    return (
-        observed.groupBy(*keys, "pixel_row", "pixel_col")
-        .agg(F.expr(f"struct(int(count(*)) AS observations, {medians}) AS pixel"))
-        .groupBy(
-            *keys, F.expr(f"int(pixel_row div {TILE}) AS tile_row"), F.expr(f"int(pixel_col div {TILE}) AS tile_col")
-        )
-        .agg(F.expr(f"map_from_entries(collect_list(struct({element}, pixel))) AS pixels"))
-        .selectExpr(
-            "* EXCEPT (pixels)",
-            *(
-                f"transform(sequence(0, {TILE * TILE - 1}), i -> coalesce(pixels[i].{name}, 0)) AS {name}"
-                for name in ("observations", *BANDS)
-            ),
-        )
-    )

@@ -12,13 +12,13 @@ _COUNTS = ("raw_count", "bad_coord_count", "mw_null_count", "mw_parse_failures",
 
 
 def publish_version(versions: VersionedTable, time: int, lines: DataFrame) -> None:
-    """Clean one full export into a version numbered by its instant, noting the cleaning counts.
+    """Clean one full export into a version numbered by its instant, noting the cleaning counts. Copies count once.
 
     The `latest` version is the current table. It changes as a whole or not at all, a repeated trigger
     adds nothing, and an old export that turns up late does not displace a newer one.
     """
     counts = Observation()
-    versions.commit(time, clean(lines, counts), counts)
+    versions.commit(time, clean(lines.distinct(), counts), counts)
 
 
 def version_log(versions: VersionedTable) -> DataFrame:
@@ -37,6 +37,6 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     """Publish every export in time order as a version of the clean table in `output`, and list the versions."""
     lines = read_table(spark, data_dir, "facility_exports")
     versions = VersionedTable(spark, output_folder(spark, output, "clean-versions"), clean(lines).schema)
-    for time, export_lines in one_by_one(lines.distinct(), export_times(lines)):
+    for time, export_lines in one_by_one(lines, export_times(lines)):
         publish_version(versions, time, export_lines)
     return version_log(versions)

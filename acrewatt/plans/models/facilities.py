@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 from acrewatt.operators.keyed import lookup
 from acrewatt.plans.history.exports import entries, export_times, lines_of
 from acrewatt.plans.inventory.cleaning import load_facilities
-from acrewatt.plans.inventory.terms import FACILITY_KEY, KNOWN_STATUSES, STALLED_STATUSES, acreage, has_status
+from acrewatt.plans.inventory.terms import (
+    FACILITY_KEY,
+    KNOWN_STATUSES,
+    STALLED_STATUSES,
+    acreage,
+    has_status,
+    status_group,
+)
 from acrewatt.plans.models.learning import Inputs, category, classify, indicators, magnitude, regress
 from acrewatt.plans.proximity.bands import load_scored_facilities
 from acrewatt.sources.tables import read_table
-from acrewatt.sources.workspace import output_folder
+from acrewatt.sources.workspace import checkpoint_measured, output_folder
 
 _SURROUNDINGS_MI = (1, 3)
 
@@ -42,6 +49,29 @@ def capacity_imputation(spark: SparkSession, data_dir: str, output: str | None =
     return estimates.selectExpr("source_row", "split", "mw_min", "exp(prediction) AS predicted_mw")
 
 
+def capacity_outlook(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per state and status group: the disclosed megawatts, and an estimate for the facilities that disclose none.
+
+    A model of logarithms predicts a typical facility, and typical values add up to too little. They are
+    therefore scaled by the factor that makes the estimates of the disclosing facilities add up correctly.
+    """
+    estimates, sums = checkpoint_measured(
+        capacity_imputation(spark, data_dir, output).withColumn("is_disclosed", F.expr("split <> 'unlabeled'")),
+        scale=F.expr("try_divide(sum(if(is_disclosed, mw_min, 0)), sum(if(is_disclosed, predicted_mw, 0)))"),
+    )
+    facilities = load_facilities(spark, data_dir).select("source_row", "state", status_group().alias("status_group"))
+    return (
+        facilities.join(estimates, "source_row")
+        .groupBy("state", "status_group")
+        .agg(
+            F.expr("count(*) AS facilities"),
+            F.expr("count_if(is_disclosed) AS disclosing"),
+            F.expr("sum(if(is_disclosed, mw_min, 0)) AS disclosed_mw"),
+            (F.expr("sum(if(is_disclosed, 0, predicted_mw))") * F.lit(sums.scale)).alias("undisclosed_mw"),
+        )
+    )
+
+
 def pushback_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How likely each facility is to meet documented opposition, from its size, stage and surroundings.
 

@@ -90,7 +90,8 @@ def write_limitations(figures: DataFrame, folder: str) -> DataFrame:
     few = {(row.metric, row.label): row.figure for row in figures.where(f"NOT {is_count}").collect()}
     text = json.dumps(_document(few), indent=2, allow_nan=False)
     before, opening, after = text.partition(f'"{_CONFIDENCE_COUNTS}": {{')
-    members = figures.where(is_count).selectExpr("to_json(map(label, bigint(figure))) AS pair")
+    commonest_first = figures.where(is_count).orderBy(F.desc("figure"), "label")
+    members = commonest_first.selectExpr("to_json(map(label, bigint(figure))) AS pair")
     members = members.selectExpr("substr(pair, 2, length(pair) - 2) AS member")
     write_document(members, f"{folder}/{LIMITATIONS_FILE}", f"{before}{opening}\n", ",", f"{after}\n")
     return figures

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from acrewatt.functions.pixels import BANDS, STRETCH_PERCENTILES, TILE, quality_verdicts
 from acrewatt.functions.projections import is_utm_crs
 from acrewatt.operators.keyed import broadcast_if_small, lookup
+from acrewatt.operators.overviews import overview_rows
 from acrewatt.operators.tiles import (
     TILE_KEY,
     TILES_IN_SCENE,
     TRUE_COLOUR,
     band_count,
-    overview_rows,
     scene_pixels,
     with_colour_tiles,
 )
@@ -97,7 +97,7 @@ def stretch_limits(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per `grid_code`: how many positive values its readable scenes hold, and their percentiles `p2` and `p98`.
 
     A 16-bit percentile is found one byte at a time, from two histograms of at most 256 counts. That is
-    exact, and several times cheaper than feeding every value to a quantile sketch.
+    exact, and takes less computing than feeding every value to a quantile sketch.
     """
     scenes, size = checkpoint_measured(readable_scenes(scenes, tiles, "grid_code"))
 

@@ -19,7 +19,7 @@ SETTINGS = {
     # The jobs share many stages, whose compiled code would not fit the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation makes plans several times slower to build.
+    # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

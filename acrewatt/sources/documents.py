@@ -15,7 +15,14 @@ from acrewatt.sources import files
 JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # RFC 4180: a header line, line breaks inside quotes, and quotes escaped by doubling.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
+CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "multiLine": "true",
+    "escape": '"',
+    # The default is the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def refusing_non_finite(rows: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ AWKWARD_TEXTS = [
     "  padded  ",
     "\ttab",
     "#hash",
+    "nul\0, quoted",
     "NA",
     "null",
     "Río 数据中心 🏭",

@@ -57,8 +57,8 @@ def test_the_newest_export_stays_current_and_older_versions_stay_readable(spark,
     for time in (new, old, new):
         publish_version(versions, time, lines_of(lines, time))
     assert {row["version_no"]: row["is_current"] for row in records(version_log(versions))} == {1: False, 2: True}
-    assert_same_rows(versions.latest(), clean(lines_of(lines, new)))
-    assert_same_rows(versions.read([old]), clean(lines_of(lines, old)))
+    assert_same_rows(versions.latest(), clean(lines_of(lines, new)).distinct())
+    assert_same_rows(versions.read([old]), clean(lines_of(lines, old)).distinct())
 
 
 def test_scene_deliveries_may_overlap_and_be_cut_off_between_their_two_writes(spark, odd_data, tmp_path, monkeypatch):

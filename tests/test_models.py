@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from acrewatt.plans.models.construction import construction_detection
-from acrewatt.plans.models.facilities import cancellation_risk, capacity_imputation, pushback_model
+from acrewatt.plans.models.facilities import cancellation_risk, capacity_imputation, capacity_outlook, pushback_model
 from acrewatt.plans.models.land_cover import land_cover_change, land_cover_clusters, read_classes
 from tests.brute_force import area_under_roc
 from tests.builders import facility, read_rows, scene, site, terrain, tiles_of, write_tables
@@ -36,6 +36,20 @@ def test_capacity_estimates_beat_the_mean_without_seeing_test_capacities(spark,
     assert column(changed, "predicted_mw") == pytest.approx(column(rows, "predicted_mw"), rel=1e-9)
 
 
+def test_the_outlook_recovers_the_total_of_hidden_capacities(spark, tmp_path):
+    random = np.random.default_rng(1)
+    acres = random.uniform(10, 500, 4000)
+    megawatts = acres / 3 * random.lognormal(0, 0.7, acres.size)
+    hidden = np.arange(acres.size) % 2 == 1
+    rows = [
+        facility(row, property_size_acres=acres[row], mw=None if hidden[row] else megawatts[row])
+        for row in range(acres.size)
+    ]
+    (outlook,) = records(capacity_outlook(spark, write_tables(tmp_path, facilities=rows)))
+    assert outlook["disclosed_mw"] == pytest.approx(megawatts[~hidden].sum())
+    assert outlook["undisclosed_mw"] == pytest.approx(megawatts[hidden].sum(), rel=0.08)
+
+
 def test_pushback_is_ranked_well_without_seeing_test_labels(spark, tmp_path):
     data = sample_data("sf0.01")
     rows = keyed(pushback_model(spark, data), "source_row")

@@ -10,7 +10,7 @@ from acrewatt.operators import keyed as keyed_operators
 from acrewatt.operators.boxes import points_in_boxes
 from acrewatt.operators.linkage import with_clusters
 from acrewatt.operators.nearest import nearest_candidates
-from acrewatt.operators.radius import Within, pairs_within, sums_within
+from acrewatt.operators.radius import CROWDED_POINTS, Within, pairs_within, sums_within
 from tests.brute_force import components, distances_mi
 from tests.support import keyed, records
 
@@ -50,7 +50,7 @@ def test_pairs_within_finds_each_pair_once(spark, either_join, miles):
     assert set(keyed(found, "probe", "point")) == set(map(tuple, expected))
 
 
-@pytest.mark.parametrize("crowded_points", [2048, 40])
+@pytest.mark.parametrize("crowded_points", [CROWDED_POINTS, 40])
 def test_sums_within_are_exact_whether_or_not_crowds_are_split(spark, either_join, crowded_points):
     probes, points = scattered(3, 30, 0.05), scattered(4, 400, 0.02)
     sums = {"near": Within("weight", 1), "far": Within("weight", 3)}
