@@ -24,7 +24,7 @@ def write_files(rows: DataFrame, folder: str, render: Callable[..., Mapping[str,
         staging_name = posixpath.basename(staging)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, directory = _open(folder_uri)
+            system, directory = file_system(folder_uri)
             for batch in batches:
                 for row in batch.to_pylist():
                     for name, content in render(**row).items():
@@ -39,7 +39,7 @@ def write_files(rows: DataFrame, folder: str, render: Callable[..., Mapping[str,
 
 def copy_files(names: DataFrame, source: str, folder: str) -> None:
     """Copy the file of each `name` from the folder `source` to `folder`."""
-    system, directory = _open(files.full_uri(names.sparkSession, source))
+    system, directory = file_system(files.full_uri(names.sparkSession, source))
 
     def read(name: str) -> dict[str, bytes]:
         with system.open_input_stream(f"{directory}/{_plain(name)}", compression=None) as stream:
@@ -48,7 +48,8 @@ def copy_files(names: DataFrame, source: str, folder: str) -> None:
     write_files(names.select("name"), folder, read)
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a task reaches a Hadoop URI, and the path within it."""
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
