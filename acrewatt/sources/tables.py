@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from acrewatt.functions.text import quoted_name
+
 INVENTORY_COLUMNS = (
     "facility_name",
     "state",
@@ -62,7 +64,7 @@ def store(rows: DataFrame, path: str, *partition_by: str, replace: bool = False)
     """Write the rows and return them as read back. An existing `path` is an error unless asked to `replace` it."""
     rows.write.mode("overwrite" if replace else "errorifexists").partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    return stored.select(*map(quoted_name, rows.columns)) if partition_by else stored
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> None:
