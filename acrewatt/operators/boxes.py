@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.functions.sphere import Position
-from acrewatt.operators.keyed import broadcast_if_small
+from acrewatt.operators.keyed import broadcast_if_small, is_small, join_many
 from acrewatt.sources.workspace import checkpoint_measured
 
 # Cell sizes in degrees. Each box is filed at the finest size at which it covers at most 3 x 3 cells.
@@ -12,6 +12,9 @@ _CELL_DEGREES = (1 / 64, 1 / 8, 1.0, 8.0, 64.0, 512.0)
 _LIMIT = _CELL_DEGREES[-1]
 _MOST_CELLS = 9
 
+_SIDES = ("west", "south", "east", "north")
+_BARE_BOX_BYTES = 72
+
 
 def _limited(degrees: str) -> str:
     return f"greatest(-{_LIMIT}D, least({_LIMIT}D, {degrees}))"
@@ -27,14 +30,17 @@ def points_in_boxes(points: DataFrame, at: Position, boxes: DataFrame) -> DataFr
     Boxes have the columns `west`, `south`, `east` and `north` in plain degrees, without wrapping. They
     may be of any size, from a city block to the globe: a large box goes to a coarse grid rather than to
     many cells, and every point looks into one cell of each grid in use. Boxes with a null or NaN hold nothing.
+
+    Unless all boxes can be broadcast, only their sides are filed in the cells. Their other columns, which
+    may be whole outlines, are then fetched once per box for the pairs that remain.
     """
     extent = f"greatest({_limited('east')} - {_limited('west')}, {_limited('north')} - {_limited('south')})"
     fitting = " ".join(f"WHEN _extent <= {2 * size}D THEN {size}D" for size in _CELL_DEGREES)
     sound = boxes.where("west <= east AND south <= north AND NOT isnan(east) AND NOT isnan(north)")
-    sized, measured = checkpoint_measured(
-        sound.selectExpr("*", f"{extent} AS _extent").selectExpr("* EXCEPT (_extent)", f"CASE {fitting} END AS _size"),
-        sizes=F.collect_set("_size"),
+    sized = sound.selectExpr("*", f"{extent} AS _extent").selectExpr(
+        "* EXCEPT (_extent)", f"CASE {fitting} END AS _size", "monotonically_increasing_id() AS _box"
     )
+    sized, measured = checkpoint_measured(sized, sizes=F.collect_set("_size"))
     by_column = sized.selectExpr("*", f"explode(sequence({_index('west')}, {_index('east')})) AS _column")
     filed = by_column.selectExpr("*", f"explode(sequence({_index('south')}, {_index('north')})) AS _row")
     sizes = ", ".join(f"{size}D" for size in sorted(measured.sizes or [_LIMIT]))
@@ -43,4 +49,8 @@ def points_in_boxes(points: DataFrame, at: Position, boxes: DataFrame) -> DataFr
     )
     cell = ["_size", "_column", "_row"]
     inside = f"west <= {at.lon} AND {at.lon} <= east AND south <= {at.lat} AND {at.lat} <= north"
-    return looking.join(broadcast_if_small(filed, _MOST_CELLS * measured.bytes), cell).where(inside).drop(*cell)
+    if is_small(_MOST_CELLS * measured.bytes):
+        return looking.join(F.broadcast(filed), cell).where(inside).drop(*cell, "_box")
+    bare, bare_bytes = filed.select(*cell, *_SIDES, "_box"), _MOST_CELLS * _BARE_BOX_BYTES * measured.rows
+    pairs = join_many(looking, bare, cell, bare_bytes).where(inside).drop(*cell, *_SIDES)
+    return pairs.join(broadcast_if_small(sized.drop("_size"), measured.bytes), "_box").drop("_box")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acrewatt.sources.workspace import checkpoint_measured
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 
 # The most that is sent to every executor.
 BROADCAST_BYTES = 24 * 2**20
@@ -14,6 +14,10 @@ BROADCAST_BYTES = 24 * 2**20
 # Into how many pieces a hot value is split.
 SALTS = 128
 
+# A many-to-many join is cut into so many pieces per task, but into none of fewer pairs than this.
+_PIECES_PER_TASK = 16
+_LEAST_PAIRS_PER_PIECE = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -62,6 +66,44 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(keyed, key == F.col("_key"), how).drop("_key")
 
 
+def join_many(rows: DataFrame, table: DataFrame, keys: Sequence[str], most_bytes: int | None = None) -> DataFrame:
+    """An inner join in which both sides may have many rows per key, with the resulting pairs spread evenly.
+
+    A small `table` is broadcast. Otherwise the pairs of each key are counted first, because adaptive
+    execution sees only the size of the input and not that of a quadratic output. A heavy key is cut into a
+    grid: a row of `rows` falls in one line of it and is copied along that line, and a row of `table` likewise
+    in one column. So every pair meets once, and only the rows of heavy keys are copied.
+    """
+    keys = list(keys)
+    if most_bytes is None:
+        table, size = checkpoint_measured(table)
+        most_bytes = size.bytes
+    if is_small(most_bytes):
+        return rows.join(F.broadcast(table), keys)
+
+    rows = checkpoint(rows)
+    sides = rows.selectExpr(*keys, "1D AS _ours", "0D AS _theirs").union(table.selectExpr(*keys, "0D", "1D"))
+    counts = sides.groupBy(*keys).agg(*(F.sum(side).alias(side) for side in ("_ours", "_theirs")))
+    counts = counts.withColumn("_pairs", F.expr("_ours * _theirs")).where("_pairs > 0")
+    counts, found = checkpoint_measured(counts, pairs=total("_pairs"), heaviest=F.max("_pairs"))
+    per_piece = max(found.pairs / (_PIECES_PER_TASK * task_count(rows)), _LEAST_PAIRS_PER_PIECE)
+    if (found.heaviest or 0) <= per_piece:
+        return spread(rows, *keys).join(spread(table, *keys).hint("merge"), keys)
+    pieces = f"ceil(_pairs / {per_piece}D)"
+    lines = f"int(least({pieces}, ceil(_ours / sqrt({per_piece}D))))"
+    grids = counts.where(f"{pieces} > 1").selectExpr(*keys, f"{lines} AS _y", f"int(ceil({pieces} / {lines})) AS _x")
+    grids = broadcast_if_small(grids)
+
+    def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
+        drawn = F.pmod(F.hash(*side.columns), F.expr(f"coalesce({own}, 1)"))
+        copies = F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))")
+        placed = side.join(grids, keys, "left").withColumn(own, drawn).withColumn(other, copies)
+        return spread(placed, *keys, "_x", "_y")
+
+    pairs = on_grid(rows, "_y", "_x").join(on_grid(table, "_x", "_y").hint("merge"), [*keys, "_x", "_y"])
+    return pairs.drop("_x", "_y")
+
+
 def once_per_value(
     rows: DataFrame, keys: Sequence[str], row_id: str, *computations: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.sphere import Position, chord, distance_mi, unit_vector
 from acrewatt.operators import cells
-from acrewatt.operators.keyed import broadcast_if_small, union_all
+from acrewatt.operators.keyed import broadcast_if_small, join_many, union_all
 from acrewatt.sources.workspace import checkpoint_measured
 
 # A cube with more points than this is worth the extra steps of splitting it.
@@ -30,8 +30,8 @@ def pairs_within(
     """Every (probe, point) at most `miles` apart, once, with the columns of both and `distance_mi`."""
     reach = chord(miles)
     side = cells.side_for(reach)
-    placed = broadcast_if_small(_in_cells(points.withColumns(unit_vector(point_at, "q")), side))
-    pairs = _searching(probes, probe_at, side).join(placed, "cell").where(f"{cells.GAP} <= {reach}D")
+    placed = _in_cells(points.withColumns(unit_vector(point_at, "q")), side)
+    pairs = join_many(_searching(probes, probe_at, side), placed, ["cell"]).where(f"{cells.GAP} <= {reach}D")
     return pairs.select(*probes.columns, *points.columns, distance_mi(probe_at, point_at).alias("distance_mi"))
 
 
@@ -83,14 +83,14 @@ def _meet_by_level(
         if not crowding.rows:
             break
         crowded = broadcast_if_small(crowded, crowding.bytes)
-        yield searching.join(broadcast_if_small(placed.join(crowded, "cell", "anti"), size.bytes), "cell")
+        yield join_many(searching, placed.join(crowded, "cell", "anti"), ["cell"], size.bytes)
 
         crowds = placed.join(crowded, "cell", "semi").groupBy("qx", "qy", "qz")
         points, size = checkpoint_measured(crowds.agg(*(F.sum(weight).alias(weight) for weight in weights)))
         parts = cells.summarise(points, "q", side / _SPLIT, side, *weights).withColumnRenamed("qparent", "cell")
-        met = searching.join(broadcast_if_small(parts), "cell")
+        met = join_many(searching, parts, ["cell"])
         yield met.where(f"NOT ({is_cut})")
 
         searching = met.where(is_cut).withColumn("cell", F.col("qcell")).select(*searching.columns)
         side, limit = side / _SPLIT, max(1, crowded_points // _SPLIT**2)
-    yield searching.join(broadcast_if_small(_in_cells(points, side), size.bytes), "cell")
+    yield join_many(searching, _in_cells(points, side), ["cell"], size.bytes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from acrewatt.operators.keyed import broadcast_if_small, once_per_value, total
 from acrewatt.operators.polygons import points_in_outlines
-from acrewatt.plans.census.population import count_residents, with_polygons
+from acrewatt.plans.census.population import OUTLINE_DIGEST, count_residents, with_polygons
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import LOCATION
 from acrewatt.sources.tables import read_table
@@ -13,7 +13,10 @@ from acrewatt.sources.tables import read_table
 
 def with_host_group(facilities: DataFrame, groups: DataFrame) -> DataFrame:
     """Add the `geoid` and `statefp` of the group that contains each facility: the least of several, or null."""
-    outlines = with_polygons(groups.groupBy("geometry").agg(F.expr("min(struct(geoid, statefp)) AS host")))
+    digested = groups.selectExpr("geometry", "struct(geoid, statefp) AS host", OUTLINE_DIGEST)
+    shared = digested.groupBy("digest").agg(F.expr("min(host.geoid) AS least"), F.expr("count(*) AS groups"))
+    marked = digested.join(broadcast_if_small(shared.where("groups > 1")), "digest", "left")
+    outlines = with_polygons(marked.where("least IS NULL OR least = host.geoid").select("geometry", "host"))
 
     def find_hosts(places: DataFrame) -> DataFrame:
         return points_in_outlines(places, LOCATION, outlines).groupBy(*places.columns).agg(F.expr("min(host) AS host"))

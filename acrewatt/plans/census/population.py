@@ -20,6 +20,9 @@ BLOCK_POINT = Position("intptlat", "intptlon")
 # A block's code starts with its group's: state (2 digits), county (3), tract (6) and group (1).
 GROUP_CODE = "left(block_geoid, 12) AS geoid"
 
+# Stands in for an outline wherever groups with equal ones are sought, so that no geometry is shuffled for that.
+OUTLINE_DIGEST = "unhex(sha2(geometry, 256)) AS digest"
+
 
 def count_residents(blocks: DataFrame, *more_keys: str) -> DataFrame:
     """The `blocks` and `population` of every group code that has a block."""

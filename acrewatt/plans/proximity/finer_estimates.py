@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.sphere import chord, direction, unit_vector
 from acrewatt.operators import cells
-from acrewatt.operators.keyed import once_per_value
+from acrewatt.operators.keyed import broadcast_if_small, once_per_value
 from acrewatt.operators.overlap import weight_in_circles
 from acrewatt.operators.radius import Within, sums_within
 from acrewatt.plans.census.population import (
     BLOCK_POINT,
+    OUTLINE_DIGEST,
     count_residents,
     inhabited_blocks,
     load_neighbours,
@@ -47,8 +48,9 @@ def merge_blocks(blocks: DataFrame, most_shift_mi: float) -> DataFrame:
 
 def estimate_by_area(places: DataFrame, blocks: DataFrame, groups: DataFrame, radii_mi: Sequence[int]) -> DataFrame:
     """Per distinct place, `areal_<radius>`: each group's residents times its share of area in the radius, summed."""
-    inhabited = groups.select("geoid", "geometry").join(count_residents(blocks).where("population > 0"), "geoid")
-    outlines = inhabited.groupBy("geometry").agg(F.expr("min(geoid) AS geoid"), F.expr("sum(population) AS people"))
+    inhabited = groups.selectExpr("geoid", OUTLINE_DIGEST).join(count_residents(blocks).where("population > 0"), "geoid")
+    weights = inhabited.groupBy("digest").agg(F.expr("min(geoid) AS geoid"), F.expr("sum(population) AS people"))
+    outlines = groups.select("geoid", "geometry").join(broadcast_if_small(weights.drop("digest")), "geoid")
     circles = weight_in_circles(places, LOCATION, with_polygons(outlines), "geoid", "people", radii_mi)
     figures = (F.expr(f"sum(if(radius_mi = {miles}, people, 0)) AS areal_{miles}") for miles in radii_mi)
     return circles.groupBy(*places.columns).agg(*figures)

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from acrewatt.functions.projections import equal_area_lat, equal_area_x, equal_area_y, utm_crs, with_degrees, with_utm
 from acrewatt.functions.sphere import Position
@@ -50,6 +51,21 @@ def test_pairs_within_finds_each_pair_once(spark, either_join, miles):
     assert set(keyed(found, "probe", "point")) == set(map(tuple, expected))
 
 
+def test_the_pairs_of_one_dense_town_are_spread_over_all_tasks(spark, monkeypatch):
+    probes, points = np.random.default_rng(0).normal((40, -100), 0.01, (2, 2000, 2))
+
+    def pairs_by_task():
+        pairs = pairs_within(as_probes(spark, probes), PROBE, as_points(spark, points), POINT, 10)
+        digest = F.expr("sum(bigint(hash(probe, point)))")
+        return np.array(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), digest).collect())[:, 1:]
+
+    broadcast = pairs_by_task()
+    monkeypatch.setattr(keyed_operators, "BROADCAST_BYTES", 0)
+    shuffled = pairs_by_task()
+    assert shuffled.sum(axis=0).tolist() == broadcast.sum(axis=0).tolist()
+    assert shuffled[:, 0].sum() == 2000**2 and shuffled[:, 0].max() <= 2 * 2000**2 / 8
+
+
 @pytest.mark.parametrize("crowded_points", [CROWDED_POINTS, 40])
 def test_sums_within_are_exact_whether_or_not_crowds_are_split(spark, either_join, crowded_points):
     probes, points = scattered(3, 30, 0.05), scattered(4, 400, 0.02)
