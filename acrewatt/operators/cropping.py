@@ -8,18 +8,27 @@ to just the tiles under it; resampling that patch is then a few array operations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.functions.costly import with_costly_columns
 from acrewatt.functions.pixels import BANDS, PIXEL, TILE, packed_tile
 from acrewatt.operators.keyed import broadcast_if_small, is_small, lookup, spread, total
-from acrewatt.operators.tiles import TILE_KEY, colour_tiles, tiles_of
-from acrewatt.sources.workspace import checkpoint_measured
+from acrewatt.operators.tiles import TILE_KEY, colour_tiles, pixels_of, tiles_of
+from acrewatt.sources.workspace import Measures, checkpoint_measured
 
 # Crops are resampled this many rows or columns at a time, which keeps the work in the processor's cache.
 _STRIP = 60
 
+# Resampling reads two lines of a window per line of a crop. A window so many times as wide is thinned to those.
+_THINNING_RATIO = 4
+_ALL_LINES = 2**TILE - 1
+_LINE_BITS = 1 << np.arange(TILE)
+
+# A frame's centre in its scene's rows and columns.
+_CENTRES = {"row": "(origin_y - northing) / pixel_m", "col": "(easting - origin_x) / pixel_m"}
+
 
 def window_of(buffer: str) -> dict[str, Column]:
     """A frame's ground square and pixel window at the half-width in the column `buffer`."""
@@ -59,74 +68,142 @@ def with_needed_tiles(frames: DataFrame) -> DataFrame:
     return _by_tile(_with_tile_ranges(frames))
 
 
-def with_patches(frames: DataFrame, tiles: DataFrame, together: Sequence[str]) -> DataFrame:
-    """Add to each of the distinct frames its `patch`, from which `Patch` cuts crops up to `buffer_m`.
+def _with_sampled_lines(ranged: DataFrame, size: int, buffers: str) -> DataFrame:
+    """Add `row_masks` and `col_masks`: by tile number, a bit for each line that some crop of a wide window reads.
+
+    Tiles without such a line leave the ranges. For other windows the masks are null.
+    """
+    step = f"((line + 0.5D) * 2 / {size} - 1) * reach / pixel_m - 0.5D"
+    for axis, centre in _CENTRES.items():
+        below = f"floor(greatest(-2, least({2**31}, {centre} + ({step}))))"
+        read = f"transform(sequence(0, {size - 1}), line -> array({below}, {below} + 1))"
+        lines = f"flatten(flatten(transform({buffers}, reach -> {read})))"
+        bit = f"if(line >= 0 AND line div {TILE} = tile, shiftleft(1, int(line % {TILE})), 0)"
+        masks = f"transform(tile_{axis}s, tile -> aggregate(_lines, 0, (mask, line) -> mask | {bit}))"
+        by_tile = f"map_filter(map_from_arrays(tile_{axis}s, {masks}), (tile, mask) -> mask > 0)"
+        is_wide = f"2 * buffer_m / pixel_m > {_THINNING_RATIO * size}"
+        masked = F.expr(f"if({is_wide}, transform(array({lines}), _lines -> {by_tile})[0], NULL)")
+        ranged = ranged.withColumn(f"{axis}_masks", masked)
+        ranged = ranged.withColumn(f"tile_{axis}s", F.expr(f"coalesce(map_keys({axis}_masks), tile_{axis}s)"))
+    return ranged
+
+
+def _checkpoint_ranges(ranged: DataFrame, **figures: Column) -> tuple[DataFrame, Measures]:
+    return checkpoint_measured(ranged, tiles=total("bigint(size(tile_rows)) * size(tile_cols)"), **figures)
+
 
-    A patch's size follows from the half-width and the pixel size alone. Frames that agree in the
-    columns `together` end up in one partition, so that they can be compared before the next shuffle.
+def _fetch(needs: DataFrame, ranged: DataFrame, size: Measures, tiles: DataFrame, *values: Column | str) -> DataFrame:
+    """Join the tiles that frames need to the given values of the colour tiles that exist.
 
     Pixels are the bulk of the data, so unwanted tiles are dropped at the scan: one by one if the needed
     ones are few enough to broadcast, and otherwise at least scene by scene.
     """
-    ranged, size = checkpoint_measured(
-        _with_tile_ranges(frames), tiles=total("bigint(size(tile_rows)) * size(tile_cols)")
-    )
-    needs, needs_bytes = _by_tile(ranged), size.tiles * size.bytes // max(size.rows, 1)
-    positions = needs.select(*TILE_KEY)
+    positions, needs_bytes = needs.select(*TILE_KEY), size.tiles * size.bytes // max(size.rows, 1)
     if is_small(needs_bytes):
         wanted = colour_tiles(tiles.join(F.broadcast(positions), list(TILE_KEY), "semi"))
     else:
         of_scenes = colour_tiles(tiles_of(tiles, ranged, size))
         wanted = of_scenes.join(positions.distinct().hint("merge"), list(TILE_KEY), "semi")
-    packed = wanted.select(*TILE_KEY, packed_tile().alias("pixels"))
-    covered = lookup(packed, broadcast_if_small(needs, needs_bytes), TILE_KEY, "inner")
+    return lookup(wanted.select(*TILE_KEY, *values), broadcast_if_small(needs, needs_bytes), TILE_KEY, "inner")
+
+
+def tiles_under(frames: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each frame once per fetched tile under it, with that tile's `red`, `green` and `blue` lists."""
+    ranged, size = _checkpoint_ranges(_with_tile_ranges(frames))
+    return _fetch(_by_tile(ranged), ranged, size, tiles, *BANDS)
+
+
+def pixels_in_frames(framed_tiles: DataFrame, keys: Sequence[str], lists: Sequence[str] = tuple(BANDS)) -> DataFrame:
+    """From rows of `tiles_under`, the scene's own pixels whose centres lie in the frame, edges included."""
+    frame = ("origin_x", "origin_y", "pixel_m", "width", "height", "easting", "northing", "buffer_m")
+    inside = """pixel_row < height AND pixel_col < width
+        AND abs(origin_x + (pixel_col + 0.5D) * pixel_m - easting) <= buffer_m
+        AND abs(origin_y - (pixel_row + 0.5D) * pixel_m - northing) <= buffer_m"""
+    return pixels_of(framed_tiles, [*keys, *frame], lists).where(inside).drop(*frame)
+
+
+def with_patches(
+    frames: DataFrame, tiles: DataFrame, together: Sequence[str], size: int, buffers: str = "array(buffer_m)"
+) -> DataFrame:
+    """Add to each of the distinct frames its `patch`, from which `Patch` cuts crops of `size` x `size` pixels.
+
+    `buffers` is SQL for the half-widths that may be cut, up to `buffer_m`. Of a window that is much wider
+    than the crop, only the rows and columns that those crops read are kept. So the size of a patch is
+    bounded by that of the crops, however fine the pixels are. Frames that agree in the columns `together`
+    end up in one partition, so that they can be compared before the next shuffle.
+    """
+    masked = _with_sampled_lines(_with_tile_ranges(frames), size, buffers)
+    ranged, measured = _checkpoint_ranges(masked, wide=F.count("row_masks"))
+    masks = (f"coalesce({axis}_masks[tile_{axis}], {_ALL_LINES}) AS {axis}_mask" for axis in _CENTRES)
+    needs = _by_tile(ranged).selectExpr("* EXCEPT (row_masks, col_masks)", *masks)
+    covered = _fetch(needs, ranged, measured, tiles, packed_tile().alias("pixels"))
+    if measured.wide:
+        covered = covered.withColumn("pixels", F.arrow_udf(_thinned, "binary")("pixels", "row_mask", "col_mask"))
     with_bare_frames = covered.unionByName(ranged.select(*frames.columns), allowMissingColumns=True)
-    patch = """struct(
-        (origin_y - northing) / pixel_m AS centre_row, (easting - origin_x) / pixel_m AS centre_col,
-        pixel_m, height, width,
-        collect_list(struct(tile_row, tile_col, pixels)) FILTER (WHERE pixels IS NOT NULL) AS tiles) AS patch"""
-    return spread(with_bare_frames, *together).groupBy(*frames.columns).agg(F.expr(patch))
+    patch = f"""struct({_CENTRES["row"]} AS centre_row, {_CENTRES["col"]} AS centre_col, pixel_m, height, width,
+        collect_list(struct(tile_row, tile_col, row_mask, col_mask, pixels)) FILTER (WHERE pixels IS NOT NULL) AS tiles)"""
+    return spread(with_bare_frames, *together).groupBy(*frames.columns).agg(F.expr(patch).alias("patch"))
+
+
+def _thinned(pixels: pa.Array, row_mask: pa.Array, col_mask: pa.Array) -> pa.Array:
+    """Packed tiles with only the rows and columns whose bits are set."""
+    rows, columns = (mask.to_numpy()[:, None] & _LINE_BITS > 0 for mask in (row_mask, col_mask))
+    tiles = np.frombuffer(b"".join(pixels.to_pylist()), PIXEL).reshape(-1, len(BANDS), TILE, TILE)
+    kept = np.broadcast_to(rows[:, None, :, None] & columns[:, None, None, :], tiles.shape)
+    offsets = np.cumsum([0, *kept.sum(axis=(1, 2, 3))], dtype=np.int32) * PIXEL.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(tiles), [None, pa.py_buffer(offsets), pa.py_buffer(tiles[kept])])
 
 
 class Patch:
-    """The scene pixels around one frame's centre. Whatever no tile supplies is 0."""
+    """The scene pixels around one frame's centre, on the `lines` (rows and columns) that were fetched.
+
+    Whatever no tile supplies is 0.
+    """
 
     def __init__(self, patch: dict):
         tiles = list(patch["tiles"])
-        places = np.array([(tile["tile_row"], tile["tile_col"]) for tile in tiles] or [(0, 0)])
-        corner = places.min(axis=0)
-        rows, columns = places.max(axis=0) - corner + 1
-        mosaic = np.zeros((rows, columns, len(BANDS), TILE, TILE), PIXEL)
-        if tiles:
-            pixels = np.frombuffer(b"".join(tile["pixels"] for tile in tiles), PIXEL)
-            mosaic[tuple((places - corner).T)] = pixels.reshape(-1, len(BANDS), TILE, TILE)
-        top, left = corner * TILE
-        planes = mosaic.transpose(2, 0, 3, 1, 4).reshape(len(BANDS), rows * TILE, columns * TILE)
-        self.values = planes[:, : patch["height"] - top, : patch["width"] - left]
-        centre = np.array([patch["centre_row"], patch["centre_col"]], float) - (top, left)
-        self.centre = np.nan_to_num(centre, nan=-np.inf)
+        (rows, row_spans), (columns, column_spans) = (self._lines_of(tiles, axis) for axis in _CENTRES)
+        mosaic = np.zeros((len(BANDS), len(rows), len(columns)), PIXEL)
+        for tile in tiles:
+            place = mosaic[:, row_spans[tile["tile_row"]], column_spans[tile["tile_col"]]]
+            place[:] = np.frombuffer(tile["pixels"], PIXEL).reshape(place.shape)
+        self.lines = rows[rows < patch["height"]], columns[columns < patch["width"]]
+        self.values = mosaic[:, : len(self.lines[0]), : len(self.lines[1])]
+        self.centre = np.nan_to_num(np.array([patch["centre_row"], patch["centre_col"]], float), nan=-np.inf)
         self.pixel_m = patch["pixel_m"]
 
+    @staticmethod
+    def _lines_of(tiles: list[dict], axis: str) -> tuple[np.ndarray, dict[int, slice]]:
+        """The scene's lines that the tiles hold along one axis, and where among them each tile number lies."""
+        lines, spans = [], {}
+        for number, mask in sorted({(tile[f"tile_{axis}"], tile[f"{axis}_mask"]) for tile in tiles}):
+            own = [TILE * number + line for line in range(TILE) if mask >> line & 1]
+            spans[number] = slice(len(lines), len(lines) + len(own))
+            lines += own
+        return np.array(lines, np.int64), spans
+
     def crop(self, buffer_m: float, size: int) -> np.ndarray:
         """The square reaching `buffer_m` each way as `size` x `size` pixels: bilinear, rounded half up."""
         rows, columns = self._sample_positions(buffer_m, size)
-        across = np.concatenate([self.values[:, :, used] @ weights.T for used, weights in self._blend(columns, 2)], 2)
-        strips = [(weights @ across[:, used] + 0.5).astype(PIXEL) for used, weights in self._blend(rows, 1)]
+        across = np.concatenate([self.values[:, :, used] @ weights.T for used, weights in self._blend(columns, 1)], 2)
+        strips = [(weights @ across[:, used] + 0.5).astype(PIXEL) for used, weights in self._blend(rows, 0)]
         return np.concatenate(strips, axis=1)
 
     def pixels_off_patch(self, buffer_m: float, size: int) -> int:
         """How many pixels of that crop lie beyond all tiles, and so are sure to hold no data."""
-        positions = self._sample_positions(buffer_m, size)
-        on_patch = (positions > -1) & (positions < np.array(self.values.shape[1:])[:, None])
-        return size * size - int(on_patch.sum(axis=1).prod())
+        rows, columns = (
+            np.count_nonzero(np.searchsorted(lines, positions + 1) > np.searchsorted(lines, positions - 1, "right"))
+            for lines, positions in zip(self.lines, self._sample_positions(buffer_m, size), strict=True)
+        )
+        return size * size - rows * columns
 
     def _sample_positions(self, buffer_m: float, size: int) -> np.ndarray:
-        """The crop's pixel centres along both axes, with the patch's own pixel centres at whole numbers."""
+        """The crop's pixel centres along both axes, with the scene's own pixel centres at whole numbers."""
         return np.add.outer(self.centre, ((np.arange(size) + 0.5) * 2 / size - 1) * buffer_m / self.pixel_m - 0.5)
 
     def _blend(self, positions: np.ndarray, axis: int) -> Iterator[tuple[slice, np.ndarray]]:
         """Linear interpolation along an axis as a banded matrix, one dense strip at a time."""
         for start in range(0, len(positions), _STRIP):
             strip = positions[start : start + _STRIP]
-            first, end = (int(min(max(edge, 0), self.values.shape[axis])) for edge in (strip[0], strip[-1] + 2))
-            yield slice(first, end), np.maximum(0, 1 - np.abs(strip[:, None] - np.arange(first, end)))
+            used = slice(*np.searchsorted(self.lines[axis], [strip[0] - 1, strip[-1] + 1]))
+            yield used, np.maximum(0, 1 - np.abs(strip[:, None] - self.lines[axis][used]))

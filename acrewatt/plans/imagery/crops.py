@@ -39,7 +39,7 @@ def with_readability(frames: DataFrame, tiles: DataFrame) -> DataFrame:
 def _load_readable_patches(spark: SparkSession, data_dir: str, scenes_per_site: int = SCENES_TO_TRY) -> DataFrame:
     tiles = read_table(spark, data_dir, "scene_tiles")
     frames = candidate_frames(imagery_sites(spark, data_dir), read_table(spark, data_dir, "scenes"), scenes_per_site)
-    return with_patches(with_readability(frames, tiles).where("readable"), tiles, SITE_PERIOD)
+    return with_patches(with_readability(frames, tiles).where("readable"), tiles, SITE_PERIOD, CROP_SIZE)
 
 
 def _bands_of_crop(patch: dict, buffer_m: float) -> list[tuple]:

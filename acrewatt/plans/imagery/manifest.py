@@ -1,25 +1,36 @@
 """The manifest: one row per site that says what was found for it before and after construction."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.times import utc_text
-from acrewatt.operators.keyed import first_rows, lookup
-from acrewatt.operators.tiles import tiles_of
+from acrewatt.operators.cropping import with_needed_tiles
+from acrewatt.operators.keyed import broadcast_if_small, first_rows, lookup
+from acrewatt.operators.ordering import with_row_numbers
+from acrewatt.operators.tiles import TILE_KEY, TRUE_COLOUR, tiles_of
+from acrewatt.plans.imagery.crops import SITE_PERIOD, with_readability
 from acrewatt.plans.imagery.pictures import file_name, write_pictures
 from acrewatt.plans.imagery.selection import HAS_CROP, NO_SCENE, choose_crops, load_chosen_crops
 from acrewatt.plans.imagery.sites import TOP_SITES, frame_sites, imagery_sites, read_candidates, write_candidates
 from acrewatt.plans.imagery.windows import candidate_frames
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.scenes.terms import PERIODS
+from acrewatt.sources import files
 from acrewatt.sources.documents import read_json_rows, write_json_array, write_json_lines
-from acrewatt.sources.tables import read_as, read_table, table_path
+from acrewatt.sources.tables import read_as, read_table, store, table_path
 from acrewatt.sources.versions import VersionedTable
 from acrewatt.sources.workspace import checkpoint, checkpoint_measured, output_folder
 
+log = logging.getLogger(__name__)
+
 # Pixels along the side of a picture for the web site.
 PICTURE_SIZE = 600
 
+# A stopped run over all sites loses the work on at most so many.
+SITES_PER_INSTALMENT = 10_000
+
 MANIFEST_FILE = "manifest.json"
 MANIFEST_SCHEMA = """source_row bigint, facility_name string, state string, slug string, lat double, lon double,
     buffer_m double, before_status string, before_item_id string, before_date timestamp, before_cloud_cover double,
@@ -60,12 +71,18 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def run_imagery(
     spark: SparkSession, candidates: str, scenes: str, tiles: str, output: str, size: int = PICTURE_SIZE
 ) -> DataFrame:
-    """Write a before and an after picture of each site in a candidate file to `output`, and then their manifest."""
+    """Write a before and an after picture of each site in a candidate file to `output`, and then their manifest.
+
+    A picture that cannot be cut or written gives its own period a status that starts with `error`.
+    """
     sites = frame_sites(read_candidates(spark, candidates), "site_rank")
     frames, measured = checkpoint_measured(candidate_frames(sites, read_as(spark, scenes, "scenes")))
     candidate_tiles = tiles_of(read_as(spark, tiles, "scene_tiles"), frames, measured)
-    chosen = checkpoint(choose_crops(frames, candidate_tiles, size))
-    write_pictures(chosen, output, size)
+    chosen = checkpoint(choose_crops(with_readability(frames, candidate_tiles), candidate_tiles, size))
+    if (failed := write_pictures(chosen, output, size)) is not None:
+        log.warning("Not all pictures could be written to %s: %s", output, failed.first().failure)
+        status = F.expr("coalesce('error: cannot write (' || substring_index(failure, ':', 1) || ')', status)")
+        chosen = chosen.join(failed, list(SITE_PERIOD), "left").withColumn("status", status)
     write_json_array(assemble_manifest(sites, chosen).orderBy("site_rank"), f"{output}/{MANIFEST_FILE}")
     return read_manifest(spark, output)
 
@@ -102,33 +119,47 @@ class ManifestRun:
     def process(self, sites: DataFrame, frames: DataFrame, tiles: DataFrame) -> None:
         """Choose the crops of some sites from their candidate frames, and store their rows as one instalment."""
         number = self.progress.next_version()
-        rows = assemble_manifest(sites, choose_crops(frames, tiles)).drop(*PREVIEW_COLUMNS)
+        rows = assemble_manifest(sites, choose_crops(frames, tiles, patches=False)).drop(*PREVIEW_COLUMNS)
         self.progress.commit(number, rows.withColumn("instalment", F.lit(number)))
 
-    def complete(self, sites: DataFrame, scenes: DataFrame, tiles: DataFrame, instalments: int) -> DataFrame:
+    def process_in_instalments(self, sites: DataFrame, frames: DataFrame, tiles: DataFrame, most_sites: int) -> None:
+        """Process neighbouring sites together. One pass over the tiles sets aside those that each instalment needs."""
+        placed = with_row_numbers(sites, "place", F.floor("lon"), "lat", "source_row")
+        numbered = placed.selectExpr("* EXCEPT (place)", f"int((place - 1) div {most_sites}) AS instalment")
+        sites, found = checkpoint_measured(numbered, last=F.max("instalment"))
+        frames = checkpoint(frames.join(sites.select("source_row", "instalment"), "source_row"))
+        needs = with_needed_tiles(frames.where("readable")).select(*TILE_KEY, "instalment").distinct()
+        wanted = tiles.where(TRUE_COLOUR).join(broadcast_if_small(needs), list(TILE_KEY))
+        with files.staging_folder(sites.sparkSession, self.folder) as staging:
+            tiles = store(wanted, f"{staging}/tiles", "instalment")
+            for number in range(found.last + 1):
+                self.process(*(rows.where(f"instalment = {number}") for rows in (sites, frames, tiles)))
+
+    def complete(self, sites: DataFrame, scenes: DataFrame, tiles: DataFrame, most_sites: int) -> DataFrame:
         """Process all unfinished sites, write the manifest as JSON lines, and return it as read back."""
         pending, size = checkpoint_measured(self.unfinished(sites))
         if size.rows:
-            frames = checkpoint(candidate_frames(pending, scenes))
-            for instalment in range(instalments):
-                is_due = f"pmod(xxhash64(source_row), {instalments}) = {instalment}"
-                self.process(pending.where(is_due), frames.where(is_due), tiles)
+            frames = with_readability(candidate_frames(pending, scenes), tiles)
+            if size.rows > most_sites:
+                self.process_in_instalments(pending, frames, tiles, most_sites)
+            else:
+                self.process(pending, frames, tiles)
         write_json_lines(self.results().join(sites, "source_row", "semi"), f"{self.folder}/manifest", replace=True)
         return read_json_rows(sites.sparkSession, f"{self.folder}/manifest", MANIFEST_SCHEMA)
 
 
 def all_sites_manifest(
-    spark: SparkSession, data_dir: str, output: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, sites_per_instalment: int = SITES_PER_INSTALMENT
 ) -> DataFrame:
     """The manifest of every qualifying site. Calling it again with the same `output` resumes a stopped run."""
     scenes, tiles = read_table(spark, data_dir, "scenes"), read_table(spark, data_dir, "scene_tiles")
     run = ManifestRun(spark, output_folder(spark, output, "all-sites"))
-    return run.complete(imagery_sites(spark, data_dir), scenes, tiles, instalments)
+    return run.complete(imagery_sites(spark, data_dir), scenes, tiles, sites_per_instalment)
 
 
 def imagery_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that have both pictures to show, with the years for their captions and the number of such sites."""
-    manifest = assemble_manifest(imagery_sites(spark, data_dir), load_chosen_crops(spark, data_dir))
+    manifest = assemble_manifest(imagery_sites(spark, data_dir), load_chosen_crops(spark, data_dir, patches=False))
     years = (utc_text(f"{period}_date", "yyyy").alias(f"{period}_year") for period in PERIODS)
     pairs = manifest.where(IS_PAIR).select("source_row", "facility_name", "state", "slug", *years)
     pairs, size = checkpoint_measured(pairs)

@@ -9,13 +9,15 @@ from acrewatt.operators.keyed import spread
 from acrewatt.plans.imagery.crops import CROP_SIZE, SITE_PERIOD
 from acrewatt.plans.imagery.selection import HAS_CROP, load_chosen_crops
 from acrewatt.sources.image_formats import geotiff_bytes, png_bytes
-from acrewatt.sources.named_files import write_files
+from acrewatt.sources.named_files import require_no_failures, try_writing_files
 from acrewatt.sources.tables import store
 from acrewatt.sources.workspace import checkpoint, output_folder
 
-# File systems allow names of 255 bytes. A longer stem loses its start; its end keeps it unique.
+# File systems allow names of 255 bytes. A longer stem is split over folders after every so many characters.
 _LONGEST_STEM = 250
 
+INDEX_FILE = "index.parquet"
+
 
 def file_stem() -> Column:
     """Slug, row and period as a name that is safe in paths and URLs, and unique even where slugs repeat."""
@@ -23,12 +25,15 @@ def file_stem() -> Column:
 
 
 def file_name(extension: str) -> Column:
-    """The name of a crop's file of the given kind."""
-    return F.concat(F.right(file_stem(), F.lit(_LONGEST_STEM)), F.lit(f".{extension}"))
+    """The path of a crop's file of the given kind within its folder. Without slashes it spells the whole stem."""
+    return F.concat(F.regexp_replace(file_stem(), f"(.{{{_LONGEST_STEM}}})(?=.)", "$1/"), F.lit(f".{extension}"))
+
 
+def write_pictures(chosen: DataFrame, folder: str, size: int) -> DataFrame | None:
+    """Write every chosen crop as a 16-bit GeoTIFF and as a stretched PNG preview, from the executors.
 
-def write_pictures(chosen: DataFrame, folder: str, size: int) -> None:
-    """Write every chosen crop as a 16-bit GeoTIFF and as a stretched PNG preview, from the executors."""
+    Returns the site, period and `failure` of those that could not be written, or None if all were.
+    """
 
     def encode(patch: dict, used_buffer_m: float, crs: str, left_x: float, top_y: float, tif: str, png: str) -> dict:
         image = Patch(patch).crop(used_buffer_m, size)
@@ -38,14 +43,20 @@ def write_pictures(chosen: DataFrame, folder: str, size: int) -> None:
 
     names = {extension: file_name(extension) for extension in ("tif", "png")}
     crops = spread(chosen.where(HAS_CROP), *SITE_PERIOD).withColumns({**window_of("used_buffer_m"), **names})
-    write_files(crops.select("patch", "used_buffer_m", "crs", "left_x", "top_y", *names), folder, encode)
+    wanted = crops.select(*SITE_PERIOD, "patch", "used_buffer_m", "crs", "left_x", "top_y", *names)
+    return try_writing_files(wanted, SITE_PERIOD, folder, encode)
 
 
 def crop_image_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the image files of every site's chosen crops to `output`, and list them with their georeferencing."""
+    """Write the image files of every site's chosen crops to `output`, and list them with their georeferencing.
+
+    The list is also stored there, with the paths `tif` and `png` of each crop's files.
+    """
+    folder = output_folder(spark, output, "crop-images")
     chosen = checkpoint(load_chosen_crops(spark, data_dir).where(HAS_CROP))
-    write_pictures(chosen, output_folder(spark, output, "crop-images"), CROP_SIZE)
-    return chosen.withColumns({**window_of("used_buffer_m"), "file_stem": file_stem()}).selectExpr(
+    require_no_failures(write_pictures(chosen, folder, CROP_SIZE), folder)
+    paths = {extension: file_name(extension) for extension in ("tif", "png")}
+    index = chosen.withColumns({**window_of("used_buffer_m"), "file_stem": file_stem(), **paths}).selectExpr(
         *SITE_PERIOD,
         "file_stem",
         "crs",
@@ -54,7 +65,9 @@ def crop_image_export(spark: SparkSession, data_dir: str, output: str | None = N
         f"2 * used_buffer_m / {CROP_SIZE} AS pixel_m",
         f"{CROP_SIZE} AS width",
         f"{CROP_SIZE} AS height",
+        *paths,
     )
+    return store(index, f"{folder}/{INDEX_FILE}", replace=True).drop(*paths)
 
 
 def _preview(patch: dict, buffer_m: float) -> tuple:

@@ -4,7 +4,7 @@ A satellite returns to the same footprints again and again. Scenes are therefore
 before they meet any site, and the spatial join never sees the full depth of the catalog.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.times import utc_date
@@ -19,12 +19,17 @@ from acrewatt.sources.tables import read_table
 SCENES_TO_TRY = 5
 
 
+def best_first() -> list[Column]:
+    """The order in which scenes are preferred: least cloudy, then newest, then by id."""
+    return [F.asc("cloud_cover"), F.desc("acquired_at"), F.asc("scene_id")]
+
+
 def rank_scenes(scenes: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """The `count` best scenes per key with their `scene_rank`: least cloudy, then newest, then by id."""
-    return top_rows(scenes, keys, ["cloud_cover", F.desc("acquired_at"), "scene_id"], count, "scene_rank")
+    """The `count` best scenes per key with their `scene_rank`."""
+    return top_rows(scenes, keys, best_first(), count, "scene_rank")
 
 
-def _meeting(sites: DataFrame, footprints: DataFrame) -> DataFrame:
+def meeting_boxes(sites: DataFrame, footprints: DataFrame) -> DataFrame:
     """Join sites to the rows whose `bbox` meets their search box, by finding their centres in widened boxes."""
     margin = f"{1.001 * LARGEST_BUFFER_M / METRES_PER_DEGREE}D"
     widened = footprints.selectExpr(
@@ -42,7 +47,7 @@ def best_scenes(sites: DataFrame, scenes: DataFrame, count: int = SCENES_TO_TRY)
     """The best clear scenes for each framed site and period, with the site's frame and the scene's grid."""
     details = ("period", "scene_id", "acquired_at", "cloud_cover", *GRID_COLUMNS)
     clear = clear_in_periods(scenes).select("bbox", *details).distinct()
-    contenders = _meeting(sites, rank_scenes(clear, ["bbox", "period"], count))
+    contenders = meeting_boxes(sites, rank_scenes(clear, ["bbox", "period"], count))
     contenders = contenders.select("source_row", "slug", *SITE, "buffer_m", *details)
     return rank_scenes(contenders, ["source_row", "period"], count)
 
@@ -50,7 +55,7 @@ def best_scenes(sites: DataFrame, scenes: DataFrame, count: int = SCENES_TO_TRY)
 def count_matches(sites: DataFrame, scenes: DataFrame) -> DataFrame:
     """How many clear scenes (`matches`) meet each framed site in each period, where there is any."""
     clear = clear_in_periods(scenes).select("bbox", "period", "scene_id").distinct()
-    matching = _meeting(sites, clear.groupBy("bbox", "period").count())
+    matching = meeting_boxes(sites, clear.groupBy("bbox", "period").count())
     return matching.groupBy("source_row", "period").agg(F.sum("count").alias("matches"))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.pixels import (
@@ -14,12 +14,13 @@ from acrewatt.functions.pixels import (
     quality_verdicts,
 )
 from acrewatt.operators.cropping import Patch, with_patches
-from acrewatt.operators.keyed import first_rows
+from acrewatt.operators.keyed import broadcast_if_small, first_rows
 from acrewatt.plans.imagery.crops import CROP_SIZE, SITE_PERIOD, with_readability
 from acrewatt.plans.imagery.sites import imagery_sites
 from acrewatt.plans.imagery.windows import attempted_buffers, candidate_frames
 from acrewatt.plans.scenes.terms import PERIODS
 from acrewatt.sources.tables import read_table
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 
 NO_SCENE = "no_scene_found"
 UNREADABLE = "error: unreadable scene"
@@ -27,6 +28,9 @@ UNREADABLE = "error: unreadable scene"
 # True of `ok`, and of a crop that was kept despite its gaps, such as `ok_partial_nodata_37%`.
 HAS_CROP = "startswith(status, 'ok')"
 
+# The size of a row that names a site and a period.
+_SEARCH_BYTES = 32
+
 
 def _final_attempt(patch: dict, buffers: Sequence[float], size: int) -> tuple | None:
     """The first attempt with little enough missing data, or else the last, and how it measures.
@@ -45,67 +49,81 @@ def _final_attempt(patch: dict, buffers: Sequence[float], size: int) -> tuple |
 
 
 def _final_attempts(size: int) -> Column:
-    """Each readable frame's `_final_attempt`, or null where the frame is known not to matter.
+    """Each readable frame's `_final_attempt` or the `failure` that it met, or null where it is known not to matter.
 
     A frame that follows an acceptable, better-ranked one of the same search can never be chosen. With
-    frames in rank order, not resampling those saves most of the work.
+    frames in rank order, those are not resampled.
     """
     last_accepted = {}
 
     def measure(source_row: int, period: str, rank: int, patch: dict, buffers: Sequence[float]) -> tuple | None:
-        if last_accepted.get((source_row, period), rank) < rank:
+        if last_accepted.get((source_row, period), rank) < rank or not len(buffers):
             return None
-        if final := _final_attempt(patch, buffers, size):
-            _, _, missing, *deviations = final
-            if missing / size**2 < MOST_NODATA and min(deviations) >= LEAST_STD:
-                last_accepted.clear()
-                last_accepted[source_row, period] = rank
-        return final
+        try:
+            final = _final_attempt(patch, buffers, size)
+        except (ArithmeticError, LookupError, ValueError) as error:
+            return *[None] * 6, f"error: cannot crop ({type(error).__name__})"
+        _, _, missing, *deviations = final
+        if missing / size**2 < MOST_NODATA and min(deviations) >= LEAST_STD:
+            last_accepted.clear()
+            last_accepted[source_row, period] = rank
+        return *final, None
 
     returns = "attempt_no int, used_buffer_m double, missing int, red_std double, green_std double, blue_std double"
-    buffers = F.when(F.col("readable"), attempted_buffers()).otherwise(F.array())
-    return per_image(measure, returns, *SITE_PERIOD, "scene_rank", "patch", buffers)
-
+    buffers = F.expr(f"if(readable, {attempted_buffers()}, array())")
+    return per_image(measure, f"{returns}, failure string", *SITE_PERIOD, "scene_rank", "patch", buffers)
 
-def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE) -> DataFrame:
-    """The deciding frame of every site and period that has candidates, with its `status` and `patch`.
 
-    Trying scenes one after another would take a pass over the tiles for each. Instead all are fetched
-    at once, and the outcome is read off afterwards: the best-ranked scene that is acceptable or
-    unreadable ends the search, and if none does, the last one is kept. Scenes ranked behind an
-    unreadable one can never be reached, so their pixels are not fetched.
-    """
-    first_unreadable = F.min(F.expr("if(readable, NULL, scene_rank)")).over(Window.partitionBy(*SITE_PERIOD))
-    reachable = with_readability(frames, tiles).withColumn("last_rank", first_unreadable)
-    reachable = reachable.where("last_rank IS NULL OR scene_rank <= last_rank").drop("last_rank")
-
-    measured = (
-        with_patches(reachable, tiles, SITE_PERIOD)
+def _try_frames(frames: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
+    """Each frame with its `patch`, the `status` that choosing it would give, and whether it `ends_search`."""
+    status = f"""CASE WHEN NOT readable THEN '{UNREADABLE}' WHEN failure IS NOT NULL THEN failure
+        WHEN nodata_fraction < {MOST_NODATA}D THEN 'ok'
+        ELSE 'ok_partial_nodata_' || int(rint(100D * missing / {size**2})) || '%' END AS status"""
+    ends_search = "coalesce(scene_rank = last_rank OR failure IS NOT NULL OR acceptable, false) AS ends_search"
+    return (
+        with_patches(frames, tiles, SITE_PERIOD, size, attempted_buffers())
         .sortWithinPartitions(*SITE_PERIOD, "scene_rank")
         .withColumn("final", _final_attempts(size))
         .selectExpr("* EXCEPT (final)", "final.*", f"final.missing / {size**2} AS nodata_fraction")
         .withColumns(quality_verdicts())
-        .selectExpr("*", "NOT readable OR acceptable AS ends_search")
+        .selectExpr("* EXCEPT (failure)", status, ends_search)
     )
-    deciding = first_rows(
-        measured, SITE_PERIOD, F.desc("ends_search"), F.expr("if(ends_search, scene_rank, -scene_rank)")
+
+
+def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE, patches: bool = True) -> DataFrame:
+    """The deciding frame of every site and period that has candidates, with its `status` and, if wanted, `patch`.
+
+    The frames must say whether they are `readable`. The best-ranked scene that is acceptable, unreadable
+    or fails ends the search, and if none does, the last one is kept. Most searches end at their first
+    scene, so only that is fetched at first. A second pass fetches the others of the searches still open.
+    """
+    last_rank = "coalesce(min(if(readable, NULL, scene_rank)) OVER {0}, max(scene_rank) OVER {0})"
+    ranked = frames.withColumn("last_rank", F.expr(last_rank.format(f"(PARTITION BY {', '.join(SITE_PERIOD)})")))
+    reachable, unwanted = checkpoint(ranked.where("scene_rank <= last_rank")), [] if patches else ["patch"]
+    first, found = checkpoint_measured(
+        _try_frames(reachable.where("scene_rank = 1"), tiles, size).drop(*unwanted),
+        open=F.expr("count_if(NOT ends_search)"),
     )
-    status = f"""CASE WHEN NOT readable THEN '{UNREADABLE}' WHEN nodata_fraction < {MOST_NODATA}D THEN 'ok'
-        ELSE 'ok_partial_nodata_' || int(rint(100D * missing / {size**2})) || '%' END AS status"""
-    return deciding.selectExpr("*", status)
+    if not found.open:
+        return first
+    still_open = broadcast_if_small(first.where("NOT ends_search").select(*SITE_PERIOD), found.open * _SEARCH_BYTES)
+    others = _try_frames(reachable.where("scene_rank > 1").join(still_open, list(SITE_PERIOD), "semi"), tiles, size)
+    deciding = first_rows(others.drop(*unwanted), SITE_PERIOD, F.desc("ends_search"), "scene_rank")
+    return first.where("ends_search").unionByName(deciding)
 
 
-def load_chosen_crops(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_chosen_crops(spark: SparkSession, data_dir: str, patches: bool = True) -> DataFrame:
     """The result of `choose_crops` for all qualifying sites of a data folder."""
     frames = candidate_frames(imagery_sites(spark, data_dir), read_table(spark, data_dir, "scenes"))
-    return choose_crops(frames, read_table(spark, data_dir, "scene_tiles"))
+    tiles = read_table(spark, data_dir, "scene_tiles")
+    return choose_crops(with_readability(frames, tiles), tiles, patches=patches)
 
 
 def crop_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every site and period, how the search ended and which crop, if any, it chose."""
     details = ("scene_id", "scene_rank", "attempt_no", "used_buffer_m", "nodata_fraction", "flat")
     wanted = imagery_sites(spark, data_dir).selectExpr("source_row", f"explode(array{tuple(PERIODS)}) AS period")
-    return wanted.join(load_chosen_crops(spark, data_dir), list(SITE_PERIOD), "left").selectExpr(
+    return wanted.join(load_chosen_crops(spark, data_dir, patches=False), list(SITE_PERIOD), "left").selectExpr(
         *SITE_PERIOD,
         f"coalesce(status, '{NO_SCENE}') AS status",
         *(f"if(readable, {name}, NULL) AS {name}" for name in details),

@@ -1,6 +1,6 @@
 """Planning crops without touching a pixel: their ground squares, pixel windows and the tiles under them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.pixels import BANDS
@@ -22,14 +22,14 @@ def candidate_frames(sites: DataFrame, scenes: DataFrame, count: int = SCENES_TO
     return with_utm(best, SITE, "crs").drop(*SITE)
 
 
-def attempted_buffers() -> Column:
-    """The half-widths to try in turn, from `buffer_m` down to the last one."""
+def attempted_buffers() -> str:
+    """SQL for the half-widths to try in turn, from `buffer_m` down to the last one."""
     attempts, previous, largest = ["buffer_m"], "buffer_m", LARGEST_BUFFER_M
     while largest > LAST_BUFFER_M:
         shrunk = f"{previous} * {SHRINK_FACTOR}D"
         attempts.append(f"if({previous} > {LAST_BUFFER_M}, greatest({shrunk}, {LAST_BUFFER_M}), NULL)")
         previous, largest = shrunk, largest * SHRINK_FACTOR
-    return F.expr(f"array_compact(array({', '.join(attempts)}))")
+    return f"array_compact(array({', '.join(attempts)}))"
 
 
 def _load_located_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _load_located_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground square and pixel window of every crop that may be tried, attempt by attempt."""
     attempts = _load_located_frames(spark, data_dir).select(
-        "*", F.posexplode(attempted_buffers()).alias("attempt", "used_buffer_m")
+        "*", F.posexplode(F.expr(attempted_buffers())).alias("attempt", "used_buffer_m")
     )
     window = window_of("used_buffer_m")
     return attempts.withColumns(window).selectExpr(

@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.pixels import BANDS, STRETCH_PERCENTILES, TILE, quality_verdicts
 from acrewatt.functions.projections import is_utm_crs
-from acrewatt.operators.keyed import broadcast_if_small, lookup
+from acrewatt.operators.keyed import broadcast_if_small, lookup, spread
 from acrewatt.operators.overviews import overview_rows
 from acrewatt.operators.tiles import (
+    REAL_COLS,
+    REAL_ROWS,
+    TILE_IN_SCENE,
     TILE_KEY,
     TILES_IN_SCENE,
     TRUE_COLOUR,
     band_count,
     scene_pixels,
+    tiles_of,
     with_colour_tiles,
 )
 from acrewatt.sources.tables import read_table, store
-from acrewatt.sources.workspace import checkpoint, checkpoint_measured, output_folder
+from acrewatt.sources.workspace import checkpoint_measured, output_folder
 
 OVERVIEW_FACTORS = (2, 4, 8)
 SATURATED = 65535
 
+# Squares of so many tiles a side are counted by one task each.
+_REGION_TILES = 64
+
 
 def scenes_with_all_bands(tiles: DataFrame) -> DataFrame:
     """The `scene_id` of every scene that has at least one tile in each true-colour band. No pixels are read."""
@@ -59,9 +66,13 @@ def scene_raster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen every readable scene for missing data, dead bands and saturation. Pixels without a tile count as 0."""
-    tiles = read_table(spark, data_dir, "scene_tiles")
-    scenes, size = checkpoint_measured(readable_scenes(read_table(spark, data_dir, "scenes"), tiles))
+    """Screen every readable scene for missing data, dead bands and saturation."""
+    return screen_scenes(read_table(spark, data_dir, "scenes"), read_table(spark, data_dir, "scene_tiles"))
+
+
+def screen_scenes(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The measures and verdicts of those of the scenes that are readable. Pixels without a tile count as 0."""
+    scenes, size = checkpoint_measured(readable_scenes(scenes, tiles))
     stored = (
         scene_pixels(with_colour_tiles(scenes, size, tiles), ["scene_id"])
         .where("greatest(red, green, blue) > 0")
@@ -96,39 +107,29 @@ def raster_overviews(spark: SparkSession, data_dir: str, output: str | None = No
 def stretch_limits(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per `grid_code`: how many positive values its readable scenes hold, and their percentiles `p2` and `p98`.
 
-    A 16-bit percentile is found one byte at a time, from two histograms of at most 256 counts. That is
-    exact, and takes less computing than feeding every value to a quantile sketch.
+    The pixels are read once. Neighbouring tiles meet in one task, which drops their copies and reduces them
+    to a count per 16-bit value. Those histograms merge exactly and never exceed 65,535 rows per footprint.
     """
     scenes, size = checkpoint_measured(readable_scenes(scenes, tiles, "grid_code"))
-
-    def positive_values(of_scenes: DataFrame, *keys: str) -> DataFrame:
-        pixels = scene_pixels(with_colour_tiles(of_scenes, size, tiles), keys)
-        return pixels.unpivot(list(keys), list(BANDS), "band", "value").where("value > 0")
-
-    coarse = positive_values(scenes, "grid_code").groupBy("grid_code", F.expr("shiftright(value, 8) AS high")).count()
-    holding = (
-        coarse.selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY grid_code) AS positive_values",
-            "sum(count) OVER (PARTITION BY grid_code ORDER BY high) - count AS below",
-        )
-        .selectExpr("*", f"explode(array{STRETCH_PERCENTILES}) AS percent")
-        .selectExpr("*", "(percent * positive_values + 99) div 100 - below AS position")
-    )
-    holding = checkpoint(holding.where("position BETWEEN 1 AND count").drop("count"))
-    ends = holding.groupBy("grid_code").agg(F.expr("min(high) AS dark"), F.expr("max(high) AS bright"))
-    ends = broadcast_if_small(ends, size.bytes)
-    fine = (
-        positive_values(lookup(scenes, ends, ["grid_code"]), "grid_code", "dark", "bright")
-        .selectExpr("*", "shiftright(value, 8) AS high")
-        .where("high IN (dark, bright)")
-        .groupBy("grid_code", "high", "value")
+    wanted = tiles_of(tiles.where(TRUE_COLOUR), scenes, size).drop("fetched_at")
+    placed = lookup(wanted, broadcast_if_small(scenes, size.bytes), ["scene_id"], "inner").where(TILE_IN_SCENE)
+    region = F.expr(f"xxhash64(scene_id, tile_row div {_REGION_TILES}, tile_col div {_REGION_TILES})")
+    histograms = (
+        spread(placed.withColumn("region", region), "region")
+        .distinct()
+        .selectExpr("grid_code", "dn", f"{REAL_ROWS} AS rows", f"{REAL_COLS} AS columns")
+        .selectExpr("* EXCEPT (dn)", "posexplode(dn) AS (element, value)")
+        .where(f"value > 0 AND element < {TILE} * rows AND element % {TILE} < columns")
+        .groupBy("grid_code", "value")
         .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY grid_code, high ORDER BY value) AS up_to")
     )
-    limits = (F.expr(f"min(if(percent = {percent}, value, NULL)) AS p{percent}") for percent in STRETCH_PERCENTILES)
-    reaching = fine.join(holding, ["grid_code", "high"]).where("up_to >= position")
-    return reaching.groupBy("grid_code", "positive_values").agg(*limits)
+    running = histograms.selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY grid_code) AS positive_values",
+        "sum(count) OVER (PARTITION BY grid_code ORDER BY value) AS up_to",
+    )
+    limit = "min(if(100 * up_to >= {0} * positive_values, value, NULL)) AS p{0}"
+    return running.groupBy("grid_code", "positive_values").agg(*map(F.expr, map(limit.format, STRETCH_PERCENTILES)))
 
 
 def approx_stretch_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,28 @@
 
 import posixpath
 import re
+import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from acrewatt.sources import files
+from acrewatt.sources.workspace import checkpoint_measured
 
+# The pauses before each further attempt at a row's files.
+RETRY_SECONDS = (0.1, 0.5)
 
-def write_files(rows: DataFrame, folder: str, render: Callable[..., Mapping[str, bytes]]) -> None:
-    """Write into `folder` the files that `render` returns, by name, when called with each row's columns.
+
+def try_writing_files(
+    rows: DataFrame, keys: Sequence[str], folder: str, render: Callable[..., Mapping[str, bytes]]
+) -> DataFrame | None:
+    """Write into `folder` the files that `render` returns, by name, when called with each row's other columns.
+
+    Returns the `keys` and the `failure` of the rows that failed in every attempt, or None if none did.
 
     Each file is written under a random name in a staging folder, and moved into place once it is whole.
     A task that is run again replaces its files with the same content, and whatever a lost task left
@@ -25,16 +35,44 @@ def write_files(rows: DataFrame, folder: str, render: Callable[..., Mapping[str,
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, directory = file_system(folder_uri)
+
+            def write_row(row: dict) -> None:
+                for name, content in render(**row).items():
+                    draft, target = f"{directory}/{staging_name}/{uuid.uuid4().hex}", f"{directory}/{_inside(name)}"
+                    with system.open_output_stream(draft) as stream:
+                        stream.write(content)
+                    if "/" in name:
+                        system.create_dir(posixpath.dirname(target))
+                    system.move(draft, target)
+
             for batch in batches:
-                for row in batch.to_pylist():
-                    for name, content in render(**row).items():
-                        draft = f"{directory}/{staging_name}/{uuid.uuid4().hex}"
-                        with system.open_output_stream(draft) as stream:
-                            stream.write(content)
-                        system.move(draft, f"{directory}/{_plain(name)}")
-                yield pa.record_batch({"rows": [batch.num_rows]})
+                failures = [_failure_of(write_row, row) for row in batch.drop_columns(list(keys)).to_pylist()]
+                yield batch.append_column("failure", pa.array(failures, pa.string())).select([*keys, "failure"])
+
+        outcomes = rows.mapInArrow(write, rows.select(*keys, F.expr("string(NULL) AS failure")).schema)
+        failed, size = checkpoint_measured(outcomes.where("failure IS NOT NULL"))
+    return failed if size.rows else None
+
+
+def write_files(rows: DataFrame, folder: str, render: Callable[..., Mapping[str, bytes]]) -> None:
+    """Like `try_writing_files`, but raising an OSError at the end if any row failed."""
+    require_no_failures(try_writing_files(rows, [], folder, render), folder)
+
+
+def require_no_failures(failed: DataFrame | None, folder: str) -> None:
+    """Raise an OSError if `try_writing_files` returned any failures."""
+    if failed is not None:
+        raise OSError(f"Not all files could be written to {folder}: {failed.first().failure}")
+
 
-        rows.mapInArrow(write, "rows bigint").write.format("noop").mode("append").save()
+def _failure_of(action: Callable[[dict], None], row: dict) -> str | None:
+    for pause in (0, *RETRY_SECONDS):
+        time.sleep(pause)
+        try:
+            return action(row)
+        except (OSError, ArithmeticError, LookupError, ValueError) as error:
+            failure = f"{type(error).__name__}: {error}"
+    return failure
 
 
 def copy_files(names: DataFrame, source: str, folder: str) -> None:
@@ -42,7 +80,7 @@ def copy_files(names: DataFrame, source: str, folder: str) -> None:
     system, directory = file_system(files.full_uri(names.sparkSession, source))
 
     def read(name: str) -> dict[str, bytes]:
-        with system.open_input_stream(f"{directory}/{_plain(name)}", compression=None) as stream:
+        with system.open_input_stream(f"{directory}/{_inside(name)}", compression=None) as stream:
             return {name: stream.read()}
 
     write_files(names.select("name"), folder, read)
@@ -53,7 +91,7 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _plain(name: str) -> str:
-    if posixpath.basename(name) != name:
+def _inside(name: str) -> str:
+    if any(part in ("", ".", "..") for part in name.split("/")):
         raise ValueError(f"{name} is not a plain file name.")
     return name

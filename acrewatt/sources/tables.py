@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from acrewatt.functions.text import quoted_name
+from acrewatt.sources import files
+from acrewatt.sources.workspace import checkpoint
 
 INVENTORY_COLUMNS = (
     "facility_name",
@@ -61,7 +63,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str, *partition_by: str, replace: bool = False) -> DataFrame:
-    """Write the rows and return them as read back. An existing `path` is an error unless asked to `replace` it."""
+    """Write the rows and return them as read back. An existing `path` is an error unless asked to `replace` it.
+
+    Rows that replace others are computed in full first, so that bad input cannot cost the old ones.
+    """
+    if replace and files.exists(rows.sparkSession, path):
+        rows = checkpoint(rows)
     rows.write.mode("overwrite" if replace else "errorifexists").partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*map(quoted_name, rows.columns)) if partition_by else stored

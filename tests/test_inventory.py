@@ -84,6 +84,10 @@ def test_publishing_again_refreshes_schema_and_rows_but_a_failure_leaves_the_tab
     publish_catalog_table(spark, wider, folder, "republished")
     with pytest.raises(ValueError, match="lacks"):
         publish_catalog_table(spark, export_csv(tmp_path / "3.csv", [facility(4)], ["state"]), folder, "republished")
+    with pytest.raises(Exception, match="junk"):
+        publish_catalog_table(spark, export_csv(tmp_path / "4.csv", [facility("junk")]), folder, "republished")
+    with pytest.raises(Exception, match="junk"):
+        run_cleaning(spark, str(tmp_path / "4.csv"), folder)
     assert records(spark.sql("SELECT source_row, water FROM republished")) == [{"source_row": 3, "water": "river"}]
 
 
