@@ -1,8 +1,8 @@
 """Telling from a site's before and after pictures whether it was really built.
 
-There is no ground truth, so the model learns from the inventory itself: most sites listed as built or
+Few sites are ever inspected, so the model learns from the inventory itself: most sites listed as built or
 building are, and most others are not. Where the pictures clearly disagree with the list, the status is
-flagged for an editor to check.
+flagged for an editor to check. Each site is judged by a model that has not seen its own status.
 """
 
 import numpy as np
@@ -17,7 +17,7 @@ from acrewatt.plans.imagery.sites import frame_sites, visible_sites
 from acrewatt.plans.imagery.windows import candidate_frames
 from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.inventory.terms import BUILT_STATUSES, FACILITY_KEY, KNOWN_STATUSES, has_status
-from acrewatt.plans.models.learning import Inputs, classify
+from acrewatt.plans.models.learning import Inputs, classify_out_of_fold
 from acrewatt.plans.scenes.composites import BRIGHTENING
 from acrewatt.sources.tables import read_table
 from acrewatt.sources.workspace import output_folder
@@ -30,11 +30,11 @@ ROOF_SHADES = (3000, 6000)
 
 # Nested squares around the site, as half-widths in pixels of the crop.
 _ZONES = {"centre": CROP_SIZE // 15, "plot": CROP_SIZE // 4, "frame": CROP_SIZE // 2}
-_SIGNS = [f"{zone}_{sign}" for zone in _ZONES for sign in ("roofed", "newly_roofed", "gain")]
+_SIGNS = [f"{zone}_{sign}" for zone in _ZONES for sign in ("roofed", "newly_roofed", "gain", "unseen")]
 
 
-def _signs_of_building(before_patch: dict, after_patch: dict, buffer_m: float) -> tuple | None:
-    """Per zone: the shares of roofed and of newly roofed pixels, and the mean gain; None if a zone is unseen."""
+def _signs_of_building(before_patch: dict, after_patch: dict, buffer_m: float) -> tuple:
+    """Per zone: the shares of roofed and of newly roofed pixels, the mean gain, and whether no pixel is seen."""
     before, after, valid = aligned_crops(before_patch, after_patch, buffer_m)
     roofed = (after.min(axis=0) >= ROOF_SHADES[0]) & (after.max(axis=0) <= ROOF_SHADES[1])
     gain = (after - before).sum(axis=0) / BRIGHTENING
@@ -43,22 +43,23 @@ def _signs_of_building(before_patch: dict, after_patch: dict, buffer_m: float) -
     for half in _ZONES.values():
         zone = (slice(CROP_SIZE // 2 - half, CROP_SIZE // 2 + half),) * 2
         seen = valid[zone]
-        if not seen.any():
-            return None
-        signs += [layer[zone][seen].mean() for layer in layers]
+        signs += [*(layer[zone][seen].sum() / max(seen.sum(), 1) for layer in layers), float(not seen.any())]
     return tuple(signs)
 
 
 def construction_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """For every large site with both pictures: how likely it was built, and whether its status is doubtful."""
+    """For every large site with both pictures: how likely it was built, and whether its status is doubtful.
+
+    Unlike in the manifest, an unreadable scene does not end the search for a picture; the next one is tried.
+    """
     sites = frame_sites(visible_sites(load_facilities(spark, data_dir), KNOWN_STATUSES), "status")
     tiles = read_table(spark, data_dir, "scene_tiles")
     frames = with_readability(candidate_frames(sites, read_table(spark, data_dir, "scenes")), tiles)
-    pairs = pair_crops(choose_crops(frames.where("readable").drop("readable"), tiles))
+    pairs = pair_crops(choose_crops(frames.where("readable"), tiles))
     returns = ", ".join(f"{name} double" for name in _SIGNS)
     signs = per_image(_signs_of_building, returns, "before_patch", "after_patch", "common_buffer_m")
-    seen = pairs.select("source_row", F.inline(F.array(signs))).dropna()
-    judged = classify(
+    seen = pairs.select("source_row", F.inline(F.array(signs)))
+    judged = classify_out_of_fold(
         seen.join(sites, "source_row"),
         "source_row",
         has_status(BUILT_STATUSES),

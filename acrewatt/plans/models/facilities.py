@@ -17,7 +17,7 @@ from acrewatt.plans.inventory.terms import (
     has_status,
     status_group,
 )
-from acrewatt.plans.models.learning import Inputs, category, classify, indicators, magnitude, regress
+from acrewatt.plans.models.learning import Inputs, apply_regression, category, classify, indicators, magnitude, regress
 from acrewatt.plans.proximity.bands import load_scored_facilities
 from acrewatt.sources.tables import read_table
 from acrewatt.sources.workspace import checkpoint_measured, output_folder
@@ -29,20 +29,29 @@ def _size() -> dict[str, Column]:
     return {**magnitude("acres", acreage()), **magnitude("mw", F.col("mw_min"))}
 
 
+def _capacity_inputs() -> Inputs:
+    return Inputs(
+        numbers={**magnitude("acres", acreage()), **indicators("status", KNOWN_STATUSES)},
+        categories={"owner": category("operator_name"), "place": category("state")},
+    )
+
+
+def estimate_capacity(facilities: DataFrame, model_dir: str) -> DataFrame:
+    """The `source_row` and `predicted_mw` of any clean facilities, from a model that `capacity_imputation` saved."""
+    estimates = apply_regression(facilities, _capacity_inputs(), ["source_row"], model_dir)
+    return estimates.selectExpr("source_row", "exp(prediction) AS predicted_mw")
+
+
 def capacity_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate every facility's megawatts from its acreage, status, operator and state.
 
     The estimate stands in `predicted_mw`, beside the disclosed `mw_min`, which is left as it is.
     """
-    inputs = Inputs(
-        numbers={**magnitude("acres", acreage()), **indicators("status", KNOWN_STATUSES)},
-        categories={"owner": category("operator_name"), "place": category("state")},
-    )
     estimates = regress(
         load_facilities(spark, data_dir),
         "source_row",
         F.log("mw_min"),
-        inputs,
+        _capacity_inputs(),
         keep=["source_row", "mw_min"],
         model_dir=output_folder(spark, output, "capacity-model"),
     )

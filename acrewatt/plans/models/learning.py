@@ -7,14 +7,18 @@ handful for a classifier, whatever the size of the table.
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acrewatt.operators.keyed import broadcast_if_small, lookup, union_all
+from acrewatt.session import side_by_side
+from acrewatt.sources import files
 from acrewatt.sources.workspace import Measures, checkpoint_measured
 
 log = logging.getLogger(__name__)
@@ -22,8 +26,8 @@ log = logging.getLogger(__name__)
 # One labelled row in this many is held out for testing.
 HOLD_OUT = 5
 
-# Categories are hashed into this many indicators, so the model's size does not grow with the data.
-CATEGORY_BUCKETS = 256
+# A classifier usually converges within ten passes. One that has not after this many is reported.
+MOST_PASSES = 100
 
 # The ridge penalty weighs as much as this many rows, which keeps rare categories near the average.
 PRIOR_ROWS = 5.0
@@ -31,7 +35,7 @@ PRIOR_ROWS = 5.0
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a model may see: numbers that are never null, and texts, which may be."""
+    """What a model may see: numbers that are never null, and, for a regression, texts, which may be."""
 
     numbers: Mapping[str, Column]
     categories: Mapping[str, Column] = field(default_factory=dict)
@@ -62,8 +66,8 @@ def classify(rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep:
     The area under the ROC curve of the test rows is logged.
     """
     examples, counts = _examples(rows, row_id, label.cast("double"), inputs, keep)
-    learner = GeneralizedLinearRegression(family="binomial", regParam=_penalty(counts), maxIter=10, tol=1e-3)
-    scored = _fit_and_score(examples, counts, inputs, learner, model_dir, uninformed=0.5)
+    _fit_classifier(examples.where("split = 'train'"), counts.train, inputs, model_dir)
+    scored = _score(examples, model_dir, uninformed=0.5)
     if 0 < (counts.test_mean or 0) < 1:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")
         area = evaluator.evaluate(scored.where("split = 'test'"))
@@ -73,29 +77,84 @@ def classify(rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep:
     return scored.selectExpr(*keep, "split", "label = 1 AS label", "prediction AS probability")
 
 
+def classify_out_of_fold(
+    rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep: list[str], model_dir: str
+) -> DataFrame:
+    """Return `keep`, `label` and a `probability` from a model that never saw the row, for judging the labels.
+
+    The rows are dealt into `HOLD_OUT` folds, and each `fold` is scored by a model of all the others.
+    """
+    fold = F.pmod(F.xxhash64(row_id), F.lit(HOLD_OUT)).cast("int")
+    examples, counts = checkpoint_measured(
+        _with_inputs(rows, inputs, *keep, fold.alias("fold"), label.cast("double").alias("label")),
+        **{f"outside_{number}": F.expr(f"count(if(fold <> {number}, label, NULL))") for number in range(HOLD_OUT)},
+    )
+
+    def score_fold(number: int) -> DataFrame:
+        others, folder = examples.where(f"label IS NOT NULL AND fold <> {number}"), f"{model_dir}/fold-{number}"
+        _fit_classifier(others, getattr(counts, f"outside_{number}"), inputs, folder)
+        return _score(examples.where(f"fold = {number}"), folder, uninformed=0.5)
+
+    folds = side_by_side(rows.sparkSession, *(partial(score_fold, number) for number in range(HOLD_OUT)))
+    return union_all(folds).selectExpr(*keep, "fold", "label = 1 AS label", "prediction AS probability")
+
+
 def regress(rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep: list[str], model_dir: str) -> DataFrame:
     """Learn a number, and return `keep`, `split` and a `prediction` within the trained range for all rows.
 
+    The numbers get a linear model. Then, for each text in turn, every category gets the mean of what is
+    still unexplained, shrunk towards 0. Those effects are tables, so there may be any number of categories.
     The error on the test rows is logged beside that of always predicting the train rows' mean.
     """
     examples, counts = _examples(rows, row_id, label, inputs, keep)
-    learner = LinearRegression(solver="normal", regParam=_penalty(counts), standardization=False)
-    scored = _fit_and_score(examples, counts, inputs, learner, model_dir, uninformed=0.0)
     least, mean, most = (figure or 0.0 for figure in (counts.train_least, counts.train_mean, counts.train_most))
-    scored = scored.withColumn("prediction", F.expr(f"least({most}D, greatest({least}D, prediction))"))
+    train = examples.where("split = 'train'")
+    learner = LinearRegression(solver="normal", regParam=_penalty(counts.train), standardization=False)
+    _fit(train, counts.train, inputs, learner, f"{model_dir}/numbers")
+    train = _score(train, f"{model_dir}/numbers", uninformed=0.0)
+    for name in inputs.categories:
+        effect = F.expr(f"sum(label - prediction) / (count(*) + {PRIOR_ROWS}D) AS effect")
+        train.groupBy(name).agg(effect).write.parquet(f"{model_dir}/effects/{name}")
+        train = _with_effect(train, name, model_dir)
+    files.write_note(rows.sparkSession, f"{model_dir}/range.json", {"least": least, "most": most})
+
+    scored = _predict(examples, inputs, model_dir)
     errors = (F.expr(f"sqrt(avg(pow(label - {guess}, 2)))") for guess in ("prediction", f"{mean}D"))
     error, baseline = scored.where("split = 'test'").agg(*errors).first()
     log.info("%s: test error %s against a baseline of %s on %d rows", model_dir, error, baseline, counts.test)
     return scored.select(*keep, "split", "prediction")
 
 
+def apply_regression(rows: DataFrame, inputs: Inputs, keep: list[str], model_dir: str) -> DataFrame:
+    """`keep` and the `prediction` of the model that `regress` saved for the same inputs."""
+    return _predict(_with_inputs(rows, inputs, *keep), inputs, model_dir).select(*keep, "prediction")
+
+
+def _predict(examples: DataFrame, inputs: Inputs, model_dir: str) -> DataFrame:
+    if not (trained := files.read_note(examples.sparkSession, f"{model_dir}/range.json")):
+        raise FileNotFoundError(f"There is no finished model in {model_dir}")
+    scored = _score(examples, f"{model_dir}/numbers", uninformed=0.0)
+    for name in inputs.categories:
+        scored = _with_effect(scored, name, model_dir)
+    return scored.withColumn("prediction", F.expr("least({most}D, greatest({least}D, prediction))".format(**trained)))
+
+
+def _with_effect(scored: DataFrame, name: str, model_dir: str) -> DataFrame:
+    effects = scored.sparkSession.read.schema(f"{name} string, effect double").parquet(f"{model_dir}/effects/{name}")
+    joined = lookup(scored, broadcast_if_small(effects), [name])
+    return joined.withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")
+
+
+def _with_inputs(rows: DataFrame, inputs: Inputs, *keep: Column | str) -> DataFrame:
+    return rows.select(*keep, *(value.alias(name) for name, value in {**inputs.numbers, **inputs.categories}.items()))
+
+
 def _examples(
     rows: DataFrame, row_id: str, label: Column, inputs: Inputs, keep: list[str]
 ) -> tuple[DataFrame, Measures]:
-    named = (value.alias(name) for name, value in {"label": label, **inputs.numbers, **inputs.categories}.items())
     split = f"CASE WHEN label IS NULL THEN 'unlabeled' WHEN {row_id} % {HOLD_OUT} = 0 THEN 'test' ELSE 'train' END"
     return checkpoint_measured(
-        rows.select(*keep, *named).withColumn("split", F.expr(split)),
+        _with_inputs(rows, inputs, *keep, label.alias("label")).withColumn("split", F.expr(split)),
         train=F.expr("count_if(split = 'train')"),
         train_least=F.expr("min(if(split = 'train', label, NULL))"),
         train_mean=F.expr("avg(if(split = 'train', label, NULL))"),
@@ -105,21 +164,29 @@ def _examples(
     )
 
 
-def _penalty(counts: Measures) -> float:
-    return PRIOR_ROWS / max(counts.train, 1)
+def _penalty(train_rows: int) -> float:
+    return PRIOR_ROWS / max(train_rows, 1)
 
 
-def _fit_and_score(
-    examples: DataFrame, counts: Measures, inputs: Inputs, learner: Estimator, model_dir: str, uninformed: float
-) -> DataFrame:
-    """Fit on the train rows alone, save the model, and add the `prediction` of the reloaded one to all rows."""
-    if not counts.train:
+def _fit_classifier(train: DataFrame, train_rows: int, inputs: Inputs, model_dir: str) -> None:
+    learner = GeneralizedLinearRegression(family="binomial", regParam=_penalty(train_rows), maxIter=MOST_PASSES)
+    model = _fit(train, train_rows, inputs, learner, model_dir)
+    if model and model.stages[-1].summary.numIterations >= MOST_PASSES:
+        log.warning("%s: the fit has not converged after %d passes", model_dir, MOST_PASSES)
+
+
+def _fit(train: DataFrame, train_rows: int, inputs: Inputs, learner: Estimator, model_dir: str) -> PipelineModel | None:
+    """Fit a model of the numbers and save it, if there is anything to learn from."""
+    if not train_rows:
         log.warning("%s: there is nothing to learn from, so no model is saved", model_dir)
+        return None
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(inputs.numbers), outputCol="features"), learner]).fit(train)
+    model.save(model_dir)
+    return model
+
+
+def _score(examples: DataFrame, model_dir: str, uninformed: float) -> DataFrame:
+    """Add the `prediction` of the saved model, or the uninformed guess if none was saved."""
+    if not files.exists(examples.sparkSession, model_dir):
         return examples.withColumn("prediction", F.lit(uninformed))
-    steps, columns = [], list(inputs.numbers)
-    if inputs.categories:
-        steps.append(FeatureHasher(inputCols=list(inputs.categories), outputCol="hashed", numFeatures=CATEGORY_BUCKETS))
-        columns.append("hashed")
-    steps += [VectorAssembler(inputCols=columns, outputCol="features"), learner]
-    Pipeline(stages=steps).fit(examples.where("split = 'train'")).save(model_dir)
-    return PipelineModel.load(model_dir).transform(examples)
+    return PipelineModel.load(model_dir).transform(examples).drop("features")

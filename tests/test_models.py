@@ -1,11 +1,19 @@
 """The models on held-out rows, and the guarantee that held-out rows teach them nothing."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from acrewatt.plans.inventory.cleaning import load_facilities
 from acrewatt.plans.models.construction import construction_detection
-from acrewatt.plans.models.facilities import cancellation_risk, capacity_imputation, capacity_outlook, pushback_model
-from acrewatt.plans.models.land_cover import land_cover_change, land_cover_clusters, read_classes
+from acrewatt.plans.models.facilities import (
+    cancellation_risk,
+    capacity_imputation,
+    capacity_outlook,
+    estimate_capacity,
+    pushback_model,
+)
+from acrewatt.plans.models.land_cover import land_cover_change, land_cover_clusters, learn_classes, read_classes
 from tests.brute_force import area_under_roc
 from tests.builders import facility, read_rows, scene, site, terrain, tiles_of, write_tables
 from tests.support import keyed, records, sample_data, stated
@@ -110,16 +118,70 @@ def test_land_cover_change_counts_pixels_seen_in_both_periods(spark, tmp_path):
 
 
 def test_statuses_that_the_pictures_contradict_are_flagged(spark, tmp_path):
-    mislisted = {7, 20}
+    mislisted, unseen = {7, 20}, 33
     sites, scenes, tiles = [], [], []
     for zone in range(1, 61):
         is_built = zone % 2 == 0
         after = terrain(100 + zone)
         after[:, 19:31, 16:29] += 3000 * is_built
+        after[:, 19:31, 16:29] *= zone != unseen
         sites.append(site(zone, zone, status="Operating" if is_built != (zone in mislisted) else "Proposed"))
         scenes += [scene(f"before-{zone}", zone), scene(f"after-{zone}", zone, "2026-01-01")]
         tiles += tiles_of(f"before-{zone}", terrain(zone)) + tiles_of(f"after-{zone}", after)
     data = write_tables(tmp_path, facilities=sites, scenes=scenes, scene_tiles=tiles)
     rows = keyed(construction_detection(spark, data), "source_row")
     assert {zone for zone, row in rows.items() if row["built_probability"] > 0.5} == set(range(2, 61, 2))
-    assert {zone for zone, row in rows.items() if row["status_doubtful"]} == mislisted
+    assert {zone for zone, row in rows.items() if row["status_doubtful"]} == mislisted and len(rows) == 60
+
+    sites[6]["status"] = "Proposed"
+    corrected = write_tables(tmp_path / "corrected", facilities=sites, scenes=scenes, scene_tiles=tiles)
+    own = keyed(construction_detection(spark, corrected), "source_row")[7]
+    assert own["built_probability"] == pytest.approx(rows[7]["built_probability"]) and not own["status_doubtful"]
+
+
+def test_the_pictures_tell_what_inspectors_found(spark):
+    data = sample_data("sf0.1")
+    visits = pq.read_table(f"{data}/site_inspections.parquet").sort_by("inspected_at").to_pylist()
+    found = {visit["source_row"]: visit["finding"] for visit in visits if visit["finding"] in ("built", "vacant")}
+    judged = [
+        {"split": "test", "label": found[row["source_row"]] == "built", "probability": row["built_probability"]}
+        for row in records(construction_detection(spark, data))
+        if row["source_row"] in found
+    ]
+    assert len(judged) > 300 and area_under_roc(judged) >= 0.8
+
+
+def test_every_operator_has_its_own_effect_and_the_saved_model_gives_the_same_estimates(spark, tmp_path):
+    rows = [facility(row, operator_name=f"Firm {row % 601}", mw=10 ** (row % 601 % 2 * 2)) for row in range(9000)]
+    data, folder = write_tables(tmp_path / "data", facilities=rows), str(tmp_path / "model")
+    estimates = keyed(capacity_imputation(spark, data, folder), "source_row")
+    assert all(row["predicted_mw"] > 30 if row["mw_min"] > 1 else row["predicted_mw"] < 3 for row in estimates.values())
+    again = keyed(estimate_capacity(load_facilities(spark, data), folder), "source_row")
+    assert column(again, "predicted_mw") == column(estimates, "predicted_mw")
+
+
+def test_the_fate_of_held_out_proposals_affects_no_cancellation_risk(spark, tmp_path):
+    data = sample_data("sf0.01")
+    rows = keyed(cancellation_risk(spark, data), "export_row")
+    held_out = {(row["facility_name"], row["state"]) for row in rows.values() if row["split"] == "test"}
+    lines = read_rows(data, "facility_exports")
+    latest = max(line["exported_at"] for line in lines)
+    for line in lines:
+        if line["exported_at"] == latest and (line["facility_name"], line["state"]) in held_out:
+            line["status"] = "Cancelled"
+    changed = keyed(cancellation_risk(spark, write_tables(tmp_path, facility_exports=lines)), "export_row")
+    assert column(changed, "label") != column(rows, "label")
+    assert column(changed, "probability") == pytest.approx(column(rows, "probability"), rel=1e-9)
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, odd_data, monkeypatch, caplog):
+    pushback_model(spark, odd_data)
+    assert "not converged" not in caplog.text
+    monkeypatch.setattr("acrewatt.plans.models.learning.MOST_PASSES", 1)
+    pushback_model(spark, odd_data)
+    assert "not converged" in caplog.text
+
+
+def test_six_close_colours_are_six_classes(spark):
+    pixels = spark.range(600).selectExpr(*(f"1026D + id % 6 * 12 AS {band}" for band in ("red", "green", "blue")))
+    assert np.allclose(learn_classes(pixels), [[1026 + 12 * number] * 3 for number in range(6)])
