@@ -56,10 +56,16 @@ def display_number(value: Column | str) -> Column:
     return F.call_function("format_number", F.round(value, 3), F.lit("#,##0.###"))
 
 
-def to_tenths(total: Column) -> Column:
-    """A sum rounded to one decimal, halves to even.
+def split_for_summing(column: str) -> tuple[Column, Column]:
+    """A double as a decimal that adds up exactly in any order, or else, if it could overflow that, as it is.
 
-    Rounding to six decimals first removes the noise that the order of summation leaves, which would
-    otherwise decide the halves.
+    One of the two is null.
     """
-    return F.bround(F.round(total, 6), 1)
+    is_moderate = F.abs(column) < 1e9
+    return F.when(is_moderate, F.col(column)).cast("decimal(28, 18)"), F.when(~is_moderate, F.col(column))
+
+
+def to_tenths(exact: Column, huge: Column) -> Column:
+    """The totals of both parts of `split_for_summing` together, rounded once to one decimal, halves to even."""
+    rounded = F.bround(exact, 1).cast("double")
+    return F.coalesce(F.bround(huge + F.coalesce(exact, F.lit(0)), 1), rounded, F.lit(0.0))

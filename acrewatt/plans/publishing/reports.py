@@ -1,11 +1,12 @@
 """The state ranking, and the report on what the data can and cannot show."""
 
 import json
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatt.functions.text import to_tenths
+from acrewatt.functions.text import split_for_summing, to_tenths
 from acrewatt.operators.keyed import total, union_all
 from acrewatt.operators.ordering import median_of, value_positions, with_row_numbers
 from acrewatt.plans.census.population import load_neighbours
@@ -23,8 +24,16 @@ _COMPARED_RADII_MI = (1, 3)
 _CONFIDENCE_COUNTS = "location_confidence_counts"
 
 
+class Sources(NamedTuple):
+    """How the limitations document credits its two inputs."""
+
+    dataset: str = "A hand-kept inventory of data centers"
+    census: str = "Resident counts of census blocks, with block-group outlines"
+
+
 def summarise_states(scored: DataFrame) -> DataFrame:
     """One row per state text, in order of its number of facilities."""
+    exact_mw, huge_mw = split_for_summing("mw_min")
     positions = value_positions(
         scored.where("state IS NOT NULL"),
         ["state"],
@@ -33,12 +42,13 @@ def summarise_states(scored: DataFrame) -> DataFrame:
         F.expr("count_if(status = 'Operating') AS operating"),
         F.expr("count_if(status = 'Cancelled') AS cancelled"),
         F.expr("count_if(community_pushback = 'Yes') AS contested"),
-        F.expr("sum(mw_min) AS mw"),
+        F.sum(exact_mw).alias("exact_mw"),
+        F.sum(huge_mw).alias("huge_mw"),
     )
     states = positions.groupBy("state").agg(
         F.expr("sum(equal) AS total_facilities"),
         *(F.sum(name).alias(name) for name in ("emerging", "operating", "cancelled")),
-        to_tenths(total("mw")).alias("reported_mw"),
+        to_tenths(F.sum("exact_mw"), F.sum("huge_mw")).alias("reported_mw"),
         F.floor(median_of("population_within_3mi")).alias("median_pop_3mi"),
         F.expr("sum(contested) AS pushback_count"),
     )
@@ -53,8 +63,8 @@ def write_state_summary(scored: DataFrame, folder: str) -> DataFrame:
     return states
 
 
-def measure_limitations(facilities: DataFrame, scored: DataFrame, blocks: DataFrame | None) -> DataFrame:
-    """The report's figures as rows of `metric`, `label` and `figure`. Without `blocks` there is no census total."""
+def measure_limitations(facilities: DataFrame, scored: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The report's figures as rows of `metric`, `label` and `figure`."""
     overall = facilities.agg(
         F.expr("double(count(*)) AS total_records"),
         F.expr("bround(try_divide(100 * count(mw_min), count(*)), 1) AS mw_reported_pct"),
@@ -68,18 +78,17 @@ def measure_limitations(facilities: DataFrame, scored: DataFrame, blocks: DataFr
         population="population_within_{0}mi",
     )
     medians = value_positions(compared, ["metric", "label"], "population").groupBy("metric", "label")
+    residents = blocks.agg(total("p0010001").alias("figure"))
     parts = [
         overall.unpivot([], None, "metric", "figure").selectExpr("metric", "'all' AS label", "figure"),
         confidence.selectExpr(f"'{_CONFIDENCE_COUNTS}' AS metric", "location_confidence AS label", "count AS figure"),
         medians.agg(F.floor(median_of("population")).alias("figure")),
+        residents.selectExpr("'total_population_verified' AS metric", "'all' AS label", "figure"),
     ]
-    if blocks is not None:
-        residents = blocks.agg(total("p0010001").alias("figure"))
-        parts.append(residents.selectExpr("'total_population_verified' AS metric", "'all' AS label", "figure"))
     return union_all(parts)
 
 
-def write_limitations(figures: DataFrame, folder: str) -> DataFrame:
+def write_limitations(figures: DataFrame, folder: str, sources: Sources = Sources()) -> DataFrame:
     """Write the figures into a folder as one nested JSON document, and return them.
 
     Location confidence is free text with any number of values, so Spark streams its counts into the
@@ -88,7 +97,7 @@ def write_limitations(figures: DataFrame, folder: str) -> DataFrame:
     figures = checkpoint(figures)
     is_count = f"metric = '{_CONFIDENCE_COUNTS}'"
     few = {(row.metric, row.label): row.figure for row in figures.where(f"NOT {is_count}").collect()}
-    text = json.dumps(_document(few), indent=2, allow_nan=False)
+    text = json.dumps(_document(few, sources), indent=2, allow_nan=False)
     before, opening, after = text.partition(f'"{_CONFIDENCE_COUNTS}": {{')
     commonest_first = figures.where(is_count).orderBy(F.desc("figure"), "label")
     members = commonest_first.selectExpr("to_json(map(label, bigint(figure))) AS pair")
@@ -97,19 +106,21 @@ def write_limitations(figures: DataFrame, folder: str) -> DataFrame:
     return figures
 
 
-def _document(figures: dict[tuple[str, str], float | None]) -> dict:
+def _document(figures: dict[tuple[str, str], float | None], sources: Sources) -> dict:
     def whole_numbers(wanted: str) -> dict[str, int]:
         return {label: int(figure) for (metric, label), figure in sorted(figures.items()) if metric == wanted}
 
     medians = {name: whole_numbers(name) for name in map("median_pop_{}mi_by_pushback".format, _COMPARED_RADII_MI)}
     return {
         "dataset": {
+            "source": sources.dataset,
             "total_records": whole_numbers("total_records")["all"],
             _CONFIDENCE_COUNTS: {},
             "mw_reported_pct": figures["mw_reported_pct", "all"],
         },
         "census": {
-            "total_population_verified": whole_numbers("total_population_verified").get("all"),
+            "source": sources.census,
+            "total_population_verified": whole_numbers("total_population_verified")["all"],
             "note": "Residents are placed at the middle of their block group's outline, wherever in it they live.",
         },
         "proximity_method": {

@@ -9,6 +9,7 @@ from acrewatt.plans.proximity.bands import load_scored_facilities
 from acrewatt.plans.publishing.features import read_features, write_feature_collection
 from acrewatt.plans.publishing.reports import (
     STATE_SUMMARY_FILE,
+    Sources,
     measure_limitations,
     write_limitations,
     write_state_summary,
@@ -32,20 +33,26 @@ def publish_pictures(spark: SparkSession, imagery: str, target: str) -> None:
 
 
 def run_site_export(
-    spark: SparkSession, proximity: str, imagery: str, site: str, blocks: str | None = None
+    spark: SparkSession,
+    proximity: str,
+    imagery: str,
+    site: str,
+    blocks: str,
+    dataset_source: str = Sources().dataset,
+    census_source: str = Sources().census,
 ) -> DataFrame:
     """Write the site's data files from the stored proximity table and an imagery folder, and count them.
 
-    Given the census `blocks`, the limitations report also states their total. Other files in `site`,
-    such as its pages, are left alone.
+    The limitations report states the total of the census `blocks` and credits the two sources. If the blocks
+    cannot be found, nothing is published. Other files in `site`, such as its pages, are left alone.
     """
-    scored = spark.read.parquet(proximity)
-    census = read_block_counts(spark, blocks) if blocks else None
+    scored, census = spark.read.parquet(proximity), read_block_counts(spark, blocks)
+    sources = Sources(dataset_source, census_source)
     side_by_side(
         spark,
         lambda: write_feature_collection(scored, f"{site}/{FEATURES_FILE}"),
         lambda: write_state_summary(scored, site),
-        lambda: write_limitations(measure_limitations(scored, scored, census), site),
+        lambda: write_limitations(measure_limitations(scored, scored, census), site, sources),
         lambda: publish_pictures(spark, imagery, f"{site}/imagery"),
     )
     return count_published(spark, site)
@@ -69,7 +76,9 @@ def count_published(spark: SparkSession, site: str) -> DataFrame:
     )
 
 
-def export_site_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_site_data(
+    spark: SparkSession, data_dir: str, output: str | None = None, sources: Sources = Sources()
+) -> DataFrame:
     """Score and picture a data folder's facilities, publish them to `site` inside `output`, and count the result."""
     folder = output_folder(spark, output, "site-export")
     proximity, imagery = f"{folder}/proximity", f"{folder}/imagery"
@@ -78,4 +87,4 @@ def export_site_data(spark: SparkSession, data_dir: str, output: str | None = No
         lambda: store(load_scored_facilities(spark, data_dir), proximity),
         lambda: before_after_imagery(spark, data_dir, imagery),
     )
-    return run_site_export(spark, proximity, imagery, f"{folder}/site", table_path(data_dir, "census_blocks"))
+    return run_site_export(spark, proximity, imagery, f"{folder}/site", table_path(data_dir, "census_blocks"), *sources)

@@ -43,8 +43,8 @@ def write_document(lines: DataFrame, path: str, head: str, separator: str, tail:
         lines.select(F.concat(F.lit(separator), lines[0])).write.text(f"{staging}/parts", compression="none")
         names = sorted(files.list_names(spark, f"{staging}/parts"), key=lambda name: int(name.split("-")[1]))
         parts = [f"{staging}/parts/{name}" for name in names]
-        files.join_files(spark, f"{staging}/whole", head, parts, tail, skip=len(separator.encode()))
-        files.move(spark, f"{staging}/whole", path)
+        files.join_parts(spark, f"{staging}/parts/whole", head, parts, tail, skip=len(separator.encode()))
+        files.move(spark, f"{staging}/parts/whole", path)
 
 
 def write_json_array(rows: DataFrame, path: str) -> None:

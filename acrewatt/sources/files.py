@@ -1,10 +1,9 @@
 """Single files on any file system that Spark can reach, written so that nobody sees half of one."""
 
-import hashlib
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -99,6 +98,30 @@ def join_files(spark: SparkSession, target: str, head: str, parts: Iterable[str]
         output.write(tail.encode())
 
 
+def join_parts(spark: SparkSession, target: str, head: str, parts: Sequence[str], tail: str, skip: int = 0) -> None:
+    """Like `join_files`, for parts that lie beside `target` and may be used up.
+
+    Where the file system can concatenate files itself, as HDFS does by moving blocks, only the first part is copied.
+    """
+    system, location = _locate(spark, target)
+    if not system.hasPathCapability(location, "fs.capability.paths.concat"):
+        join_files(spark, target, head, parts, tail, skip)
+        return
+    path_class = _hadoop(spark, "fs.Path")
+    filled = [part for part in parts if system.getFileStatus(path_class(part)).getLen()]
+    if len(filled) < 2:
+        join_files(spark, target, head, filled, tail, skip)
+        return
+    join_files(spark, f"{target}-head", head, filled[:1], "", skip)
+    join_files(spark, f"{target}-tail", tail, [], "")
+    join_files(spark, target, "", [], "")
+    pieces = [f"{target}-head", *filled[1:], *([f"{target}-tail"] if tail else [])]
+    sources = spark.sparkContext._gateway.new_array(path_class, len(pieces))
+    for position, piece in enumerate(pieces):
+        sources[position] = path_class(piece)
+    system.concat(location, sources)
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Put a copy of a file at `target` in one step."""
     with staging_folder(spark, posixpath.dirname(target)) as staging:
@@ -123,15 +146,16 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
 
 
 def fingerprint(spark: SparkSession, patterns: Iterable[str]) -> str:
-    """A digest of the names, sizes and modification times of all files at or below the given paths."""
-    listing = []
-    for pattern in patterns:
+    """A digest of the names, sizes and modification times of the files that Spark would read at the given paths.
+
+    Spark lists the folders, in parallel if there are many, and adds up a hash per file without opening any.
+    """
+
+    def matches(pattern: str) -> bool:
         system, location = _locate(spark, pattern)
-        entries = list(system.globStatus(location) or [])
-        while entries:
-            entry = entries.pop()
-            if entry.isDirectory():
-                entries.extend(system.listStatus(entry.getPath()))
-            else:
-                listing.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
-    return hashlib.sha256(json.dumps(sorted(listing)).encode()).hexdigest()
+        return bool(system.globStatus(location))
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([*filter(matches, patterns)])
+    hashes = listing.selectExpr("xxhash64(path, length, modificationTime) AS hash")
+    digest = hashes.coalesce(spark.sparkContext.defaultParallelism).selectExpr("count(*)", "bit_xor(hash)").first()
+    return "{}:{}".format(*digest)

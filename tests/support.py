@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from acrewatt import plain_sql
@@ -18,6 +19,8 @@ Rows = DataFrame | pa.Table
 
 def sample_data(size: str) -> str:
     """One of the shared data folders, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 

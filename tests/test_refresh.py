@@ -38,7 +38,7 @@ def test_control_totals(refreshed, mixed_data):
     for number, (name, total) in totals.items():
         (expected,) = records(stated(name, mixed_data, f"SELECT count(*), {total} FROM result"))
         assert [stages[number]["row_count"], stages[number]["control_total"]] == list(expected.values())
-    assert (stages[5]["row_count"], stages[5]["control_total"]) == (9, len(list(folder.glob("imagery/*.tif"))))
+    assert (stages[5]["row_count"], stages[5]["control_total"]) == (9, len(list(folder.glob("imagery/**/*.tif"))))
     assert strict_json(folder / "runs" / "1.json")["triggered_by"] == "manual"
 
 
@@ -90,8 +90,11 @@ def assert_pictures_match_a_search_one_by_one(folder, data_dir):
 def test_the_site_gets_previews_and_manifest_but_no_crops(refreshed, mixed_data):
     imagery, published = refreshed[0] / "imagery", refreshed[0] / "site" / "imagery"
     assert_pictures_match_a_search_one_by_one(imagery, mixed_data)
-    wanted = {path.name: path.read_bytes() for path in imagery.iterdir() if path.suffix != ".tif"}
-    assert {path.name: path.read_bytes() for path in published.iterdir()} == wanted
+    written, copied = (
+        {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+        for folder in (imagery, published)
+    )
+    assert copied == {path: content for path, content in written.items() if path.suffix != ".tif"}
 
 
 def test_full_size_pictures_of_awkward_sites(spark, odd_data, tmp_path):
@@ -125,7 +128,13 @@ def test_the_command_line_republishes_over_an_existing_site(spark, refreshed, mi
     (tmp_path / "index.html").write_text("page")
     (tmp_path / "facilities.geojson").write_text("stale")
     inputs = [f"--proximity={folder}/facility_proximity.parquet", f"--imagery={folder}/imagery"]
-    main(["site", *inputs, f"--site={tmp_path}", f"--blocks={table_path(mixed_data, 'census_blocks')}"])
+    with pytest.raises(FileNotFoundError):
+        main(["site", *inputs, f"--site={tmp_path}", f"--blocks={tmp_path}/absent"])
+    assert (tmp_path / "facilities.geojson").read_text() == "stale"
+    census = [f"--blocks={table_path(mixed_data, 'census_blocks')}", "--census-source=Tenth count"]
+    main(["site", *inputs, f"--site={tmp_path}", *census])
+    usual = strict_json(folder / "site" / "limitations.json")["census"]
+    assert strict_json(tmp_path / "limitations.json")["census"] == {**usual, "source": "Tenth count"}
     assert (tmp_path / "facilities.geojson").read_bytes() == (folder / "site" / "facilities.geojson").read_bytes()
     assert {path.name for path in tmp_path.iterdir()} == {"index.html", *(path.name for path in folder.glob("site/*"))}
 
