@@ -1,12 +1,13 @@
 """Taking in deliveries that may repeat each other's rows, so that every row counts once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from acrewatt.sources.versions import VersionedTable
+from acrewatt.operators.keyed import broadcast_if_small, first_rows, lookup
+from acrewatt.sources.change_log import ChangeLog
 from acrewatt.sources.workspace import checkpoint_measured
 
 
@@ -32,12 +33,26 @@ def unseen_rows(delivery: DataFrame, stored: DataFrame, row_id: str, rising: str
     return rows.join(overlapping, row_id, "anti")
 
 
+def takeovers(delivery: DataFrame, stored: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """How a delivery changes which row comes first per key.
+
+    A row that takes the first place has a `change` of 1, and the stored row that loses it one of -1. Stored
+    rows of other keys are dropped at the scan, and a copy of the stored first row changes nothing.
+    """
+    challengers, size = checkpoint_measured(first_rows(delivery, keys, *order))
+    challenged = lookup(stored, broadcast_if_small(challengers.select(*keys), size.bytes), keys, "semi")
+    holders = first_rows(challenged, keys, *order).withColumn("change", F.lit(-1))
+    both = challengers.withColumn("change", F.lit(1)).unionByName(holders)
+    placed = both.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "change")))
+    return placed.where("(_place = 1) = (change = 1)").drop("_place")
+
+
 class RunningAggregate:
     """A stored aggregate to which every row contributes exactly once, however often it is delivered.
 
     `combine` merges rows into the aggregate's rows, and must accept its own output among its input.
-    New rows are first appended to a ledger, then folded into a snapshot that bears the ledger's version
-    number. A stop between the two loses nothing, as the next call folds in whatever is outstanding.
+    New rows are first appended to a ledger, and then their aggregate to the table, under the same number.
+    A stop between the two loses nothing, as the next call appends whatever is outstanding.
     """
 
     def __init__(
@@ -51,19 +66,16 @@ class RunningAggregate:
     ):
         self.row_id = row_id
         self.rising = rising
-        self.combine = combine
-        self.ledger = VersionedTable(spark, f"{folder}/ledger", schema)
-        self.snapshots = VersionedTable(spark, f"{folder}/table", combine(self.ledger.read([])).schema)
+        self.ledger = ChangeLog(spark, f"{folder}/ledger", schema)
+        self.table = ChangeLog(spark, f"{folder}/table", combine(self.ledger.changes(before=0)).schema, combine)
 
     def rows(self) -> DataFrame:
         """The aggregate as of the last finished delivery."""
-        return self.snapshots.latest()
+        return self.table.rows()
 
     def add(self, delivery: DataFrame) -> None:
         """Fold in the `unseen_rows` of a delivery."""
-        unseen = unseen_rows(delivery, self.ledger.everything(), self.row_id, self.rising)
-        newest = self.ledger.next_version()
-        self.ledger.commit(newest, unseen)
-        current = self.rows()
-        outstanding = self.ledger.read(range(self.snapshots.next_version(), newest + 1))
-        self.snapshots.commit(newest, self.combine(current.unionByName(outstanding.select(*current.columns))))
+        newest = self.ledger.next_number()
+        self.ledger.append(newest, unseen_rows(delivery, self.ledger.changes(newest), self.row_id, self.rising))
+        for number in range(self.table.next_number(), newest + 1):
+            self.table.append(number, self.table.merge(self.ledger.entry(number)))

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatt.functions.text import to_tenths
+from acrewatt.functions.text import split_for_summing, to_tenths
 from acrewatt.functions.times import MICROS_PER_DAY, micros_between
-from acrewatt.operators.folding import unseen_rows
-from acrewatt.operators.keyed import first_rows, lookup, total
+from acrewatt.operators.folding import takeovers, unseen_rows
+from acrewatt.operators.keyed import broadcast_if_small, first_rows, lookup
 from acrewatt.plans.inventory.cleaning import HAS_PLACEHOLDER, IS_LOCATED, clean, parse
 from acrewatt.plans.inventory.terms import FACILITY_KEY, status_group
 from acrewatt.plans.proximity.bands import with_nearby_population
 from acrewatt.session import side_by_side
 from acrewatt.sources.tables import SCHEMAS
-from acrewatt.sources.workspace import checkpoint
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 from acrewatt.streaming.jobs import StreamJob
 
 ALERT_POPULATION = 10_000
@@ -34,7 +34,7 @@ class CleanExports(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        kept, held = (table.everything(before=batch_no) for table in (self.clean, self.quarantine))
+        kept, held = (table.changes(before=batch_no) for table in (self.clean, self.quarantine))
         stored = kept.select("export_row").union(held.select("export_row"))
         parsed = parse(unseen_rows(batch, stored, "export_row", rising="export_row").withColumn("raw", F.struct("*")))
         is_late = micros_between("exported_at", "received_at") > MICROS_PER_DAY
@@ -43,43 +43,61 @@ class CleanExports(StreamJob):
         to_hold = parsed.where(f"NOT {IS_LOCATED}").selectExpr("raw.*", reason)
         side_by_side(
             batch.sparkSession,
-            lambda: self.clean.commit(batch_no, to_keep),
-            lambda: self.quarantine.commit(batch_no, to_hold),
+            lambda: self.clean.append(batch_no, to_keep),
+            lambda: self.quarantine.append(batch_no, to_hold),
         )
 
     def result(self) -> DataFrame:
-        return self.clean.everything()
+        return self.clean.rows()
 
 
 class StateCounts(StreamJob):
     """Keeps live counts and capacity by state and status group, each facility counted by its latest entry.
 
-    A late line of an older export never displaces a newer entry.
+    A late line of an older export never displaces a newer entry. A batch writes only the entries that it
+    changes, and what those add to and take from their groups.
     """
 
     inputs = ("facility_exports",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.latest_first = F.desc("exported_at"), "export_row"
         self.entries = self.table(
             "entries",
             """facility_name string, state string, exported_at timestamp, export_row bigint,
             status_group string, mw_min double""",
+            lambda rows: first_rows(rows, FACILITY_KEY, *self.latest_first),
         )
-        self.summary = self.table("summary", "state string, status_group string, facilities bigint, reported_mw double")
+        self.summary = self.table(
+            "summary",
+            "state string, status_group string, huge_mw double, facilities bigint, exact_mw decimal(38, 18)",
+            self._add_up,
+        )
+
+    @staticmethod
+    def _add_up(changes: DataFrame) -> DataFrame:
+        """Capacities too large to add exactly are counted by value, so that they too can be taken out again."""
+        sums = (F.sum(name).alias(name) for name in ("facilities", "exact_mw"))
+        return changes.groupBy("state", "status_group", "huge_mw").agg(*sums).where("facilities <> 0 OR exact_mw <> 0")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        known = self.entries.latest()
+        known = self.entries.changes(before=batch_no)
         lines = clean(batch).where("state IS NOT NULL").withColumn("status_group", status_group())
-        contenders = lines.select(*known.columns).unionByName(known)
-        self.entries.commit(batch_no, first_rows(contenders, FACILITY_KEY, F.desc("exported_at"), "export_row"))
-        groups = self.entries.latest().groupBy("state", "status_group")
-        self.summary.commit(
-            batch_no, groups.agg(F.count("*").alias("facilities"), to_tenths(total("mw_min")).alias("reported_mw"))
+        moves = checkpoint(takeovers(lines.select(*known.columns), known, FACILITY_KEY, *self.latest_first))
+        exact, huge = split_for_summing("mw_min")
+        signed = F.when(F.col("change") > 0, exact).otherwise(-exact)
+        counted = moves.withColumns({"huge_mw": huge, "facilities": F.col("change"), "exact_mw": signed})
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.entries.append(batch_no, moves.where("change > 0").drop("change")),
+            lambda: self.summary.append(batch_no, self._add_up(counted)),
         )
 
     def result(self) -> DataFrame:
-        return self.summary.latest()
+        reported = to_tenths(F.sum("exact_mw"), F.expr("sum(facilities * huge_mw)")).alias("reported_mw")
+        groups = self.summary.rows().groupBy("state", "status_group")
+        return groups.agg(F.sum("facilities").alias("facilities"), reported)
 
 
 class ProposalAlerts(StreamJob):
@@ -98,11 +116,12 @@ class ProposalAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        raised = self.alerts.everything(before=batch_no)
+        raised = self.alerts.changes(before=batch_no)
         scored = with_nearby_population(clean(batch).where("is_emerging"), self.neighbours, [3], "export_row")
         qualifying = scored.where(f"population_within_3mi >= {self.residents}").select(*raised.columns)
-        earliest = first_rows(qualifying, FACILITY_KEY, "received_at", "export_row")
-        self.alerts.commit(batch_no, lookup(earliest, raised, FACILITY_KEY, "anti"))
+        earliest, size = checkpoint_measured(first_rows(qualifying, FACILITY_KEY, "received_at", "export_row"))
+        repeats = lookup(raised, broadcast_if_small(earliest.select(*FACILITY_KEY), size.bytes), FACILITY_KEY, "semi")
+        self.alerts.append(batch_no, lookup(earliest, repeats, FACILITY_KEY, "anti"))
 
     def result(self) -> DataFrame:
-        return self.alerts.everything()
+        return self.alerts.rows()

@@ -1,13 +1,14 @@
 """What all streaming jobs share: reading landing files, and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from acrewatt.sources.change_log import ChangeLog
 from acrewatt.sources.tables import SCHEMAS
-from acrewatt.sources.versions import VersionedTable
 
 
 class StreamJob(ABC):
@@ -22,9 +23,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: StructType | str) -> VersionedTable:
-        """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema)
+    def table(
+        self, name: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> ChangeLog:
+        """One of the job's tables, to which every batch appends an entry under its own number."""
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, merge)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatt.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between, utc_date
-from acrewatt.operators.folding import RunningAggregate
-from acrewatt.operators.keyed import lookup
+from acrewatt.operators.folding import RunningAggregate, takeovers
+from acrewatt.operators.keyed import broadcast_if_small, first_rows, lookup
 from acrewatt.operators.tiles import TILE_IN_SCENE, TILE_KEY, TILES_IN_SCENE, TRUE_COLOUR
-from acrewatt.plans.imagery.search import best_scenes, rank_scenes
+from acrewatt.plans.imagery.crops import SITE_PERIOD
+from acrewatt.plans.imagery.search import best_first, best_scenes
 from acrewatt.plans.scenes.terms import FEW_CLOUDS
-from acrewatt.sources.workspace import checkpoint
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 from acrewatt.streaming.jobs import StreamJob
 
 LATE_AFTER_DAYS = 7
@@ -24,16 +25,19 @@ class BestScenes(StreamJob):
         super().__init__(spark, folder)
         self.sites = checkpoint(sites)
         self.best = self.table(
-            "best", "source_row bigint, period string, scene_id string, acquired_at timestamp, cloud_cover double"
+            "best",
+            "source_row bigint, period string, scene_id string, acquired_at timestamp, cloud_cover double",
+            lambda rows: first_rows(rows, SITE_PERIOD, *best_first()),
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        holders = self.best.latest()
-        contenders = best_scenes(self.sites, batch, count=1).select(*holders.columns).unionByName(holders)
-        self.best.commit(batch_no, rank_scenes(contenders, ["source_row", "period"], 1).drop("scene_rank"))
+        holders = self.best.changes(before=batch_no)
+        contenders = best_scenes(self.sites, batch, count=1).select(*holders.columns)
+        moves = takeovers(contenders, holders, SITE_PERIOD, *best_first())
+        self.best.append(batch_no, moves.where("change > 0").drop("change"))
 
     def result(self) -> DataFrame:
-        return self.best.latest()
+        return self.best.rows()
 
 
 class MonthlyScenes(StreamJob):
@@ -76,7 +80,8 @@ class MonthlyScenes(StreamJob):
 class SceneReadiness(StreamJob):
     """Announces a scene once its catalog entry and all its true-colour tiles have arrived, in whichever order.
 
-    Arrivals wait in a table, one row each, and leave it with the batch after their scene's announcement.
+    Arrivals are appended to a table, and a batch examines only the scenes that it brings something for.
+    The arrivals of announced scenes are left out whenever that table is compacted.
     """
 
     inputs = ("scenes", "scene_tiles")
@@ -87,6 +92,7 @@ class SceneReadiness(StreamJob):
             "waiting",
             """scene_id string, arrived_at timestamp, grid_code string, width int, height int,
             band string, tile_row int, tile_col int""",
+            lambda rows: lookup(rows.distinct(), self.ready.changes(), ["scene_id"], "anti"),
         )
         self.ready = self.table(
             "ready", "scene_id string, grid_code string, tiles bigint, ready_at timestamp, wait_seconds bigint"
@@ -100,10 +106,13 @@ class SceneReadiness(StreamJob):
         return entries.unionByName(fetched, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        arrivals = batch.unionByName(self.waiting.latest()).distinct()
-        self.waiting.commit(batch_no, lookup(arrivals, self.ready.everything(before=batch_no), ["scene_id"], "anti"))
-
-        waiting = self.waiting.latest()
+        self.waiting.append(batch_no, batch.distinct())
+        touched, size = checkpoint_measured(self.waiting.entry(batch_no).select("scene_id").distinct())
+        arrivals, announced = (
+            rows.join(broadcast_if_small(touched, size.bytes), "scene_id", "semi")
+            for rows in (self.waiting.changes(before=batch_no + 1), self.ready.changes(before=batch_no))
+        )
+        waiting = arrivals.distinct()
         entries = waiting.where("band IS NULL").selectExpr(
             "scene_id", "grid_code", "width", "height", "arrived_at AS published_at", f"{TILES_IN_SCENE} AS tiles"
         )
@@ -114,9 +123,10 @@ class SceneReadiness(StreamJob):
             .groupBy("scene_id", "grid_code", "tiles", "published_at")
             .agg(F.expr("count(*) AS arrived"), F.expr("greatest(published_at, max(arrived_at)) AS ready_at"))
             .where("arrived = tiles")
+            .join(announced, "scene_id", "anti")
         )
         wait = f"(unix_micros(ready_at) - unix_micros(published_at)) div {MICROS_PER_SECOND} AS wait_seconds"
-        self.ready.commit(batch_no, complete.selectExpr("scene_id", "grid_code", "tiles", "ready_at", wait))
+        self.ready.append(batch_no, complete.selectExpr("scene_id", "grid_code", "tiles", "ready_at", wait))
 
     def result(self) -> DataFrame:
-        return self.ready.everything()
+        return self.ready.rows()

@@ -11,6 +11,7 @@ from acrewatt.plans.history.spells import StatusHistory
 from acrewatt.plans.inventory.cleaning import clean, load_facilities
 from acrewatt.plans.proximity.incremental import ScoredLocations
 from acrewatt.plans.scenes.catalog import merge_delivery
+from acrewatt.sources.change_log import ChangeLog
 from acrewatt.sources.tables import read_table
 from acrewatt.sources.versions import VersionedTable
 from tests.support import assert_same_rows, keyed, records, stated
@@ -63,7 +64,7 @@ def test_the_newest_export_stays_current_and_older_versions_stay_readable(spark,
 
 def test_scene_deliveries_may_overlap_and_be_cut_off_between_their_two_writes(spark, odd_data, tmp_path, monkeypatch):
     scenes = read_table(spark, odd_data, "scenes")
-    commit = VersionedTable.commit
+    commit = ChangeLog.append
 
     def commit_ledger_only(table, *arguments):
         if table.folder.endswith("table"):
@@ -71,7 +72,7 @@ def test_scene_deliveries_may_overlap_and_be_cut_off_between_their_two_writes(sp
         commit(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "commit", commit_ledger_only)
+        patch.setattr(ChangeLog, "append", commit_ledger_only)
         merge_delivery(str(tmp_path), scenes.where("scene_id >= 'tie-4'"))
     merge_delivery(str(tmp_path), scenes.where("scene_id BETWEEN 'n' AND 'tie-5'"))
     live = merge_delivery(str(tmp_path), scenes.where("scene_id < 'tie-2'"))
@@ -88,3 +89,14 @@ def test_stored_figures_are_reused_until_the_census_changes(spark, odd_data, tmp
     for key, row in first.items():
         assert not row["reused"] and again[key] == {**row, "reused": True} and not changed[key]["reused"]
         assert changed[key]["population_within_3mi"] == 2 * row["population_within_3mi"]
+
+
+def test_a_change_log_stays_in_few_folders_and_ignores_repeated_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("acrewatt.sources.change_log.FOLDERS_PER_LEVEL", 3)
+    log = ChangeLog(spark, str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")))
+    for number in range(11):
+        assert log.next_number() == number
+        log.append(number, spark.range(number, number + 1, numPartitions=1))
+        log.append(number, spark.range(100))
+    assert records(log.rows()) == [{"id": 55}]
+    assert set(keyed(log.changes(), "id")) == {36, 9, 10} and set(keyed(log.changes(before=7), "id")) == {3, 12, 6}

@@ -42,7 +42,7 @@ def test_every_line_is_appended_once_however_late(spark, tmp_path, deliver):
     deliver(job, [prompt, prompt, nowhere])
     clean = deliver(job, [prompt, nowhere, export_line(1, APRIL, "C", received="2036-01-01")])
     assert {key: row["is_late"] for key, row in keyed(clean, "export_row").items()} == {5: False, 1: True}
-    (held,) = records(job.quarantine.everything())
+    (held,) = records(job.quarantine.rows())
     assert (held["export_row"], held["lat"], held["reason"]) == (6, "0", "placeholder_coordinate")
 
 
@@ -56,6 +56,14 @@ def test_a_facility_counts_once_by_its_latest_entry(spark, tmp_path, deliver):
     ]
 
 
+def test_a_small_batch_on_large_state_writes_only_what_it_changes(spark, tmp_path, deliver):
+    job = StateCounts(spark, str(tmp_path / "job"))
+    deliver(job, [export_line(row, APRIL, f"Site {row}", mw=1e300 if row == 7 else 1) for row in range(3000)])
+    (summary,) = records(deliver(job, [export_line(5000, MAY, "Site 7", mw=2), export_line(8, APRIL, "Site 8", mw=1)]))
+    assert (summary["facilities"], summary["reported_mw"]) == (3000, 3001)
+    assert (job.entries.entry(1).count(), job.summary.entry(1).count()) == (1, 2)
+
+
 def test_only_the_first_qualifying_line_raises_an_alert(spark, odd_data, tmp_path, deliver):
     job = ProposalAlerts(spark, str(tmp_path / "job"), load_neighbours(spark, odd_data))
     deliver(job, [export_line(1, APRIL, "Moves", lat=-50), export_line(2, APRIL, None), export_line(3, APRIL, None)])
@@ -70,6 +78,7 @@ def test_a_better_scene_takes_over_and_a_worse_one_does_not(spark, tmp_path, del
     later = [scene("crisp", 10, cloud=2.0), scene("dull", 10, "2026-02-01", 3.0), scene("far", 11, cloud=0.0)]
     best = keyed(deliver(job, later), "period")
     assert {period: row["scene_id"] for period, row in best.items()} == {"before": "crisp", "after": "recent"}
+    assert set(keyed(job.best.entry(1), "scene_id")) == {"crisp"}
 
 
 def test_a_late_scene_revises_its_month(spark, tmp_path, deliver):
@@ -87,9 +96,9 @@ def test_a_scene_is_announced_once_when_its_last_part_arrives(spark, tmp_path, d
     assert deliver(job, [scene("slow", 10)], early + slow[:-1] + strays).isEmpty()
     ready = keyed(deliver(job, [scene("early", 10)], slow[-1:]), "scene_id")
     waits = {key: (row["tiles"], row["wait_seconds"]) for key, row in ready.items()}
-    assert waits == {"early": (36, 0), "slow": (36, 90)}
+    assert waits == {"early": (36, 0), "slow": (36, 90)} and job.waiting.entry(1).count() == 2
     assert keyed(deliver(job, [scene("early", 10)], early), "scene_id") == ready
-    assert job.waiting.latest().isEmpty()
+    assert job.waiting.rows().isEmpty()
 
 
 def test_jobs_start_by_name(spark, tmp_path):
