@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from acrewatt import plans
+from acrewatt.plans.census.outlines import run_reprojection
 from acrewatt.plans.census.population import run_population
 from acrewatt.plans.imagery.manifest import run_imagery
 from acrewatt.plans.imagery.sites import run_candidates
@@ -18,7 +19,7 @@ from acrewatt.plans.inventory.sql_access import publish_catalog_table
 from acrewatt.plans.proximity.bands import run_proximity
 from acrewatt.plans.publishing.site import run_site_export
 from acrewatt.plans.refresh import run_refresh
-from acrewatt.plans.scenes.catalog import run_catalog_ingest
+from acrewatt.plans.scenes.catalog import run_asset_links, run_catalog_ingest
 from acrewatt.session import start_session
 from acrewatt.sources.tables import store
 from acrewatt.streaming.launch import run_stream
@@ -54,6 +55,8 @@ COMMANDS = {
     "refresh": run_refresh,
     "publish": publish_catalog_table,
     "ingest-scenes": run_catalog_ingest,
+    "asset-links": run_asset_links,
+    "reproject": run_reprojection,
     "stream": run_stream,
     "query": run_query,
 }

@@ -63,14 +63,25 @@ def _series(factors: Sequence[float], term: str) -> str:
     return "(" + " + ".join(f"{factor}D * {term.format(2 * k)}" for k, factor in enumerate(factors, 1)) + ")"
 
 
+def to_equal_area(lon: str, lat: str) -> tuple[str, str]:
+    """SQL for the EPSG:6933 metres east of the prime meridian and north of the equator."""
+    return f"{_X_PER_DEGREE}D * {lon}", f"{_Y_SERIES[0]}D * sin(radians({lat})) + {_higher_y_terms(lat)}"
+
+
+def from_equal_area(x: str, y: str) -> tuple[str, str]:
+    """SQL for the longitude and latitude of EPSG:6933 metres. A northing within rounding of a pole is that pole."""
+    authalic = f"asin(if(abs({y}) < {_POLE_Y * (1 - 1e-15)}D, {y} / {_POLE_Y}D, signum({y})))"
+    return f"{x} / {_X_PER_DEGREE}D", f"degrees({authalic} + {_series(_FROM_AUTHALIC, f'sin({{0}} * {authalic})')})"
+
+
 def equal_area_x(lon: str) -> Column:
     """EPSG:6933 metres east of the prime meridian."""
-    return F.expr(f"{_X_PER_DEGREE}D * {lon}")
+    return F.expr(to_equal_area(lon, "0")[0])
 
 
 def equal_area_y(lat: str) -> Column:
     """EPSG:6933 metres north of the equator."""
-    return F.expr(f"{_Y_SERIES[0]}D * sin(radians({lat})) + {_higher_y_terms(lat)}")
+    return F.expr(to_equal_area("0", lat)[1])
 
 
 def equal_area_rise(from_lat: str, to_lat: str) -> Column:
@@ -87,13 +98,12 @@ def _higher_y_terms(lat: str) -> str:
 
 def equal_area_lon(x: str) -> Column:
     """The longitude of an EPSG:6933 easting."""
-    return F.expr(f"{x} / {_X_PER_DEGREE}D")
+    return F.expr(from_equal_area(x, "0")[0])
 
 
 def equal_area_lat(y: str) -> Column:
     """The latitude of an EPSG:6933 northing."""
-    authalic = f"asin({y} / greatest({_POLE_Y}D, abs({y})))"
-    return F.expr(f"degrees({authalic} + {_series(_FROM_AUTHALIC, f'sin({{0}} * {authalic})')})")
+    return F.expr(from_equal_area("0", y)[1])
 
 
 def utm_crs(at: Position) -> Column:

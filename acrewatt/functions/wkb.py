@@ -1,6 +1,7 @@
-"""Decoding well-known binary (WKB) outlines into nested arrays that Spark can compute on."""
+"""Decoding well-known binary (WKB) outlines into nested arrays that Spark can compute on, and encoding them."""
 
 import struct
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ _BYTE_ORDERS = {0: ">", 1: "<"}
 _VERTEX_BYTES = 16
 
 
-def polygons_of(geometry: str) -> Column:
+def polygons_of(geometry: Column | str) -> Column:
     """A WKB Polygon or MultiPolygon as polygons, each a list of rings, each a list of vertices.
 
     A polygon's first ring is its shell. Null, empty, truncated or non-finite geometry and every
@@ -24,6 +25,17 @@ def polygons_of(geometry: str) -> Column:
     return F.arrow_udf(_decode, POLYGONS_TYPE)(geometry)
 
 
+def wkb_of(polygons: Column | str) -> Column:
+    """The inverse of `polygons_of`: a Polygon if there is one, and a MultiPolygon if there are several."""
+    return F.arrow_udf(_encode, "binary")(polygons)
+
+
+def moved_vertices(polygons: str, lon: str, lat: str) -> Column:
+    """The polygons with every vertex moved to `lon` and `lat`, which are SQL over `vertex.lon` and `vertex.lat`."""
+    moved = f"transform(ring, vertex -> struct({lon} AS lon, {lat} AS lat))"
+    return F.expr(f"transform({polygons}, rings -> transform(rings, ring -> {moved}))")
+
+
 def _header(blob: bytes, offset: int) -> tuple[str, int, int, int]:
     """Byte order, geometry type and number of parts, and the offset behind them."""
     order = _BYTE_ORDERS[blob[offset]]
@@ -77,3 +89,19 @@ def _decode(blobs: pa.Array) -> pa.Array:
     for offsets in (by_ring, by_polygon):
         nested = pa.ListArray.from_arrays(offsets, nested)
     return pa.ListArray.from_arrays(by_outline, nested, mask=pa.array(unusable))
+
+
+def _encode(outlines: pa.Array) -> pa.Array:
+    def spans(lists: pa.Array) -> pairwise:
+        return pairwise([0, *np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()])
+
+    def geometry(kind: int, parts: list[bytes]) -> bytes:
+        return struct.pack("<BII", 1, kind, len(parts)) + b"".join(parts)
+
+    ring_lists = outlines.flatten().flatten()
+    vertices = np.column_stack([axis.to_numpy() for axis in ring_lists.flatten().flatten()]).astype("<f8")
+    rings = [struct.pack("<I", stop - start) + vertices[start:stop].tobytes() for start, stop in spans(ring_lists)]
+    polygons = [geometry(_POLYGON, rings[start:stop]) for start, stop in spans(outlines.flatten())]
+    wholes = (polygons[start:stop] for start, stop in spans(outlines))
+    blobs = [geometry(_MULTI_POLYGON, parts) if len(parts) > 1 else parts[0] if parts else None for parts in wholes]
+    return pa.array(blobs, pa.binary())

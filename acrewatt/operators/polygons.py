@@ -13,6 +13,8 @@ from acrewatt.operators.boxes import points_in_boxes
 # What rounding leaves of an area that cancels out, relative to the triangles that it was summed from.
 NO_AREA = 1e-12
 
+_EXTENT = [(end, axis) for end in ("min", "max") for axis in ("lon", "lat")]
+
 
 def rings_of(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per `ring` of the column `polygons`, with `polygon_no` and `ring_no`; nulls if there is none."""
@@ -49,7 +51,8 @@ def measure_outlines(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Measure every outline in EPSG:6933, with straight edges, holes subtracted and rings running either way.
 
     The result has the keys, which must identify an outline, and `polygons`, `holes`, `vertices`,
-    `lon_span`, `area_m2`, `centroid_lon` and `centroid_lat`. An outline without area has no centroid.
+    the extent from `min_lon` and `min_lat` to `max_lon` and `max_lat`, `area_m2`, `centroid_lon` and
+    `centroid_lat`. An outline without area has no centroid.
     Triangles are added up in the task that decodes them, so only one narrow row per ring is shuffled.
     """
     by_ring = triangles_of(outlines, keys).groupBy(*keys, "polygon_no", "ring_no").agg(
@@ -59,8 +62,7 @@ def measure_outlines(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("sum(area * (x1 + x2)) / 3 + sum(area) * min(x0) AS moment_x"),
         F.expr("sum(area * (y1 + y2)) / 3 + sum(area) * min(y0) AS moment_y"),
         F.expr("count(here.lon) AS vertices"),
-        F.expr("min(here.lon) AS west"),
-        F.expr("max(here.lon) AS east"),
+        *(F.expr(f"{end}(here.{axis}) AS {end}_{axis}") for end, axis in _EXTENT),
     )
     area = "sum(sign * ring_area)"
     usable_area = f"if({area} > {NO_AREA}D * sum(gross_area), {area}, NULL)"
@@ -68,7 +70,7 @@ def measure_outlines(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("int(count_if(ring_no = 0)) AS polygons"),
         F.expr("int(count_if(ring_no > 0)) AS holes"),
         F.expr("int(sum(vertices)) AS vertices"),
-        F.expr("max(east) - min(west) AS lon_span"),
+        *(F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in _EXTENT),
         F.expr(f"{area} AS area_m2"),
         F.expr(f"sum(sign * moment_x) / {usable_area} AS x"),
         F.expr(f"sum(sign * moment_y) / {usable_area} AS y"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from acrewatt.functions.projections import equal_area_x, equal_area_y
 from acrewatt.operators.polygons import measure_outlines, outline_contains, rings_of
 from acrewatt.plans.census.population import CENTROID, with_polygons
-from acrewatt.sources.tables import read_table
+from acrewatt.sources.geoparquet import read_in_degrees
+from acrewatt.sources.tables import read_table, store
 
 
 def block_group_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,17 @@ def block_group_geometry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "vertices",
         "area_m2",
         F.expr("try_divide(area_m2, double(aland) + awater) AS area_ratio"),
-        F.expr("lon_span > 180 AS spans_antimeridian"),
+        F.expr("max_lon - min_lon > 180 AS spans_antimeridian"),
         F.when(F.isnotnull("centroid_lon"), outline_contains(CENTROID)).alias("centroid_inside"),
     )
+
+
+def run_reprojection(spark: SparkSession, outlines: str, output: str) -> DataFrame:
+    """Bring GeoParquet files in several coordinate systems into one table in degrees, and measure that table.
+
+    Returns each outline's `source_crs`, number of vertices, extent and centroid.
+    """
+    groups = store(read_in_degrees(spark, outlines), output)
+    measured = measure_outlines(with_polygons(groups), ["geoid", "source_crs"])
+    extent = ("min_lon", "min_lat", "max_lon", "max_lat")
+    return measured.select("geoid", "source_crs", "vertices", *extent, "centroid_lon", "centroid_lat")

@@ -1,12 +1,12 @@
--- uses: scene_candidates, wgs84
--- Each facility in its own zone and in those of its candidate scenes, by Krueger's series to sixth order.
+-- uses: scene_candidates, clear_scenes_of_sites, wgs84
+-- Each facility in its own zone and in those of the clear scenes over it, by Krueger's series to sixth order.
 WITH own AS (
     SELECT source_row, printf('EPSG:%d%02d', if(lat >= 0, 326, 327), floor((long + 180) / 6)::INT + 1) AS crs
     FROM kept_facilities WHERE lat BETWEEN -80 AND 84 AND abs(long) <= 180
 ), wanted AS (
     SELECT *, true AS is_own FROM own
     UNION
-    SELECT source_row, crs, false FROM scene_candidates JOIN catalog_scenes USING (scene_id) WHERE is_utm
+    SELECT source_row, crs, false FROM clear_scenes_of_sites JOIN catalog_scenes USING (scene_id) WHERE is_utm
 ), conformal AS (
     SELECT wanted.*, radians(long - (6 * try_cast(crs[9:] AS INT) - 183)) AS turn,
         sinh(atanh(sin(radians(lat))) - e * atanh(e * sin(radians(lat)))) AS t,

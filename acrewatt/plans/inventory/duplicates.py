@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.sphere import Position, chord, distance_mi, unit_vector
 from acrewatt.operators import cells
+from acrewatt.operators.components import connected_components
 from acrewatt.operators.keyed import broadcast_if_small, lookup, spread
 from acrewatt.plans.inventory.cleaning import load_facilities
-from acrewatt.plans.inventory.terms import LOCATION
-from acrewatt.sources.workspace import checkpoint_measured
+from acrewatt.plans.inventory.terms import LOCATION, acreage
+from acrewatt.sources.tables import store
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured, output_folder
 
 SAME_SITE_MI = 0.5
 
@@ -87,3 +89,51 @@ def _blocked(names: DataFrame) -> DataFrame:
 def duplicate_facility_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of clean entries within half a mile of each other that have nearly the same name."""
     return find_duplicates(load_facilities(spark, data_dir))
+
+
+def assign_sites(facilities: DataFrame, miles: float = SAME_SITE_MI) -> DataFrame:
+    """Every `source_row` with its `site_row`: the least row that a chain of duplicate pairs connects it to.
+
+    Entries with one name and one position are linked to the first of them, which alone looks for
+    partners. So a line that was pasted a million times is never paired with itself.
+    """
+    entries = facilities.select("source_row", *LOCATION, comparable_name().alias("facility_name"))
+    entries, alike = checkpoint(entries), ["facility_name", *LOCATION]
+    named = entries.where("facility_name <> ''").groupBy(*alike)
+    distinct = checkpoint(named.agg(F.min("source_row").alias("a"), F.count("*").alias("copies")))
+    copies = lookup(entries, distinct.where("copies > 1"), alike, "inner").selectExpr("a", "source_row AS b")
+    pairs = find_duplicates(distinct.selectExpr(*alike, "a AS source_row", "'' AS state"), miles)
+    labels = checkpoint(connected_components(copies.union(pairs.select("first_row", "second_row"))))
+    sites = lookup(labels, labels.groupBy("component").agg(F.min("node").alias("least")), ["component"])
+    linked = entries.join(sites, F.expr("source_row = node"), "left")
+    return linked.selectExpr("source_row", "coalesce(least, source_row) AS site_row")
+
+
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """One record per `site_row`. Each fact comes from the first entry that states it; capacities are never added."""
+
+    def first(value: str, stated: str | None = None) -> str:
+        return f"min_by({value}, if({stated or value} IS NULL, NULL, source_row))"
+
+    return (
+        entries.withColumn("acres", acreage())
+        .groupBy("site_row")
+        .agg(
+            F.expr("count(*) AS entries"),
+            *(F.min_by(name, "source_row").alias(name) for name in ("facility_name", *LOCATION)),
+            *(F.expr(f"{first(name)} AS {name}") for name in ("state", "status", "operator_name", "acres", "mw_min")),
+            F.expr(f"{first('mw_max', 'mw_min')} AS mw_max"),
+            F.expr("any(community_pushback <=> 'Yes') AS contested"),
+            F.expr("NOT min(status) <=> max(status) AS status_conflict"),
+        )
+    )
+
+
+def deduplicated_inventory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The inventory with the entries of each site merged, so that no site or capacity counts twice.
+
+    `output` gets that table as `sites`, and as `entries` the site of every clean row.
+    """
+    facilities, folder = load_facilities(spark, data_dir), output_folder(spark, output, "deduplicated")
+    assigned = store(assign_sites(facilities), f"{folder}/entries")
+    return store(merge_entries(facilities.join(assigned, "source_row")), f"{folder}/sites")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acrewatt.functions.pixels import BANDS
 from acrewatt.functions.times import utc_text
 from acrewatt.operators.folding import RunningAggregate, time_slice
 from acrewatt.operators.keyed import task_count
 from acrewatt.session import side_by_side
 from acrewatt.sources.scene_items import read_scene_items
-from acrewatt.sources.tables import read_table, store
+from acrewatt.sources.tables import read_as, read_table, store
 from acrewatt.sources.workspace import checkpoint, output_folder
 
 _ACQUISITION = ("product", "grid_code", "acquired_at")
@@ -47,6 +48,34 @@ def run_catalog_ingest(spark: SparkSession, items: str, output: str, quarantine:
     )
 
 
+def list_asset_links(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """One row per scene and band that it lists or that true colour needs, with the band's `href` if it has one.
+
+    `true_color_linked` says that all three true-colour bands have a link, and `fetched` that the band has a tile.
+    """
+    needed = f"array{tuple(BANDS.values())}"
+    href = "get(filter(assets, asset -> asset.band = {}), 0).href"
+    described = scenes.dropna(subset="scene_id").select("scene_id", "product", "acquired_at", "cloud_cover", "assets")
+    links = described.distinct().selectExpr(
+        "*",
+        f"forall({needed}, wanted -> {href.format('wanted')} IS NOT NULL) AS true_color_linked",
+        f"explode(array_union({needed}, coalesce(array_compact(assets.band), array()))) AS band",
+    )
+    fetched = tiles.select("scene_id", "band").distinct().withColumn("has_tile", F.lit(True))
+    return links.join(fetched, ["scene_id", "band"], "left").selectExpr(
+        "scene_id",
+        "band",
+        f"{href.format('band')} AS href",
+        "* EXCEPT (scene_id, band, assets, has_tile)",
+        "has_tile IS NOT NULL AS fetched",
+    )
+
+
+def run_asset_links(spark: SparkSession, items: str, tiles: str, output: str) -> DataFrame:
+    """List the raster links of JSON catalog items in `output`, with those that are missing or not yet fetched."""
+    return store(list_asset_links(read_scene_items(spark, items), read_as(spark, tiles, "scene_tiles")), output)
+
+
 def as_acquisitions(scenes: DataFrame) -> DataFrame:
     """Each dated scene as an acquisition with a single version."""
     return scenes.where("acquired_at IS NOT NULL").selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from acrewatt.sources.geoparquet import WGS84, read_in_degrees
 from acrewatt.sources.tables import require_columns
 
 OUTLINE_COLUMNS = ("geoid", "statefp", "aland", "awater", "geometry")
@@ -26,7 +27,7 @@ def read_block_counts(spark: SparkSession, path: str, pattern: str = "*.parquet"
 
 
 def read_outlines(spark: SparkSession, path: str) -> DataFrame:
-    """Read block groups from GeoParquet whose WKB geometry is in degrees of longitude and latitude."""
-    groups = spark.read.parquet(path)
+    """Read block groups with their WKB geometry in degrees. Plain Parquet, which declares nothing, must be so."""
+    groups = read_in_degrees(spark, path, undeclared=WGS84)
     require_columns(groups, OUTLINE_COLUMNS, path)
     return groups.select(*OUTLINE_COLUMNS).toDF(*OUTLINE_COLUMNS)

@@ -9,9 +9,18 @@ ITEM_SCHEMA = """
     properties struct<
         datetime: timestamp, published: timestamp, `eo:cloud_cover`: double, `grid:code`: string,
         `proj:code`: string, `proj:shape`: array<int>, `proj:transform`: array<double>>,
-    assets array<struct<band: string, href: string>>,
+    assets string,
     unreadable_line string"""
 
+# Assets come as one object keyed by band, as the standard has them, or as a list of bands and links.
+_ASSETS = """if(startswith(assets, '['), from_json(assets, 'array<struct<band: string, href: string>>'),
+    transform(map_entries(from_json(assets, 'map<string, struct<href: string>>')),
+        asset -> struct(asset.key AS band, asset.value.href AS href)))"""
+
+# A box with heights has six numbers, so its upper corner starts at the fourth.
+_UPPER = "if(size(bbox) = 6, 3, 2)"
+_BOX = f"get(bbox, 0) AS minx, get(bbox, 1) AS miny, get(bbox, {_UPPER}) AS maxx, get(bbox, {_UPPER} + 1) AS maxy"
+
 
 def read_scene_items(spark: SparkSession, path: str) -> DataFrame:
     """Read items as rows of the scenes table. A line that does not fit the schema is kept in `unreadable_line`."""
@@ -23,13 +32,13 @@ def read_scene_items(spark: SparkSession, path: str) -> DataFrame:
         "properties.datetime AS acquired_at",
         "properties.published AS published_at",
         "properties.`eo:cloud_cover` AS cloud_cover",
-        "struct(get(bbox, 0) AS minx, get(bbox, 1) AS miny, get(bbox, 2) AS maxx, get(bbox, 3) AS maxy) AS bbox",
+        f"struct({_BOX}) AS bbox",
         "properties.`proj:code` AS crs",
         "get(properties.`proj:transform`, 2) AS origin_x",
         "get(properties.`proj:transform`, 5) AS origin_y",
         "get(properties.`proj:transform`, 0) AS pixel_m",
         "get(properties.`proj:shape`, 1) AS width",
         "get(properties.`proj:shape`, 0) AS height",
-        "assets",
+        f"{_ASSETS} AS assets",
         "unreadable_line",
     )

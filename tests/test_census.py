@@ -1,16 +1,19 @@
 """Building the block-group table from files, and checking it against the official total."""
 
+import json
 import logging
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from acrewatt.functions.wkb import polygons_of
 from acrewatt.plans.census.hosts import facility_host_block_group
+from acrewatt.plans.census.outlines import run_reprojection
 from acrewatt.plans.census.population import run_population
 from acrewatt.plans.census.reconciliation import census_reconciliation
-from acrewatt.sources.census import read_block_counts
+from acrewatt.sources.census import read_block_counts, read_outlines
 from acrewatt.sources.tables import table_path
 from tests.builders import facility, group, polygon, read_rows, rectangle, write_rows, write_tables
 from tests.support import assert_same_rows, keyed, records, stated
@@ -76,3 +79,28 @@ def test_a_wrong_total_is_reported_and_fails_only_when_asked_to(spark, odd_data,
     assert "by -2" in caplog.text
     with pytest.raises(ValueError, match="by -2"):
         census_reconciliation(spark, odd_data, residents + 2, strict=True)
+
+
+def write_geoparquet(path, geometry, **declared):
+    rows = pq.read_table(write_rows(path, "block_groups", [group("010010000001", geometry)]))
+    pq.write_table(rows.replace_schema_metadata({"geo": json.dumps({"columns": {"geometry": declared}})}), path)
+
+
+def test_each_outline_file_is_read_in_the_system_that_it_declares(spark, tmp_path):
+    """The pole lies 7,342,230.136 m north in the equal-area plane, and the 180th meridian 17,367,530.445 m east."""
+    metres, degrees = polygon(rectangle(0, 0, 17_367_530.445, 7_342_230.137)), polygon(rectangle(0, 0, 180, 90))
+    write_geoparquet(tmp_path / "a b.parquet", metres, crs={"id": {"authority": "EPSG", "code": 6933}})
+    write_geoparquet(tmp_path / "c.parquet", degrees, crs='GEOGCRS["NAD83",ID["EPSG",4269]]')
+    write_geoparquet(tmp_path / "d.parquet", degrees)
+    outlines = read_outlines(spark, str(tmp_path)).select(polygons_of("geometry")).collect()
+    assert [tuple(polygons[0][0][2]) for (polygons,) in outlines] == [pytest.approx((180, 90))] * 3
+
+
+@pytest.mark.parametrize("crs", [None, {"id": {"authority": "EPSG", "code": 3857}}, {"name": "local"}, "absent"])
+def test_an_outline_file_in_another_or_an_unknown_system_is_refused_by_name(spark, tmp_path, crs):
+    write_geoparquet(tmp_path / "in" / "good.parquet", None)
+    write_geoparquet(tmp_path / "in" / "bad.parquet", None, crs=crs)
+    if crs == "absent":
+        write_rows(tmp_path / "in" / "bad.parquet", "block_groups", [])
+    with pytest.raises(ValueError, match="bad.parquet is in"):
+        run_reprojection(spark, str(tmp_path / "in"), str(tmp_path / "out"))

@@ -6,18 +6,20 @@ import numpy as np
 import pytest
 
 from acrewatt.functions.pixels import as_image
+from acrewatt.operators.cropping import Patch, with_patches
 from acrewatt.plans.imagery.crops import cross_scene_mosaic
+from acrewatt.plans.imagery.dating import best_step
 from acrewatt.plans.imagery.leads import construction_leads
-from acrewatt.plans.imagery.manifest import ManifestRun, all_sites_manifest
+from acrewatt.plans.imagery.manifest import ManifestRun, all_sites_manifest, before_after_imagery
 from acrewatt.plans.imagery.pictures import crop_image_export, crop_previews
-from acrewatt.plans.imagery.selection import crop_selection
+from acrewatt.plans.imagery.selection import crop_selection, load_chosen_crops
 from acrewatt.plans.imagery.sites import crop_buffer_m, imagery_candidates
 from acrewatt.plans.scenes.composites import composite_pixels, composite_tiles
 from acrewatt.sources.image_formats import geotiff_bytes
 from acrewatt.sources.tables import read_table
 from tests import odd_rows
 from tests.brute_force import decode_png, decode_tiff, distances_mi, searched_crops, stretched
-from tests.builders import terrain, tiles_of, write_tables
+from tests.builders import scene, site, terrain, tiles_of, write_tables
 from tests.odd_rows import SEARCH_OUTCOMES, SITE_ROWS
 from tests.support import assert_same_rows, keyed, records, stated
 
@@ -53,9 +55,12 @@ def test_image_files_hold_the_chosen_pixels_and_their_place(spark, odd_data, exp
     folder = tmp_path / "with space"
     index = keyed(crop_image_export(spark, odd_data, str(folder)), "source_row", "period")
     assert index.keys() == expected_crops.keys()
-    assert len(list(folder.iterdir())) == 2 * len(index)
+    paths = keyed(spark.read.parquet(str(folder / "index.parquet")), "file_stem")
+    pictures = {str(path.relative_to(folder)) for path in folder.rglob("*.*") if "index.parquet" not in path.parts}
+    assert pictures == {row[kind] for row in paths.values() for kind in ("tif", "png")} and max(map(len, paths)) > 260
     for key, row in index.items():
-        stem = row["file_stem"][-250:]
+        stem = paths[row["file_stem"]]["tif"].removesuffix(".tif")
+        assert stem.replace("/", "") == row["file_stem"]
         ((tags, pixels),) = decode_tiff((folder / f"{stem}.tif").read_bytes())
         assert np.array_equal(pixels, expected_crops[key])
         assert tags[33550] == (row["pixel_m"], row["pixel_m"], 0)
@@ -99,15 +104,15 @@ def test_a_stopped_manifest_resumes_and_retries_only_errors(spark, odd_data, tmp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ManifestRun, "process", stop_afterwards)
-        all_sites_manifest(spark, odd_data, folder)
+        all_sites_manifest(spark, odd_data, folder, sites_per_instalment=4)
     run, expected = ManifestRun(spark, folder), stated("all_sites_manifest", odd_data)
-    assert 0 < run.results().count() < expected.num_rows
-    assert_same_rows(all_sites_manifest(spark, odd_data, folder, instalments=1), expected)
+    assert run.results().count() == 4 < expected.num_rows
+    assert_same_rows(all_sites_manifest(spark, odd_data, folder, sites_per_instalment=12), expected)
 
     tables = odd_rows.tables()
     tables["scene_tiles"] += tiles_of("two-bands", terrain(11))
     mended = write_tables(tmp_path / "mended", **tables)
-    assert_same_rows(all_sites_manifest(spark, mended, folder, instalments=1), stated("all_sites_manifest", mended))
+    assert_same_rows(all_sites_manifest(spark, mended, folder), stated("all_sites_manifest", mended))
     assert {row["source_row"] - SITE_ROWS for row in records(run.progress.latest())} == {15, 16, 20}
 
 
@@ -128,3 +133,58 @@ def test_leads_place_each_patch_and_find_its_nearest_facility(spark, mixed_data)
     roof = leads["ZONE10", 14, 12]
     assert (roof["lat"], roof["lon"]) == pytest.approx((100 / 110_530, -123 + 150 / 111_275), abs=1e-7)
     assert roof["acres"] == pytest.approx(192 * 100**2 / 4046.86) and not roof["unexplained"]
+
+
+def test_an_unwritable_picture_changes_only_its_own_period(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        facilities=[site(1, 10)],
+        scenes=[scene("old", 10), scene("new", 10, "2026-01-01")],
+        scene_tiles=tiles_of("old", terrain(1)) + tiles_of("new", terrain(2)),
+    )
+    (tmp_path / "out" / "ZZ_Site_1_1_before.png" / "in the way").mkdir(parents=True)
+    (row,) = records(before_after_imagery(spark, data, str(tmp_path / "out")))
+    assert row["before_status"].startswith("error: cannot write") and row["before_item_id"] is None
+    assert (row["after_status"], row["after_item_id"]) == ("ok", "new")
+    assert (tmp_path / "out" / "ZZ_Site_1_1_after.png").is_file()
+
+
+def test_further_scenes_are_fetched_only_for_searches_that_the_first_leaves_open(spark, tmp_path, monkeypatch):
+    fetched = []
+
+    def note_and_fetch(frames, *arguments):
+        fetched.append(set(keyed(frames, "scene_id")))
+        return with_patches(frames, *arguments)
+
+    monkeypatch.setattr("acrewatt.plans.imagery.selection.with_patches", note_and_fetch)
+    scenes = [scene("good", 10), scene("spare", 10, cloud=2.0), scene("flat", 11), scene("needed", 11, cloud=2.0)]
+    grounds = {"good": terrain(1), "spare": terrain(2), "flat": np.full((3, 50, 45), 900), "needed": terrain(3)}
+    tiles = [tile for name, ground in grounds.items() for tile in tiles_of(name, ground)]
+    data = write_tables(tmp_path, facilities=[site(1, 10), site(2, 11)], scenes=scenes, scene_tiles=tiles)
+    assert set(keyed(crop_selection(spark, data).dropna(), "scene_id")) == {"good", "needed"}
+    assert fetched == [{"good", "flat"}, {"needed"}]
+
+
+def test_a_wide_window_of_fine_pixels_is_thinned_to_what_its_crops_read(spark, tmp_path):
+    ground = np.random.default_rng(1).integers(800, 1600, (3, 1600, 1600))
+    ground[:, :, :200] = 0
+    grid = {"origin_x": 492_000.0, "origin_y": 8_000.0, "pixel_m": 10.0, "width": 1600, "height": 1600}
+    tables = {"facilities": [site(1, 10, acres=40_000)], "scenes": [scene("fine", 10, **grid)]}
+    data = write_tables(tmp_path, scene_tiles=tiles_of("fine", ground), **tables)
+    (chosen,) = records(load_chosen_crops(spark, data))
+    assert (chosen["status"], chosen["used_buffer_m"]) == ("ok", 4800)
+    assert sum(len(tile["pixels"]) for tile in chosen["patch"]["tiles"]) < 6 * (2 * 60 * 7) ** 2 < 2 * ground.size / 3
+
+    steps = (np.arange(60) - 29.5) * 16 - 0.5
+    centres = chosen["patch"]["centre_row"], chosen["patch"]["centre_col"]
+    rows, columns = (np.maximum(0, 1 - np.abs((centre + steps)[:, None] - np.arange(1600))) for centre in centres)
+    assert np.array_equal(Patch(chosen["patch"]).crop(4800, 60), np.floor(rows @ ground @ columns.T + 0.5))
+
+
+def test_the_best_step_is_that_of_trying_every_split():
+    random = np.random.default_rng(2)
+    for series in (random.integers(0, 6, length) for length in [4, 5, 9, 30] * 25):
+        splits = (np.split(series, [at]) for at in range(2, len(series) - 1))
+        costs = [sum(np.abs(run - np.median(run)).sum() for run in runs) for runs in splits]
+        assert best_step(series)[0] == 2 + np.argmin(costs)
+    assert best_step(np.arange(3)) is None

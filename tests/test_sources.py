@@ -9,13 +9,13 @@ import pytest
 from acrewatt.operators.keyed import broadcast_if_small
 from acrewatt.operators.tiles import tiles_of
 from acrewatt.plans.publishing.maps import map_cluster_tiles, map_layers
-from acrewatt.plans.scenes.catalog import run_catalog_ingest
+from acrewatt.plans.scenes.catalog import run_asset_links, run_catalog_ingest
 from acrewatt.plans.scenes.rasters import raster_overviews
 from acrewatt.sources.documents import read_json_rows, write_json_array, write_json_lines
 from acrewatt.sources.named_files import write_files
 from acrewatt.sources.tables import read_table
 from acrewatt.sources.workspace import checkpoint, checkpoint_measured, shared_folder
-from tests.builders import at
+from tests.builders import at, tile, write_rows
 from tests.support import assert_same_rows, executed_plan, keyed
 
 
@@ -76,6 +76,17 @@ def test_catalog_items_are_filed_by_month_or_quarantined_with_a_reason(spark, tm
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 3
 
 
+def test_assets_may_be_keyed_by_band(spark, tmp_path):
+    # A made-up item with further fields and an unusual band name.
+    assets = {"B04": {"href": "r", "roles": ["data"]}, "B03": {"title": "no link"}, "b.04 x": {"href": "x"}}
+    (tmp_path / "items.json").write_text(json.dumps({"id": "keyed", "stac_version": "1.1.0", "assets": assets}))
+    tiles = write_rows(tmp_path / "tiles.parquet", "scene_tiles", [tile("keyed", "B02", 0, 0, [])])
+    links = keyed(run_asset_links(spark, str(tmp_path / "items.json"), tiles, str(tmp_path / "links")), "band")
+    found = {band: (row["href"], row["fetched"]) for band, row in links.items()}
+    assert found == {"B04": ("r", False), "B03": (None, False), "B02": (None, True), "b.04 x": ("x", False)}
+    assert not any(row["true_color_linked"] for row in links.values())
+
+
 def test_a_failing_task_leaves_no_half_written_file(spark, tmp_path):
     def render(id):
         return {f"{id}.txt" if id < 3 else "../escape.txt": b"whole"}
