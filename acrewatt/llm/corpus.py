@@ -1,17 +1,16 @@
-"""The Parquet tables of a corpus folder."""
+"""The Parquet tables of a corpus folder.
+
+- `documents`: `doc_id`, `text`, `lang`, `source` and `n_chars`.
+- `labels`: the `quality`, 0 or 1, of some of the documents by `doc_id`.
+- `pages`: crawled pages as `page_id`, `url` and `html`.
+- `embeddings`: `vec_id` and `embedding`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acrewatt.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `SCHEMAS`, with any further columns that its files hold."""
+    """One of the tables, with any further columns that its files hold."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -8,12 +8,11 @@ documents with one open sequence per class and nothing is shuffled.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, islice
+from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,7 +24,7 @@ from acrewatt.llm.vocabulary import VALUE, PerFragment, id_encoder, ship_tokeniz
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _TOKENS_PER_BATCH = 2**20
-_SEQUENCES_PER_TASK = 2**33
+_SEQUENCES_PER_PARTITION = 2**33
 
 
 class Piece(NamedTuple):
@@ -124,14 +123,17 @@ def pack_documents(
     description = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, id_encoder(description.value), end_id, packer)
-        numbered = enumerate(packer.sequences(pieces), TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+        if (first := next(batches, None)) is None:
+            return
+        pieces = _pieces(chain([first], batches), id_encoder(description.value), end_id, packer)
+        numbered = enumerate(packer.sequences(pieces), first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION)
         while sequences := list(islice(numbered, _TOKENS_PER_BATCH // packer.capacity + 1)):
             rows = [row for sequence_id, sequence in sequences for row in _placed(sequence_id, sequence)]
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PIECES)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECES))
+    in_order = texts.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
+    return in_order.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = HarmonicPacker.capacity) -> DataFrame:

@@ -43,6 +43,11 @@ def test_the_pieces_give_back_every_documents_ids(spark):
         assert is_gapless(pieces, "offset") and sum(piece["length"] for piece in pieces) <= 2048
 
 
+def test_sequence_ids_stay_unique_when_one_task_packs_several_partitions(spark):
+    rows = records(packed_pieces(documents(spark, ["text"] * 30)).coalesce(1))
+    assert len({(row["sequence_id"], row["offset"]) for row in rows}) == 30
+
+
 def test_each_class_fills_its_sequences_with_a_fixed_count():
     packer = HarmonicPacker(capacity=12, classes=4, slack=1)
     sequences = packed_lengths(packer, [5, 4, 7, 6, 4, 3, 3, 3, 2, 4, 2, 29, 4])

@@ -6,8 +6,8 @@ import pytest
 
 import corpus_pipeline
 from acrewatt.llm import queries
-from acrewatt.llm.corpus import SCHEMAS, read_corpus
-from tests.llm.corpora import ODD_TEXTS, clashing_columns_are_intact, edited, table, with_clashing_columns
+from acrewatt.llm.corpus import read_corpus
+from tests.llm.corpora import ODD_TEXTS, SCHEMAS, clashing_columns_are_intact, edited, table, with_clashing_columns
 from tests.support import executed_plan, keyed, records, sample_data
 
 WITHOUT_PYTHON = [queries.secret_findings, queries.balanced_shards, queries.source_mixture]
