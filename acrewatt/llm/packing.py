@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from acrewatt.llm.batches import slices
+from acrewatt.llm.batches import slices, use_small_batches
 from acrewatt.llm.columns import whole_text
-from acrewatt.llm.vocabulary import VALUE, PerFragment, id_encoder, ship_tokenizer
+from acrewatt.llm.vocabulary import VALUE, Encoder, id_encoder, ship_tokenizer
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -120,6 +120,7 @@ def pack_documents(
     Sequence ids are unique but not consecutive. A task sorts its documents first, so that it packs them in
     the same way if it is run again.
     """
+    use_small_batches(docs.sparkSession)
     description = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +149,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = HarmonicP
     )
 
 
-def _pieces(
-    batches: Iterator[pa.RecordBatch], encode: PerFragment, end_id: int, packer: HarmonicPacker
-) -> Iterator[Piece]:
+def _pieces(batches: Iterator[pa.RecordBatch], encode: Encoder, end_id: int, packer: HarmonicPacker) -> Iterator[Piece]:
     for batch in batches:
         for rows in slices(batch["text"]):
             ids, offsets = encode(batch["text"][rows])

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from tokenizers import Tokenizer, normalizers
 
-from acrewatt.llm.vocabulary import CONTRACTIONS
+from acrewatt.llm.vocabulary import CONTRACTIONS, byte_symbols, merge_pairs
 
 # Stands in the table of last tokens where a word starts. It merges with nothing.
 _WORD_START = -1
@@ -21,12 +21,6 @@ _SPACE, _DIGIT, _LETTER, _SYMBOL = range(4)
 _REMEMBERED_PAIRS = 500_000
 
 
-def _byte_symbols() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else one from 256 up."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
-    return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
-
-
 class _Crossings(dict):
     """For a pair (last token of some text, token after it): the token that first forms across them, or None.
 
@@ -35,8 +29,7 @@ class _Crossings(dict):
     """
 
     def __init__(self, model: dict):
-        ids = model["vocab"]
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        ids, pairs = model["vocab"], merge_pairs(model)
         self.merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
         self.origins = {merged: (rank, right) for (_, right), (rank, merged) in self.merges.items()}
         uses = ((rank, part) for pair, (rank, _) in self.merges.items() for part in pair if part in self.origins)
@@ -73,9 +66,10 @@ class PrefixCounter:
         ids, mark = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
         self.crossings = _Crossings(settings["model"])
         self.widths = {token: len(spelling.removesuffix(mark)) for spelling, token in ids.items()}
-        self.byte_tokens = [(ids[symbol], ids[symbol + mark]) for symbol in _byte_symbols()]
+        self.byte_tokens = [(ids[symbol], ids[symbol + mark]) for symbol in byte_symbols()]
         self.contractions = {word: len(self.tokenizer.model.tokenize(word)) for word in CONTRACTIONS}
-        self.specials = re.compile("|".join(re.escape(token["content"]) for token in settings["added_tokens"]) or "(?!)")
+        specials = [re.escape(token["content"]) for token in settings["added_tokens"]]
+        self.specials = re.compile("|".join(specials) or "(?!)")
         self.compose = normalizers.NFC().normalize_str
         self.spellings: dict[str, list] = {}
         # Per byte so far, were its word to go on: the last token up to there, and the number of tokens.

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from acrewatt.llm.batches import as_lists, offsets_of, per_slice
 from acrewatt.llm.columns import whole_text
 from acrewatt.llm.prefix_bpe import PrefixCounter
-from acrewatt.llm.vocabulary import PerFragment, is_word_end_bpe, ship_tokenizer
+from acrewatt.llm.vocabulary import is_word_end_bpe, per_fragment, ship_tokenizer
+
+# A task remembers the counts of at most so many fragments of at most so many characters.
+_REMEMBERED_FRAGMENTS = 500_000
+_REMEMBERED_LENGTH = 40
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -33,16 +37,23 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def prefix_tables(description: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their prefix counts. A distinct word is worked out once, as changes to the count."""
-    counter = PrefixCounter(description)
+    counter, known = PrefixCounter(description), {}
 
-    def changes(fragment: str) -> bytes:
+    def work_out(fragment: str) -> bytes:
         counts = counter.prefix_counts(fragment)
-        return struct.pack(f"<{len(fragment)}i", *map(sub, counts[1:], counts))
+        steps = struct.pack(f"<{len(fragment)}i", *map(sub, counts[1:], counts))
+        if len(fragment) <= _REMEMBERED_LENGTH:
+            known[fragment] = steps
+        return steps
 
-    per_fragment = PerFragment(lambda fragments: list(map(changes, fragments)))
+    def changes(fragments: pa.Array) -> pa.Array:
+        if len(known) > _REMEMBERED_FRAGMENTS:
+            known.clear()
+        steps = [known.get(fragment) or work_out(fragment) for fragment in fragments.to_numpy(zero_copy_only=False)]
+        return pa.array(steps, pa.large_binary())
 
     def tables(texts: pa.Array) -> pa.Array:
-        steps, offsets = per_fragment(texts)
+        steps, offsets = per_fragment(changes, texts)
         totals, lengths = offsets_of(steps), np.diff(offsets)
         return as_lists((totals[1:] - np.repeat(totals[offsets[:-1]], lengths)).astype(np.int32), lengths)
 

@@ -3,11 +3,13 @@
 import json
 import os
 from collections.abc import Callable
-from itertools import pairwise
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -28,14 +30,18 @@ _WORD_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# How a plain byte-level tokenizer does.
+# How a plain byte-level tokenizer does, and the pattern by which that step splits.
 _BYTE_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}]
+_BYTE_PATTERN = "|".join(CONTRACTIONS) + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# A task remembers the results for at most so many fragments of at most so many characters.
-_REMEMBERED_FRAGMENTS = 500_000
-_REMEMBERED_LENGTH = 40
+# It holds a word end, so no fragment holds it.
+_SEPARATOR = "\0| \0"
 
-_FRAGMENTS_PER_CALL = 512
+# On longer fragments tiktoken's pattern matching can overflow its stack.
+_MOST_QUICK_BYTES = 256
+
+# From texts to their numbers end to end, and the offsets at which those of each text start and end.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,12 +56,34 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else one from 256 up."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+
+
+def merge_pairs(model: dict) -> list[list[str]]:
+    """The two tokens of each of a BPE model's merges, in rank order."""
+    return [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+
+
 def is_word_end_bpe(settings: dict) -> bool:
     """Whether a tokenizer file describes BPE over lower-cased words whose last byte is marked."""
+    return _is_plain_bpe(settings, _WORD_STEPS) and bool(settings["model"].get("end_of_word_suffix"))
+
+
+def _is_ranked_byte_bpe(settings: dict) -> bool:
+    """Whether it describes byte-level BPE that numbers the 256 bytes first and then its merges in rank order."""
+    model = settings["model"]
+    if not _is_plain_bpe(settings, _BYTE_STEPS) or model.get("end_of_word_suffix"):
+        return False
+    return all(model["vocab"][left + right] == rank for rank, (left, right) in enumerate(merge_pairs(model), 256))
+
+
+def _is_plain_bpe(settings: dict, steps: list[dict]) -> bool:
     model = settings["model"]
-    is_plain = not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-    is_marked = bool(model.get("end_of_word_suffix"))
-    return is_plain and is_marked and _steps(settings) == _WORD_STEPS and _has_plain_specials(settings)
+    has_options = any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+    return "merges" in model and not has_options and _steps(settings) == steps and _has_plain_specials(settings)
 
 
 def _steps(settings: dict) -> list[dict]:
@@ -87,57 +115,61 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-class PerFragment:
-    """Cuts texts at word ends, computes numbers for each distinct fragment, and strings them together again.
+def per_fragment(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An `Encoder` that cuts texts at word ends and computes the numbers of each distinct fragment only once.
 
-    `compute` takes fragments and returns for each its numbers, as the bytes of `VALUE`s.
+    `compute` returns a binary value for each fragment: the bytes of its `VALUE`s.
     """
+    data, offsets = text_bytes(texts)
+    is_edge = _word_ends(data)
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    fragments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    coded = fragments.dictionary_encode()
+    values, value_offsets = _numbers(compute(coded.dictionary).take(coded.indices))
+    return values, value_offsets[np.searchsorted(edges, offsets)]
+
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], cut: bool = True):
-        self.compute, self.cut = compute, cut
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all texts end to end, and the offsets at which those of each text start and end."""
-        data, offsets = text_bytes(texts)
-        is_edge = _word_ends(data) if self.cut else np.zeros(len(data) + 1, bool)
-        is_edge[offsets] = True
-        edges = np.flatnonzero(is_edge)
-        fragments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-        coded = fragments.dictionary_encode()
-        results = self._results(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        values, value_offsets = text_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
-        return values.view(VALUE), value_offsets[np.searchsorted(edges, offsets)] // VALUE.itemsize
-
-    def _results(self, fragments: list[str]) -> list[bytes]:
-        if len(self.known) > _REMEMBERED_FRAGMENTS:
-            self.known.clear()
-        results = list(map(self.known.get, fragments))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self.compute([fragments[place] for place in missing]), strict=True):
-            results[place] = result
-            if len(fragments[place]) <= _REMEMBERED_LENGTH:
-                self.known[fragments[place]] = result
-        return results
-
-
-def id_encoder(description: str) -> PerFragment:
+def id_encoder(description: str) -> Encoder:
     """Gives the ids that the tokenizer in `description` gives, without added tokens, truncation or padding.
 
-    Texts are cut into words only for the kinds of tokenizer where that is known to change nothing.
+    For plain byte-level BPE the distinct words go through tiktoken, which merges alike and far faster.
     """
     settings, tokenizer = json.loads(description), Tokenizer.from_str(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(fragments: list[str]) -> list[bytes]:
-        results = []
-        for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[first : first + _FRAGMENTS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, VALUE).tobytes()
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * VALUE.itemsize
-            results += [ids[start:stop] for start, stop in pairwise(edges.tolist())]
-        return results
-
-    return PerFragment(encode, _steps(settings) in (_WORD_STEPS, _BYTE_STEPS) and _has_plain_specials(settings))
+    def encode_each(texts: pa.Array) -> pa.Array:
+        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, VALUE).tobytes() for encoding in encodings], pa.large_binary())
+
+    if not _is_ranked_byte_bpe(settings):
+        return lambda texts: _numbers(encode_each(texts))
+    quick = _as_tiktoken(settings)
+
+    def encode_together(fragments: pa.Array) -> pa.Array:
+        is_long = pc.greater(pc.binary_length(fragments), _MOST_QUICK_BYTES)
+        joined = _SEPARATOR.join(["", *pc.if_else(is_long, "", fragments).to_numpy(zero_copy_only=False), ""])
+        ids = quick.encode_to_numpy(joined, allowed_special="all").astype(VALUE)
+        is_separator = ids == quick.max_token_value
+        offsets = (np.flatnonzero(is_separator) - np.arange(len(fragments) + 1)) * VALUE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_separator])]
+        short = pa.Array.from_buffers(pa.large_binary(), len(fragments), buffers)
+        return pc.replace_with_mask(short, is_long, encode_each(fragments.filter(is_long)))
+
+    return partial(per_fragment, encode_together)
+
+
+def _as_tiktoken(settings: dict) -> tiktoken.Encoding:
+    """The same vocabulary, with `_SEPARATOR` as a further special string that has the highest id."""
+    vocabulary, to_byte = settings["model"]["vocab"], {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
+    tokens = [*byte_symbols(), *map("".join, merge_pairs(settings["model"]))]
+    ranks = {token.translate(to_byte).encode("latin-1"): vocabulary[token] for token in tokens}
+    specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    specials[_SEPARATOR] = max([*vocabulary.values(), *specials.values()]) + 1
+    return tiktoken.Encoding("given", pat_str=_BYTE_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+
+
+def _numbers(binary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(binary)
+    return data.view(VALUE), offsets // VALUE.itemsize

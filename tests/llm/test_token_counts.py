@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,6 +16,7 @@ AWKWARD = [
     *"'revlsa \n\t!.,1=İΣéß😀’\x00\x1c \u0085 ̸̣́각ཱིÅ",
     *("the", "ing", "</w>", "<|", "<|endoftext|>", "<|startoftext|>"),
 ]
+RARE = range(0xE000, 0x20000, 7)
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD), max_size=14).map("".join) | st.text(max_size=12), max_size=8)
 
 
@@ -49,12 +50,12 @@ def test_encoding_each_distinct_word_once_changes_no_id(name):
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(TEXTS.filter(bool))
+    @example(["\0| \0 a\0| \0", " " * 100_000 + "a", "".join(f"a{chr(code)}'s " for code in RARE)])
     def check(texts):
         ids, offsets = encode(pa.array(texts))
         for text, start, stop in zip(texts, offsets, offsets[1:], strict=False):
             assert ids[start:stop].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
-    assert encode.cut
     check()
 
 
