@@ -68,7 +68,7 @@ def with_needed_tiles(frames: DataFrame) -> DataFrame:
     return _by_tile(_with_tile_ranges(frames))
 
 
-def _with_sampled_lines(ranged: DataFrame, size: int, buffers: str) -> DataFrame:
+def _with_sampled_lines(ranged: DataFrame, is_wide: str, size: int, buffers: str) -> DataFrame:
     """Add `row_masks` and `col_masks`: by tile number, a bit for each line that some crop of a wide window reads.
 
     Tiles without such a line leave the ranges. For other windows the masks are null.
@@ -81,7 +81,6 @@ def _with_sampled_lines(ranged: DataFrame, size: int, buffers: str) -> DataFrame
         bit = f"if(line >= 0 AND line div {TILE} = tile, shiftleft(1, int(line % {TILE})), 0)"
         masks = f"transform(tile_{axis}s, tile -> aggregate(_lines, 0, (mask, line) -> mask | {bit}))"
         by_tile = f"map_filter(map_from_arrays(tile_{axis}s, {masks}), (tile, mask) -> mask > 0)"
-        is_wide = f"2 * buffer_m / pixel_m > {_THINNING_RATIO * size}"
         masked = F.expr(f"if({is_wide}, transform(array({lines}), _lines -> {by_tile})[0], NULL)")
         ranged = ranged.withColumn(f"{axis}_masks", masked)
         ranged = ranged.withColumn(f"tile_{axis}s", F.expr(f"coalesce(map_keys({axis}_masks), tile_{axis}s)"))
@@ -132,16 +131,20 @@ def with_patches(
     bounded by that of the crops, however fine the pixels are. Frames that agree in the columns `together`
     end up in one partition, so that they can be compared before the next shuffle.
     """
-    masked = _with_sampled_lines(_with_tile_ranges(frames), size, buffers)
-    ranged, measured = _checkpoint_ranges(masked, wide=F.count("row_masks"))
-    masks = (f"coalesce({axis}_masks[tile_{axis}], {_ALL_LINES}) AS {axis}_mask" for axis in _CENTRES)
-    needs = _by_tile(ranged).selectExpr("* EXCEPT (row_masks, col_masks)", *masks)
-    covered = _fetch(needs, ranged, measured, tiles, packed_tile().alias("pixels"))
+    is_wide = f"2 * buffer_m / pixel_m > {_THINNING_RATIO * size}"
+    ranged, measured = _checkpoint_ranges(_with_tile_ranges(frames), wide=F.expr(f"count_if({is_wide})"))
     if measured.wide:
-        covered = covered.withColumn("pixels", F.arrow_udf(_thinned, "binary")("pixels", "row_mask", "col_mask"))
+        ranged, measured = _checkpoint_ranges(_with_sampled_lines(ranged, is_wide, size, buffers))
+        masks = (f"coalesce({axis}_masks[tile_{axis}], {_ALL_LINES}) AS {axis}_mask" for axis in _CENTRES)
+        needs = _by_tile(ranged).selectExpr("* EXCEPT (row_masks, col_masks)", *masks)
+        kept = {"pixels": F.arrow_udf(_thinned, "binary")("pixels", "row_mask", "col_mask")}
+    else:
+        needs, kept = _by_tile(ranged), {f"{axis}_mask": F.lit(_ALL_LINES) for axis in _CENTRES}
+    covered = _fetch(needs, ranged, measured, tiles, packed_tile().alias("pixels")).withColumns(kept)
     with_bare_frames = covered.unionByName(ranged.select(*frames.columns), allowMissingColumns=True)
-    patch = f"""struct({_CENTRES["row"]} AS centre_row, {_CENTRES["col"]} AS centre_col, pixel_m, height, width,
-        collect_list(struct(tile_row, tile_col, row_mask, col_mask, pixels)) FILTER (WHERE pixels IS NOT NULL) AS tiles)"""
+    pieces = "collect_list(struct(tile_row, tile_col, row_mask, col_mask, pixels)) FILTER (WHERE pixels IS NOT NULL)"
+    centres = ", ".join(f"{centre} AS centre_{axis}" for axis, centre in _CENTRES.items())
+    patch = f"struct({centres}, pixel_m, height, width, {pieces} AS tiles)"
     return spread(with_bare_frames, *together).groupBy(*frames.columns).agg(F.expr(patch).alias("patch"))
 
 

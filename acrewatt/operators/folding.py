@@ -41,10 +41,10 @@ def takeovers(delivery: DataFrame, stored: DataFrame, keys: Sequence[str], *orde
     """
     challengers, size = checkpoint_measured(first_rows(delivery, keys, *order))
     challenged = lookup(stored, broadcast_if_small(challengers.select(*keys), size.bytes), keys, "semi")
-    holders = first_rows(challenged, keys, *order).withColumn("change", F.lit(-1))
-    both = challengers.withColumn("change", F.lit(1)).unionByName(holders)
-    placed = both.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "change")))
-    return placed.where("(_place = 1) = (change = 1)").drop("_place")
+    both = challengers.withColumn("change", F.lit(1)).unionByName(challenged.withColumn("change", F.lit(-1)))
+    ranking = Window.partitionBy(*keys).orderBy(*order, "change")
+    placed = both.withColumns({"_ahead": F.lag("change").over(ranking), "_place": F.row_number().over(ranking)})
+    return placed.where("_place = 1 AND change = 1 OR _place = 2 AND _ahead = 1").drop("_ahead", "_place")
 
 
 class RunningAggregate:

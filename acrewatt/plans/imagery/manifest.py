@@ -9,10 +9,10 @@ from acrewatt.functions.times import utc_text
 from acrewatt.operators.cropping import with_needed_tiles
 from acrewatt.operators.keyed import broadcast_if_small, first_rows, lookup
 from acrewatt.operators.ordering import with_row_numbers
-from acrewatt.operators.tiles import TILE_KEY, TRUE_COLOUR, tiles_of
+from acrewatt.operators.tiles import LISTED_SCENES, TILE_KEY, TRUE_COLOUR, tiles_of
 from acrewatt.plans.imagery.crops import SITE_PERIOD, with_readability
 from acrewatt.plans.imagery.pictures import file_name, write_pictures
-from acrewatt.plans.imagery.selection import HAS_CROP, NO_SCENE, choose_crops, load_chosen_crops
+from acrewatt.plans.imagery.selection import HAS_CROP, NO_SCENE, choose_crops, choose_crops_at_once, load_chosen_crops
 from acrewatt.plans.imagery.sites import TOP_SITES, frame_sites, imagery_sites, read_candidates, write_candidates
 from acrewatt.plans.imagery.windows import candidate_frames
 from acrewatt.plans.inventory.cleaning import load_facilities
@@ -78,7 +78,8 @@ def run_imagery(
     sites = frame_sites(read_candidates(spark, candidates), "site_rank")
     frames, measured = checkpoint_measured(candidate_frames(sites, read_as(spark, scenes, "scenes")))
     candidate_tiles = tiles_of(read_as(spark, tiles, "scene_tiles"), frames, measured)
-    chosen = checkpoint(choose_crops(with_readability(frames, candidate_tiles), candidate_tiles, size))
+    choose = choose_crops_at_once if measured.rows <= LISTED_SCENES else choose_crops
+    chosen = checkpoint(choose(with_readability(frames, candidate_tiles), candidate_tiles, size))
     if (failed := write_pictures(chosen, output, size)) is not None:
         log.warning("Not all pictures could be written to %s: %s", output, failed.first().failure)
         status = F.expr("coalesce('error: cannot write (' || substring_index(failure, ':', 1) || ')', status)")

@@ -90,6 +90,22 @@ def _try_frames(frames: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _reachable(frames: DataFrame) -> DataFrame:
+    """The frames up to the `last_rank` that a search can get to: its first unreadable scene, or else its last."""
+    last_rank = "coalesce(min(if(readable, NULL, scene_rank)) OVER {0}, max(scene_rank) OVER {0})"
+    ranked = frames.withColumn("last_rank", F.expr(last_rank.format(f"(PARTITION BY {', '.join(SITE_PERIOD)})")))
+    return ranked.where("scene_rank <= last_rank")
+
+
+def _deciding(tried: DataFrame) -> DataFrame:
+    return first_rows(tried, SITE_PERIOD, F.desc("ends_search"), "scene_rank")
+
+
+def choose_crops_at_once(frames: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
+    """The result of `choose_crops` from fetching all frames in one pass, which is quicker for a handful of sites."""
+    return _deciding(_try_frames(_reachable(frames), tiles, size))
+
+
 def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE, patches: bool = True) -> DataFrame:
     """The deciding frame of every site and period that has candidates, with its `status` and, if wanted, `patch`.
 
@@ -97,9 +113,7 @@ def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE, pat
     or fails ends the search, and if none does, the last one is kept. Most searches end at their first
     scene, so only that is fetched at first. A second pass fetches the others of the searches still open.
     """
-    last_rank = "coalesce(min(if(readable, NULL, scene_rank)) OVER {0}, max(scene_rank) OVER {0})"
-    ranked = frames.withColumn("last_rank", F.expr(last_rank.format(f"(PARTITION BY {', '.join(SITE_PERIOD)})")))
-    reachable, unwanted = checkpoint(ranked.where("scene_rank <= last_rank")), [] if patches else ["patch"]
+    reachable, unwanted = checkpoint(_reachable(frames)), [] if patches else ["patch"]
     first, found = checkpoint_measured(
         _try_frames(reachable.where("scene_rank = 1"), tiles, size).drop(*unwanted),
         open=F.expr("count_if(NOT ends_search)"),
@@ -108,8 +122,7 @@ def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE, pat
         return first
     still_open = broadcast_if_small(first.where("NOT ends_search").select(*SITE_PERIOD), found.open * _SEARCH_BYTES)
     others = _try_frames(reachable.where("scene_rank > 1").join(still_open, list(SITE_PERIOD), "semi"), tiles, size)
-    deciding = first_rows(others.drop(*unwanted), SITE_PERIOD, F.desc("ends_search"), "scene_rank")
-    return first.where("ends_search").unionByName(deciding)
+    return first.where("ends_search").unionByName(_deciding(others.drop(*unwanted)))
 
 
 def load_chosen_crops(spark: SparkSession, data_dir: str, patches: bool = True) -> DataFrame:
