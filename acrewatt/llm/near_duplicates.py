@@ -6,23 +6,24 @@ would give, but no such pairs are formed:
 
 1. Equal texts are reduced to one.
 2. Texts that share a bucket are seated together in blocks of bounded size, and a large group is spread
-   over many blocks. Each block is checked within itself and against the first text of each of its buckets.
-   That joins a group of near copies at a cost in proportion to its size.
+   over many blocks. Each block is checked within itself and against the most central text of each of its
+   buckets. That joins a group of near copies at a cost in proportion to its size.
 3. Where a bucket still holds several classes, the texts outside its largest class visit its other blocks.
+   Those with too much text of their own to match anything stay home, so pages of one template cost no pairs.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acrewatt.llm.batches import as_lists, per_slice
 from acrewatt.llm.columns import attach, unused_name, whole_text
-from acrewatt.llm.verification import Likeness, verified_links
+from acrewatt.llm.verification import Likeness, shingle_rows, verified_links
 from acrewatt.operators.components import connected_components
-from acrewatt.operators.keyed import broadcast_if_small, spread, task_count, union_all
+from acrewatt.operators.keyed import broadcast_if_small, join_many, task_count, union_all
 from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 
 # About so much text is held in memory at once. A document counts for some bytes beyond its text,
@@ -49,19 +50,19 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block
 
     Of several rows with that id, the one whose JSON form sorts first stays.
     """
-    repeated, rank = unused_name(docs, "repeated"), unused_name(docs, "rank")
+    stays, rank = unused_name(docs, "stays"), unused_name(docs, "rank")
     losers = _linked_classes(docs, likeness, block_bytes).where("doc_id <> class_id").select("doc_id", F.lit(False))
-    twice = docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True))
-    exceptions = losers.union(twice).toDF("doc_id", "repeated").groupBy("doc_id").agg(F.min("repeated").alias("stays"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True))
+    exceptions = losers.union(repeated).toDF("doc_id", "stays").groupBy("doc_id").agg(F.min("stays").alias("stays"))
     exceptions, found = checkpoint_measured(exceptions, repeated=F.count_if("stays"))
 
-    marked = attach(docs, repeated, "doc_id", exceptions)
-    kept = marked.where(F.col(repeated).isNull())
+    marked = attach(docs, stays, "doc_id", exceptions)
+    kept = marked.where(F.col(stays).isNull())
     if found.repeated:
         order = Window.partitionBy("doc_id").orderBy(F.to_json(F.struct("*")))
-        ranked = marked.where(repeated).withColumn(rank, F.row_number().over(order))
+        ranked = marked.where(stays).withColumn(rank, F.row_number().over(order))
         kept = kept.union(ranked.where(F.col(rank) == 1).drop(rank))
-    return kept.drop(repeated)
+    return kept.drop(stays)
 
 
 def _linked_classes(docs: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
@@ -71,18 +72,23 @@ def _linked_classes(docs: DataFrame, likeness: Likeness, block_bytes: int) -> Da
     members = _seat_in_blocks(_shared_buckets(originals), block_bytes)
     wanted = broadcast_if_small(members.select("doc_id").distinct())
     candidates = checkpoint(texts.join(wanted, "doc_id", "left_semi").distinct())
+    tasks = task_count(docs)
 
     def verify(seats: DataFrame) -> DataFrame:
         seats = seats.groupBy("doc_id", "class_id", "block").agg(F.min("visiting").alias("visiting"))
         seated = candidates.join(broadcast_if_small(seats), "doc_id").drop("doc_id")
-        in_order = spread(seated, "block").sortWithinPartitions("block", "visiting", "class_id")
+        dealt = seated.repartitionById(tasks, F.pmod("block", F.lit(tasks)).cast("int"))
+        in_order = dealt.sortWithinPartitions("block", "visiting", "class_id")
         return checkpoint(in_order.mapInArrow(partial(verified_links, likeness=likeness), "a bigint, b bigint"))
 
     first_links = verify(_seats_with_leaders(members))
     known = attach(members, "class_id", "doc_id", connected_components(first_links))
-    last_links = verify(_seats_with_outsiders(known.withColumn("class_id", F.coalesce("class_id", "doc_id"))))
+    unsettled, size = checkpoint_measured(_unsettled(known.withColumn("class_id", F.coalesce("class_id", "doc_id"))))
+    links = [copy_links, first_links]
+    if size.rows:
+        links.append(verify(_seats_with_outsiders(_with_shares(unsettled, candidates, likeness), likeness)))
 
-    labels = checkpoint(connected_components(union_all([copy_links, first_links, last_links])))
+    labels = checkpoint(connected_components(union_all(links)))
     named = attach(labels, "class_id", "component", labels.groupBy("component").agg(F.min("node")))
     return named.select(F.col("node").alias("doc_id"), "class_id")
 
@@ -108,33 +114,39 @@ def _sketch_distinct_texts(texts: DataFrame, likeness: Likeness) -> tuple[DataFr
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """One row per document and bucket that it shares with another, with the bucket's least id as `leader`."""
+    """One row per document and bucket that it shares with another, with the bucket's `leader`.
+
+    That is the member with the most `company` over all its buckets. Among near copies it is close to their
+    original, and so is alike to more of them than an arbitrary member would be.
+    """
     members = originals.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
-    spans = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return checkpoint(members.join(broadcast_if_small(spans.where("leader < last").drop("last")), "bucket"))
+    sizes = members.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("min(doc_id) < max(doc_id) AS is_shared"))
+    members = checkpoint(members.join(broadcast_if_small(sizes.where("is_shared").drop("is_shared")), "bucket"))
+    rated = attach(members, "company", "doc_id", members.groupBy("doc_id").agg(F.sum("size")))
+    return attach(members, "leader", "bucket", rated.groupBy("bucket").agg(F.max(F.struct("company", "doc_id"))))
 
 
 def _seat_in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Add each document's `block`. Documents with the same least leader stay together, up to half a block of them."""
-    homes = members.groupBy("doc_id").agg(F.min("leader").alias("hub"), F.max("bytes").alias("bytes"))
+    """Add each document's `block`. Documents with the same best leader stay together, up to half a block of them.
+
+    Smaller parts would keep more tasks busy on a small corpus, but every text that visits is copied to each part.
+    """
+    homes = members.groupBy("doc_id").agg(F.expr("max(leader).doc_id AS hub"), F.max("bytes").alias("bytes"))
     homes, size = checkpoint_measured(homes, text=F.sum("bytes"))
     blocks = max((size.text or 0) // block_bytes, 4 * task_count(members))
     parts = homes.groupBy("hub").agg(F.ceil(2 * F.sum("bytes") / block_bytes).alias("parts")).where("parts > 1")
-    block = F.expr(f"pmod(xxhash64(hub, pmod(xxhash64(doc_id), coalesce(parts, 1))), {blocks})")
+    block = F.expr(f"(pmod(xxhash64(hub), {blocks}) + pmod(xxhash64(doc_id), coalesce(parts, 1))) % {blocks}")
     return attach(members, "block", "doc_id", attach(homes, "parts", "hub", parts).select("doc_id", block))
 
 
 def _seats_with_leaders(members: DataFrame) -> DataFrame:
     """Every document resides in its block, which the leaders of its buckets visit."""
-    seats = "inline(array(struct(doc_id, false AS visiting), struct(leader AS doc_id, true AS visiting)))"
+    seats = "inline(array(struct(doc_id, false AS visiting), struct(leader.doc_id, true AS visiting)))"
     return members.selectExpr("block", seats).withColumn("class_id", F.col("doc_id"))
 
 
-def _seats_with_outsiders(members: DataFrame) -> DataFrame:
-    """The seats that settle every pair of a bucket that lies in two blocks and two classes.
-
-    One of the two is outside the bucket's largest class and does the visiting; if both are, that of the lower block.
-    """
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several blocks and classes, and whether they are `inside` the largest class."""
     classes = members.groupBy("bucket", "class_id").agg(
         F.count("*").alias("size"), F.min("block").alias("lowest"), F.max("block").alias("highest")
     )
@@ -143,9 +155,33 @@ def _seats_with_outsiders(members: DataFrame) -> DataFrame:
         F.expr("count(*) > 1 AND min(lowest) < max(highest) AS unsettled"),
     )
     unsettled = members.join(broadcast_if_small(buckets.where("unsettled")), "bucket")
-    residents = checkpoint(unsettled.selectExpr("bucket", "doc_id", "class_id", "block", "class_id = largest AS inside"))
-    hosts = residents.groupBy("bucket", "block").agg(F.max("inside").alias("has_largest"))
+    return unsettled.selectExpr("bucket", "doc_id", "class_id", "block", "class_id = largest AS inside")
+
+
+def _with_shares(unsettled: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add each member's `share`: the weight of its shingles that occur in an unsettled member of another class."""
+    texts = candidates.join(broadcast_if_small(unsettled.select("doc_id", "class_id").distinct()), "doc_id")
+    schema = "doc_id bigint, class_id bigint, shingle bigint, weight double"
+    shingles = texts.mapInArrow(partial(shingle_rows, likeness=likeness), schema)
+    common = shingles.groupBy("shingle").agg(F.expr("min(class_id) < max(class_id) AS is_common")).where("is_common")
+    shares = shingles.join(broadcast_if_small(common), "shingle").groupBy("doc_id").agg(F.expr("least(sum(weight), 1)"))
+    return attach(unsettled, "share", "doc_id", shares)
+
+
+def _seats_with_outsiders(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The seats that settle every pair of a bucket that lies in two blocks and two classes, and could be alike.
+
+    One of the two is outside the bucket's largest class and does the visiting; if both are, that of the lower block.
+    """
+
+    def could_match(other: str) -> Column:
+        return F.expr(f"share * {other} >= {likeness.least}D * (share + {other} - share * {other})")
+
+    bounded = attach(members, "in_bucket", "bucket", members.groupBy("bucket").agg(F.max("share")))
+    residents = bounded.where(could_match("in_bucket"))
+    hosts = residents.groupBy("bucket", "block").agg(F.max("inside").alias("has_largest"), F.max("share").alias("most"))
     outsiders = residents.where("NOT inside").withColumnRenamed("block", "home")
-    visits = outsiders.join(broadcast_if_small(hosts), "bucket").where("block > home OR block < home AND has_largest")
+    visits = join_many(outsiders, hosts, ["bucket"]).where(could_match("most"))
+    visits = visits.where("block > home OR block < home AND has_largest")
     seat = "doc_id", "class_id", "block"
     return residents.selectExpr(*seat, "false AS visiting").union(visits.selectExpr(*seat, "true"))

@@ -27,6 +27,11 @@ class Likeness:
     bands: int = 32
     band_rows: int = 6
 
+    @property
+    def least(self) -> float:
+        """The least computed similarity that counts."""
+        return self.threshold - _ROUNDING
+
     def sketch(self, texts: pa.Array) -> tuple[WeightedSets, np.ndarray]:
         """The weighted shingles and the band keys of the texts."""
         sets = weighted_shingles(texts, self.shingle_words)
@@ -40,14 +45,18 @@ class Block:
         self.likeness = likeness
         self.classes = residents["class_id"].to_numpy().copy()
         self.sets, self.keys = likeness.sketch(residents["text"])
-        self.vocabulary, self.codes = np.unique(self.sets.hashes, return_inverse=True)
+        self.vocabulary, self.codes, holders = np.unique(self.sets.hashes, return_inverse=True, return_counts=True)
+        self.shares = np.add.reduceat(self.sets.weights * (holders > 1)[self.codes], self.sets.offsets[:-1])
         self.probe_weights = np.zeros(len(self.vocabulary))
 
     def inner_links(self) -> Iterator[tuple[int, int]]:
-        """Links between classes that join all near duplicates within the block."""
+        """Links between classes that join all near duplicates within the block.
+
+        Two texts can have no more in common than their `shares` of shingles that recur in the block at all.
+        """
         for text, keys in enumerate(self.keys):
-            earlier = np.flatnonzero((self.keys[:text] == keys).any(axis=1))
-            yield from self._link(self.classes[text], self.sets[text], earlier)
+            earlier = np.flatnonzero(similarity_bound(self.shares[:text], self.shares[text]) >= self.likeness.least)
+            yield from self._link(self.classes[text], self.sets[text], earlier[(self.keys[earlier] == keys).any(1)])
 
     def links_to(self, visitors: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         """Links between classes that join each visitor to all its near duplicates in the block."""
@@ -61,11 +70,10 @@ class Block:
         others = others[self.classes[others] != own]
         if not len(others):
             return
-        least = self.likeness.threshold - _ROUNDING
-        others = others[self._bounds(probe, others) >= least]
+        others = others[self._bounds(probe, others) >= self.likeness.least]
         while len(others):
             other, others = others[0], others[1:]
-            if probability_jaccard(probe, self.sets[other]) >= least:
+            if probability_jaccard(probe, self.sets[other]) >= self.likeness.least:
                 own, merged = sorted((own, self.classes[other]))
                 yield own, merged
                 self.classes[self.classes == merged] = own
@@ -85,6 +93,14 @@ class Block:
         return similarity_bound(np.bincount(other, common), np.bincount(other, theirs))
 
 
+def shingle_rows(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    """From rows of `doc_id`, `class_id` and `text`, one row per distinct `shingle` with its `weight`."""
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        sets = weighted_shingles(rows["text"], likeness.shingle_words)
+        owners = {name: np.repeat(rows[name].to_numpy(), np.diff(sets.offsets)) for name in ("doc_id", "class_id")}
+        yield pa.record_batch({**owners, "shingle": sets.hashes.view(np.int64), "weight": sets.weights})
+
+
 def verified_links(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     """Links (`a`, `b`) between classes, from rows of `block`, `visiting`, `class_id` and `text` in that order.
 

@@ -32,7 +32,7 @@ ODD_TEXTS = [
 ]
 
 # Names that operators might use for their own working columns, and one that needs quoting.
-CLASHING_NAMES = ("_key", "_value", "_found", "_range", "_rank", "_repeated", "_assessment", "count", "quality", "a.b")
+CLASHING_NAMES = ("_key", "_value", "_found", "_range", "_rank", "_stays", "_assessment", "count", "quality", "a.b")
 
 
 def prose(words: int, seed: int) -> str:

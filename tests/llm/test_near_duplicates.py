@@ -64,8 +64,9 @@ def test_signatures_agree_as_often_as_the_weighted_sets_are_alike():
         assert np.mean(rows[first] == rows[second]) == pytest.approx(exact, abs=0.02)
 
 
-@pytest.mark.parametrize("block_bytes", [2**21, 3000])
-def test_the_classes_are_those_of_comparing_all_pairs(spark, block_bytes):
+@pytest.mark.parametrize("block_bytes, broadcast_bytes", [(2**21, 2**24), (3000, 2**24), (3000, 0)])
+def test_the_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_bytes, broadcast_bytes):
+    monkeypatch.setattr("acrewatt.operators.keyed.BROADCAST_BYTES", broadcast_bytes)
     base, template, chain = prose(90, 10), prose(70, 11), [prose(80, 12)]
     for step in range(12):
         chain.append(edited(chain[-1], 1, step))
@@ -76,6 +77,8 @@ def test_the_classes_are_those_of_comparing_all_pairs(spark, block_bytes):
         *(edited(base, seed % 3, seed) for seed in range(40)),
         *(f"{text} closing" for text in distant),
         *(f"{template} {prose(25, seed)}" for seed in range(200, 215)),
+        *(f"{template} {prose(15, seed)}" for seed in range(300, 310)),
+        template,
         *chain[::2],
         *chain[1::2],
         base.upper().replace(" ", " \n"),
