@@ -17,12 +17,17 @@ _LEAST_SPREAD = 0.1
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network, and the settings of its optimizer, Adam with decoupled weight decay."""
+    """The size of the network, and the settings of its optimizer, Adam with decoupled weight decay.
+
+    Of a bag with more than `instances_per_bag`, each step sees so many, evenly spaced from a random start.
+    That bounds its cost.
+    """
 
     hidden: int = 32
     attention: int = 16
     steps: int = 1200
     bags_per_step: int = 64
+    instances_per_bag: int = 64
     learning_rate: float = 0.004
     weight_decay: float = 0.1
     seed: int = 0
@@ -100,9 +105,11 @@ def train(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, plan: Tr
     starts = offsets_of(counts)
     for step in range(1, plan.steps + 1):
         bags = random.integers(len(labels), size=plan.bags_per_step)
-        bag, place = ragged(counts[bags])
+        shown = np.minimum(counts[bags], plan.instances_per_bag)
+        bag, place = ragged(shown)
+        place = (place * counts[bags][bag] + random.integers(counts[bags])[bag]) // shown[bag]
         rate = plan.learning_rate * min(1, 2 * (1 - (step - 1) / plan.steps))
-        for name, slope in network.gradients(features[starts[bags][bag] + place], counts[bags], labels[bags]).items():
+        for name, slope in network.gradients(features[starts[bags][bag] + place], shown, labels[bags]).items():
             means[name] = 0.9 * means[name] + 0.1 * slope
             squares[name] = 0.999 * squares[name] + 0.001 * slope**2
             direction = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-8)
