@@ -46,8 +46,9 @@ class Graph:
     def insert(self, nodes: np.ndarray, level: int, beam: int) -> None:
         """Link a batch of nodes of one level to the graph of all lower-numbered nodes, and to each other."""
         found = np.zeros((len(nodes), 1), np.int32)
-        earlier_in_batch = np.where(nodes < nodes[:, None], nodes, NO_NODE)
-        mates = self._nearest(nodes, earlier_in_batch, self.degree)[0]
+        remoteness = np.where(nodes < nodes[:, None], -self.units[nodes] @ self.units[nodes].T, np.inf)
+        mates = nodes[np.argsort(remoteness, axis=1)[:, : self.degree]]
+        mates[mates >= nodes[:, None]] = NO_NODE
         for current in reversed(range(len(self.layer_sizes))):
             found = self._search_layer(self.units[nodes], found, current, beam if current <= level else 1)
             if current <= level:

@@ -142,11 +142,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = HarmonicP
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.rpad(ids, capacity * VALUE.itemsize, F.lit(np.array(pad_id, VALUE).tobytes()))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select("sequence_id", padded.alias("ids"), F.expr("parts.doc_id AS doc_ids"), F.expr("parts.length AS lengths"))
-    )
+    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts")).withColumn("ids", padded)
+    return sequences.selectExpr("sequence_id", "ids", "parts.doc_id AS doc_ids", "parts.length AS lengths")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], encode: Encoder, end_id: int, packer: HarmonicPacker) -> Iterator[Piece]:

@@ -73,7 +73,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeats(words: np.ndarray, passage: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
-    """How often each word occurs, as a power of two: in a row, in its passage, and with the two before it in its text."""
+    """How often each word occurs, as a power of two: in a row, in its passage, and as part of a triple in its text."""
 
     def earlier(steps: int) -> np.ndarray:
         in_text = (np.roll(text, steps) == text) & (np.arange(len(text)) >= steps)

@@ -94,7 +94,10 @@ class PrefixCounter:
             return
         before_cluster, cluster = position, ""
         for character in text:
-            alone, together = self.compose(character), self.compose(cluster + character)
+            alone = self.compose(character)
+            # A mark that follows one of its own class can neither move nor compose.
+            is_blocked = cluster and unicodedata.combining(character) == unicodedata.combining(cluster[-1]) > 0
+            together = cluster + alone if is_blocked else self.compose(cluster + character)
             if together != cluster + alone:
                 position = self._advance(before_cluster, together, [])
             else:

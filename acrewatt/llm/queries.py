@@ -54,10 +54,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the pages as WARC files, and return the index of what can be read back from them."""
+    """Archive the pages as WARC files, and describe each page as it is read back from them."""
     folder = output_folder(spark, output, "archives")
     warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
-    return warc.page_index(warc.read_archives(spark, folder))
+    return warc.page_index(warc.read_archives(spark, folder)).drop("file", "offset")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

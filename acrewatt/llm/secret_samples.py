@@ -40,7 +40,8 @@ def bootstrap_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     code_words = constant(_CODE_WORDS, "array<string>")
 
     def samples(seed: Column, own_words: Column) -> Column:
-        return F.struct(_identifier(seed, own_words, code_words).alias("ordinary"), _random_string(seed).alias("random"))
+        ordinary = _identifier(seed, own_words, code_words)
+        return F.struct(ordinary.alias("ordinary"), _random_string(seed).alias("random"))
 
     per_document = let(words, lambda own: F.transform(seeds, lambda seed: samples(seed, own)))
     from_corpus = docs.where(draw <= F.lit(last)).select(F.inline(per_document))

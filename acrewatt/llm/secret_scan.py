@@ -72,8 +72,10 @@ def redact_secrets(
     """Replace each secret in `text`, or each run of overlapping ones, by the placeholder. A null text stays null."""
 
     def redacted(text: Column) -> Column:
-        spans = secret_spans(text, models, least_evidence)
-        return _with_reach(spans, lambda held, reach: F.when(F.size(held) > 0, _cut_out(text, held, reach, placeholder)))
+        def if_any(spans: Column, reach: Column) -> Column:
+            return F.when(F.size(spans) > 0, _cut_out(text, spans, reach, placeholder))
+
+        return _with_reach(secret_spans(text, models, least_evidence), if_any)
 
     return docs.withColumn("text", F.coalesce(let(whole_text(), redacted), "text"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from acrewatt.llm.batches import slices
+from acrewatt.llm.batches import slices, use_small_batches
 from acrewatt.llm.columns import attach
 from acrewatt.llm.salvage import MOST_RECORD_BYTES, salvage
 from acrewatt.sources import files
@@ -69,6 +69,7 @@ def write_archives(
     spark = pages.sparkSession
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
+    use_small_batches(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder_uri = files.full_uri(spark, folder)
     with files.staging_folder(spark, folder) as staging:

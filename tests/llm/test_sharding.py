@@ -42,7 +42,8 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, range_by
 
 
 def test_equal_texts_stay_together_where_the_tolerance_allows(spark):
-    rows = records(assign_shards(documents(spark, [f"text {number % 500}" for number in range(2000)]), 5, tolerance=0.01))
+    docs = documents(spark, [f"text {number % 500}" for number in range(2000)])
+    rows = records(assign_shards(docs, 5, tolerance=0.01))
     assert len({(row["text"], row["shard"]) for row in rows}) == 500
 
 

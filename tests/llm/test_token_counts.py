@@ -59,6 +59,12 @@ def test_encoding_each_distinct_word_once_changes_no_id(name):
     check()
 
 
+def test_long_runs_of_marks_and_spaces_are_counted(path, count):
+    texts = ["e" + "\u0301" * 50_000, "e\u0301" * 50_000, " " * 500_000 + "a"]
+    tables = token_counts.prefix_tables(Path(path).read_text(encoding="utf-8"))(pa.array(texts))
+    assert [table[-1] for table in tables.to_pylist()] == list(map(count, texts))
+
+
 def test_odd_texts_are_counted_whole(spark, path, count):
     counted = token_counts.with_prefix_counts(with_clashing_columns(documents(spark, ODD_TEXTS)), path)
     answers = {"total": token_counts.total_tokens(), "start": token_counts.tokens_in_prefix(9)}

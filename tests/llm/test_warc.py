@@ -74,8 +74,8 @@ def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path):
     large, small, nested = "é" * 500, "x" * 999, record(b"inner").decode()
     pages = [
         *((number, f"http://site.example/{number}", html) for number, html in enumerate(ODD_TEXTS)),
-        *((20, None, large), (22, "a b\r\nWARC-Type: x", large), (22, "again", large), (21, "", large), (None, "", large)),
-        *((30, "u", small), (31, "u", small), (32, "u", nested)),
+        *((20, None, large), (22, "a b\r\nWARC-Type: x", large), (22, "again", large), (21, "", large)),
+        *((None, "", large), (30, "u", small), (31, "u", small), (32, "u", nested)),
     ]
     folder = str(tmp_path / "odd name")
     write_archives(with_clashing_columns(table(spark, "pages", pages)), folder)
