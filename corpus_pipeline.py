@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from acrewatt.llm.near_duplicates import drop_near_duplicates
 from acrewatt.llm.quality import drop_low_quality
 from acrewatt.llm.secret_samples import bootstrap_samples
 from acrewatt.llm.secret_scan import redact_secrets
+from acrewatt.session import start_session
 from acrewatt.sources.tables import store
 from acrewatt.sources.workspace import output_folder
 
@@ -64,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and say what it packed."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--corpus", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    pieces = run(start_session("corpus pipeline"), options.corpus, options.output)
+    totals = "count_if(start = 0) AS documents", "count_if(offset = 0) AS sequences", "sum(length) AS tokens"
+    pieces.selectExpr(*totals).show()
+
+
+if __name__ == "__main__":
+    main()
