@@ -48,7 +48,8 @@ def merge_blocks(blocks: DataFrame, most_shift_mi: float) -> DataFrame:
 
 def estimate_by_area(places: DataFrame, blocks: DataFrame, groups: DataFrame, radii_mi: Sequence[int]) -> DataFrame:
     """Per distinct place, `areal_<radius>`: each group's residents times its share of area in the radius, summed."""
-    inhabited = groups.selectExpr("geoid", OUTLINE_DIGEST).join(count_residents(blocks).where("population > 0"), "geoid")
+    residents = count_residents(blocks).where("population > 0")
+    inhabited = groups.selectExpr("geoid", OUTLINE_DIGEST).join(residents, "geoid")
     weights = inhabited.groupBy("digest").agg(F.expr("min(geoid) AS geoid"), F.expr("sum(population) AS people"))
     outlines = groups.select("geoid", "geometry").join(broadcast_if_small(weights.drop("digest")), "geoid")
     circles = weight_in_circles(places, LOCATION, with_polygons(outlines), "geoid", "people", radii_mi)

@@ -7,7 +7,19 @@ import numpy as np
 import pytest
 
 from acrewatt.cli import find_queries
-from tests.builders import at, block, export_line, facility, group, polygon, rectangle, scene, site, tiles_of, write_tables
+from tests.builders import (
+    at,
+    block,
+    export_line,
+    facility,
+    group,
+    polygon,
+    rectangle,
+    scene,
+    site,
+    tiles_of,
+    write_tables,
+)
 
 QUERIES = find_queries()
 APRIL, MAY, JUNE = "2026-04-01", "2026-05-01", "2026-06-01"
@@ -22,7 +34,8 @@ CENSUS = {
 }
 INVENTORY = [
     facility(1, mw="99-1,200", city="Elm", community_pushback="yes", petition_url="p", operator_name=" Acme"),
-    facility(2, mw=99, status="Operating", property_size_acres="1,500.0", operator_name="ACME", date_updated="2026-02-30"),
+    facility(2, mw=99, status="Operating", property_size_acres="1,500.0", operator_name="ACME")
+    | {"date_updated": "2026-02-30"},
     facility(3, long=30, mw=0, state="YY", community_pushback="Unknown", petition_url="q", operator_name="acme"),
     facility(4, long=50, status="Cancelled", community_pushback="Unknown", date_updated="03/09/2026"),
 ]
@@ -117,13 +130,17 @@ def test_export_history(result):
         (at(MAY), "YY", 0, 0, 0, 0, -1),
         (at(JUNE), "YY", 1, 0, 1, 0, 1),
     }
-    assert result("status_transitions") == {("Proposed", "Operating", 1, 0.5, 61), ("Proposed", "Cancelled", 1, 0.5, 30)}
+    assert result("status_transitions") == {
+        ("Proposed", "Operating", 1, 0.5, 61),
+        ("Proposed", "Cancelled", 1, 0.5, 30),
+    }
 
 
 def test_capacity_totals_are_rounded_once(result, tmp_path):
     parts = {"a": [0.2500004], "b": [0.3499996], "c": [0.1, 0.15], "d": [0.1, 0.25], "e": [1e300, 1], "f": [None]}
     cells = [(state, mw) for state, values in parts.items() for mw in values]
-    data = write_tables(tmp_path, facilities=[facility(row, state=state, mw=mw) for row, (state, mw) in enumerate(cells)])
+    rows = [facility(row, state=state, mw=mw) for row, (state, mw) in enumerate(cells)]
+    data = write_tables(tmp_path, facilities=rows)
     totals = {row[1]: row[6] for row in result("state_summary", data)}
     assert totals == {"a": 0.3, "b": 0.3, "c": 0.2, "d": 0.4, "e": 1e300, "f": 0}
 
