@@ -47,6 +47,10 @@ def test_different_single_shingles_are_never_alike_and_null_has_no_likeness(spar
     assert printed.selectExpr("a", "string(NULL) AS b").select(fingerprinter.likeness("a", "b")).first()[0] is None
 
 
+def test_no_documents_give_no_fingerprints(spark):
+    assert not keyed(with_fingerprints(documents(spark, [])), "doc_id")
+
+
 def test_a_layout_that_fills_no_whole_words_is_refused():
     with pytest.raises(ValueError):
         Fingerprinter(bins=100, bits=1)
