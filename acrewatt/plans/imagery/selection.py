@@ -91,9 +91,13 @@ def _try_frames(frames: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
 
 
 def _reachable(frames: DataFrame) -> DataFrame:
-    """The frames up to the `last_rank` that a search can get to: its first unreadable scene, or else its last."""
-    last_rank = "coalesce(min(if(readable, NULL, scene_rank)) OVER {0}, max(scene_rank) OVER {0})"
-    ranked = frames.withColumn("last_rank", F.expr(last_rank.format(f"(PARTITION BY {', '.join(SITE_PERIOD)})")))
+    """The frames from each search's `first_rank` to its `last_rank`: its first unreadable scene, or else its last."""
+    search = f"OVER (PARTITION BY {', '.join(SITE_PERIOD)})"
+    ranked = frames.selectExpr(
+        "*",
+        f"min(scene_rank) {search} AS first_rank",
+        f"coalesce(min(if(readable, NULL, scene_rank)) {search}, max(scene_rank) {search}) AS last_rank",
+    )
     return ranked.where("scene_rank <= last_rank")
 
 
@@ -115,14 +119,14 @@ def choose_crops(frames: DataFrame, tiles: DataFrame, size: int = CROP_SIZE, pat
     """
     reachable, unwanted = checkpoint(_reachable(frames)), [] if patches else ["patch"]
     first, found = checkpoint_measured(
-        _try_frames(reachable.where("scene_rank = 1"), tiles, size).drop(*unwanted),
+        _try_frames(reachable.where("scene_rank = first_rank"), tiles, size).drop(*unwanted),
         open=F.expr("count_if(NOT ends_search)"),
     )
     if not found.open:
         return first
     still_open = broadcast_if_small(first.where("NOT ends_search").select(*SITE_PERIOD), found.open * _SEARCH_BYTES)
-    others = _try_frames(reachable.where("scene_rank > 1").join(still_open, list(SITE_PERIOD), "semi"), tiles, size)
-    return first.where("ends_search").unionByName(_deciding(others.drop(*unwanted)))
+    others = reachable.where("scene_rank > first_rank").join(still_open, list(SITE_PERIOD), "semi")
+    return first.where("ends_search").unionByName(_deciding(_try_frames(others, tiles, size).drop(*unwanted)))
 
 
 def load_chosen_crops(spark: SparkSession, data_dir: str, patches: bool = True) -> DataFrame:

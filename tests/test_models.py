@@ -128,6 +128,7 @@ def test_statuses_that_the_pictures_contradict_are_flagged(spark, tmp_path):
         sites.append(site(zone, zone, status="Operating" if is_built != (zone in mislisted) else "Proposed"))
         scenes += [scene(f"before-{zone}", zone), scene(f"after-{zone}", zone, "2026-01-01")]
         tiles += tiles_of(f"before-{zone}", terrain(zone)) + tiles_of(f"after-{zone}", after)
+    scenes.append(scene("clearest-but-never-fetched", 4, cloud=0.0))
     data = write_tables(tmp_path, facilities=sites, scenes=scenes, scene_tiles=tiles)
     rows = keyed(construction_detection(spark, data), "source_row")
     assert {zone for zone, row in rows.items() if row["built_probability"] > 0.5} == set(range(2, 61, 2))
