@@ -3,26 +3,25 @@
 import base64
 import hashlib
 import re
-import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
+from acrewatt.llm.gzip_members import MAGIC, STEP_BYTES, BufferedFile, GzipMember
+
 _VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
-_POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
+_POSSIBLE_START = re.compile(MAGIC + b"|" + _VERSION_LINE.pattern)
 _START_BYTES = 16
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 
-_STEP_BYTES = 2**13
-_BUFFER_BYTES = 2**20
 _MOST_HEADER_BYTES = 2**23
 
-# No more than this is held in memory for one record or gzip member. A larger one is reported as a gap.
+# No more than this is held in memory for one record. A larger one is reported as a gap.
 MOST_RECORD_BYTES = 2**28
 
 
@@ -37,79 +36,68 @@ class Entry(NamedTuple):
 
 
 class _Damaged(Exception):
-    """A check has failed. The message says which."""
-
-
-class _Source:
-    """Reads anywhere in a file through one buffer."""
-
-    def __init__(self, file: pa.NativeFile):
-        self.file, self.size = file, file.size()
-        self.start, self.buffer = 0, b""
+    """A check has failed. The message says which. Any records that start before `read_to` have been recovered."""
 
-    def read(self, offset: int, count: int) -> bytes:
-        count = min(count, self.size - offset)
-        if not self.start <= offset <= self.start + len(self.buffer) - count:
-            self.start = offset
-            self.buffer = self.file.read_at(min(max(count, _BUFFER_BYTES), self.size - offset), offset)
-        return self.buffer[offset - self.start : offset - self.start + count]
+    def __init__(self, message: str, read_to: int = 0):
+        super().__init__(message)
+        self.read_to = read_to
 
-    def next_start(self, offset: int) -> int:
-        """The first place from `offset` on where a gzip member or a version line may begin, or else the end."""
-        for start in range(offset, self.size, _STEP_BYTES):
-            if found := _POSSIBLE_START.search(self.read(start, _STEP_BYTES + _START_BYTES)):
-                return start + found.start()
-        return self.size
 
-
-def salvage(file: pa.NativeFile, most_bytes: int = MOST_RECORD_BYTES, inflate: bool = True) -> Iterator[Entry]:
+def salvage(file: pa.NativeFile | GzipMember, most_bytes: int = MOST_RECORD_BYTES) -> Iterator[Entry]:
     """The records and gaps of a plain or gzipped WARC file, in order. Together they cover all its bytes.
 
     A record must have a version line, well-formed and complete headers, the stated length and the stated
     digests; a gzip member also its checksum. After a failed check the search goes on from the very next
     byte, as a damaged length cannot be trusted. Whatever lies inside a gzip member has the offset and the
-    length of that member.
+    length of that member, which may be of any size.
+
+    A damaged member is a gap. If it held several records, as a file that was gzipped whole does, those that
+    their own block digests prove come before that gap, with its offset and a length of 0.
     """
-    source, offset, gap = _Source(file), 0, None
+    source, offset, gap = BufferedFile(file), 0, None
     while offset < source.size:
+        is_gzip = not isinstance(file, GzipMember) and source.read(offset, len(MAGIC)) == MAGIC
         try:
-            if inflate and source.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                content, length = _inflate(source, offset, most_bytes)
-                entries = salvage(pa.BufferReader(content), most_bytes, inflate=False)
-            else:
-                entries = [_record(source, offset, most_bytes)]
-                length = entries[0].length
+            for entry in _member(source, offset, most_bytes) if is_gzip else [_record(source, offset, most_bytes)]:
+                if gap:
+                    yield gap._replace(length=offset - gap.offset)
+                    gap = None
+                yield entry
+            offset += entry.length
         except _Damaged as failure:
             gap = gap or Entry(offset, 0, damage=str(failure))
-            offset = source.next_start(offset + 1)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield from (entry._replace(offset=offset, length=length) for entry in entries)
-        offset, gap = offset + length, None
+            offset = _next_start(source, max(offset + 1, failure.read_to))
     if gap:
         yield gap._replace(length=source.size - gap.offset)
 
 
-def _inflate(source: _Source, offset: int, most_bytes: int) -> tuple[bytearray, int]:
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), offset
-    while not inflater.eof:
-        if end == source.size:
-            raise _Damaged("truncated gzip member")
-        chunk = source.read(end, _STEP_BYTES)
-        try:
-            content += inflater.decompress(chunk)
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        if len(content) > most_bytes:
-            raise _Damaged("oversized gzip member")
-        end += len(chunk)
-    if not content:
-        raise _Damaged("empty gzip member")
-    return content, end - len(inflater.unused_data) - offset
-
-
-def _record(source: _Source, offset: int, most_bytes: int) -> Entry:
+def _next_start(source: BufferedFile, offset: int) -> int:
+    """The first place from `offset` on where a gzip member or a version line may begin, or else the end."""
+    for start in range(offset, source.size, STEP_BYTES):
+        if found := _POSSIBLE_START.search(source.read(start, STEP_BYTES + _START_BYTES)):
+            return start + found.start()
+    return source.size
+
+
+def _member(source: BufferedFile, offset: int, most_bytes: int) -> Iterator[Entry]:
+    member = GzipMember(source, offset)
+    if not member.size():
+        raise _Damaged(member.damage or "empty gzip member")
+    entries = salvage(member, most_bytes)
+    if not member.damage:
+        yield from (entry._replace(offset=offset, length=member.length) for entry in entries)
+        return
+
+    proven = (entry for entry in entries if entry.headers and _algorithm(entry.headers.get("warc-block-digest")))
+    # Where a member has only one record, the damage is to that record, if only to its headers.
+    if len(first := list(islice(proven, 2))) < 2:
+        raise _Damaged(member.damage)
+    for entry in chain(first, proven):
+        yield entry._replace(offset=offset, length=0)
+    raise _Damaged(member.damage, read_to=member.stored_after(entry.offset))
+
+
+def _record(source: BufferedFile, offset: int, most_bytes: int) -> Entry:
     headers, block_start = _headers(source, offset)
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damaged("malformed length")
@@ -135,11 +123,11 @@ def _record(source: _Source, offset: int, most_bytes: int) -> Entry:
     return Entry(offset, end - offset, headers, payload)
 
 
-def _headers(source: _Source, offset: int) -> tuple[dict[str, str], int]:
+def _headers(source: BufferedFile, offset: int) -> tuple[dict[str, str], int]:
     """A record's fields by their names in lower case, and where its block starts. Repeated fields are joined."""
     if not _VERSION_LINE.match(source.read(offset, _START_BYTES)):
         raise _Damaged("no version line")
-    reach = _STEP_BYTES
+    reach = STEP_BYTES
     while (end := source.read(offset, reach).find(_BLANK_LINE)) < 0:
         if reach >= min(_MOST_HEADER_BYTES, source.size - offset):
             raise _Damaged("unterminated headers")
@@ -159,10 +147,15 @@ def _headers(source: _Source, offset: int) -> tuple[dict[str, str], int]:
     return headers, offset + end + len(_BLANK_LINE)
 
 
+def _algorithm(stated: str | None) -> str | None:
+    """The hash function that a digest such as `sha1:...` names, if it is a known one."""
+    name = (stated or "").lower().partition(":")[0].replace("-", "")
+    return name if name in _DIGESTS else None
+
+
 def _matches(stated: str | None, content: bytes) -> bool:
-    """Whether a digest such as `sha1:...`, in base 32 or hex, is right. An absent or unknown kind cannot be wrong."""
-    algorithm, _, value = (stated or "").lower().partition(":")
-    if (algorithm := algorithm.replace("-", "")) not in _DIGESTS:
+    """Whether a digest, in base 32 or hex, is right. An absent or unknown kind cannot be wrong."""
+    if not (algorithm := _algorithm(stated)):
         return True
-    digest = hashlib.new(algorithm, content).digest()
+    value, digest = stated.lower().partition(":")[2], hashlib.new(algorithm, content).digest()
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

@@ -96,7 +96,7 @@ def read_archives(spark: SparkSession, path: str, most_record_bytes: int = MOST_
 
     A record has its `headers`, by their names in lower case, and its `payload` without any HTTP headers. A
     gap is a stretch of bytes that holds no valid record, and has the `damage` that the first failed check
-    found. A record or gzip member over `most_record_bytes` is a gap too. Each file is streamed by one task.
+    found. A record over `most_record_bytes` is a gap too. Each file is streamed by one task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

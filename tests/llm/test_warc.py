@@ -2,6 +2,9 @@
 
 import gzip
 import hashlib
+import random
+import tracemalloc
+import zlib
 from collections import Counter
 from itertools import accumulate
 
@@ -54,7 +57,8 @@ def test_damage_anywhere_in_a_record_costs_no_other(stored):
         (record(b"abc").replace(b"WARC-Date", b"Date"), "missing header"),
         (record(b"abc", "WARC-Payload-Digest: sha1:00\r\n"), "wrong payload digest"),
         (gzip.compress(record(b"abc"))[:-8] + bytes(8), "corrupt gzip member"),
-        (gzip.compress(record(bytes(10**6))), "oversized gzip member"),
+        (gzip.compress(record(bytes(10**6))), "oversized record"),
+        (gzip.compress(b""), "empty gzip member"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -70,6 +74,39 @@ def test_records_may_share_a_member_fold_headers_and_hold_other_records():
     assert entries[0].headers["note"] == "one two, three"
 
 
+def test_a_file_that_was_gzipped_whole_is_read_without_holding_it():
+    payloads = [random.Random(seed).randbytes(500) * 200 for seed in range(600)]
+    stored = [record(payload) for payload in payloads]
+    stored[400] = stored[400].replace(b"Length: 100000", b"Length: 3000000")
+    file = pa.BufferReader(gzip.compress(b"".join(stored), 1))
+    expected = [*payloads[:400], None, *payloads[401:]]
+    tracemalloc.start()
+    try:
+        assert all(entry.payload == wanted for entry, wanted in zip(salvage(file, 2**22), expected, strict=True))
+        assert tracemalloc.get_traced_memory()[1] < sum(map(len, stored)) / 3
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("after", [[], [b"next"]])
+def test_a_member_that_breaks_off_keeps_each_whole_record_once(level, after):
+    payloads = [prose(40, seed).encode() for seed in range(100)]
+    ends = list(accumulate(len(record(payload)) for payload in payloads))
+    whole = gzip.compress(b"".join(map(record, payloads)), level)
+    for cut in range(len(whole) // 10, len(whole), len(whole) // 23):
+        readable = len(zlib.decompressobj(wbits=31).decompress(whole[:cut]))
+        kept = [payload for payload, end in zip(payloads, ends, strict=True) if end <= readable]
+        entries = read(b"junk" + whole[:cut] + b"".join(gzip.compress(record(payload)) for payload in after))
+        assert [entry.payload for entry in entries] == [None, *kept, None, *after]
+
+
+def test_a_member_with_a_wrong_checksum_keeps_only_the_records_that_prove_themselves():
+    unproven = record(b"unproven").replace(b"WARC-Block-Digest", b"Note")
+    entries = read(gzip.compress(unproven.join(map(record, PAYLOADS)))[:-8] + bytes(8))
+    assert [entry.payload for entry in entries] == [*PAYLOADS, None] and entries[-1].damage == "corrupt gzip member"
+
+
 def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path):
     large, small, nested = "é" * 500, "x" * 999, record(b"inner").decode()
     pages = [
