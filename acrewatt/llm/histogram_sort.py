@@ -22,11 +22,15 @@ _PROBES_PER_PASS = 20_000
 
 
 class Cut(NamedTuple):
-    """A place in the order of the keys, with the `rows` and `bytes` before it. A `key` of None is the end."""
+    """A place in the order of the keys, with the `rows` and `bytes` before it. A `key` of None is the end.
+
+    If it misses its target because several rows with one key straddle that, their key is the `tie`.
+    """
 
     key: Key | None
     rows: int
     bytes: int
+    tie: Key | None = None
 
 
 class _Bin(NamedTuple):
@@ -55,11 +59,14 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], size: str, targets: Sequence
             cuts.append(min(around, key=lambda edge: abs(edge.bytes - target)))
             kept.update(edge.key for edge in around if edge.key)
             if abs(cuts[-1].bytes - target) > tolerance and len(around) == 2:
-                straddled[bins[number]] += bins[number].least != bins[number].greatest
-        if not straddled.total():
+                if bins[number].least != bins[number].greatest:
+                    straddled[bins[number]] += 1
+                elif around[1].rows - around[0].rows > 1:
+                    cuts[-1] = cuts[-1]._replace(tie=bins[number].least)
+        if not straddled:
             return cuts
         fanout = max(2, min(_PROBES_PER_CUT, _PROBES_PER_PASS // straddled.total()))
-        probes = sorted(kept.union(*(_probes_within(found, fanout * count) for found, count in (+straddled).items())))
+        probes = sorted(kept.union(*(_probes_within(found, fanout * count) for found, count in straddled.items())))
 
 
 def range_number(key: Sequence[Column | str], splitters: Sequence[Key]) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acrewatt.llm.columns import constant, unused_name
-from acrewatt.llm.histogram_sort import find_cuts, range_number
+from acrewatt.llm.histogram_sort import Key, find_cuts, range_number
 from acrewatt.sources.tables import store
-from acrewatt.sources.workspace import checkpoint_measured
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 
 # What a stored document takes beyond its text.
 HEADER_BYTES = 8
@@ -33,10 +33,10 @@ def assign_shards(
     The size is that of the text in UTF-8, none if it is null, plus `HEADER_BYTES`. Shards and slots follow
     `order`, a list of bigint columns in which nulls come first. The default is a hash of the text and then
     the id: that shuffles the documents and puts equal texts side by side, in one shard unless the balance
-    requires parting them. Rows that tie in the whole order take successive slots of one shard. A boundary
-    that falls inside one document or such a tie moves to its nearer end, so shards can stay empty.
+    requires parting them. Rows that tie in the whole order follow each other in any order, and are parted
+    likewise. A boundary that falls inside one document moves to its nearer end, so shards can stay empty.
 
-    The texts are read twice, and exchanged once.
+    The texts are exchanged once. They are read twice, and again if rows that tie must be parted.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -54,6 +54,10 @@ def assign_shards(
         for number in range(1, shards * per_shard)
     ]
     cuts = find_cuts(keys, names, "size", targets)
+    if ties := sorted({cut.tie for cut in cuts if cut.tie}):
+        copy = unused_name(docs, "copy")
+        told_apart = _with_copy_numbers(docs, key, ties, copy)
+        return assign_shards(told_apart, shards, [*key, copy], tolerance, range_bytes).drop(copy)
     rows_before = [0, *(cut.rows for cut in cuts)]
     first_slots = [rows - rows_before[number - number % per_shard] for number, rows in enumerate(rows_before)]
 
@@ -72,3 +76,11 @@ def assign_shards(
 def write_shards(docs: DataFrame, shards: int, path: str) -> DataFrame:
     """Store the documents in one new folder per shard, and return them as read back."""
     return store(assign_shards(docs, shards).sortWithinPartitions("shard", "slot"), path, "shard")
+
+
+def _with_copy_numbers(docs: DataFrame, key: Sequence[Column], ties: Sequence[Key], name: str) -> DataFrame:
+    """Add a number that tells the rows with a key among `ties` apart. Those alone are stored, so that it stays put."""
+    nearest = F.get(constant(ties, "array<array<bigint>>"), range_number(key, ties) - 1)
+    is_tied = nearest.eqNullSafe(F.array(*key))
+    tied = checkpoint(docs.where(is_tied).withColumn(name, F.monotonically_increasing_id()))
+    return tied.union(docs.where(~is_tied).withColumn(name, F.lit(0)))

@@ -41,6 +41,14 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, range_by
     assert all(abs(size - sizes.total() / 7) <= max(row["size"] for row in rows) for size in sizes.values())
 
 
+def test_shards_are_even_although_a_third_of_the_rows_are_one_row_repeated(spark):
+    given = [(None, prose(20, 0)) if number % 3 == 0 else (number, prose(20, number)) for number in range(3000)]
+    rows = records(assign_shards(table(spark, "documents", given), 12, range_bytes=9000))
+    sizes = shard_sizes(rows)
+    assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(given) and len(sizes) == 12
+    assert all(abs(size - sizes.total() / 12) <= max(row["size"] for row in rows) for size in sizes.values())
+
+
 def test_equal_texts_stay_together_where_the_tolerance_allows(spark):
     docs = documents(spark, [f"text {number % 500}" for number in range(2000)])
     rows = records(assign_shards(docs, 5, tolerance=0.01))
