@@ -17,7 +17,7 @@ from acrewatt.llm.vocabulary import CONTRACTIONS, byte_symbols, merge_pairs
 
 # Stands in the table of last tokens where a word starts. It merges with nothing.
 _WORD_START = -1
-_SPACE, _DIGIT, _LETTER, _SYMBOL = range(4)
+SPACE, DIGIT, LETTER, SYMBOL = range(4)
 _REMEMBERED_PAIRS = 500_000
 
 
@@ -54,7 +54,7 @@ class _Position(NamedTuple):
 
     tokens: int = 0
     table_size: int = 0
-    kind: int = _SPACE
+    kind: int = SPACE
     opening: str = ""
 
 
@@ -86,6 +86,15 @@ class PrefixCounter:
         self._count_ordinary(text[start:], counts)
         return counts
 
+    def spelling(self, given: str) -> list:
+        """Each character of a code point's lower case: its kind, the tokens of its bytes, and its word-end token."""
+        if given not in self.spellings:
+            self.spellings[given] = []
+            for character in self.tokenizer.normalizer.normalize_str(given):
+                inner, closing = zip(*(self.byte_tokens[byte] for byte in character.encode()), strict=True)
+                self.spellings[given].append((character, self._kind(character), inner, closing[-1]))
+        return self.spellings[given]
+
     def _count_ordinary(self, text: str, counts: list[int]) -> None:
         """Append a count per code point. Where one alters the characters before it, step back and count those again."""
         position = _Position(counts[-1])
@@ -110,18 +119,18 @@ class PrefixCounter:
     def _advance(self, position: _Position, text: str, results: list[int]) -> _Position:
         """Go on from `position` over composed text, appending the count after each code point to `results`."""
         tokens, table_size, word_kind, opening = position
-        lasts, counts, spellings, last_token = self.lasts, self.counts, self.spellings, self._last_token
+        lasts, counts, last_token = self.lasts, self.counts, self._last_token
         del lasts[table_size:], counts[table_size:]
         for given in text:
-            for character, kind, inner_tokens, closing_token in spellings.get(given) or self._spell(given):
+            for character, kind, inner_tokens, closing_token in self.spelling(given):
                 if opening and opening + character in self.contractions:
                     # Each character of the opening had been counted as a word of one token.
                     tokens += self.contractions[opening + character] - len(opening)
-                    kind = _SPACE
-                if kind == _SPACE:
+                    kind = SPACE
+                if kind == SPACE:
                     word_kind, opening = kind, ""
                     continue
-                if kind == word_kind != _DIGIT:
+                if kind == word_kind != DIGIT:
                     opening = ""
                 else:
                     word_kind = kind
@@ -143,19 +152,11 @@ class PrefixCounter:
             token, before = merged, place - self.widths[merged]
         return token, self.counts[before] + 1
 
-    def _spell(self, given: str) -> list:
-        """Each character of a code point's lower case: its kind, the tokens of its bytes, and its word-end token."""
-        self.spellings[given] = []
-        for character in self.tokenizer.normalizer.normalize_str(given):
-            inner, closing = zip(*(self.byte_tokens[byte] for byte in character.encode()), strict=True)
-            self.spellings[given].append((character, self._kind(character), inner, closing[-1]))
-        return self.spellings[given]
-
     def _kind(self, character: str) -> int:
         """Asks the tokenizer itself, whose version of Unicode may not be Python's."""
         words = self.tokenizer.pre_tokenizer.pre_tokenize_str
         if not words(character):
-            return _SPACE
+            return SPACE
         if len(words(2 * character)) == 2:
-            return _DIGIT
-        return _LETTER if len(words("a" + character)) == 1 else _SYMBOL
+            return DIGIT
+        return LETTER if len(words("a" + character)) == 1 else SYMBOL

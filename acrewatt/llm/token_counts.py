@@ -1,23 +1,23 @@
 """Token counts at every prefix of a text, and the questions that they answer without a tokenizer."""
 
 import json
-import struct
 from collections.abc import Callable
-from operator import sub
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatt.llm.batches import as_lists, offsets_of, per_slice
 from acrewatt.llm.columns import whole_text
+from acrewatt.llm.lockstep_bpe import MOST_CHARACTERS, LockstepCounter
 from acrewatt.llm.prefix_bpe import PrefixCounter
-from acrewatt.llm.vocabulary import is_word_end_bpe, per_fragment, ship_tokenizer
+from acrewatt.llm.vocabulary import VALUE, is_word_end_bpe, per_fragment, ship_tokenizer
 
-# A task remembers the counts of at most so many fragments of at most so many characters.
+# A task remembers the counts of at most so many short fragments.
 _REMEMBERED_FRAGMENTS = 500_000
-_REMEMBERED_LENGTH = 40
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -38,19 +38,28 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def prefix_tables(description: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their prefix counts. A distinct word is worked out once, as changes to the count."""
     counter, known = PrefixCounter(description), {}
+    lockstep = LockstepCounter(counter)
+
+    def work_out_together(fragments: list[str]) -> None:
+        steps, offsets = lockstep.changes(fragments)
+        packed, edges = steps.astype(VALUE).tobytes(), (offsets * VALUE.itemsize).tolist()
+        known.update(zip(fragments, (packed[start:stop] for start, stop in pairwise(edges)), strict=True))
 
     def work_out(fragment: str) -> bytes:
-        counts = counter.prefix_counts(fragment)
-        steps = struct.pack(f"<{len(fragment)}i", *map(sub, counts[1:], counts))
-        if len(fragment) <= _REMEMBERED_LENGTH:
+        steps = np.diff(counter.prefix_counts(fragment)).astype(VALUE).tobytes()
+        if len(fragment) <= MOST_CHARACTERS:
             known[fragment] = steps
         return steps
 
-    def changes(fragments: pa.Array) -> pa.Array:
+    def changes(distinct: pa.Array) -> pa.Array:
         if len(known) > _REMEMBERED_FRAGMENTS:
             known.clear()
-        steps = [known.get(fragment) or work_out(fragment) for fragment in fragments.to_numpy(zero_copy_only=False)]
-        return pa.array(steps, pa.large_binary())
+        fragments = distinct.to_numpy(zero_copy_only=False)
+        steps = pa.array(list(map(known.get, fragments)), pa.large_binary())
+        unknown = fragments[steps.is_null().to_numpy(zero_copy_only=False)]
+        work_out_together(list(filter(lockstep.accepts, unknown)))
+        fresh = [known.get(fragment) or work_out(fragment) for fragment in unknown]
+        return pc.replace_with_mask(steps, steps.is_null(), pa.array(fresh, pa.large_binary()))
 
     def tables(texts: pa.Array) -> pa.Array:
         steps, offsets = per_fragment(changes, texts)

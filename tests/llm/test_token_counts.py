@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from acrewatt.llm import token_counts
+from acrewatt.llm.lockstep_bpe import LockstepCounter
+from acrewatt.llm.prefix_bpe import PrefixCounter
 from acrewatt.llm.vocabulary import id_encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, clashing_columns_are_intact, documents, prose, with_clashing_columns
 from tests.support import keyed
@@ -43,6 +45,18 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(path, count):
     check()
 
 
+def test_words_counted_in_lockstep_equal_words_counted_alone(path, count):
+    counter = PrefixCounter(Path(path).read_text(encoding="utf-8"))
+    lockstep = LockstepCounter(counter)
+    words = [*prose(3000, 4).split(), *(f" a{chr(code)}{chr(code)}ing 42!?" for code in range(0, 0xD800, 11)), "", " "]
+    words = list(filter(lockstep.accepts, [*words, "İSTANBUL", "=" * 40, "a" * 40, "😀" * 40]))
+    steps, offsets = lockstep.changes(words)
+    assert len(words) > 7500 and not len(lockstep.changes([])[0])
+    for word, start, stop in zip(words, offsets, offsets[1:], strict=False):
+        assert [0, *steps[start:stop].cumsum()] == counter.prefix_counts(word)
+        assert steps[start:stop].sum() == count(word)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_each_distinct_word_once_changes_no_id(name):
     description = Path(tokenizer_file(name)).read_text(encoding="utf-8")
