@@ -4,7 +4,8 @@ Vectors are rows of `vec_id` and `embedding`. One takes no part if its id is nul
 zero or holds a null or non-finite component. Only vectors of equal length are compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,27 @@ from pyspark.sql import functions as F
 from acrewatt.llm.batches import as_lists, offsets_of, ragged
 from acrewatt.llm.columns import attach
 from acrewatt.llm.hnsw import NO_NODE, Graph, build_graph
-from acrewatt.operators.keyed import broadcast_if_small, spread, top_rows
+from acrewatt.operators.keyed import broadcast_if_small, spread, task_count, top_rows
 from acrewatt.sources.workspace import checkpoint
 
-# A shard, and likewise a block of queries, holds about so many vectors, or fewer if they are long.
+# A shard holds about so many vectors, and a group of shards or a block of queries about so many.
 SHARD_ROWS = 4096
-_SHARD_COMPONENTS = 2**21
+BLOCK_ROWS = 32_768
 
+# Each holds fewer if they are long.
+_MOST_COMPONENTS = 2**21
+
+# Cosines that differ by no more than this tie.
+_ROUNDING = 1e-12
+
+_GROUPS_PER_TASK = 2
 _QUERIES_IN_STEP = 256
 _INDEX = """shard bigint, dimensions int, vectors array<double>, id_counts array<bigint>, ids array<bigint>,
     layer_sizes array<bigint>, neighbours array<int>"""
 
+# From a shard's graph, its vectors and some queries, to the nodes that are worth scoring for each query.
+_Finder = Callable[[Graph, np.ndarray, np.ndarray], np.ndarray]
+
 
 def build_index(vectors: DataFrame, degree: int = 16, beam: int = 64, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row of flat arrays per shard, which can be stored as Parquet. Every usable vector is indexed.
@@ -52,47 +63,84 @@ def build_index(vectors: DataFrame, degree: int = 16, beam: int = 64, shard_rows
         lists = {name: as_lists(values, np.array([values.size])) for name, values in arrays.items()}
         return pa.table({"shard": pa.array([key[0]]), "dimensions": shard["dimensions"][:1], **lists})
 
-    return checkpoint(spread(_in_parts(vectors, shard_rows), "part").groupBy("part").applyInArrow(build, _INDEX))
+    shards = spread(_in_parts(vectors, shard_rows), "part", "dimensions").groupBy("part", "dimensions")
+    return checkpoint(shards.applyInArrow(build, _INDEX))
 
 
-def search_index(index: DataFrame, queries: DataFrame, count: int = 5, beam: int = 96) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, count: int = 5, beam: int = 96, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The `count` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller id. A
     query never finds a vector with its own id. A wider `beam` costs time and misses fewer neighbours.
     Queries that share an id share one ranking.
 
-    Queries travel to the shards in blocks, so a task holds one shard and one block at a time.
+    A task holds one group of shards and one block of queries at a time, each of about `block_rows` vectors.
+    So a query is sent once per group and not once per shard, and the group's answers are merged before they travel.
     """
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_shard(shard, block, count, max(beam, count + 1)))
+    def walk(graph: Graph, _: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        return graph.search(_units(asked), max(beam, count + 1))
+
+    return _nearest(index, queries, count, walk, block_rows)
+
 
-    asked = checkpoint(_in_parts(queries, SHARD_ROWS))
-    shards = index.join(broadcast_if_small(asked.select("dimensions", "part").distinct()), "dimensions")
-    blocks = asked.join(broadcast_if_small(index.select("dimensions", "shard")), "dimensions")
-    shards, blocks = (spread(side.toDF(*side.columns), "shard", "part") for side in (shards, blocks))
-    visits = shards.groupBy("shard", "part").cogroup(blocks.groupBy("shard", "part"))
-    found = visits.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, count: int = 5) -> float:
+    """The share of the queries' `count` true nearest vectors that `search_index` has `found`, or 1 if they have none.
+
+    The queries are compared with every indexed vector, so a sample of them will do to choose a beam. A vector
+    that ties with the last true one is as good as that.
+    """
+
+    def scan(_: Graph, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        remoteness = -(asked @ vectors.T) / np.linalg.norm(vectors, axis=1)
+        return np.argpartition(remoteness, min(count, len(vectors) - 1), axis=1)[:, : count + 1]
+
+    true = _nearest(index, queries, count, scan, BLOCK_ROWS)
+    bars = true.groupBy("query_id").agg(F.count("*").alias("wanted"), (F.min("score") - _ROUNDING).alias("bar"))
+    scores = found.where(F.col("rank") <= count).select("query_id", "score")
+    judged = bars.join(scores, "query_id", "left").groupBy("query_id", "wanted")
+    hits = judged.agg(F.expr("count_if(score >= bar) AS hits"))
+    return hits.agg(F.expr("coalesce(sum(hits) / sum(wanted), 1D)")).first()[0]
+
+
+def _nearest(index: DataFrame, queries: DataFrame, count: int, find: _Finder, block_rows: int) -> DataFrame:
+    def search(group: pa.Table, block: pa.Table) -> pa.Table:
+        answers = [_search_shard(group.slice(row, 1), block, count, find) for row in range(len(group))]
+        return pa.Table.from_batches(chain.from_iterable(answers))
+
+    grouped, asked = _in_groups(index, block_rows), checkpoint(_in_parts(queries, block_rows))
+    groups = grouped.join(broadcast_if_small(asked.select("dimensions", "part").distinct()), "dimensions")
+    blocks = asked.join(broadcast_if_small(grouped.select("dimensions", "group").distinct()), "dimensions")
+    visit = "dimensions", "group", "part"
+    groups, blocks = (spread(side.toDF(*side.columns), *visit).groupBy(*visit) for side in (groups, blocks))
+    found = groups.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     nearest = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return nearest.select("query_id", "rank", "vec_id", "score")
 
 
+def _in_groups(index: DataFrame, most_rows: int) -> DataFrame:
+    """Add each shard's `group`. Shards share one only where that leaves enough groups to keep all tasks busy."""
+    needed = f"ceil(sum(size(ids)) / {most_rows}), ceil(sum(size(vectors)) / {_MOST_COMPONENTS})"
+    groups = index.groupBy("dimensions").agg(F.expr(f"greatest({needed}, {_GROUPS_PER_TASK * task_count(index)})"))
+    return attach(index, "groups", "dimensions", groups).withColumn("group", F.expr("shard % groups")).drop("groups")
+
+
 def _in_parts(vectors: DataFrame, most_rows: int) -> DataFrame:
-    """The distinct usable rows, with their `dimensions` and the `part` that they are dealt to."""
+    """The distinct usable rows, with their `dimensions` and the `part` among those of that length that they are dealt to."""
     finite = "forall(embedding, value -> coalesce(abs(value) < double('inf'), false))"
     usable = (
         vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
         .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, value -> value <> 0)")
         .withColumn("dimensions", F.size("embedding"))
     )
-    parts = F.expr(f"ceil(count(*) / least({most_rows}, {_SHARD_COMPONENTS} / dimensions))")
+    parts = F.expr(f"ceil(count(*) / least({most_rows}, {_MOST_COMPONENTS} / dimensions))")
     counted = attach(usable.distinct(), "parts", "dimensions", usable.groupBy("dimensions").agg(parts))
-    part = F.expr("xxhash64(dimensions, pmod(xxhash64(vec_id, embedding), parts))")
-    return counted.withColumn("part", part).drop("parts")
+    return counted.withColumn("part", F.expr("pmod(xxhash64(vec_id, embedding), parts)")).drop("parts")
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, count: int, beam: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(shard: pa.Table, block: pa.Table, count: int, find: _Finder) -> Iterator[pa.RecordBatch]:
     def array(name: str) -> np.ndarray:
         return pc.list_flatten(shard[name]).to_numpy()
 
@@ -101,12 +149,12 @@ def _search_shard(shard: pa.Table, block: pa.Table, count: int, beam: int) -> It
     graph = Graph(_units(vectors), array("layer_sizes"), array("neighbours"))
     for queries in block.to_batches(_QUERIES_IN_STEP):
         query_ids, asked = queries["vec_id"].to_numpy(), _rescaled(_matrix(queries["embedding"]))
-        nodes = graph.search(_units(asked), beam)
+        nodes = find(graph, vectors, asked)
         scores = np.column_stack([_cosines(asked, vectors[column]) for column in nodes.T])
 
         # One id more than is asked for, since it may be the query's own.
         hit, copy = ragged(np.where(nodes == NO_NODE, 0, np.minimum(id_counts[nodes], count + 1)).ravel())
-        query, found, score = hit // beam, ids[id_starts[nodes.ravel()[hit]] + copy], scores.ravel()[hit]
+        query, found, score = hit // nodes.shape[1], ids[id_starts[nodes.ravel()[hit]] + copy], scores.ravel()[hit]
         order = np.lexsort((found, -score, query))
         order = order[(found != query_ids[query])[order]]
         best = order[ragged(np.bincount(query[order]))[1] < count]

@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 
 from acrewatt.llm.hnsw import NO_NODE, build_graph
-from acrewatt.llm.neighbours import build_index, search_index
+from acrewatt.llm.neighbours import build_index, measure_recall, search_index
 from tests.llm.corpora import table, with_clashing_columns
-from tests.support import keyed
+from tests.support import assert_same_rows, keyed
 
 
 def units(vectors: np.ndarray) -> np.ndarray:
@@ -42,6 +42,23 @@ def test_recall_against_brute_force(spark, tmp_path, spread):
     assert len(found) == 1500 and hits / 1500 >= 0.97
 
 
+def test_measured_recall_is_that_of_comparing_all_pairs(spark):
+    vectors = np.random.default_rng(3).normal(size=(800, 24)).astype(np.float32)
+    rows = table(spark, "embeddings", enumerate(vectors.tolist()))
+    index, queries = build_index(rows, degree=2, beam=4, shard_rows=400), rows.where("vec_id < 60")
+    found = search_index(index, queries, beam=1)
+    exact = units(vectors.astype(float))
+    hits = sum(row.vec_id in np.argsort(-exact @ exact[row.query_id])[1:6] for row in found.collect())
+    assert 0 < hits < 280 and measure_recall(index, queries, found) == pytest.approx(hits / 300)
+    assert measure_recall(index, queries.where("vec_id < 0"), found) == 1
+
+
+def test_shards_and_queries_may_travel_in_groups_of_any_size(spark):
+    rows = table(spark, "embeddings", enumerate(np.random.default_rng(4).normal(size=(1200, 6)).tolist()))
+    index, queries = build_index(rows, shard_rows=20), rows.where("vec_id % 20 = 0")
+    assert_same_rows(search_index(index, queries, block_rows=20), search_index(index, queries))
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 16))
     vectors[::3] = vectors[0]
