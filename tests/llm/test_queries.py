@@ -2,13 +2,15 @@
 
 import re
 
+import duckdb
 import pytest
 
 import corpus_pipeline
+from acrewatt import plain_sql
 from acrewatt.llm import queries
 from acrewatt.llm.corpus import read_corpus
 from tests.llm.corpora import ODD_TEXTS, SCHEMAS, clashing_columns_are_intact, edited, table, with_clashing_columns
-from tests.support import executed_plan, keyed, records, sample_data
+from tests.support import assert_same_rows, executed_plan, keyed, records, sample_data
 
 WITHOUT_PYTHON = [queries.secret_findings, queries.balanced_shards, queries.source_mixture]
 WITH_PYTHON = [
@@ -37,6 +39,18 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert not records(rows)
 
 
+def test_archived_pages_match_their_statement(spark, tmp_path):
+    htmls = [*ODD_TEXTS, "é" * 500, "x" * 999]
+    repeated = table(spark, "pages", [(number or None, None, html) for number, html in enumerate(htmls * 3, -8)])
+    pages = read_corpus(spark, sample_data("sf0.001"), "pages").union(repeated)
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    with duckdb.connect() as database:
+        database.read_parquet(str(tmp_path / "pages.parquet/*.parquet")).create_view("pages")
+        expected = database.sql(plain_sql.statement("archived_pages")).to_arrow_table()
+    assert "revisit" in expected["record_type"].to_pylist()
+    assert_same_rows(queries.archived_pages(spark, str(tmp_path)).drop("url"), expected)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     data = sample_data("sf0.01")
     docs, labels = read_corpus(spark, data, "documents"), read_corpus(spark, data, "labels")
