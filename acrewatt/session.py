@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The jobs share many stages, whose compiled code would not fit the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no classes of their own. A class loader per session would only have that code compiled
+    # again for each, and every name that the compiler tries would be asked for over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A plan is described anew after each adaptive stage, whether or not anything shows it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
