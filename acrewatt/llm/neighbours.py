@@ -128,7 +128,7 @@ def _in_groups(index: DataFrame, most_rows: int) -> DataFrame:
 
 
 def _in_parts(vectors: DataFrame, most_rows: int) -> DataFrame:
-    """The distinct usable rows, with their `dimensions` and the `part` among those of that length that they are dealt to."""
+    """The distinct usable rows, with their `dimensions` and their `part`, which counts from 0 for each length."""
     finite = "forall(embedding, value -> coalesce(abs(value) < double('inf'), false))"
     usable = (
         vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
