@@ -4,7 +4,9 @@ Vectors are rows of `vec_id` and `embedding`. One takes no part if its id is nul
 zero or holds a null or non-finite component. Only vectors of equal length are compared.
 """
 
+import logging
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -16,9 +18,13 @@ from pyspark.sql import functions as F
 from acrewatt.llm.batches import as_lists, offsets_of, ragged
 from acrewatt.llm.columns import attach
 from acrewatt.llm.hnsw import NO_NODE, Graph, build_graph
+from acrewatt.llm.vector_regions import SAMPLE_ROWS, Regions
+from acrewatt.llm.vectors import as_matrix, cosines, rescaled, units, usable_vectors
 from acrewatt.operators.keyed import broadcast_if_small, spread, task_count, top_rows
 from acrewatt.sources.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # A shard holds about so many vectors, and a group of shards or a block of queries about so many.
 SHARD_ROWS = 4096
 BLOCK_ROWS = 32_768
@@ -26,34 +32,53 @@ BLOCK_ROWS = 32_768
 # Each holds fewer if they are long.
 _MOST_COMPONENTS = 2**21
 
+# A region holds so many vectors on average, in as many shards as it needs.
+REGION_ROWS = 8192
+
+# Queries visit enough regions to reach this share of the true neighbours of so many trial queries.
+COVERAGE = 0.99
+_TRIAL_QUERIES = 512
+
 # Cosines that differ by no more than this tie.
 _ROUNDING = 1e-12
 
 _GROUPS_PER_TASK = 2
 _QUERIES_IN_STEP = 256
-_INDEX = """shard bigint, dimensions int, vectors array<double>, id_counts array<bigint>, ids array<bigint>,
-    layer_sizes array<bigint>, neighbours array<int>"""
+_INDEX = """region bigint, shard bigint, dimensions int, centre array<float>, vectors array<double>,
+    id_counts array<bigint>, ids array<bigint>, layer_sizes array<bigint>, neighbours array<int>"""
+_FOUND = "query_id bigint, probe int, vec_id bigint, score double"
 
 # From a shard's graph, its vectors and some queries, to the nodes that are worth scoring for each query.
 _Finder = Callable[[Graph, np.ndarray, np.ndarray], np.ndarray]
 
 
-def build_index(vectors: DataFrame, degree: int = 16, beam: int = 64, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def build_index(
+    vectors: DataFrame,
+    degree: int = 16,
+    beam: int = 64,
+    shard_rows: int = SHARD_ROWS,
+    region_rows: int = REGION_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
+) -> DataFrame:
     """One row of flat arrays per shard, which can be stored as Parquet. Every usable vector is indexed.
 
-    Rows are dealt to shards by hash, so a much repeated vector burdens all alike. Within a shard its copies
-    are one node, whose `id_counts` entry says how many of the `ids` are its own. Repeated rows count once.
-    Each node links to `degree` of the `beam` nearest nodes that a search finds for it.
+    A vector belongs to the region with the nearest `centre`; those are fitted on about `sample_rows` vectors
+    at most. A region's rows are dealt to its shards by hash, so a crowded one just has more of them. Within a
+    shard, copies of a vector are one node, whose `id_counts` entry says how many of the `ids` are its own.
+    Repeated rows count once. Each node links to `degree` of the `beam` nearest nodes that a search finds for it.
     """
     if degree < 2:
         raise ValueError("A node must link to at least two others.")
+    usable = usable_vectors(vectors)
+    regions = Regions.fit(usable, region_rows, sample_rows)
 
-    def build(key: tuple, shard: pa.Table) -> pa.Table:
-        distinct, node_of = np.unique(_matrix(shard["embedding"]), axis=0, return_inverse=True)
+    def build(shard: pa.Table) -> pa.Table:
+        distinct, node_of = np.unique(as_matrix(shard["embedding"]), axis=0, return_inverse=True)
         order = np.random.default_rng(0).permutation(len(distinct))
         node_of, ids = np.argsort(order)[node_of.ravel()], shard["vec_id"].to_numpy()
-        graph = build_graph(_units(distinct[order]), degree, beam)
+        graph = build_graph(units(distinct[order]), degree, beam)
         arrays = {
+            "centre": regions.centre(shard["region"][0].as_py()),
             "vectors": distinct[order],
             "id_counts": np.bincount(node_of),
             "ids": ids[np.lexsort((ids, node_of))],
@@ -61,14 +86,20 @@ def build_index(vectors: DataFrame, degree: int = 16, beam: int = 64, shard_rows
             "neighbours": graph.neighbours,
         }
         lists = {name: as_lists(values, np.array([values.size])) for name, values in arrays.items()}
-        return pa.table({"shard": pa.array([key[0]]), "dimensions": shard["dimensions"][:1], **lists})
+        names = {"region": shard["region"][:1], "shard": shard["part"][:1], "dimensions": shard["dimensions"][:1]}
+        return pa.table(names | lists)
 
-    shards = spread(_in_parts(vectors, shard_rows), "part", "dimensions").groupBy("part", "dimensions")
-    return checkpoint(shards.applyInArrow(build, _INDEX))
+    placed = _in_parts(regions.place(usable.distinct()), shard_rows)
+    return checkpoint(spread(placed, "region", "part").groupBy("region", "part").applyInArrow(build, _INDEX))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, count: int = 5, beam: int = 96, block_rows: int = BLOCK_ROWS
+    index: DataFrame,
+    queries: DataFrame,
+    count: int = 5,
+    beam: int = 96,
+    probes: int | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The `count` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -76,14 +107,29 @@ def search_index(
     query never finds a vector with its own id. A wider `beam` costs time and misses fewer neighbours.
     Queries that share an id share one ranking.
 
+    A query visits all shards of its `probes` nearest regions, by default of as many as `choose_probes` finds
+    necessary. If those hold too few vectors for its answer, it visits further ones.
+
     A task holds one group of shards and one block of queries at a time, each of about `block_rows` vectors.
     So a query is sent once per group and not once per shard, and the group's answers are merged before they travel.
     """
 
     def walk(graph: Graph, _: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        return graph.search(_units(asked), max(beam, count + 1))
+        return graph.search(units(asked), max(beam, count + 1))
+
+    regions = Regions.of_index(index)
+    probes = probes or _choose_probes(index, regions, queries, count, COVERAGE)
+    log.info("Each query visits %d of %d regions", probes, regions.count)
+    return _nearest(index, regions, queries, count, walk, probes, block_rows).drop("probe")
 
-    return _nearest(index, queries, count, walk, block_rows)
+
+def choose_probes(index: DataFrame, queries: DataFrame, count: int = 5, coverage: float = COVERAGE) -> int:
+    """How many regions a query must visit for them to hold the share `coverage` of its `count` true nearest vectors.
+
+    That is measured on a random sample of the queries, against every indexed vector. It comes to a few
+    regions where the vectors form clusters, and to nearly all where they point anywhere.
+    """
+    return _choose_probes(index, Regions.of_index(index), queries, count, coverage)
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, count: int = 5) -> float:
@@ -92,12 +138,7 @@ def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, count
     The queries are compared with every indexed vector, so a sample of them will do to choose a beam. A vector
     that ties with the last true one is as good as that.
     """
-
-    def scan(_: Graph, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        remoteness = -(asked @ vectors.T) / np.linalg.norm(vectors, axis=1)
-        return np.argpartition(remoteness, min(count, len(vectors) - 1), axis=1)[:, : count + 1]
-
-    true = _nearest(index, queries, count, scan, BLOCK_ROWS)
+    true = _true_nearest(index, Regions.of_index(index), queries, count)
     bars = true.groupBy("query_id").agg(F.count("*").alias("wanted"), (F.min("score") - _ROUNDING).alias("bar"))
     scores = found.where(F.col("rank") <= count).select("query_id", "score")
     judged = bars.join(scores, "query_id", "left").groupBy("query_id", "wanted")
@@ -105,38 +146,56 @@ def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, count
     return hits.agg(F.expr("coalesce(sum(hits) / sum(wanted), 1D)")).first()[0]
 
 
-def _nearest(index: DataFrame, queries: DataFrame, count: int, find: _Finder, block_rows: int) -> DataFrame:
+def _choose_probes(index: DataFrame, regions: Regions, queries: DataFrame, count: int, coverage: float) -> int:
+    if regions.count == 1:
+        return 1
+    trial = usable_vectors(queries).distinct().orderBy(F.xxhash64("vec_id", "embedding")).limit(_TRIAL_QUERIES)
+    needed = F.expr(f"percentile_disc({coverage}) WITHIN GROUP (ORDER BY probe + 1)")
+    return int(_true_nearest(index, regions, trial, count).agg(needed).first()[0] or 1)
+
+
+def _true_nearest(index: DataFrame, regions: Regions, queries: DataFrame, count: int) -> DataFrame:
+    return _nearest(index, regions, queries, count, partial(_scan, count=count), regions.count, BLOCK_ROWS)
+
+
+def _scan(_: Graph, vectors: np.ndarray, asked: np.ndarray, count: int) -> np.ndarray:
+    remoteness = -(asked @ vectors.T) / np.linalg.norm(vectors, axis=1)
+    return np.argpartition(remoteness, min(count, len(vectors) - 1), axis=1)[:, : count + 1]
+
+
+def _nearest(
+    index: DataFrame, regions: Regions, queries: DataFrame, count: int, find: _Finder, probes: int, block_rows: int
+) -> DataFrame:
     def search(group: pa.Table, block: pa.Table) -> pa.Table:
         answers = [_search_shard(group.slice(row, 1), block, count, find) for row in range(len(group))]
         return pa.Table.from_batches(chain.from_iterable(answers))
 
-    grouped, asked = _in_groups(index, block_rows), checkpoint(_in_parts(queries, block_rows))
-    groups = grouped.join(broadcast_if_small(asked.select("dimensions", "part").distinct()), "dimensions")
-    blocks = asked.join(broadcast_if_small(grouped.select("dimensions", "group").distinct()), "dimensions")
-    visit = "dimensions", "group", "part"
+    grouped = _in_groups(index, block_rows, _GROUPS_PER_TASK * task_count(index) // regions.count)
+    asked = _in_parts(regions.place(usable_vectors(queries).distinct(), probes, count + 1), block_rows)
+    groups = grouped.join(broadcast_if_small(asked.select("region", "part").distinct()), "region")
+    blocks = asked.join(broadcast_if_small(grouped.select("region", "group").distinct()), "region")
+    visit = "region", "group", "part"
     groups, blocks = (spread(side.toDF(*side.columns), *visit).groupBy(*visit) for side in (groups, blocks))
-    found = groups.cogroup(blocks).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    found = groups.cogroup(blocks).applyInArrow(search, _FOUND)
     nearest = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    return nearest.select("query_id", "rank", "vec_id", "score", "probe")
 
 
-def _in_groups(index: DataFrame, most_rows: int) -> DataFrame:
-    """Add each shard's `group`. Shards share one only where that leaves enough groups to keep all tasks busy."""
+def _in_groups(index: DataFrame, most_rows: int, least_groups: int) -> DataFrame:
+    """Add each shard's `group` within its region. Shards share one only where there are over `least_groups`."""
     needed = f"ceil(sum(size(ids)) / {most_rows}), ceil(sum(size(vectors)) / {_MOST_COMPONENTS})"
-    groups = index.groupBy("dimensions").agg(F.expr(f"greatest({needed}, {_GROUPS_PER_TASK * task_count(index)})"))
-    return attach(index, "groups", "dimensions", groups).withColumn("group", F.expr("shard % groups")).drop("groups")
-
-
-def _in_parts(vectors: DataFrame, most_rows: int) -> DataFrame:
-    """The distinct usable rows, with their `dimensions` and their `part`, which counts from 0 for each length."""
-    finite = "forall(embedding, value -> coalesce(abs(value) < double('inf'), false))"
-    usable = (
-        vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
-        .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, value -> value <> 0)")
-        .withColumn("dimensions", F.size("embedding"))
-    )
-    parts = F.expr(f"ceil(count(*) / least({most_rows}, {_MOST_COMPONENTS} / dimensions))")
-    counted = attach(usable.distinct(), "parts", "dimensions", usable.groupBy("dimensions").agg(parts))
+    groups = index.groupBy("region").agg(F.expr(f"greatest({needed}, {least_groups})"))
+    return attach(index, "groups", "region", groups).withColumn("group", F.expr("shard % groups")).drop("groups")
+
+
+def _in_parts(placed: DataFrame, most_rows: int) -> DataFrame:
+    """Add each row's `part`, which counts from 0 in each region.
+
+    The rows are stored first, since another processor might round a vector between two centres the other way.
+    """
+    placed = checkpoint(placed)
+    parts = F.expr(f"ceil(count(*) / least({most_rows}, {_MOST_COMPONENTS} / max(dimensions)))")
+    counted = attach(placed, "parts", "region", placed.groupBy("region").agg(parts))
     return counted.withColumn("part", F.expr("pmod(xxhash64(vec_id, embedding), parts)")).drop("parts")
 
 
@@ -145,12 +204,12 @@ def _search_shard(shard: pa.Table, block: pa.Table, count: int, find: _Finder) -
         return pc.list_flatten(shard[name]).to_numpy()
 
     ids, id_counts = array("ids"), array("id_counts")
-    vectors, id_starts = _rescaled(array("vectors").reshape(len(id_counts), -1)), offsets_of(id_counts)
-    graph = Graph(_units(vectors), array("layer_sizes"), array("neighbours"))
+    vectors, id_starts = rescaled(array("vectors").reshape(len(id_counts), -1)), offsets_of(id_counts)
+    graph = Graph(units(vectors), array("layer_sizes"), array("neighbours"))
     for queries in block.to_batches(_QUERIES_IN_STEP):
-        query_ids, asked = queries["vec_id"].to_numpy(), _rescaled(_matrix(queries["embedding"]))
+        query_ids, asked = queries["vec_id"].to_numpy(), rescaled(as_matrix(queries["embedding"]))
         nodes = find(graph, vectors, asked)
-        scores = np.column_stack([_cosines(asked, vectors[column]) for column in nodes.T])
+        scores = np.column_stack([cosines(asked, vectors[column]) for column in nodes.T])
 
         # One id more than is asked for, since it may be the query's own.
         hit, copy = ragged(np.where(nodes == NO_NODE, 0, np.minimum(id_counts[nodes], count + 1)).ravel())
@@ -158,23 +217,5 @@ def _search_shard(shard: pa.Table, block: pa.Table, count: int, find: _Finder) -
         order = np.lexsort((found, -score, query))
         order = order[(found != query_ids[query])[order]]
         best = order[ragged(np.bincount(query[order]))[1] < count]
-        yield pa.record_batch({"query_id": query_ids[query[best]], "vec_id": found[best], "score": score[best]})
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Scaled by powers of two, which changes no cosine and keeps the squares of extreme values finite."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _units(vectors: np.ndarray) -> np.ndarray:
-    vectors = _rescaled(vectors)
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-
-
-def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Row by row, so that equal vectors get equal scores in whatever shard they lie."""
-    return (first * second).sum(axis=1) / (np.linalg.norm(first, axis=1) * np.linalg.norm(second, axis=1))
+        askers = {"query_id": query_ids[query[best]], "probe": queries["probe"].take(query[best])}
+        yield pa.record_batch({**askers, "vec_id": found[best], "score": score[best]})

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from acrewatt.llm.hnsw import NO_NODE, build_graph
-from acrewatt.llm.neighbours import build_index, measure_recall, search_index
+from acrewatt.llm.neighbours import build_index, choose_probes, measure_recall, search_index
 from tests.llm.corpora import table, with_clashing_columns
 from tests.support import assert_same_rows, keyed
 
@@ -59,6 +59,31 @@ def test_shards_and_queries_may_travel_in_groups_of_any_size(spark):
     assert_same_rows(search_index(index, queries, block_rows=20), search_index(index, queries))
 
 
+@pytest.mark.parametrize("spread, least_probes, most_probes", [(0.3, 1, 3), (100, 12, 24)])
+def test_queries_visit_as_many_regions_as_the_vectors_require(spark, tmp_path, spread, least_probes, most_probes):
+    random = np.random.default_rng(5)
+    vectors = spread * random.normal(size=(4000, 32)) + random.normal(size=(60, 32))[random.integers(60, size=4000)]
+    rows = table(spark, "vec_id bigint, embedding array<double>", enumerate(vectors.tolist()))
+    build_index(rows, region_rows=170).write.parquet(str(tmp_path / "index"))
+    index, queries = spark.read.parquet(str(tmp_path / "index")), rows.where("vec_id % 4 = 0")
+    assert index.selectExpr("count(DISTINCT region) > 20", "sum(size(ids))").first() == (True, 4000)
+    assert least_probes <= choose_probes(index, queries) <= most_probes
+
+    true = np.argsort(-vectors[::4] @ units(vectors).T, axis=1)[:, 1:6]
+    found = search_index(index, queries).collect()
+    assert len(found) == 5000 and np.mean([row.vec_id in true[row.query_id // 4] for row in found]) >= 0.97
+
+
+def test_crowded_regions_are_split_and_sparse_ones_do_not_shorten_an_answer(spark):
+    random = np.random.default_rng(6)
+    vectors = [*random.normal(size=(400, 4)).tolist(), *[[1, 2, 3, 4]] * 300, *random.normal(size=(200, 3)).tolist()]
+    rows = table(spark, "embeddings", enumerate([*vectors, [1, 0], [0, 1]]))
+    index = build_index(rows, shard_rows=50, region_rows=10)
+    assert index.selectExpr("max(size(ids)) < 75", "sum(size(ids))").first() == (True, 902)
+    found = search_index(index, rows.where("vec_id % 100 = 0"), count=150, probes=1)
+    assert dict(found.groupBy("query_id").count().collect()) == {**dict.fromkeys(range(0, 900, 100), 150), 900: 1}
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 16))
     vectors[::3] = vectors[0]
