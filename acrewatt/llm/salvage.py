@@ -43,7 +43,9 @@ class _Damaged(Exception):
         self.read_to = read_to
 
 
-def salvage(file: pa.NativeFile | GzipMember, most_bytes: int = MOST_RECORD_BYTES) -> Iterator[Entry]:
+def salvage(
+    file: pa.NativeFile | GzipMember, most_bytes: int = MOST_RECORD_BYTES, start: int = 0, stop: int | None = None
+) -> Iterator[Entry]:
     """The records and gaps of a plain or gzipped WARC file, in order. Together they cover all its bytes.
 
     A record must have a version line, well-formed and complete headers, the stated length and the stated
@@ -53,9 +55,12 @@ def salvage(file: pa.NativeFile | GzipMember, most_bytes: int = MOST_RECORD_BYTE
 
     A damaged member is a gap. If it held several records, as a file that was gzipped whole does, those that
     their own block digests prove come before that gap, with its offset and a length of 0.
+
+    Reading begins at `start`. A record that begins before `stop` is read to its end, but none is sought beyond.
     """
-    source, offset, gap = BufferedFile(file), 0, None
-    while offset < source.size:
+    source, offset, gap = BufferedFile(file), start, None
+    stop = source.size if stop is None else stop
+    while offset < stop:
         is_gzip = not isinstance(file, GzipMember) and source.read(offset, len(MAGIC)) == MAGIC
         try:
             for entry in _member(source, offset, most_bytes) if is_gzip else [_record(source, offset, most_bytes)]:
@@ -66,17 +71,23 @@ def salvage(file: pa.NativeFile | GzipMember, most_bytes: int = MOST_RECORD_BYTE
             offset += entry.length
         except _Damaged as failure:
             gap = gap or Entry(offset, 0, damage=str(failure))
-            offset = _next_start(source, max(offset + 1, failure.read_to))
+            offset = _next_start(source, max(offset + 1, failure.read_to), stop)
     if gap:
-        yield gap._replace(length=source.size - gap.offset)
+        yield gap._replace(length=offset - gap.offset)
+
+
+def last_record_end(file: pa.NativeFile, most_bytes: int, start: int, stop: int) -> int:
+    """How far the records and gzip members extend that begin from `start` up to `stop`, or 0 if there are none."""
+    ends = ((entry.offset + entry.length, entry.headers) for entry in salvage(file, most_bytes, start, stop))
+    return max((end for end, headers in ends if headers or end > stop), default=0)
 
 
-def _next_start(source: BufferedFile, offset: int) -> int:
-    """The first place from `offset` on where a gzip member or a version line may begin, or else the end."""
-    for start in range(offset, source.size, STEP_BYTES):
+def _next_start(source: BufferedFile, offset: int, stop: int) -> int:
+    """The first place from `offset` on where a gzip member or a version line may begin. The search ends at `stop`."""
+    for start in range(offset, stop, STEP_BYTES):
         if found := _POSSIBLE_START.search(source.read(start, STEP_BYTES + _START_BYTES)):
-            return start + found.start()
-    return source.size
+            return min(start + found.start(), stop)
+    return max(offset, stop)
 
 
 def _member(source: BufferedFile, offset: int, most_bytes: int) -> Iterator[Entry]:

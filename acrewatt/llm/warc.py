@@ -18,23 +18,26 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from acrewatt.llm.batches import slices, use_small_batches
 from acrewatt.llm.columns import attach
-from acrewatt.llm.salvage import MOST_RECORD_BYTES, salvage
+from acrewatt.llm.salvage import MOST_RECORD_BYTES, last_record_end, salvage
 from acrewatt.sources import files
 from acrewatt.sources.named_files import file_system
 from acrewatt.sources.tables import store
-from acrewatt.sources.workspace import checkpoint_measured
+from acrewatt.sources.workspace import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
 # A smaller payload is stored every time, since a revisit record would save next to nothing.
 LEAST_REVISIT_BYTES = 1000
 
+# A larger file is shared among tasks, at the price of reading it twice. Crawls usually ship files of about 1 GB.
+PART_BYTES = 2**31
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BATCH_BYTES = 4 * 2**20
@@ -91,20 +94,24 @@ def write_archives(
         written.write.format("noop").mode("append").save()
 
 
-def read_archives(spark: SparkSession, path: str, most_record_bytes: int = MOST_RECORD_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, most_record_bytes: int = MOST_RECORD_BYTES, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """One row per record or gap of the plain or gzipped WARC files at `path`, by `file`, `offset` and `length`.
 
     A record has its `headers`, by their names in lower case, and its `payload` without any HTTP headers. A
     gap is a stretch of bytes that holds no valid record, and has the `damage` that the first failed check
-    found. A record over `most_record_bytes` is a gap too. Each file is streamed by one task.
+    found. A record over `most_record_bytes` is a gap too.
+
+    A file of up to `part_bytes` is streamed by one task. A larger one is cut between records into parts of
+    about that size, which gives the same records. Only a single gzip member cannot be cut.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
-            system, name = file_system(uri)
-            with system.open_input_file(name) as file:
-                for entry in salvage(file, most_record_bytes):
+        for uri, start, stop in (part.values() for batch in batches for part in batch.to_pylist()):
+            with _open(uri) as file:
+                for entry in salvage(file, most_record_bytes, start, stop):
                     rows.append((uri, *entry))
                     held += len(entry.payload or b"")
                     if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -114,7 +121,8 @@ def read_archives(spark: SparkSession, path: str, most_record_bytes: int = MOST_
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ENTRIES)
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_ENTRIES))
+    sized = listing.selectExpr("_metadata.file_path AS file", "length AS size")
+    return _parts(sized, part_bytes, most_record_bytes).mapInArrow(read, from_arrow_schema(_ENTRIES))
 
 
 def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -160,6 +168,41 @@ def page_index(entries: DataFrame) -> DataFrame:
     return listed(responses, "", F.lit(None).cast("bigint")).union(resolved)
 
 
+def _open(uri: str) -> pa.NativeFile:
+    system, name = file_system(uri)
+    return system.open_input_file(name)
+
+
+def _parts(listing: DataFrame, part_bytes: int, most_record_bytes: int) -> DataFrame:
+    """Rows of `file`, `start` and `stop` that cover each listed `file` of some `size`, and cut no record.
+
+    A payload may itself hold records, so finding one proves nothing about where a file can be cut. Each even
+    share of a large file therefore reports how far its records extend. Nested ones end before the record
+    around them, so the furthest end reported up to any share is a true one.
+    """
+
+    def ends(uris: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array(map(end, uris.to_pylist(), starts.to_pylist(), sizes.to_pylist()), pa.int64())
+
+    def end(uri: str, start: int, size: int) -> int:
+        if start + part_bytes >= size:
+            return size
+        with _open(uri) as file:
+            return last_record_end(file, most_record_bytes, start, start + part_bytes)
+
+    is_small = F.col("size") <= part_bytes
+    whole = listing.where(is_small).selectExpr("file", "0L AS start", "size AS stop")
+    shares = listing.where(~is_small).selectExpr("*", f"explode(sequence(0, size - 1, {part_bytes}L)) AS share")
+    shares, found = checkpoint_measured(shares)
+    if not found.rows:
+        return whole
+    reported = shares.repartition(found.rows).withColumn("end", F.arrow_udf(ends, "bigint")("file", "share", "size"))
+    in_order = Window.partitionBy("file").orderBy("share")
+    cut = checkpoint(reported).withColumn("stop", F.max("end").over(in_order))
+    parts = cut.select("file", F.lag("stop", default=0).over(in_order).alias("start"), "stop")
+    return whole.union(parts.where("start < stop").repartition(found.rows))
+
+
 def _log_gaps(count: int, size: int | None) -> None:
     if count:
         log.warning("Quarantined %d damaged stretches of %d bytes in all", count, size)

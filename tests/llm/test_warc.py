@@ -6,12 +6,12 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
 
-from acrewatt.llm.salvage import Entry, salvage
+from acrewatt.llm.salvage import MOST_RECORD_BYTES, Entry, last_record_end, salvage
 from acrewatt.llm.warc import page_index, read_archives, salvage_archives, write_archives
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.support import keyed, records
@@ -34,6 +34,16 @@ def read(content: bytes, **options) -> list[Entry]:
     return entries
 
 
+def tangled_archive(seed: int) -> bytes:
+    """Plain and gzipped records in any order, some damaged and some with an archive as their payload."""
+    plain = [record(prose(30, number).encode()) for number in range(12)]
+    zipped = [gzip.compress(one) for one in plain]
+    nested = [record(b"".join(plain)), record(b"".join(zipped)), gzip.compress(record(b"".join(zipped)), 0)]
+    damaged = [b"junk" * 400, plain[0][:-30], zipped[0][:-30], zipped[1][5:]]
+    pieces = [*plain, *zipped, *nested, *damaged, gzip.compress(b"".join(plain), 0)]
+    return b"".join(random.Random(seed).sample(pieces, len(pieces)))
+
+
 @pytest.mark.parametrize("stored", [bytes, gzip.compress])
 def test_damage_anywhere_in_a_record_costs_no_other(stored):
     first, middle, last = (stored(record(payload)) for payload in PAYLOADS)
@@ -107,6 +117,27 @@ def test_a_member_with_a_wrong_checksum_keeps_only_the_records_that_prove_themse
     assert [entry.payload for entry in entries] == [*PAYLOADS, None] and entries[-1].damage == "corrupt gzip member"
 
 
+@pytest.mark.parametrize("part_bytes", [37, 500, 6000])
+def test_a_file_gives_the_same_entries_when_read_in_parts(part_bytes):
+    for content in map(tangled_archive, range(20)):
+        file, shares = pa.BufferReader(content), pairwise(range(0, len(content), part_bytes))
+        cuts = accumulate((last_record_end(file, MOST_RECORD_BYTES, *share) for share in shares), max, initial=0)
+        parts = pairwise([*cuts, len(content)])
+        assert [entry for part in parts for entry in salvage(file, MOST_RECORD_BYTES, *part)] == read(content)
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    contents = {"large.warc": b"".join(map(tangled_archive, range(4))), "small.warc": record(b"alone")}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    entries = read_archives(spark, str(tmp_path), part_bytes=9000)
+    rows = entries.selectExpr(*Entry._fields, "file", "spark_partition_id() AS task").collect()
+    for name, content in contents.items():
+        found = sorted((Entry(*row[:-2]) for row in rows if row.file.endswith(name)), key=lambda entry: entry.offset)
+        assert found == read(content)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path):
     large, small, nested = "é" * 500, "x" * 999, record(b"inner").decode()
     pages = [
