@@ -9,6 +9,7 @@ import json
 import math
 import re
 import unicodedata
+from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 from tokenizers import Tokenizer, normalizers
@@ -58,20 +59,17 @@ class _Position(NamedTuple):
     opening: str = ""
 
 
-class PrefixCounter:
-    """Counts for a tokenizer of lower-cased words with word-end marks, given the text of its JSON file."""
+class _Counter(ABC):
+    """The tables that every kind of BPE tokenizer needs, given the text of its JSON file."""
 
     def __init__(self, description: str):
         settings, self.tokenizer = json.loads(description), Tokenizer.from_str(description)
-        ids, mark = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
+        ids, mark = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
         self.crossings = _Crossings(settings["model"])
         self.widths = {token: len(spelling.removesuffix(mark)) for spelling, token in ids.items()}
         self.byte_tokens = [(ids[symbol], ids[symbol + mark]) for symbol in byte_symbols()]
-        self.contractions = {word: len(self.tokenizer.model.tokenize(word)) for word in CONTRACTIONS}
         specials = [re.escape(token["content"]) for token in settings["added_tokens"]]
         self.specials = re.compile("|".join(specials) or "(?!)")
-        self.compose = normalizers.NFC().normalize_str
-        self.spellings: dict[str, list] = {}
         # Per byte so far, were its word to go on: the last token up to there, and the number of tokens.
         self.lasts: list[int] = []
         self.counts: list[int] = []
@@ -86,6 +84,60 @@ class PrefixCounter:
         self._count_ordinary(text[start:], counts)
         return counts
 
+    @abstractmethod
+    def _count_ordinary(self, text: str, counts: list[int]) -> None:
+        """Append a count for each code point of a text without special strings, going on from the last of `counts`."""
+
+    def _last_token(self, token: int, place: int) -> tuple[int, int]:
+        """The last token and the count of the prefix whose final byte, as `token`, has this place in the tables."""
+        before = place - 1
+        while (merged := self.crossings[self.lasts[before], token]) is not None:
+            token, before = merged, place - self.widths[merged]
+        return token, self.counts[before] + 1
+
+
+class BytePrefixCounter(_Counter):
+    """Counts for a plain byte-level tokenizer, whose words keep their case and the space before them.
+
+    A prefix splits into the same words as the whole text, but for two cases at its end: white space that
+    would have begun the next word stays with the run before it, and an unfinished contraction falls apart.
+    """
+
+    def _count_ordinary(self, text: str, counts: list[int]) -> None:
+        split, tokens = self.tokenizer.pre_tokenizer.pre_tokenize_str, counts[-1]
+        for _, (start, stop) in split(text):
+            word, seam = text[start:stop], text[start - 1 : start + 1] if start else ""
+            # Python takes a few more characters for white space than the tokenizer does.
+            joins_run = seam.isspace() and len(split("\n" + seam)) == 1
+            first = self._extend(word[0]) if joins_run else []
+            self.lasts, self.counts = [_WORD_START], [tokens]
+            own = self._extend(word)
+            if len(word) == 3 and word in CONTRACTIONS:
+                own[1] = own[0] + 1
+            counts += first + own[len(first) :]
+            tokens = own[-1]
+
+    def _extend(self, more: str) -> list[int]:
+        """Lengthen the current word, and return the count after each code point."""
+        results = []
+        for character in more:
+            for byte in character.encode():
+                last, count = self._last_token(self.byte_tokens[byte][0], len(self.lasts))
+                self.lasts.append(last)
+                self.counts.append(count)
+            results.append(count)
+        return results
+
+
+class PrefixCounter(_Counter):
+    """Counts for a tokenizer of lower-cased words with word-end marks."""
+
+    def __init__(self, description: str):
+        super().__init__(description)
+        self.contractions = {word: len(self.tokenizer.model.tokenize(word)) for word in CONTRACTIONS}
+        self.compose = normalizers.NFC().normalize_str
+        self.spellings: dict[str, list] = {}
+
     def spelling(self, given: str) -> list:
         """Each character of a code point's lower case: its kind, the tokens of its bytes, and its word-end token."""
         if given not in self.spellings:
@@ -145,13 +197,6 @@ class PrefixCounter:
             results.append(tokens)
         return _Position(tokens, len(lasts), word_kind, opening)
 
-    def _last_token(self, token: int, place: int) -> tuple[int, int]:
-        """The last token and the count of the prefix whose final byte, as `token`, has this place in the tables."""
-        before = place - 1
-        while (merged := self.crossings[self.lasts[before], token]) is not None:
-            token, before = merged, place - self.widths[merged]
-        return token, self.counts[before] + 1
-
     def _kind(self, character: str) -> int:
         """Asks the tokenizer itself, whose version of Unicode may not be Python's."""
         words = self.tokenizer.pre_tokenizer.pre_tokenize_str

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from acrewatt.llm.batches import as_lists, offsets_of, per_slice
 from acrewatt.llm.columns import whole_text
 from acrewatt.llm.lockstep_bpe import MOST_CHARACTERS, LockstepCounter
-from acrewatt.llm.prefix_bpe import PrefixCounter
-from acrewatt.llm.vocabulary import VALUE, is_word_end_bpe, per_fragment, ship_tokenizer
+from acrewatt.llm.prefix_bpe import BytePrefixCounter, PrefixCounter
+from acrewatt.llm.vocabulary import VALUE, is_byte_bpe, is_word_end_bpe, per_fragment, ship_tokenizer
 
 # A task remembers the counts of at most so many short fragments.
 _REMEMBERED_FRAGMENTS = 500_000
@@ -27,18 +27,20 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A special string inside a text is one token. The counts can fall, since a finished word may take fewer
     tokens than its beginning. A null or empty text has an empty array.
 
-    The tokenizer must be BPE over lower-cased words with word-end marks; any other is refused.
+    The tokenizer must be byte-level BPE, or BPE over lower-cased words with word-end marks; any other is refused.
     """
     description = ship_tokenizer(docs.sparkSession, tokenizer_path)
-    if not is_word_end_bpe(json.loads(description.value)):
-        raise ValueError(f"{tokenizer_path} is not a BPE tokenizer of lower-cased words with word-end marks.")
+    settings = json.loads(description.value)
+    if not (is_byte_bpe(settings) or is_word_end_bpe(settings)):
+        raise ValueError(f"{tokenizer_path} is neither byte-level BPE nor lower-cased BPE with word-end marks.")
     return docs.withColumn("prefix_tokens", per_slice(lambda: prefix_tables(description.value), "array<int>", "text"))
 
 
 def prefix_tables(description: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their prefix counts. A distinct word is worked out once, as changes to the count."""
-    counter, known = PrefixCounter(description), {}
-    lockstep = LockstepCounter(counter)
+    has_word_ends, known = is_word_end_bpe(json.loads(description)), {}
+    counter = PrefixCounter(description) if has_word_ends else BytePrefixCounter(description)
+    lockstep = LockstepCounter(counter) if has_word_ends else None
 
     def work_out_together(fragments: list[str]) -> None:
         steps, offsets = lockstep.changes(fragments)
@@ -57,7 +59,8 @@ def prefix_tables(description: str) -> Callable[[pa.Array], pa.Array]:
         fragments = distinct.to_numpy(zero_copy_only=False)
         steps = pa.array(list(map(known.get, fragments)), pa.large_binary())
         unknown = fragments[steps.is_null().to_numpy(zero_copy_only=False)]
-        work_out_together(list(filter(lockstep.accepts, unknown)))
+        if lockstep:
+            work_out_together(list(filter(lockstep.accepts, unknown)))
         fresh = [known.get(fragment) or work_out(fragment) for fragment in unknown]
         return pc.replace_with_mask(steps, steps.is_null(), pa.array(fresh, pa.large_binary()))
 

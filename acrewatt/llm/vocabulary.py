@@ -72,10 +72,15 @@ def is_word_end_bpe(settings: dict) -> bool:
     return _is_plain_bpe(settings, _WORD_STEPS) and bool(settings["model"].get("end_of_word_suffix"))
 
 
+def is_byte_bpe(settings: dict) -> bool:
+    """Whether it describes byte-level BPE over the text as it stands."""
+    return _is_plain_bpe(settings, _BYTE_STEPS) and not settings["model"].get("end_of_word_suffix")
+
+
 def _is_ranked_byte_bpe(settings: dict) -> bool:
     """Whether it describes byte-level BPE that numbers the 256 bytes first and then its merges in rank order."""
     model = settings["model"]
-    if not _is_plain_bpe(settings, _BYTE_STEPS) or model.get("end_of_word_suffix"):
+    if not is_byte_bpe(settings):
         return False
     return all(model["vocab"][left + right] == rank for rank, (left, right) in enumerate(merge_pairs(model), 256))
 

@@ -1,10 +1,11 @@
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from acrewatt.llm import token_counts
 from acrewatt.llm.lockstep_bpe import LockstepCounter
@@ -33,11 +34,18 @@ def count(path):
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
-def test_every_prefix_has_the_count_of_encoding_it_alone(path, count):
-    tables = token_counts.prefix_tables(Path(path).read_text(encoding="utf-8"))
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_prefix_has_the_count_of_encoding_it_alone(name):
+    description = Path(tokenizer_file(name)).read_text(encoding="utf-8")
+    tokenizer, tables = Tokenizer.from_str(description), token_counts.prefix_tables(description)
+
+    def count(text):
+        return len(tokenizer.encode(text, add_special_tokens=False))
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(TEXTS.filter(bool))
+    @example(["".join(letters) for letters in product("'re \n\x1c\xa0", repeat=5)])
+    @example([prose(150, 5), *ODD_TEXTS[1:8]])
     def check(texts):
         expected = [[count(text[: end + 1]) for end in range(len(text))] for text in texts]
         assert tables(pa.array(texts)).to_pylist() == expected
@@ -98,6 +106,9 @@ def test_truncation_keeps_the_longest_prefix_that_fits(spark, path, count, budge
         assert found[number]["text"] == text[:longest] and len(found[number]["prefix_tokens"]) == longest
 
 
-def test_another_kind_of_tokenizer_is_refused(spark):
+def test_another_kind_of_tokenizer_is_refused(spark, tmp_path):
+    tokenizer, other = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), str(tmp_path / "other.json")
+    tokenizer.normalizer = normalizers.NFKC()
+    tokenizer.save(other)
     with pytest.raises(ValueError, match="word-end"):
-        token_counts.with_prefix_counts(documents(spark, ["a"]), tokenizer_file("byte_bpe_50k.json"))
+        token_counts.with_prefix_counts(documents(spark, ["a"]), other)
