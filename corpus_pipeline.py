@@ -5,6 +5,7 @@ the last return the columns that they were given.
 """
 
 import argparse
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from acrewatt.llm.quality import drop_low_quality
 from acrewatt.llm.secret_samples import bootstrap_samples
 from acrewatt.llm.secret_scan import redact_secrets
 from acrewatt.session import start_session
-from acrewatt.sources.tables import store
+from acrewatt.sources import files
+from acrewatt.sources.tables import store, table_path
 from acrewatt.sources.workspace import output_folder
 
 
@@ -61,19 +63,46 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored below `output` and read by the next stage."""
+    """Apply the stages to the folder's documents. Each result is stored below `output` and read by the next stage.
+
+    Running again with the same `output` takes up a stopped run after its last finished stage.
+    """
     folder = output_folder(spark, output, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
+    if output:
+        _claim(spark, output, sf_dir)
+    resuming = bool(output)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
+        finished, unused = _stage_folders(spark, folder, name)
+        resuming = resuming and finished is not None
+        docs = spark.read.parquet(finished) if resuming else store(stage(spark, docs, sf_dir), unused)
     return docs
 
 
+def _claim(spark: SparkSession, output: str, sf_dir: str) -> None:
+    """Note which input files `output` belongs to, and refuse it if it holds the results of others."""
+    path = f"{output}/corpus.json"
+    given = {"files": files.fingerprint(spark, [table_path(sf_dir, name) for name in ("documents", "labels")])}
+    if files.read_note(spark, path) not in (None, given):
+        raise ValueError(f"{output} holds results for other documents or labels; choose a new folder.")
+    files.write_note(spark, path, given)
+
+
+def _stage_folders(spark: SparkSession, folder: str, name: str) -> tuple[str | None, str]:
+    """The folder of a stage's latest attempt if that was finished, and one for the next. None is ever overwritten."""
+    finished = None
+    for suffix in chain([""], (f"-{attempt}" for attempt in count(2))):
+        path = f"{folder}/{name}{suffix}.parquet"
+        if not files.exists(spark, path):
+            return finished, path
+        finished = path if files.exists(spark, f"{path}/_SUCCESS") else None
+
+
 def main() -> None:
     """Run the pipeline from the command line, and say what it packed."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--corpus", required=True, help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    parser.add_argument("--output", required=True, help="a new folder for the results, or that of a stopped run")
     options = parser.parse_args()
     pieces = run(start_session("corpus pipeline"), options.corpus, options.output)
     totals = "count_if(start = 0) AS documents", "count_if(offset = 0) AS sequences", "sum(length) AS tokens"

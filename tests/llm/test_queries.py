@@ -77,3 +77,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert redacted[5004]["n_chars"] == len(redacted[5004]["text"])
     assert 0.5 < len(mixed) / len(redacted) < 0.7 and clashing_columns_are_intact(mixed.values())
     assert {row["doc_id"] for row in records(pieces)} == mixed.keys()
+
+
+def test_a_stopped_pipeline_is_taken_up_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, output, ran = sample_data("sf0.001"), str(tmp_path), []
+
+    def use_stages(**conditions: str) -> None:
+        def stage(name: str):
+            return lambda spark, docs, sf_dir: ran.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+
+    use_stages(even="doc_id % 2 = 0", long="boolean(raise_error('stopped'))", last="true")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data, output)
+    use_stages(even="doc_id % 2 = 0", long="n_chars > 500", last="true")
+    expected = read_corpus(spark, data, "documents").where("doc_id % 2 = 0 AND n_chars > 500")
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.run(spark, data, output), expected)
+    assert ran == ["even", "long", "long", "last"]
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, sample_data("sf0.01"), output)
