@@ -53,9 +53,12 @@ def tile_grid(scenes: DataFrame) -> DataFrame:
 
 
 def colour_tiles(tiles: DataFrame) -> DataFrame:
-    """One row per tile position with its `red`, `green` and `blue` lists, null where lost. Copies collapse."""
+    """One row per tile position with its `red`, `green` and `blue` lists, null where lost. Copies collapse.
+
+    Merging bands ahead of the shuffle would save next to no bytes, and have all pixels sorted twice.
+    """
     lists = (F.expr(f"first(dn) FILTER (WHERE band = '{band}') AS {name}") for name, band in BANDS.items())
-    return tiles.where(TRUE_COLOUR).groupBy(*TILE_KEY).agg(*lists)
+    return tiles.where(TRUE_COLOUR).repartition(*TILE_KEY).groupBy(*TILE_KEY).agg(*lists)
 
 
 def with_colour_tiles(scenes: DataFrame, size: Measures, tiles: DataFrame) -> DataFrame:
