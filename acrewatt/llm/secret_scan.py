@@ -32,10 +32,13 @@ PLACEHOLDER = "[SECRET]"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 
 
-def secret_spans(text: Column, models: MarkovModels, least_evidence: float = LEAST_EVIDENCE) -> Column:
+def secret_spans(
+    text: Column, models: MarkovModels, least_evidence: float = LEAST_EVIDENCE, whole_matches: bool = False
+) -> Column:
     """The secrets in a text, as an array of `kind`, `start` and `end`, in code points and ordered by start.
 
     - `assign`: a value of 8 or more characters that is assigned to a name such as `password`, without that name.
+      With `whole_matches`, the span starts at the name instead.
     - `access`: a cloud access key id.
     - `hex`: 32 or more lower-case hex digits.
     - `random`: 16 or more characters that the models judge random, unless a span of another kind covers them.
@@ -45,7 +48,7 @@ def secret_spans(text: Column, models: MarkovModels, least_evidence: float = LEA
 
     def assigned_value(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
-        return F.when(length >= _LEAST_ASSIGNED, length)
+        return F.when(length >= _LEAST_ASSIGNED, F.length(match) if whole_matches else length)
 
     def if_random(match: Column) -> Column:
         needed = F.greatest(F.lit(least_evidence), LEAST_EVIDENCE_PER_CHARACTER * F.length(match))
@@ -61,9 +64,11 @@ def secret_spans(text: Column, models: MarkovModels, least_evidence: float = LEA
     return _with_reach(found, without_covered)
 
 
-def with_secret_spans(docs: DataFrame, models: MarkovModels, least_evidence: float = LEAST_EVIDENCE) -> DataFrame:
+def with_secret_spans(
+    docs: DataFrame, models: MarkovModels, least_evidence: float = LEAST_EVIDENCE, whole_matches: bool = False
+) -> DataFrame:
     """Add the `spans` of each text, as `secret_spans` describes them. A null or empty text has none."""
-    return docs.withColumn("spans", let(whole_text(), lambda text: secret_spans(text, models, least_evidence)))
+    return docs.withColumn("spans", let(whole_text(), lambda text: secret_spans(text, models, least_evidence, whole_matches)))
 
 
 def redact_secrets(
