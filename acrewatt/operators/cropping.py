@@ -26,6 +26,8 @@ _THINNING_RATIO = 4
 _ALL_LINES = 2**TILE - 1
 _LINE_BITS = 1 << np.arange(TILE)
 
+_PACKED_BYTES = len(BANDS) * TILE * TILE * PIXEL.itemsize
+
 # A frame's centre in its scene's rows and columns.
 _CENTRES = {"row": "(origin_y - northing) / pixel_m", "col": "(easting - origin_x) / pixel_m"}
 
@@ -145,7 +147,9 @@ def with_patches(
     pieces = "collect_list(struct(tile_row, tile_col, row_mask, col_mask, pixels)) FILTER (WHERE pixels IS NOT NULL)"
     centres = ", ".join(f"{centre} AS centre_{axis}" for axis, centre in _CENTRES.items())
     patch = f"struct({centres}, pixel_m, height, width, {pieces} AS tiles)"
-    return spread(with_bare_frames, *together).groupBy(*frames.columns).agg(F.expr(patch).alias("patch"))
+    most_bytes = measured.bytes + measured.tiles * (_PACKED_BYTES + measured.bytes // max(measured.rows, 1))
+    dealt = spread(with_bare_frames, *together, most_bytes=most_bytes)
+    return dealt.groupBy(*frames.columns).agg(F.expr(patch).alias("patch"))
 
 
 def _thinned(pixels: pa.Array, row_mask: pa.Array, col_mask: pa.Array) -> pa.Array:

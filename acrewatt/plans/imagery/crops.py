@@ -1,8 +1,14 @@
 """Cutting the full-size crop of each candidate scene, judging it, and patching its gaps from the others."""
 
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from acrewatt.functions.pixels import (
     BANDS,
@@ -14,7 +20,7 @@ from acrewatt.functions.pixels import (
     quality_verdicts,
 )
 from acrewatt.operators.cropping import Patch, with_patches
-from acrewatt.operators.keyed import lookup, spread
+from acrewatt.operators.keyed import lookup
 from acrewatt.plans.imagery.search import SCENES_TO_TRY
 from acrewatt.plans.imagery.sites import imagery_sites
 from acrewatt.plans.imagery.windows import candidate_frames
@@ -27,6 +33,20 @@ CROP_SIZE = 60
 
 SITE_PERIOD = ("source_row", "period")
 
+_MOSAICS_PER_BATCH = 32
+_MOSAIC = pa.struct(
+    {
+        "source_row": pa.int64(),
+        "period": pa.string(),
+        "scenes_used": pa.int32(),
+        "gap_pixels": pa.int32(),
+        **{f"{band}_mean": pa.float64() for band in BANDS},
+        "image": pa.binary(),
+        "source_ranks": pa.binary(),
+        "scenes": pa.map_(pa.int32(), pa.string()),
+    }
+)
+
 
 def with_readability(frames: DataFrame, tiles: DataFrame) -> DataFrame:
     """Add `readable`: the frame's scene lies in a UTM zone and has tiles in all three bands."""
@@ -92,22 +112,29 @@ def _overlay(layers: list[dict]) -> tuple:
     return scenes_used, source_rank.size - filled, *means, mosaic.tobytes(), source_rank.tobytes()
 
 
+def _paint_mosaics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One mosaic for each run of scored crops that share a site and period. A run may span batches."""
+
+    def paint(stack: list[dict]) -> tuple:
+        scenes = sorted((crop["scene_rank"], crop["scene_id"]) for crop in stack)
+        return *_overlay([crop for crop in stack if not crop["flat"]]), scenes
+
+    crops = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+    mosaics = ((*key, *paint(list(stack))) for key, stack in groupby(crops, itemgetter(*SITE_PERIOD)))
+    while finished := list(islice(mosaics, _MOSAICS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(finished, _MOSAIC))
+
+
 def cross_scene_mosaic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill each site's full frame from its candidate scenes, best first, leaving out those with a dead band.
 
     The mosaics stay in `output`: the binary `image`, one byte per pixel in `source_ranks` (0 in a gap),
     and `scenes`, which maps a rank to its scene. Their summary is returned.
+
+    A crop may be many times the size of its patch. The patches of a site and period already share a
+    partition, so they are put in order there, and the crops are painted as they are cut, without a shuffle.
     """
-    summary = "scenes_used int, gap_pixels int, red_mean double, green_mean double, blue_mean double"
-    pixels = "image binary, source_ranks binary"
-    stacks = (
-        spread(scored_crops(_load_readable_patches(spark, data_dir)), *SITE_PERIOD)
-        .groupBy(*SITE_PERIOD)
-        .agg(
-            F.expr("sort_array(collect_list(if(flat, NULL, struct(scene_rank, image))), false) AS worst_first"),
-            F.expr("map_from_entries(collect_list(struct(scene_rank, scene_id))) AS scenes"),
-        )
-    )
-    painted = stacks.withColumn("mosaic", per_image(_overlay, f"{summary}, {pixels}", "worst_first"))
-    mosaics = painted.select(*SITE_PERIOD, "mosaic.*", "scenes")
+    worst_first = _load_readable_patches(spark, data_dir).sortWithinPartitions(*SITE_PERIOD, F.desc("scene_rank"))
+    crops = scored_crops(worst_first).select(*SITE_PERIOD, "scene_rank", "scene_id", "flat", "image")
+    mosaics = crops.mapInArrow(_paint_mosaics, from_arrow_type(_MOSAIC))
     return store(mosaics, output_folder(spark, output, "mosaics")).drop("image", "source_ranks", "scenes")

@@ -16,12 +16,12 @@ from acrewatt.plans.imagery.selection import crop_selection, load_chosen_crops
 from acrewatt.plans.imagery.sites import crop_buffer_m, imagery_candidates
 from acrewatt.plans.scenes.composites import composite_pixels, composite_tiles
 from acrewatt.sources.image_formats import geotiff_bytes
-from acrewatt.sources.tables import read_table
+from acrewatt.sources.tables import read_table, store
 from tests import odd_rows
 from tests.brute_force import decode_png, decode_tiff, distances_mi, searched_crops, stretched
 from tests.builders import scene, site, terrain, tiles_of, write_tables
 from tests.odd_rows import SEARCH_OUTCOMES, SITE_ROWS
-from tests.support import assert_same_rows, keyed, records, stated
+from tests.support import assert_same_rows, executed_plan, keyed, records, session_settings, stated
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +94,22 @@ def test_a_mosaic_names_the_scene_behind_every_pixel(spark, odd_data, tmp_path):
     assert np.array_equal(as_image(mosaic["image"]).all(axis=0), ranks > 0)
 
 
+def test_mosaics_are_painted_in_tasks_of_bounded_size_without_shuffling_crops(spark, odd_data, monkeypatch):
+    painted = []
+
+    def note_and_store(mosaics, path):
+        painted.append(mosaics)
+        return store(mosaics, path)
+
+    monkeypatch.setattr("acrewatt.plans.imagery.crops.store", note_and_store)
+    monkeypatch.setattr("acrewatt.operators.keyed.TASK_BYTES", 2**14, raising=False)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_same_rows(cross_scene_mosaic(spark, odd_data), stated("cross_scene_mosaic", odd_data))
+    after_patches, gathering, _ = executed_plan(painted[0]).partition("collect_list(struct(tile_row")
+    assert gathering and "Exchange" not in after_patches
+    assert painted[0].rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_stopped_manifest_resumes_and_retries_only_errors(spark, odd_data, tmp_path, monkeypatch):
     folder = str(tmp_path / "manifest")
     process = ManifestRun.process
