@@ -7,24 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from acrewatt.functions.batching import use_small_batches
 from acrewatt.llm.columns import whole_text
 
 # Working arrays are many times the size of their texts. At this size they still fit a processor's cache.
 SLICE_BYTES = 2**20
 SLICE_ROWS = 1024
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * SLICE_BYTES
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send Python a few slices at a time, unless it has a setting of its own for that.
-
-    By default a batch of texts takes up to 64 MB, which every task holds several times over outside the
-    Java heap, where Spark does not account for it. No result depends on the setting.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
 
 def per_slice(start: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, text: Column | str) -> Column:
     """A column computed from slices of texts. Each task calls `start` once for the function that computes it.

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from acrewatt.llm.batches import slices, use_small_batches
+from acrewatt.functions.batching import use_small_batches
+from acrewatt.llm.batches import slices
 from acrewatt.llm.columns import whole_text
 from acrewatt.llm.vocabulary import VALUE, Encoder, id_encoder, ship_tokenizer
 

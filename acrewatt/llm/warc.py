@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from acrewatt.llm.batches import slices, use_small_batches
+from acrewatt.functions.batching import use_small_batches
+from acrewatt.llm.batches import slices
 from acrewatt.llm.columns import attach
 from acrewatt.llm.salvage import MOST_RECORD_BYTES, last_record_end, salvage
 from acrewatt.sources import files
