@@ -1,9 +1,11 @@
 """Python holds only a few megabytes of pixels at a time, however many a task has."""
 
+import tracemalloc
+
 import pytest
 from pyspark.sql import functions as F
 
-from acrewatt.functions.pixels import BANDS, as_tiles
+from acrewatt.functions.pixels import BANDS, as_tiles, per_image
 from acrewatt.operators.stacks import median_of_stacks
 
 MB = 2**20
@@ -16,6 +18,28 @@ def one_task(spark):
     return spark.range(6000, numPartitions=1)
 
 
+@pytest.fixture
+def images(one_task):
+    """48 MB of made-up pixels in one partition."""
+    return one_task.selectExpr("id", "binary(rpad(id, 8000, '.')) AS pixels")
+
+
+@pytest.fixture
+def peak_so_far():
+    """A function to call with every id in turn. At the last it gives the most bytes that Python held meanwhile."""
+
+    def watch(number):
+        if number == 0:
+            tracemalloc.start()
+        if number < 5999:
+            return None
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    return watch
+
+
 def test_tiles_are_stacked_in_small_batches(one_task, monkeypatch):
     def few_tiles(lists):
         if len(BANDS) * lists.nbytes > 4 * MB:
@@ -27,3 +51,8 @@ def test_tiles_are_stacked_in_small_batches(one_task, monkeypatch):
     place = "id div 2 AS pair", "0 AS tile_row", "0 AS tile_col", "16 AS height", "16 AS width"
     medians = median_of_stacks(one_task.selectExpr(*place, *lists), ["pair"])
     assert medians.select(F.expr("count_if(red = array_repeat(2 * pair + 1.5D, 256))")).first()[0] == 3000
+
+
+def test_a_function_of_images_gets_them_in_small_batches(images, peak_so_far):
+    peak = per_image(lambda number, _: peak_so_far(number), "bigint", "id", "pixels")
+    assert images.select(F.max(peak)).first()[0] < 16 * MB
