@@ -11,6 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acrewatt.functions.batching import use_small_batches
 from acrewatt.sources import files
 from acrewatt.sources.workspace import checkpoint_measured
 
@@ -29,6 +30,7 @@ def try_writing_files(
     A task that is run again replaces its files with the same content, and whatever a lost task left
     half-written disappears with the staging folder.
     """
+    use_small_batches(rows.sparkSession)
     folder_uri = files.full_uri(rows.sparkSession, folder)
     with files.staging_folder(rows.sparkSession, folder) as staging:
         staging_name = posixpath.basename(staging)

@@ -1,5 +1,6 @@
 """Python holds only a few megabytes of pixels at a time, however many a task has."""
 
+import importlib
 import tracemalloc
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from acrewatt.functions.pixels import BANDS, as_tiles, per_image
 from acrewatt.operators.stacks import median_of_stacks
+from acrewatt.sources.named_files import write_files
 
 MB = 2**20
 
@@ -30,6 +32,8 @@ def peak_so_far():
 
     def watch(number):
         if number == 0:
+            # PyArrow loads pandas on first use, which would be counted as if it were data.
+            importlib.import_module("pandas")
             tracemalloc.start()
         if number < 5999:
             return None
@@ -56,3 +60,12 @@ def test_tiles_are_stacked_in_small_batches(one_task, monkeypatch):
 def test_a_function_of_images_gets_them_in_small_batches(images, peak_so_far):
     peak = per_image(lambda number, _: peak_so_far(number), "bigint", "id", "pixels")
     assert images.select(F.max(peak)).first()[0] < 16 * MB
+
+
+def test_files_are_written_from_small_batches(images, peak_so_far, tmp_path):
+    def render(number, pixels):
+        peak = peak_so_far(number)
+        return {"peak": str(peak).encode()} if peak else {}
+
+    write_files(images.toDF("number", "pixels"), str(tmp_path), render)
+    assert int((tmp_path / "peak").read_text()) < 16 * MB
