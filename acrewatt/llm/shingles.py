@@ -36,7 +36,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and how many belong to each text."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow decodes one character beyond trailing white space, so a valid one must follow the last text.
+    followed = pa.concat_arrays([texts, pa.array(["."], texts.type)])
+    split = pc.utf8_split_whitespace(pc.utf8_lower(followed)[:-1])
     data, offsets = text_bytes(split.flatten())
     lengths = np.diff(offsets)
     filled = lengths > 0
