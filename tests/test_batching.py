@@ -22,8 +22,8 @@ def one_task(spark):
 
 @pytest.fixture
 def images(one_task):
-    """48 MB of made-up pixels in one partition."""
-    return one_task.selectExpr("id", "binary(rpad(id, 8000, '.')) AS pixels")
+    """96 MB of made-up pixels in one partition, which is more than one batch of the default size."""
+    return one_task.selectExpr("id", "binary(rpad(id, 16000, '.')) AS pixels")
 
 
 @pytest.fixture
